@@ -19,7 +19,7 @@ from ..operators import paths
 from ..operators.mapping import typed_value
 from ..operators.patterns import match, minus, not_exists, optional, union, values
 from ..operators.store import triples
-from .base import all_triples, raw_quads, v
+from .base import CANONICAL_QUADS_SQL, DISTINCT_QUADS_SQL, SPO_SQL, all_triples, raw_quads, v
 
 PEOPLE_GRAPH = "http://kb.example.org/graph/people"
 HUB = "http://kb.example.org/id/hub"
@@ -304,3 +304,119 @@ def hub_attribute_profile(spark: SparkSession, data_dir: str, subject: str = HUB
         F.count_distinct("o").alias("values"),
         F.count_distinct(F.struct("g")).alias("graphs"),
     )
+
+
+# Reference SQL (DuckDB) for the jobs above, over the same tables as views.
+_V = "http://kb.example.org/vocab#"
+_TYPE = "http://www.w3.org/1999/02/22-rdf-syntax-ns#type"
+_LABEL = "http://www.w3.org/2000/01/rdf-schema#label"
+_XSD = "http://www.w3.org/2001/XMLSchema#"
+
+MATCH_KNOWS_SQL = f"""
+SELECT DISTINCT s, o FROM ({CANONICAL_QUADS_SQL}) WHERE g IS NULL AND p = '{_V}knows'
+"""
+
+KNOWS_IN_PEOPLE_GRAPH_SQL = f"""
+SELECT DISTINCT s, o FROM ({CANONICAL_QUADS_SQL})
+WHERE g = 'http://kb.example.org/graph/people' AND p = '{_V}knows'
+"""
+
+FRIENDS_OF_FRIENDS_SQL = f"""
+WITH t AS ({SPO_SQL}), k AS (SELECT s, o FROM t WHERE p = '{_V}knows')
+SELECT a.s AS x, b.o AS z, count(DISTINCT a.o) AS paths
+FROM k a JOIN k b ON a.o = b.s WHERE a.s <> b.o GROUP BY a.s, b.o
+"""
+
+MUTUAL_LIKES_SQL = f"""
+WITH t AS ({SPO_SQL}), l AS (SELECT s, o FROM t WHERE p = '{_V}likes')
+SELECT a.s AS x, a.o AS y FROM l a JOIN l b ON a.s = b.o AND a.o = b.s
+WHERE a.s <> a.o AND (a.s.lex < a.o.lex OR (a.s.lex = a.o.lex AND a.s.kind = 'iri'))
+"""
+
+LIKES_TRIANGLES_SQL = f"""
+WITH t AS ({SPO_SQL}), l AS (SELECT s, o FROM t WHERE p = '{_V}likes')
+SELECT a.s AS x, b.s AS y, c.s AS z FROM l a JOIN l b ON a.o = b.s JOIN l c ON b.o = c.s AND c.o = a.s
+WHERE a.s <> b.s AND b.s <> c.s AND a.s <> c.s
+  AND (a.s.lex, CASE a.s.kind WHEN 'iri' THEN 0 ELSE 1 END) < (b.s.lex, CASE b.s.kind WHEN 'iri' THEN 0 ELSE 1 END)
+  AND (a.s.lex, CASE a.s.kind WHEN 'iri' THEN 0 ELSE 1 END) < (c.s.lex, CASE c.s.kind WHEN 'iri' THEN 0 ELSE 1 END)
+"""
+
+PERSONS_OPTIONAL_AGE_SQL = f"""
+WITH t AS ({SPO_SQL}),
+persons AS (SELECT s AS p FROM t WHERE p = '{_TYPE}' AND o.kind = 'iri' AND o.lex = '{_V}Person'),
+ages AS (SELECT s AS p, o AS age FROM t WHERE p = '{_V}age')
+SELECT persons.p, ages.age FROM persons LEFT JOIN ages ON persons.p = ages.p
+"""
+
+NAMES_AND_LABELS_SQL = f"""
+WITH t AS ({SPO_SQL})
+SELECT s AS x, o AS n FROM t WHERE p = '{_V}name'
+UNION ALL SELECT s AS x, o AS n FROM t WHERE p = '{_LABEL}'
+"""
+
+PERSONS_WITHOUT_EMAIL_SQL = f"""
+WITH t AS ({SPO_SQL})
+SELECT DISTINCT s AS p FROM t WHERE p = '{_TYPE}' AND o.kind = 'iri' AND o.lex = '{_V}Person'
+AND s NOT IN (SELECT s FROM t WHERE p = '{_V}email')
+"""
+
+ORGS_WITHOUT_MEMBERS_SQL = f"""
+WITH t AS ({SPO_SQL})
+SELECT DISTINCT s AS o FROM t WHERE p = '{_TYPE}' AND o.kind = 'iri' AND o.lex = '{_V}Organization'
+AND s NOT IN (SELECT o FROM t WHERE p = '{_V}memberOf')
+"""
+
+MEMBERS_PER_ORG_SQL = f"""
+WITH t AS ({SPO_SQL})
+SELECT o AS org, count(DISTINCT s) AS members FROM t WHERE p = '{_V}memberOf'
+GROUP BY o HAVING count(DISTINCT s) >= 5
+"""
+
+LABELS_GROUP_CONCAT_SQL = f"""
+WITH t AS ({SPO_SQL}), l AS (SELECT DISTINCT s AS x, o.lex AS lex FROM t WHERE p = '{_LABEL}')
+SELECT x, count(*) AS n, string_agg(lex, ' ' ORDER BY lex COLLATE "C") AS labels FROM l GROUP BY x
+"""
+
+SUBJECT_DEGREE_TOP_SQL = f"""
+WITH t AS ({SPO_SQL}), d AS (SELECT s, count(*) AS degree FROM t GROUP BY s)
+SELECT CAST(row_number() OVER (ORDER BY degree DESC, s.kind, s.lex COLLATE "C") AS INTEGER) AS rank, s, degree
+FROM d ORDER BY degree DESC, s.kind, s.lex COLLATE "C" LIMIT 50
+"""
+
+STATEMENTS_PER_GRAPH_SQL = f"""
+SELECT g, count(*) AS statements, count(DISTINCT s) AS subjects FROM ({DISTINCT_QUADS_SQL})
+WHERE g IS NOT NULL GROUP BY g
+"""
+
+COAUTHORS_SQL = f"""
+WITH t AS ({SPO_SQL}), a AS (SELECT s AS d, o AS who FROM t WHERE p = '{_V}author')
+SELECT a1.who AS p, a2.who AS q, count(DISTINCT a1.d) AS docs FROM a a1 JOIN a a2 ON a1.d = a2.d
+WHERE a1.who <> a2.who GROUP BY a1.who, a2.who
+"""
+
+CONTACTS_ANY_PATH_SQL = f"""
+WITH t AS ({SPO_SQL})
+SELECT s AS x, o AS y, list_sort(list(DISTINCT p)) AS via FROM t
+WHERE p IN ('{_V}knows', '{_V}likes') GROUP BY s, o
+"""
+
+CLASS_INSTANCE_COUNTS_SQL = f"""
+WITH t AS ({SPO_SQL})
+SELECT o AS class, count(DISTINCT s) AS instances FROM t WHERE p = '{_TYPE}' GROUP BY o
+"""
+
+HUB_ATTRIBUTE_PROFILE_SQL = f"""
+WITH h AS ({CANONICAL_QUADS_SQL} WHERE s.kind = 'iri' AND s.lex = 'http://kb.example.org/id/hub')
+SELECT p, count(*) AS rows, count(DISTINCT o) AS "values",
+       count(DISTINCT coalesce('<' || g, 'default')) AS graphs FROM h GROUP BY p
+"""
+
+PARTOF_CLOSURE_SQL = f"""
+WITH RECURSIVE e AS (SELECT DISTINCT s AS x, o AS y FROM ({SPO_SQL}) WHERE p = '{_V}partOf'),
+r(x, y, hops) AS (
+  SELECT x, y, 1 FROM e
+  UNION
+  SELECT r.x, e.y, r.hops + 1 FROM r JOIN e ON r.y = e.x WHERE r.hops < 64
+)
+SELECT x, y, CAST(min(hops) AS INTEGER) AS hops FROM r GROUP BY x, y
+"""
