@@ -42,7 +42,7 @@ def write_and_read(df: DataFrame, spark: SparkSession, job: str, name: str, out_
     return spark.read.parquet(write_table(df, spark, job, name, out_dir))
 
 
-def _canonical_term_sql(c: str) -> str:
+def canonical_term_sql(c: str) -> str:
     return (
         f"{{'kind': {c}.kind, 'lex': {c}.lex, "
         f"'datatype': CASE WHEN {c}.kind <> 'literal' THEN {c}.datatype "
@@ -54,7 +54,7 @@ def _canonical_term_sql(c: str) -> str:
 
 # Reference SQL building blocks (DuckDB): canonical quads and distinct triples of the store.
 CANONICAL_QUADS_SQL = (
-    f"SELECT g, {_canonical_term_sql('s')} AS s, p, {_canonical_term_sql('o')} AS o FROM triples"
+    f"SELECT g, {canonical_term_sql('s')} AS s, p, {canonical_term_sql('o')} AS o FROM triples"
 )
 DISTINCT_QUADS_SQL = f"SELECT DISTINCT g, s, p, o FROM ({CANONICAL_QUADS_SQL})"
 SPO_SQL = f"SELECT DISTINCT s, p, o FROM ({CANONICAL_QUADS_SQL})"

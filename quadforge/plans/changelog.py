@@ -241,3 +241,30 @@ def split_update_scripts(spark: SparkSession, data_dir: str, max_blocks: int = 1
     return texts.groupBy("txn", F.col("req").alias("request")).agg(
         F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("seq", "rank", "piece", "cmd"))),
                                  lambda x: x["cmd"]), "").alias("script"))
+
+
+# Reference SQL (DuckDB) for the log jobs that SQL states directly.
+DEDUPE_CHANGE_LOG_SQL = """
+SELECT txn, seq, op, g, s, p, o, min(logged_at) AS logged_at FROM changes GROUP BY txn, seq, op, g, s, p, o
+"""
+
+OPEN_TRANSACTIONS_SQL = """
+SELECT txn, count(*) AS rows, count(DISTINCT seq) AS calls, min(seq) AS first_seq, max(seq) AS last_seq,
+       max(logged_at) AS last_logged
+FROM changes WHERE txn NOT IN (SELECT txn FROM outcomes) GROUP BY txn
+"""
+
+TRANSACTION_SUMMARY_SQL = """
+WITH ch AS (SELECT DISTINCT txn, seq, op, g, s, p, o FROM changes),
+sizes AS (SELECT txn, count(*) FILTER (WHERE op = 'add') AS adds, count(*) FILTER (WHERE op = 'remove') AS removes,
+                 count(*) FILTER (WHERE op IN ('clear', 'clear_all')) AS clears, min(seq) AS first_seq
+          FROM ch GROUP BY txn),
+fate AS (SELECT txn, min(end_seq) FILTER (WHERE outcome = 'commit') AS ce,
+                min(end_seq) FILTER (WHERE outcome = 'rollback') AS re FROM outcomes GROUP BY txn),
+ids AS (SELECT txn FROM sizes UNION SELECT txn FROM fate)
+SELECT ids.txn,
+       CASE WHEN ce IS NOT NULL THEN 'committed' WHEN re IS NOT NULL THEN 'rolled_back' ELSE 'open' END AS state,
+       coalesce(adds, 0) AS adds, coalesce(removes, 0) AS removes, coalesce(clears, 0) AS clears, first_seq,
+       CASE WHEN ce IS NOT NULL THEN ce ELSE re END AS end_seq
+FROM ids LEFT JOIN sizes USING (txn) LEFT JOIN fate USING (txn)
+"""

@@ -420,3 +420,46 @@ r(x, y, hops) AS (
 )
 SELECT x, y, CAST(min(hops) AS INTEGER) AS hops FROM r GROUP BY x, y
 """
+
+_DOUBLE_RE = r"^(([+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([Ee][+-]?[0-9]+)?)|-?INF|NaN)$"
+_SCORE_VALUE_SQL = (
+    f"CASE WHEN o.kind = 'literal' AND o.datatype = '{_XSD}double' AND regexp_matches(o.lex, '{_DOUBLE_RE}') "
+    "THEN (CASE o.lex WHEN 'INF' THEN 'Infinity'::DOUBLE WHEN '-INF' THEN '-Infinity'::DOUBLE "
+    "WHEN 'NaN' THEN 'NaN'::DOUBLE ELSE CAST(o.lex AS DOUBLE) END) END"
+)
+
+AVG_SCORE_BY_ORG_SQL = f"""
+WITH t AS ({SPO_SQL}),
+m AS (SELECT s AS m, o AS org FROM t WHERE p = '{_V}memberOf'),
+sc AS (SELECT s AS m, {_SCORE_VALUE_SQL} AS value FROM t WHERE p = '{_V}score')
+SELECT org, count(*) AS n, avg(value) AS avg_score FROM m JOIN sc ON m.m = sc.m
+WHERE value IS NOT NULL GROUP BY org
+"""
+
+TOP_SCORES_SQL = f"""
+WITH t AS ({SPO_SQL}),
+sc AS (SELECT s AS p, o AS s, {_SCORE_VALUE_SQL} AS value FROM t WHERE p = '{_V}score')
+SELECT CAST(row_number() OVER (ORDER BY value DESC, p.lex COLLATE "C", s.lex COLLATE "C") AS INTEGER) AS rank,
+       p, s, value
+FROM sc WHERE value IS NOT NULL AND NOT isnan(value)
+ORDER BY value DESC, p.lex COLLATE "C", s.lex COLLATE "C" LIMIT 100
+"""
+
+INLINE_VALUES_JOIN_SQL = f"""
+WITH t AS ({SPO_SQL}),
+vals(vp, vo) AS (VALUES
+  ('{_V}active', {{'kind': 'literal', 'lex': 'true', 'datatype': '{_XSD}boolean', 'lang': NULL::VARCHAR}}),
+  ('{_V}memberOf', NULL),
+  (NULL, {{'kind': 'literal', 'lex': 'Mar Kor', 'datatype': '{_XSD}string', 'lang': NULL::VARCHAR}}))
+SELECT t.s, t.p, t.o FROM t JOIN vals ON (vals.vp IS NULL OR vals.vp = t.p) AND (vals.vo IS NULL OR vals.vo = t.o)
+"""
+
+KNOWS_REACHABLE_SQL = f"""
+WITH RECURSIVE e AS (SELECT DISTINCT s AS x, o AS y FROM ({SPO_SQL}) WHERE p = '{_V}knows'),
+r(node, hops) AS (
+  SELECT y, 1 FROM e WHERE x.kind = 'iri' AND x.lex = '{SEED_PERSON}'
+  UNION
+  SELECT e.y, r.hops + 1 FROM r JOIN e ON r.node = e.x WHERE r.hops < 64
+)
+SELECT node, CAST(min(hops) AS INTEGER) AS hops FROM r GROUP BY node
+"""

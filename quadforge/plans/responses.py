@@ -185,3 +185,9 @@ def handle_with(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decoded a, b, c rows fed through a row handler, one handler per partition."""
     rows = rx.wide_results(decoded(spark, data_dir), ["a", "b", "c"])
     return sink.handle_with(rows, TsvHandler, "resp_id bigint, pos int, line string")
+
+
+DUPLICATE_DELIVERIES_SQL = """
+SELECT arg_min(resp_id, (received_at, resp_id)) AS first_id, count(*) AS copies, list_sort(list(resp_id)) AS ids
+FROM responses GROUP BY endpoint, query, body HAVING count(*) >= 2
+"""

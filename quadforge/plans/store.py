@@ -17,7 +17,7 @@ from ..operators import updates
 from ..operators.store import canonical_quads, dedupe_store as _dedupe, distinct_quads
 from ..sinks.text import quad_block, statement_line, write_text
 from ..sources.tables import read_table
-from .base import (CANONICAL_QUADS_SQL, DISTINCT_QUADS_SQL, SPO_SQL, all_triples, new_output_dir,
+from .base import (CANONICAL_QUADS_SQL, canonical_term_sql, DISTINCT_QUADS_SQL, SPO_SQL, all_triples, new_output_dir,
                    raw_quads, write_and_read, write_table)
 
 IMPORTS_MARCH = "http://kb.example.org/graph/imports/2026-03"
@@ -202,3 +202,26 @@ SELECT g, p, count(*) AS statements, count(DISTINCT s) AS subjects, count(DISTIN
 FROM ({DISTINCT_QUADS_SQL}) GROUP BY g, p
 """
 
+
+INSERT_STATEMENTS_SQL = f"""
+SELECT DISTINCT * FROM (
+  {CANONICAL_QUADS_SQL}
+  UNION ALL
+  {CANONICAL_QUADS_SQL.replace("FROM triples", "FROM changes WHERE op = 'add' AND s IS NOT NULL AND p IS NOT NULL AND o IS NOT NULL")}
+)
+"""
+
+DELETE_STATEMENTS_SQL = f"""
+SELECT * FROM ({DISTINCT_QUADS_SQL}) q
+WHERE NOT EXISTS (
+  SELECT 1 FROM ({CANONICAL_QUADS_SQL.replace("FROM triples", "FROM changes WHERE op = 'remove'")}) r
+  WHERE r.g IS NOT DISTINCT FROM q.g AND r.s = q.s AND r.p = q.p AND r.o = q.o)
+"""
+
+LANGUAGE_TAG_PROFILE_SQL = f"""
+WITH raw AS (SELECT g, {canonical_term_sql('s')} AS s, p, {canonical_term_sql('o')} AS o, o.lang AS raw_lang
+             FROM triples WHERE o.lang IS NOT NULL)
+SELECT o.lang AS lang, count(DISTINCT (g, s, p, o)) AS literals,
+       list_sort(list(DISTINCT raw_lang)) AS spellings
+FROM raw GROUP BY o.lang
+"""

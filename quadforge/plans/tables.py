@@ -58,10 +58,10 @@ def flagship_building_asia(spark: SparkSession, data_dir: str) -> DataFrame:
     return customers_in_region(table_statements(spark, data_dir), "BUILDING", "ASIA")
 
 
-# The same question asked of the original tables.
+# The same question asked of the original tables; a null name gives no statement, so no match.
 FLAGSHIP_BUILDING_ASIA_SQL = """
 SELECT c.c_name AS customer_name, n.n_name AS nation_name
 FROM customer c JOIN nation n ON c.c_nationkey = n.n_nationkey
 JOIN region r ON n.n_regionkey = r.r_regionkey
-WHERE c.c_mktsegment = 'BUILDING' AND r.r_name = 'ASIA'
+WHERE c.c_mktsegment = 'BUILDING' AND r.r_name = 'ASIA' AND c.c_name IS NOT NULL AND n.n_name IS NOT NULL
 """

@@ -34,7 +34,7 @@ def _norm(x):
     if isinstance(x, float):
         if math.isnan(x):
             return "NaN"
-        return round(x, 6)
+        return float(f"{x:.10g}")
     if hasattr(x, "tzinfo") and getattr(x, "tzinfo", None) is not None:
         return x.astimezone(timezone.utc).replace(tzinfo=None)
     return x
