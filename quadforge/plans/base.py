@@ -44,11 +44,11 @@ def write_and_read(df: DataFrame, spark: SparkSession, job: str, name: str, out_
 
 def canonical_term_sql(c: str) -> str:
     return (
-        f"{{'kind': {c}.kind, 'lex': {c}.lex, "
+        f"CASE WHEN {c} IS NULL THEN NULL ELSE {{'kind': {c}.kind, 'lex': {c}.lex, "
         f"'datatype': CASE WHEN {c}.kind <> 'literal' THEN {c}.datatype "
         f"WHEN {c}.lang IS NOT NULL THEN 'http://www.w3.org/1999/02/22-rdf-syntax-ns#langString' "
         f"WHEN {c}.datatype IS NULL THEN 'http://www.w3.org/2001/XMLSchema#string' ELSE {c}.datatype END, "
-        f"'lang': CASE WHEN {c}.kind = 'literal' AND {c}.lang IS NOT NULL THEN lower({c}.lang) ELSE {c}.lang END}}"
+        f"'lang': CASE WHEN {c}.kind = 'literal' AND {c}.lang IS NOT NULL THEN lower({c}.lang) ELSE {c}.lang END}} END"
     )
 
 
