@@ -43,24 +43,39 @@ QUAD_DDL = f"g string, s {TERM_DDL}, p string, o {TERM_DDL}"
 QUAD_COLUMNS = ["g", "s", "p", "o"]
 
 
-def _lit(x) -> Column:
-    return x if isinstance(x, Column) else F.lit(x)
+def sql_literal(value) -> str:
+    """A Python string or None as a Spark SQL string literal."""
+    if value is None:
+        return "CAST(NULL AS string)"
+    return "'" + str(value).replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def term_sql(kind: str, lex: str, datatype: str = "CAST(NULL AS string)", lang: str = "CAST(NULL AS string)") -> str:
+    """SQL of a term struct from the SQL texts of its four fields."""
+    return f"named_struct('kind', {kind}, 'lex', {lex}, 'datatype', {datatype}, 'lang', {lang})"
 
 
 def term(kind, lex, datatype=None, lang=None) -> Column:
     """Build a term struct from Columns or Python values."""
-    return F.struct(
-        _lit(kind).cast("string").alias("kind"),
-        _lit(lex).cast("string").alias("lex"),
-        _lit(datatype).cast("string").alias("datatype"),
-        _lit(lang).cast("string").alias("lang"),
-    )
+    if not any(isinstance(x, Column) for x in (kind, lex, datatype, lang)):
+        return F.expr(term_sql(sql_literal(kind), sql_literal(lex), sql_literal(datatype), sql_literal(lang)))
+
+    def col(x):
+        return x.cast("string") if isinstance(x, Column) else F.lit(x).cast("string")
+
+    return F.struct(col(kind).alias("kind"), col(lex).alias("lex"), col(datatype).alias("datatype"),
+                    col(lang).alias("lang"))
 
 
 def iri(lex) -> Column:
     return term("iri", lex)
 
 
+def iri_sql(lex_sql: str) -> str:
+    """SQL of an IRI term whose text is the SQL expression ``lex_sql``."""
+    return term_sql("'iri'", lex_sql)
+
+
 def bnode(label) -> Column:
     return term("bnode", label)
 
@@ -69,8 +84,18 @@ def literal(lex, datatype=XSD_STRING, lang=None) -> Column:
     return term("literal", lex, datatype, lang)
 
 
-def canonical(t: Column, nullable: bool = True) -> Column:
-    """Canonical form of a term column.
+def canonical_sql(t: str, nullable: bool = True) -> str:
+    """SQL of the canonical form of the term column or expression ``t``."""
+    k, lex, dt, lang = f"({t}).kind", f"({t}).lex", f"({t}).datatype", f"({t}).lang"
+    datatype = (f"CASE WHEN {k} <> 'literal' THEN {dt} WHEN {lang} IS NOT NULL THEN '{RDF_LANGSTRING}' "
+                f"WHEN {dt} IS NULL THEN '{XSD_STRING}' ELSE {dt} END")
+    tag = f"CASE WHEN {k} = 'literal' AND {lang} IS NOT NULL THEN lower({lang}) ELSE {lang} END"
+    struct = term_sql(k, lex, datatype, tag)
+    return f"CASE WHEN ({t}) IS NULL THEN NULL ELSE {struct} END" if nullable else struct
+
+
+def canonical(t, nullable: bool = True) -> Column:
+    """Canonical form of a term column (a name, SQL text, or a Column).
 
     A literal with a language tag gets ``rdf:langString`` and a lower-cased
     tag; a literal with neither datatype nor tag gets ``xsd:string``.  The
@@ -78,6 +103,8 @@ def canonical(t: Column, nullable: bool = True) -> Column:
     With ``nullable=False`` (columns that are never null) the result is a plain
     struct, so filters on ``kind`` and ``lex`` still reach the Parquet scan.
     """
+    if isinstance(t, str):
+        return F.expr(canonical_sql(t, nullable))
     is_lit = t["kind"] == "literal"
     has_lang = t["lang"].isNotNull()
     datatype = (
@@ -87,12 +114,8 @@ def canonical(t: Column, nullable: bool = True) -> Column:
         .otherwise(t["datatype"])
     )
     lang = F.when(is_lit & has_lang, F.lower(t["lang"])).otherwise(t["lang"])
-    struct = F.struct(
-        t["kind"].alias("kind"),
-        t["lex"].alias("lex"),
-        datatype.alias("datatype"),
-        lang.alias("lang"),
-    )
+    struct = F.struct(t["kind"].alias("kind"), t["lex"].alias("lex"), datatype.alias("datatype"),
+                      lang.alias("lang"))
     if not nullable:
         return struct
     return F.when(t.isNull(), F.lit(None).cast(TERM_TYPE)).otherwise(struct)
@@ -135,7 +158,11 @@ class Term:
         self.kind, self.lex, self.datatype, self.lang = kind, lex, datatype, lang
 
     def col(self) -> Column:
-        return term(self.kind, self.lex, self.datatype, self.lang)
+        return F.expr(self.sql())
+
+    def sql(self) -> str:
+        return term_sql(sql_literal(self.kind), sql_literal(self.lex), sql_literal(self.datatype),
+                        sql_literal(self.lang))
 
     def as_tuple(self):
         return (self.kind, self.lex, self.datatype, self.lang)
@@ -162,9 +189,13 @@ def Literal(lex: str, datatype: str | None = None, lang: str | None = None) -> T
     return Term("literal", lex, datatype, lang)
 
 
-def term_equals(c: Column, t: Term) -> Column:
+def term_equals_sql(c: str, t: Term) -> str:
     """Equality on leaf fields, so Parquet can push each one down to the scan."""
-    cond = (c["kind"] == t.kind) & (c["lex"] == t.lex)
-    cond = cond & (c["datatype"].isNull() if t.datatype is None else c["datatype"] == t.datatype)
-    cond = cond & (c["lang"].isNull() if t.lang is None else c["lang"] == t.lang)
-    return cond
+    parts = [f"{c}.kind = {sql_literal(t.kind)}", f"{c}.lex = {sql_literal(t.lex)}",
+             f"{c}.datatype IS NULL" if t.datatype is None else f"{c}.datatype = {sql_literal(t.datatype)}",
+             f"{c}.lang IS NULL" if t.lang is None else f"{c}.lang = {sql_literal(t.lang)}"]
+    return "(" + " AND ".join(parts) + ")"
+
+
+def term_equals(c: str, t: Term) -> Column:
+    return F.expr(term_equals_sql(c, t))

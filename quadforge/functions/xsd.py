@@ -1,9 +1,13 @@
 """XML Schema lexical checks, canonical numeric forms and typed casts.
 
-All functions return Column expressions over a term's ``datatype`` and
-``lex``.  Lexical forms are checked exactly as written: no trimming and no
-white-space collapsing, because Spark's own casts trim and accept forms such
-as ``1d`` or ``yes`` that XML Schema rejects.
+Lexical forms are checked exactly as written: no trimming and no white-space
+collapsing, because Spark's own casts trim and accept forms such as ``1d`` or
+``yes`` that XML Schema rejects.
+
+Each function takes Spark SQL expressions as text (a column name such as
+``o.lex`` or any expression, lambda variables included) and returns a Column
+built with a single ``F.expr`` call.  The ``*_sql`` variants return the SQL
+text, so expressions nest without crossing into the JVM for every node.
 """
 
 from __future__ import annotations
@@ -11,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from .terms import XSD
+XSD = "http://www.w3.org/2001/XMLSchema#"
 
 # Integer datatypes of XML Schema with their value ranges (None = unbounded).
 INTEGER_RANGES = {
@@ -36,7 +40,7 @@ FLOAT = XSD + "float"
 BOOLEAN = XSD + "boolean"
 DATETIME = XSD + "dateTime"
 
-# Datatypes whose lexical space the validity check covers.
+# Datatypes whose lexical space the validity check of a store covers.
 CHECKED_TYPES = [
     XSD + "integer", XSD + "int", XSD + "long", XSD + "short", XSD + "byte",
     DECIMAL, FLOAT, DOUBLE, BOOLEAN, DATETIME,
@@ -58,168 +62,192 @@ LANG_RE = r"^[A-Za-z]{1,8}(-[A-Za-z0-9]{1,8})*$"
 IRI_ILLEGAL_RE = r"[\s<>\"{}|^`\\]"
 
 
-def _rx(lex: Column, pattern: str) -> Column:
-    return F.coalesce(lex.rlike(pattern), F.lit(False))
+def q(text: str) -> str:
+    """A Spark SQL string literal holding ``text`` exactly."""
+    if "'" in text:
+        return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    return f"r'{text}'"
 
 
-def _integer_in_range(lex: Column, lo, hi) -> Column:
-    ok = _rx(lex, INTEGER_RE)
-    if lo is None and hi is None:
-        return ok
-    negative = _rx(lex, r"^-0*[1-9]")
-    positive = _rx(lex, r"^\+?0*[1-9]")
-    if lo is not None and hi is None:
-        return ok & (~negative if lo == 0 else positive)
-    if lo is None and hi is not None:
-        return ok & (~positive if hi == 0 else negative)
-    value = lex.try_cast("decimal(38,0)")
-    return ok & F.coalesce(value.between(F.lit(str(lo)).cast("decimal(38,0)"), F.lit(str(hi)).cast("decimal(38,0)")), F.lit(False))
+def in_list(values) -> str:
+    return "(" + ", ".join(q(v) for v in values) + ")"
 
 
-def _days_in_month(year: Column, month: Column) -> Column:
-    leap = ((year % 4 == 0) & (year % 100 != 0)) | (year % 400 == 0)
-    return (
-        F.when(month == 2, F.when(leap, 29).otherwise(28))
-        .when(month.isin(4, 6, 9, 11), 30)
-        .otherwise(31)
-    )
+def fill(template: str, **parts: str) -> str:
+    """Put expression texts in place of ``@name@`` markers, parenthesised."""
+    for name, text in parts.items():
+        template = template.replace("@" + name + "@", "(" + text + ")")
+    return template
 
 
-def datetime_valid(lex: Column) -> Column:
-    ok = _rx(lex, DATETIME_RE)
-    year = F.regexp_extract(lex, r"^(-?[0-9]+)-", 1).try_cast("bigint")
-    month = F.regexp_extract(lex, r"^-?[0-9]+-([0-9]{2})-", 1).try_cast("int")
-    day = F.regexp_extract(lex, r"^-?[0-9]+-[0-9]{2}-([0-9]{2})T", 1).try_cast("int")
-    return ok & F.coalesce(day <= _days_in_month(year, month), F.lit(False))
+def rx_sql(lex: str, pattern: str) -> str:
+    return f"coalesce(({lex}) rlike {q(pattern)}, false)"
 
 
-def lexical_valid(datatype: Column, lex: Column) -> Column:
-    """True when ``lex`` is in the lexical space of a checked or integer datatype.
+def integer_valid_sql(dt: str, lex: str) -> str:
+    """Integer form and value range of an integer-family datatype.
 
-    Null when the datatype is not one whose lexical space is checked.
+    Bounded types compare the value as ``decimal(38,0)`` (at most 20 digits
+    after leading zeros, so it always fits); half-bounded types look only at
+    the sign.
     """
-    expr = None
-    for dt, (lo, hi) in INTEGER_RANGES.items():
-        expr = (F.when(datatype == dt, _integer_in_range(lex, lo, hi)) if expr is None
-                else expr.when(datatype == dt, _integer_in_range(lex, lo, hi)))
-    return (
-        expr.when(datatype == DECIMAL, _rx(lex, DECIMAL_RE))
-        .when(datatype.isin(DOUBLE, FLOAT), _rx(lex, DOUBLE_RE))
-        .when(datatype == BOOLEAN, _rx(lex, BOOLEAN_RE))
-        .when(datatype == DATETIME, datetime_valid(lex))
+    bounded = [(t, lo, hi) for t, (lo, hi) in INTEGER_RANGES.items() if lo is not None and hi is not None]
+    lows = " ".join(f"WHEN {q(t)} THEN CAST('{lo}' AS decimal(38,0))" for t, lo, _ in bounded)
+    highs = " ".join(f"WHEN {q(t)} THEN CAST('{hi}' AS decimal(38,0))" for t, _, hi in bounded)
+    negative = f"coalesce(@lex@ rlike {q('^-0*[1-9]')}, false)"
+    positive = f"coalesce(@lex@ rlike {q('^[+]?0*[1-9]')}, false)"
+    template = (
+        f"({rx_sql('@lex@', INTEGER_RE)} AND CASE @dt@ "
+        f"WHEN {q(XSD + 'integer')} THEN true "
+        f"WHEN {q(XSD + 'nonNegativeInteger')} THEN NOT {negative} "
+        f"WHEN {q(XSD + 'positiveInteger')} THEN {positive} "
+        f"WHEN {q(XSD + 'nonPositiveInteger')} THEN NOT {positive} "
+        f"WHEN {q(XSD + 'negativeInteger')} THEN {negative} "
+        f"ELSE coalesce(CASE WHEN length(regexp_replace(@lex@, {q('^[+-]?0*')}, '')) <= 20 "
+        f"THEN try_cast(@lex@ AS decimal(38,0)) END "
+        f"BETWEEN (CASE @dt@ {lows} END) AND (CASE @dt@ {highs} END), false) END)"
+    )
+    return fill(template, dt=dt, lex=lex)
+
+
+def datetime_valid_sql(lex: str) -> str:
+    """A valid xsd:dateTime form whose day exists in its month."""
+    year = f"try_cast(regexp_extract(@lex@, {q('^(-?[0-9]+)-')}, 1) AS bigint)"
+    month = f"try_cast(regexp_extract(@lex@, {q('^-?[0-9]+-([0-9]{2})-')}, 1) AS int)"
+    day = f"try_cast(regexp_extract(@lex@, {q('^-?[0-9]+-[0-9]{2}-([0-9]{2})T')}, 1) AS int)"
+    leap = f"(({year} % 4 = 0 AND {year} % 100 != 0) OR {year} % 400 = 0)"
+    days = (f"CASE WHEN {month} = 2 THEN CASE WHEN {leap} THEN 29 ELSE 28 END "
+            f"WHEN {month} IN (4, 6, 9, 11) THEN 30 ELSE 31 END")
+    return fill(f"({rx_sql('@lex@', DATETIME_RE)} AND coalesce({day} <= {days}, false))", lex=lex)
+
+
+def lexical_valid_sql(dt: str, lex: str) -> str:
+    """True or false for integer-family and checked datatypes, else NULL."""
+    template = (
+        f"CASE WHEN @dt@ IN {in_list(INTEGER_TYPES)} THEN {integer_valid_sql('@dt@', '@lex@')} "
+        f"WHEN @dt@ = {q(DECIMAL)} THEN {rx_sql('@lex@', DECIMAL_RE)} "
+        f"WHEN @dt@ IN ({q(DOUBLE)}, {q(FLOAT)}) THEN {rx_sql('@lex@', DOUBLE_RE)} "
+        f"WHEN @dt@ = {q(BOOLEAN)} THEN {rx_sql('@lex@', BOOLEAN_RE)} "
+        f"WHEN @dt@ = {q(DATETIME)} THEN {datetime_valid_sql('@lex@')} END"
     )
+    return fill(template, dt=dt, lex=lex)
 
 
-def lexical_invalid(datatype: Column, lex: Column) -> Column:
-    """True when a checked datatype's lexical form is invalid, else False."""
-    return datatype.isin(*CHECKED_TYPES) & ~F.coalesce(lexical_valid(datatype, lex), F.lit(True))
+def lexical_invalid_sql(dt: str, lex: str) -> str:
+    """True when a checked datatype's form is invalid, else false."""
+    return (f"(coalesce(({dt}) IN {in_list(CHECKED_TYPES)}, false) "
+            f"AND NOT coalesce({lexical_valid_sql(dt, lex)}, true))")
 
 
-def numeric_kind(datatype: Column) -> Column:
-    """'integer', 'decimal', 'double', 'float' or null."""
-    return (
-        F.when(datatype.isin(*INTEGER_TYPES), F.lit("integer"))
-        .when(datatype == DECIMAL, F.lit("decimal"))
-        .when(datatype == DOUBLE, F.lit("double"))
-        .when(datatype == FLOAT, F.lit("float"))
-    )
+def numeric_kind_sql(dt: str) -> str:
+    """'integer', 'decimal', 'double', 'float' or NULL."""
+    return fill(
+        f"CASE WHEN @dt@ IN {in_list(INTEGER_TYPES)} THEN 'integer' WHEN @dt@ = {q(DECIMAL)} THEN 'decimal' "
+        f"WHEN @dt@ = {q(DOUBLE)} THEN 'double' WHEN @dt@ = {q(FLOAT)} THEN 'float' END", dt=dt)
 
 
-def _strip_leading_zeros(s: Column) -> Column:
-    return F.regexp_replace(s, r"^0+", "")
+def canonical_integer_sql(lex: str) -> str:
+    digits = f"regexp_replace(@lex@, {q('^[+-]?0*')}, '')"
+    return fill(f"CASE WHEN {digits} = '' THEN '0' "
+                f"ELSE concat(CASE WHEN startswith(@lex@, '-') THEN '-' ELSE '' END, {digits}) END", lex=lex)
 
 
-def _strip_trailing_zeros(s: Column) -> Column:
-    return F.regexp_replace(s, r"0+$", "")
+def canonical_decimal_sql(lex: str) -> str:
+    whole = f"regexp_replace(regexp_extract(@lex@, {q('^[+-]?([0-9]*)')}, 1), {q('^0+')}, '')"
+    frac = f"regexp_replace(regexp_extract(@lex@, {q('[.]([0-9]*)$')}, 1), {q('0+$')}, '')"
+    return fill(
+        f"CASE WHEN {whole} = '' AND {frac} = '' THEN '0.0' "
+        f"ELSE concat(CASE WHEN startswith(@lex@, '-') THEN '-' ELSE '' END, "
+        f"CASE WHEN {whole} = '' THEN '0' ELSE {whole} END, '.', "
+        f"CASE WHEN {frac} = '' THEN '0' ELSE {frac} END) END", lex=lex)
 
 
-def canonical_integer(lex: Column) -> Column:
-    sign = F.regexp_extract(lex, r"^([+-]?)", 1)
-    digits = _strip_leading_zeros(F.regexp_replace(lex, r"^[+-]", ""))
-    return F.when(digits == "", F.lit("0")).otherwise(
-        F.concat(F.when(sign == "-", F.lit("-")).otherwise(F.lit("")), digits)
-    )
+def canonical_double_sql(lex: str) -> str:
+    """One nonzero digit before the point, at least one after, then E and the exponent."""
+    whole = f"regexp_extract(@lex@, {q('^[+-]?([0-9]*)')}, 1)"
+    frac = f"regexp_extract(@lex@, {q('^[+-]?[0-9]*[.]([0-9]*)')}, 1)"
+    exponent = f"coalesce(try_cast(regexp_extract(@lex@, {q('[Ee]([+-]?[0-9]+)$')}, 1) AS bigint), 0)"
+    digits = f"concat({whole}, {frac})"
+    significant = f"regexp_replace({digits}, {q('^0+')}, '')"
+    mantissa = f"regexp_replace({significant}, {q('0+$')}, '')"
+    exp_value = f"({exponent} + length({whole}) - 1 - (length({digits}) - length({significant})))"
+    return fill(
+        f"CASE WHEN @lex@ IN ('NaN', 'INF', '-INF') THEN @lex@ WHEN {mantissa} = '' THEN '0.0E0' "
+        f"ELSE concat(CASE WHEN startswith(@lex@, '-') THEN '-' ELSE '' END, substr({mantissa}, 1, 1), '.', "
+        f"CASE WHEN substr({mantissa}, 2) = '' THEN '0' ELSE substr({mantissa}, 2) END, "
+        f"'E', CAST({exp_value} AS string)) END", lex=lex)
 
 
-def canonical_decimal(lex: Column) -> Column:
-    sign = F.regexp_extract(lex, r"^([+-]?)", 1)
-    body = F.regexp_replace(lex, r"^[+-]", "")
-    int_part = _strip_leading_zeros(F.regexp_extract(body, r"^([0-9]*)", 1))
-    frac_part = _strip_trailing_zeros(F.regexp_extract(body, r"\.([0-9]*)$", 1))
-    is_zero = (int_part == "") & (frac_part == "")
-    text = F.concat(
-        F.when(int_part == "", F.lit("0")).otherwise(int_part),
-        F.lit("."),
-        F.when(frac_part == "", F.lit("0")).otherwise(frac_part),
-    )
-    return F.when(is_zero, F.lit("0.0")).otherwise(
-        F.concat(F.when(sign == "-", F.lit("-")).otherwise(F.lit("")), text)
-    )
+def canonical_numeric_sql(dt: str, lex: str) -> str:
+    """Canonical form of a valid integer-family, decimal or double literal; else the text unchanged."""
+    valid = f"coalesce({lexical_valid_sql('@dt@', '@lex@')}, false)"
+    return fill(
+        f"CASE WHEN {valid} AND @dt@ IN {in_list(INTEGER_TYPES)} THEN {canonical_integer_sql('@lex@')} "
+        f"WHEN {valid} AND @dt@ = {q(DECIMAL)} THEN {canonical_decimal_sql('@lex@')} "
+        f"WHEN {valid} AND @dt@ = {q(DOUBLE)} THEN {canonical_double_sql('@lex@')} ELSE @lex@ END",
+        dt=dt, lex=lex)
 
 
-def canonical_double(lex: Column) -> Column:
-    """Canonical double: one nonzero digit before the point, then E and the exponent."""
-    special = lex.isin("NaN", "INF", "-INF")
-    sign = F.regexp_extract(lex, r"^([+-]?)", 1)
-    body = F.regexp_replace(lex, r"^[+-]", "")
-    mantissa = F.regexp_extract(body, r"^([0-9.]*)", 1)
-    exponent = F.coalesce(F.regexp_extract(body, r"[Ee]([+-]?[0-9]+)$", 1).try_cast("bigint"), F.lit(0))
-    int_part = F.regexp_extract(mantissa, r"^([0-9]*)", 1)
-    frac_part = F.regexp_extract(mantissa, r"\.([0-9]*)$", 1)
-    digits = F.concat(int_part, frac_part)
-    significant = _strip_leading_zeros(digits)
-    leading = F.length(digits) - F.length(significant)
-    mant_digits = _strip_trailing_zeros(significant)
-    exp_value = exponent + F.length(int_part) - 1 - leading
-    rest = F.substring(mant_digits, 2, 1 << 30)
-    text = F.concat(
-        F.when(sign == "-", F.lit("-")).otherwise(F.lit("")),
-        F.substring(mant_digits, 1, 1),
-        F.lit("."),
-        F.when(rest == "", F.lit("0")).otherwise(rest),
-        F.lit("E"),
-        exp_value.cast("string"),
-    )
-    return F.when(special, lex).when(mant_digits == "", F.lit("0.0E0")).otherwise(text)
-
-
-def canonical_numeric_lex(datatype: Column, lex: Column) -> Column:
-    """Canonical lexical form of a valid integer, decimal or double literal; else ``lex``."""
-    valid = F.coalesce(lexical_valid(datatype, lex), F.lit(False))
-    kind = numeric_kind(datatype)
-    return (
-        F.when(valid & (kind == "integer"), canonical_integer(lex))
-        .when(valid & (kind == "decimal"), canonical_decimal(lex))
-        .when(valid & (kind == "double"), canonical_double(lex))
-        .otherwise(lex)
-    )
+def double_value_sql(lex: str) -> str:
+    """Double of a valid xsd:double or xsd:float form, special values included."""
+    return fill(
+        "CASE WHEN @lex@ = 'INF' THEN double('Infinity') WHEN @lex@ = '-INF' THEN double('-Infinity') "
+        f"WHEN @lex@ = 'NaN' THEN double('NaN') WHEN {rx_sql('@lex@', DOUBLE_RE)} THEN try_cast(@lex@ AS double) END",
+        lex=lex)
 
 
-def datetime_to_timestamp(lex: Column) -> Column:
+def datetime_to_timestamp_sql(lex: str) -> str:
     """Instant of a valid xsd:dateTime; a form without offset is read as UTC."""
-    has_offset = _rx(lex, r"(Z|[+-][0-9]{2}:[0-9]{2})$")
-    text = F.when(has_offset, lex).otherwise(F.concat(lex, F.lit("Z")))
-    return F.when(datetime_valid(lex), text.try_cast("timestamp"))
+    return fill(
+        f"CASE WHEN {datetime_valid_sql('@lex@')} THEN try_cast(CASE WHEN "
+        f"{rx_sql('@lex@', '(Z|[+-][0-9]{2}:[0-9]{2})$')} THEN @lex@ ELSE concat(@lex@, 'Z') END AS timestamp) END",
+        lex=lex)
 
 
-def boolean_value(lex: Column) -> Column:
-    return F.when(lex.isin("true", "1"), F.lit(True)).when(lex.isin("false", "0"), F.lit(False))
+def boolean_value_sql(lex: str) -> str:
+    return fill("CASE WHEN @lex@ IN ('true', '1') THEN true WHEN @lex@ IN ('false', '0') THEN false END", lex=lex)
 
 
-def double_value(lex: Column) -> Column:
-    """Double of a valid xsd:double or xsd:float lexical form, special values included."""
-    return (
-        F.when(lex == "INF", F.lit(float("inf")))
-        .when(lex == "-INF", F.lit(float("-inf")))
-        .when(lex == "NaN", F.lit(float("nan")))
-        .when(_rx(lex, DOUBLE_RE), lex.try_cast("double"))
-    )
+def numeric_value_sql(dt: str, lex: str) -> str:
+    """Value as a double of a valid integer-family, decimal, float or double literal."""
+    valid = f"coalesce({lexical_valid_sql('@dt@', '@lex@')}, false)"
+    return fill(
+        f"CASE WHEN {valid} AND @dt@ IN ({q(DOUBLE)}, {q(FLOAT)}) THEN {double_value_sql('@lex@')} "
+        f"WHEN {valid} AND {numeric_kind_sql('@dt@')} IS NOT NULL THEN try_cast(@lex@ AS double) END",
+        dt=dt, lex=lex)
 
 
-def numeric_value(datatype: Column, lex: Column) -> Column:
-    """Value as a double of a valid integer-family, decimal, float or double literal."""
-    valid = F.coalesce(lexical_valid(datatype, lex), F.lit(False))
-    kind = numeric_kind(datatype)
-    return F.when(valid & kind.isin("double", "float"), double_value(lex)).when(
-        valid & kind.isNotNull(), lex.try_cast("double")
-    )
+def lexical_valid(dt: str, lex: str) -> Column:
+    return F.expr(lexical_valid_sql(dt, lex))
+
+
+def lexical_invalid(dt: str, lex: str) -> Column:
+    return F.expr(lexical_invalid_sql(dt, lex))
+
+
+def datetime_valid(lex: str) -> Column:
+    return F.expr(datetime_valid_sql(lex))
+
+
+def canonical_numeric_lex(dt: str, lex: str) -> Column:
+    return F.expr(canonical_numeric_sql(dt, lex))
+
+
+def canonical_double(lex: str) -> Column:
+    return F.expr(canonical_double_sql(lex))
+
+
+def canonical_decimal(lex: str) -> Column:
+    return F.expr(canonical_decimal_sql(lex))
+
+
+def double_value(lex: str) -> Column:
+    return F.expr(double_value_sql(lex))
+
+
+def numeric_value(dt: str, lex: str) -> Column:
+    return F.expr(numeric_value_sql(dt, lex))
+
+
+def numeric_kind(dt: str) -> Column:
+    return F.expr(numeric_kind_sql(dt))

@@ -15,60 +15,58 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..functions import xsd
-from ..functions.terms import XSD, iri, literal
+from ..functions.terms import XSD, iri_sql, sql_literal, term_sql
 
 TD = "urn:td:"
 
 
-def subject_iri(table: str, key: Column, prefix: str = TD) -> Column:
+def subject_iri_sql(table: str, key_sql: str, prefix: str = TD) -> str:
     """``<prefix><table>:<key>``, the key URL-encoded so any text is a legal IRI part."""
-    return iri(F.concat(F.lit(f"{prefix}{table}:"), F.url_encode(key.cast("string"))))
+    return iri_sql(f"concat({sql_literal(prefix + table + ':')}, url_encode(CAST({key_sql} AS string)))")
 
 
-def double_lex(c: Column) -> Column:
-    """Canonical xsd:double text of a Spark double."""
-    return (
-        F.when(F.isnan(c), F.lit("NaN"))
-        .when(c == float("inf"), F.lit("INF"))
-        .when(c == float("-inf"), F.lit("-INF"))
-        .otherwise(xsd.canonical_double(c.cast("string")))
-    )
+def double_lex_sql(c: str) -> str:
+    """Canonical xsd:double text of a Spark double column or expression."""
+    return (f"CASE WHEN isnan({c}) THEN 'NaN' WHEN ({c}) = double('Infinity') THEN 'INF' "
+            f"WHEN ({c}) = double('-Infinity') THEN '-INF' ELSE {xsd.canonical_double_sql(f'CAST({c} AS string)')} END")
 
 
-def timestamp_lex(c: Column, session_tz: str) -> Column:
+def timestamp_lex_sql(c: str, session_tz: str) -> str:
     """xsd:dateTime text in UTC: seconds, then the fraction without trailing zeros, then Z."""
-    utc = F.to_utc_timestamp(c, session_tz)
-    base = F.date_format(utc, "yyyy-MM-dd'T'HH:mm:ss")
-    frac = F.regexp_replace(F.date_format(utc, "SSSSSS"), "0+$", "")
-    return F.concat(base, F.when(frac == "", F.lit("")).otherwise(F.concat(F.lit("."), frac)), F.lit("Z"))
-
-
-def value_term(c: Column, dtype: T.DataType, session_tz: str = "UTC") -> Column:
-    """The literal a typed Spark value maps to, with the XML Schema datatype of its type."""
-    if isinstance(dtype, T.StringType):
-        return literal(c, XSD + "string")
-    if isinstance(dtype, T.IntegerType):
-        return literal(c.cast("string"), XSD + "int")
-    if isinstance(dtype, T.LongType):
-        return literal(c.cast("string"), XSD + "long")
-    if isinstance(dtype, T.ShortType):
-        return literal(c.cast("string"), XSD + "short")
-    if isinstance(dtype, T.ByteType):
-        return literal(c.cast("string"), XSD + "byte")
-    if isinstance(dtype, T.DoubleType):
-        return literal(double_lex(c), XSD + "double")
-    if isinstance(dtype, T.FloatType):
-        return literal(c.cast("string"), XSD + "float")
-    if isinstance(dtype, T.BooleanType):
-        return literal(F.when(c, F.lit("true")).otherwise(F.lit("false")), XSD + "boolean")
-    if isinstance(dtype, T.DecimalType):
-        return literal(xsd.canonical_decimal(c.cast("string")), XSD + "decimal")
-    if isinstance(dtype, (T.TimestampType, T.TimestampNTZType)):
-        tz = session_tz if isinstance(dtype, T.TimestampType) else "UTC"
-        return literal(timestamp_lex(c, tz), XSD + "dateTime")
-    if isinstance(dtype, T.DateType):
-        return literal(F.date_format(c, "yyyy-MM-dd"), XSD + "date")
-    return literal(c.cast("string"), XSD + "string")
+    utc = f"to_utc_timestamp({c}, {sql_literal(session_tz)})"
+    frac = f"regexp_replace(date_format({utc}, 'SSSSSS'), '0+$', '')"
+    return (f"concat(date_format({utc}, \"yyyy-MM-dd'T'HH:mm:ss\"), "
+            f"CASE WHEN {frac} = '' THEN '' ELSE concat('.', {frac}) END, 'Z')")
+
+
+# Spark types and the XML Schema datatype their values get; other types become xsd:string text.
+XSD_OF_TYPE = [
+    (T.StringType, "string"), (T.IntegerType, "int"), (T.LongType, "long"), (T.ShortType, "short"),
+    (T.ByteType, "byte"), (T.DoubleType, "double"), (T.FloatType, "float"), (T.BooleanType, "boolean"),
+    (T.DecimalType, "decimal"), (T.TimestampType, "dateTime"), (T.TimestampNTZType, "dateTime"),
+    (T.DateType, "date"),
+]
+
+
+def value_term_sql(name: str, dtype: T.DataType, session_tz: str = "UTC") -> str:
+    """SQL of the literal a typed Spark column maps to, with the XML Schema datatype of its type."""
+    ref = f"`{name}`"
+    kind = next((x for t, x in XSD_OF_TYPE if isinstance(dtype, t)), "string")
+    if kind == "string":
+        lex = ref if isinstance(dtype, T.StringType) else f"CAST({ref} AS string)"
+    elif kind == "double":
+        lex = double_lex_sql(ref)
+    elif kind == "boolean":
+        lex = f"CASE WHEN {ref} THEN 'true' ELSE 'false' END"
+    elif kind == "decimal":
+        lex = xsd.canonical_decimal_sql(f"CAST({ref} AS string)")
+    elif kind == "dateTime":
+        lex = timestamp_lex_sql(ref, session_tz if isinstance(dtype, T.TimestampType) else "UTC")
+    elif kind == "date":
+        lex = f"date_format({ref}, 'yyyy-MM-dd')"
+    else:
+        lex = f"CAST({ref} AS string)"
+    return term_sql("'literal'", lex, sql_literal(XSD + kind))
 
 
 def to_quads(df: DataFrame, table: str, key: str | None = None, foreign_keys: dict | None = None,
@@ -83,47 +81,48 @@ def to_quads(df: DataFrame, table: str, key: str | None = None, foreign_keys: di
     foreign_keys = foreign_keys or {}
     key = key or df.columns[0]
     tz = df.sparkSession.conf.get("spark.sql.session.timeZone", "UTC")
-    subject = subject_iri(table, F.col(key), prefix)
+    subject = subject_iri_sql(table, f"`{key}`", prefix)
     parts = []
     for field in df.schema.fields:
         if field.name == key:
             continue
-        c = F.col(field.name)
         if field.name in foreign_keys:
-            obj = subject_iri(foreign_keys[field.name], c, prefix)["lex"]
-            obj = iri(obj)
+            obj = subject_iri_sql(foreign_keys[field.name], f"`{field.name}`", prefix)
         else:
-            obj = value_term(c, field.dataType, tz)
+            obj = value_term_sql(field.name, field.dataType, tz)
         parts.append(
-            df.where(c.isNotNull()).select(
-                F.lit(graph).cast("string").alias("g"),
-                subject.alias("s"),
-                F.lit(prefix + field.name).alias("p"),
-                obj.alias("o"),
+            df.where(f"`{field.name}` IS NOT NULL").selectExpr(
+                f"{sql_literal(graph)} AS g", f"{subject} AS s", f"{sql_literal(prefix + field.name)} AS p", f"{obj} AS o"
             )
         )
     return reduce(lambda a, b: a.unionByName(b), parts)
 
 
-def typed_value(t: Column, target: str) -> Column:
-    """Native value of a term for one target type (T2); invalid or wrong-typed is null.
+def typed_value_sql(t: str, target: str) -> str:
+    """SQL of the native value of a term for one target type (T2); invalid or wrong-typed is NULL.
 
-    ``target`` is one of ``long``, ``double``, ``decimal(p,s)``, ``timestamp``,
-    ``boolean`` or ``string``.
+    ``t`` is the SQL text of a term column; ``target`` is one of ``long``,
+    ``double``, ``decimal(p,s)``, ``timestamp``, ``boolean`` or ``string``.
     """
-    dt, lex = t["datatype"], t["lex"]
-    is_lit = t["kind"] == "literal"
-    valid = F.coalesce(xsd.lexical_valid(dt, lex), F.lit(False))
+    dt, lex = f"({t}).datatype", f"({t}).lex"
+    ok = f"({t}).kind = 'literal' AND coalesce({xsd.lexical_valid_sql(dt, lex)}, false)"
     if target == "long":
-        return F.when(is_lit & dt.isin(*xsd.INTEGER_TYPES) & valid, lex.try_cast("bigint"))
+        return f"CASE WHEN {ok} AND {dt} IN {xsd.in_list(xsd.INTEGER_TYPES)} THEN try_cast({lex} AS bigint) END"
     if target == "double":
-        return F.when(is_lit & dt.isin(xsd.DOUBLE, xsd.FLOAT) & valid, xsd.double_value(lex))
+        return (f"CASE WHEN {ok} AND {dt} IN ({xsd.q(xsd.DOUBLE)}, {xsd.q(xsd.FLOAT)}) "
+                f"THEN {xsd.double_value_sql(lex)} END")
     if target.startswith("decimal"):
-        return F.when(is_lit & (dt == xsd.DECIMAL) & valid, lex.try_cast(target))
+        return f"CASE WHEN {ok} AND {dt} = {xsd.q(xsd.DECIMAL)} THEN try_cast({lex} AS {target}) END"
     if target == "timestamp":
-        return F.when(is_lit & (dt == xsd.DATETIME), xsd.datetime_to_timestamp(lex))
+        return (f"CASE WHEN ({t}).kind = 'literal' AND {dt} = {xsd.q(xsd.DATETIME)} "
+                f"THEN {xsd.datetime_to_timestamp_sql(lex)} END")
     if target == "boolean":
-        return F.when(is_lit & (dt == xsd.BOOLEAN) & valid, xsd.boolean_value(lex))
+        return f"CASE WHEN {ok} AND {dt} = {xsd.q(xsd.BOOLEAN)} THEN {xsd.boolean_value_sql(lex)} END"
     if target == "string":
-        return F.when(is_lit & (dt == XSD + "string"), lex)
+        return f"CASE WHEN ({t}).kind = 'literal' AND {dt} = {xsd.q(XSD + 'string')} THEN {lex} END"
     raise ValueError(f"unknown target type {target}")
+
+
+def typed_value(t: str, target: str) -> Column:
+    """Native value of a term column (SQL text) for one target type; see :func:`typed_value_sql`."""
+    return F.expr(typed_value_sql(t, target))

@@ -18,7 +18,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.terms import TERM_TYPE, Term, as_var, iri, term_equals
+from ..functions.terms import TERM_TYPE, Term, as_var, iri, iri_sql, sql_literal, term_equals_sql
 
 
 def _pred_const(p):
@@ -35,27 +35,23 @@ def match(data: DataFrame, s, p, o) -> DataFrame:
     Constants filter, variables project, and a variable repeated within the
     pattern forces equality.  A predicate variable is lifted to an IRI term.
     """
-    cond = F.lit(True)
-    cols: dict[str, Column] = {}
+    conds: list[str] = []
+    cols: dict[str, str] = {}
     for pos, value in (("s", s), ("p", p), ("o", o)):
         name = as_var(value)
-        column = F.col(pos)
-        if pos == "p":
-            term_col = iri(column)
-        else:
-            term_col = column
+        col_sql = iri_sql("p") if pos == "p" else pos
         if name is None:
             if pos == "p":
                 const, ok = _pred_const(value)
-                cond = cond & (column == const) if ok else F.lit(False)
+                conds.append(f"p = {sql_literal(const)}" if ok else "false")
             else:
-                cond = cond & term_equals(column, value)
+                conds.append(term_equals_sql(pos, value))
         elif name in cols:
-            cond = cond & (cols[name] == term_col)
+            conds.append(f"{cols[name]} = {col_sql}")
         else:
-            cols[name] = term_col
-    out = data.where(cond)
-    return out.select(*[c.alias(n) for n, c in cols.items()])
+            cols[name] = col_sql
+    out = data.where(F.expr(" AND ".join(conds))) if conds else data
+    return out.selectExpr(*[f"{c} AS `{n}`" for n, c in cols.items()])
 
 
 def substitute(pattern, params: dict):

@@ -18,9 +18,9 @@ def canonical_quads(quads: DataFrame) -> DataFrame:
     """Quads with canonical subject and object terms; ``g`` and ``p`` unchanged."""
     return quads.select(
         F.col("g"),
-        canonical(F.col("s"), nullable=False).alias("s"),
+        canonical("s", nullable=False).alias("s"),
         F.col("p"),
-        canonical(F.col("o"), nullable=False).alias("o"),
+        canonical("o", nullable=False).alias("o"),
     )
 
 

@@ -90,7 +90,7 @@ def graph_as_iri_array(arr: Column) -> Column:
 
 def canonical_changes(changes: DataFrame) -> DataFrame:
     """Change rows with canonical terms (null terms stay null on clears)."""
-    return changes.withColumn("s", canonical(F.col("s"))).withColumn("o", canonical(F.col("o")))
+    return changes.withColumn("s", canonical("s")).withColumn("o", canonical("o"))
 
 
 def replay_state(base: DataFrame, events: DataFrame) -> DataFrame:

@@ -151,7 +151,7 @@ def committed_commands(changes: DataFrame, outcomes: DataFrame) -> DataFrame:
     ch = changes.join(ends, on="txn", how="inner")
     ch = ch.join(unwritable_transactions(changes, outcomes).select("txn"), on="txn", how="left_anti")
     quads = ch.where(F.col("op").isin("add", "remove")).select(
-        "txn", "end", "seq", "op", "g", canonical(F.col("s")).alias("s"), "p", canonical(F.col("o")).alias("o"))
+        "txn", "end", "seq", "op", "g", canonical("s").alias("s"), "p", canonical("o").alias("o"))
     blocks = quads.select("txn", "end", "seq", "op",
                           quad_block(F.col("g"), statement_line(F.col("s"), F.col("p"), F.col("o"))).alias("block"))
     blocks = blocks.distinct()

@@ -104,25 +104,23 @@ def orgs_without_members(spark: SparkSession, data_dir: str) -> DataFrame:
     return minus(orgs, match(data, "?m", v("memberOf"), "?o"))
 
 
-def numeric_at_least(t: Column, bound: int) -> Column:
-    """``t >= bound`` by value for numeric literals; null (a type error) otherwise.
+def numeric_at_least(t: str, bound: int) -> Column:
+    """``t >= bound`` by value for numeric literals (``t`` is a term column's SQL); NULL otherwise.
 
     Integer-family and decimal values compare exactly on their text; float
     and double compare as IEEE doubles, where NaN is never at least anything.
     """
-    dt, lex = t["datatype"], t["lex"]
-    valid = F.coalesce(xsd.lexical_valid(dt, lex), F.lit(False)) & (t["kind"] == "literal")
-    kind = xsd.numeric_kind(dt)
-    body = F.regexp_replace(lex, r"^[+-]", "")
-    negative = lex.startswith("-") & lex.rlike(r"[1-9]")
-    int_part = F.regexp_replace(F.regexp_extract(body, r"^([0-9]*)", 1), r"^0+", "")
+    dt, lex = f"{t}.datatype", f"{t}.lex"
+    valid = f"({t}.kind = 'literal' AND coalesce({xsd.lexical_valid_sql(dt, lex)}, false))"
+    kind = xsd.numeric_kind_sql(dt)
+    whole = f"regexp_replace(regexp_extract({lex}, '^[+-]?([0-9]*)', 1), '^0+', '')"
+    negative = f"(startswith({lex}, '-') AND {lex} rlike '[1-9]')"
     b = str(bound)
-    exact_ge = ~negative & ((F.length(int_part) > len(b)) | ((F.length(int_part) == len(b)) & (int_part >= b)))
-    dbl = xsd.double_value(lex)
-    ieee_ge = ~F.isnan(dbl) & (dbl >= float(bound))
-    return (
-        F.when(valid & kind.isin("integer", "decimal"), exact_ge)
-        .when(valid & kind.isin("double", "float"), ieee_ge)
+    exact = f"(NOT {negative} AND (length({whole}) > {len(b)} OR (length({whole}) = {len(b)} AND {whole} >= '{b}')))"
+    dbl = xsd.double_value_sql(lex)
+    return F.expr(
+        f"CASE WHEN {valid} AND {kind} IN ('integer', 'decimal') THEN {exact} "
+        f"WHEN {valid} AND {kind} IN ('double', 'float') THEN (NOT isnan({dbl}) AND {dbl} >= {bound}) END"
     )
 
 
@@ -130,7 +128,7 @@ def adults_by_age(spark: SparkSession, data_dir: str) -> DataFrame:
     """?p v:age ?age FILTER(?age >= 18), compared by value."""
     data = all_triples(spark, data_dir)
     ages = match(data, "?p", v("age"), "?age")
-    return ages.where(F.coalesce(numeric_at_least(F.col("age"), 18), F.lit(False)))
+    return ages.where(F.coalesce(numeric_at_least("age", 18), F.lit(False)))
 
 
 def birth_year(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -138,7 +136,7 @@ def birth_year(spark: SparkSession, data_dir: str) -> DataFrame:
     data = all_triples(spark, data_dir)
     born = match(data, "?p", v("born"), "?d")
     d = F.col("d")
-    ok = (d["kind"] == "literal") & (d["datatype"] == XSD + "dateTime") & xsd.datetime_valid(d["lex"])
+    ok = (d["kind"] == "literal") & (d["datatype"] == XSD + "dateTime") & xsd.datetime_valid("d.lex")
     year = F.regexp_extract(d["lex"], r"^(-?[0-9]+)-", 1).try_cast("bigint")
     return born.withColumn("year", F.when(ok, year))
 
@@ -174,17 +172,17 @@ def labels_group_concat(spark: SparkSession, data_dir: str) -> DataFrame:
     return lab.groupBy("x").agg(F.count(F.lit(1)).alias("n"), F.array_join(texts, " ").alias("labels"))
 
 
-def score_value(t: Column) -> Column:
-    """Double of a v:score literal typed xsd:double with a valid form, else null."""
-    ok = (t["kind"] == "literal") & (t["datatype"] == XSD + "double")
-    return F.when(ok, xsd.double_value(t["lex"]))
+def score_value(t: str) -> Column:
+    """Double of a score literal (``t`` is a term column's SQL) typed xsd:double with a valid form."""
+    return F.expr(f"CASE WHEN {t}.kind = 'literal' AND {t}.datatype = '{XSD}double' "
+                  f"THEN {xsd.double_value_sql(t + '.lex')} END")
 
 
 def avg_score_by_org(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean member score per organisation over the matching (member, score) solutions."""
     data = all_triples(spark, data_dir)
     members = match(data, "?m", v("memberOf"), "?org")
-    scores = match(data, "?m", v("score"), "?s").withColumn("value", score_value(F.col("s")))
+    scores = match(data, "?m", v("score"), "?s").withColumn("value", score_value("s"))
     scores = scores.where(F.col("value").isNotNull())
     j = members.join(scores, on="m")
     return j.groupBy("org").agg(F.count(F.lit(1)).alias("n"), F.avg("value").alias("avg_score"))
@@ -193,7 +191,7 @@ def avg_score_by_org(spark: SparkSession, data_dir: str) -> DataFrame:
 def top_scores(spark: SparkSession, data_dir: str, k: int = 100) -> DataFrame:
     """The ``k`` greatest person scores, ranked."""
     data = all_triples(spark, data_dir)
-    s = match(data, "?p", v("score"), "?s").withColumn("value", score_value(F.col("s")))
+    s = match(data, "?p", v("score"), "?s").withColumn("value", score_value("s"))
     s = s.where(F.col("value").isNotNull() & ~F.isnan("value"))
     order = [F.col("value").desc(), F.col("p.lex").asc(), F.col("s.lex").asc()]
     top = s.orderBy(*order).limit(k)
@@ -270,11 +268,11 @@ PERSON_COLUMNS = [
 ]
 
 
-def _person_value(o: Column, target: str) -> Column:
+def _person_value(o: str, target: str) -> Column:
     if target == "integer":
-        return F.when(o["datatype"] == XSD + "integer", typed_value(o, "long"))
+        return F.when(F.col("o.datatype") == XSD + "integer", typed_value(o, "long"))
     if target == "double":
-        return F.when(o["datatype"] == XSD + "double", typed_value(o, "double"))
+        return F.when(F.col("o.datatype") == XSD + "double", typed_value(o, "double"))
     return typed_value(o, target)
 
 
@@ -286,7 +284,7 @@ def typed_person_table(spark: SparkSession, data_dir: str) -> DataFrame:
     facts = data.where(F.col("p").isin(*preds)).select(F.col("s.lex").alias("person"), "p", "o")
     facts = facts.join(persons, on="person", how="left_semi")
     aggs = [
-        F.min(F.when(F.col("p") == v(pred), _person_value(F.col("o"), target))).alias(col)
+        F.min(F.when(F.col("p") == v(pred), _person_value("o", target))).alias(col)
         for pred, col, target in PERSON_COLUMNS
     ]
     per_person = facts.groupBy("person").agg(*aggs)
@@ -298,7 +296,7 @@ def hub_attribute_profile(spark: SparkSession, data_dir: str, subject: str = HUB
     """Per predicate of the wide hub subject: raw rows, distinct values and graphs."""
     raw = raw_quads(spark, data_dir)
     hub = raw.where((F.col("s.kind") == "iri") & (F.col("s.lex") == subject))
-    hub = hub.select("p", "g", canonical(F.col("o"), nullable=False).alias("o"))
+    hub = hub.select("p", "g", canonical("o", nullable=False).alias("o"))
     return hub.groupBy("p").agg(
         F.count(F.lit(1)).alias("rows"),
         F.count_distinct("o").alias("values"),

@@ -74,11 +74,11 @@ def typed_abc_results(spark: SparkSession, data_dir: str) -> DataFrame:
     return w.select(
         "resp_id", "pos",
         c["lex"].alias("c_text"),
-        typed_value(c, "long").alias("c_long"),
-        typed_value(c, "double").alias("c_double"),
-        typed_value(c, "decimal(38,10)").alias("c_decimal"),
-        typed_value(c, "timestamp").alias("c_ts"),
-        typed_value(c, "boolean").alias("c_bool"),
+        typed_value("c", "long").alias("c_long"),
+        typed_value("c", "double").alias("c_double"),
+        typed_value("c", "decimal(38,10)").alias("c_decimal"),
+        typed_value("c", "timestamp").alias("c_ts"),
+        typed_value("c", "boolean").alias("c_bool"),
     )
 
 
@@ -131,14 +131,10 @@ def duplicate_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
 def export_results_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each accepted SELECT reply as SPARQL CSV text (header and every line end in CRLF)."""
     sel = rx.accepted_selects(decoded(spark, data_dir))
-    header = F.concat(F.array_join("head", ","), F.lit(sink.CRLF))
-
-    def line(r):
-        cells = F.transform("head", lambda v: sink.csv_cell(rx.lookup(r, v)))
-        return F.concat(F.array_join(cells, ","), F.lit(sink.CRLF))
-
-    body = F.array_join(F.transform("results", line), "")
-    return sel.select("resp_id", F.concat(header, body).alias("csv"))
+    value = "try_element_at(filter(res_, bnd_ -> bnd_.name = var_ AND bnd_.value IS NOT NULL), 1).value"
+    line = f"concat(array_join(transform(head, var_ -> {sink.csv_cell_sql(value)}), ','), '\\r\\n')"
+    csv = f"concat(array_join(head, ','), '\\r\\n', array_join(transform(results, res_ -> {line}), ''))"
+    return sel.select("resp_id", F.expr(csv).alias("csv"))
 
 
 def export_results_json(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -157,7 +153,7 @@ def import_graph_responses(spark: SparkSession, data_dir: str, out_dir: str | No
     graph = F.when(g["kind"] == "bnode", F.concat(F.lit("_:"), g["lex"])).otherwise(g["lex"])
     quads = w.where(ok).select(graph.alias("g"), s.alias("s"), p["lex"].alias("p"), o.alias("o"))
     merged = canonical_quads(raw_quads(spark, data_dir)).unionByName(
-        quads.select("g", canonical(F.col("s")).alias("s"), "p", canonical(F.col("o")).alias("o"))
+        quads.select("g", canonical("s").alias("s"), "p", canonical("o").alias("o"))
     ).select(*QUAD).distinct()
     return write_and_read(merged, spark, "import_graph_responses", "store", out_dir)
 

@@ -60,7 +60,7 @@ def normalize_numerics(spark: SparkSession, data_dir: str) -> DataFrame:
     q = raw_quads(spark, data_dir)
     o = F.col("o")
     is_lit = o["kind"] == "literal"
-    new_lex = F.when(is_lit, xsd.canonical_numeric_lex(o["datatype"], o["lex"])).otherwise(o["lex"])
+    new_lex = F.when(is_lit, xsd.canonical_numeric_lex("o.datatype", "o.lex")).otherwise(o["lex"])
     return q.withColumn("o", o.withField("lex", new_lex))
 
 
@@ -70,7 +70,7 @@ def literal_datatype_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     dt, lex = F.col("o.datatype"), F.col("o.lex")
     return q.groupBy(dt.alias("datatype")).agg(
         F.count(F.lit(1)).alias("literals"),
-        F.count_if(xsd.lexical_invalid(dt, lex)).alias("invalid"),
+        F.count_if(xsd.lexical_invalid("o.datatype", "o.lex")).alias("invalid"),
         F.count_if(lex.rlike(r"^\s*$")).alias("blank"),
     )
 
@@ -86,7 +86,7 @@ def validation_reasons(q: DataFrame) -> DataFrame:
     iri_bad = (bad_iri_term("s") | F.col("p").rlike(bad) | bad_iri_term("o")
                | (g.isNotNull() & ~g.startswith("_:") & g.rlike(bad)))
     o = F.col("o")
-    lexical_bad = (o["kind"] == "literal") & xsd.lexical_invalid(o["datatype"], o["lex"])
+    lexical_bad = (o["kind"] == "literal") & xsd.lexical_invalid("o.datatype", "o.lex")
     lang_bad = (o["kind"] == "literal") & o["lang"].isNotNull() & ~o["lang"].rlike(xsd.LANG_RE)
     reasons = F.filter(
         F.array(
@@ -146,8 +146,8 @@ def predicate_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def language_tag_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Literals per lower-cased language tag and the raw spellings seen."""
     raw = raw_quads(spark, data_dir).where(F.col("o.lang").isNotNull())
-    q = raw.select("g", canonical(F.col("s"), nullable=False).alias("s"), "p",
-                   canonical(F.col("o"), nullable=False).alias("o"), F.col("o.lang").alias("raw_lang"))
+    q = raw.select("g", canonical("s", nullable=False).alias("s"), "p",
+                   canonical("o", nullable=False).alias("o"), F.col("o.lang").alias("raw_lang"))
     per_quad = q.groupBy("g", "s", "p", "o").agg(F.collect_set("raw_lang").alias("raw"))
     per_lang = per_quad.groupBy(F.col("o.lang").alias("lang")).agg(
         F.count(F.lit(1)).alias("literals"),
@@ -172,7 +172,7 @@ def score_quantiles_approx(spark: SparkSession, data_dir: str, accuracy: int = 1
     from .base import v
 
     t = all_triples(spark, data_dir).where(F.col("p") == v("score"))
-    vals = t.select(score_value(F.col("o")).alias("value"))
+    vals = t.select(score_value("o").alias("value"))
     vals = vals.where(F.col("value").isNotNull() & ~F.isnan("value")
                       & (F.abs(F.col("value")) != float("inf")))
     qs = [0.5, 0.9, 0.99]

@@ -11,33 +11,40 @@ from pyspark.sql import functions as F
 from ..functions import xsd
 
 CRLF = "\r\n"
+# Characters that make a CSV field need quotes.
+CSV_SPECIAL_RE = r'[,\r\n"]'
 
 
-def _quote_if(text: Column, cond: Column) -> Column:
-    quoted = F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))
-    return F.when(cond, quoted).otherwise(text)
+def _quote_if_sql(text: str, cond: str) -> str:
+    return f"CASE WHEN {cond} THEN concat('\"', replace({text}, '\"', '\"\"'), '\"') ELSE {text} END"
 
 
-def csv_cell(t: Column) -> Column:
-    """One SPARQL CSV cell.
+def csv_cell_sql(t: str) -> str:
+    """SQL of one SPARQL CSV cell of a term (``t`` is the term's SQL text).
 
     Unbound is empty; an IRI is bare (quoted if it holds a comma); a blank
     node is ``_:label``; a valid integer, decimal or double is written in
     canonical form; any other literal is its text, quoted if it holds a
     comma, CR, LF or double quote, with inner quotes doubled.
     """
-    lex, dt = t["lex"], t["datatype"]
-    valid = F.coalesce(xsd.lexical_valid(dt, lex), F.lit(False))
-    numeric = valid & xsd.numeric_kind(dt).isin("integer", "decimal", "double")
+    lex, dt = f"({t}).lex", f"({t}).datatype"
+    numeric = (f"(coalesce({xsd.lexical_valid_sql(dt, lex)}, false) "
+               f"AND {xsd.numeric_kind_sql(dt)} IN ('integer', 'decimal', 'double'))")
+    iri_needs_quotes = f"contains({lex}, ',')"
+    text_needs_quotes = f"({lex}) rlike {xsd.q(CSV_SPECIAL_RE)}"
     return (
-        F.when(t.isNull(), F.lit(""))
-        .when(t["kind"] == "iri", _quote_if(lex, lex.contains(",")))
-        .when(t["kind"] == "bnode", F.concat(F.lit("_:"), lex))
-        .when(numeric, xsd.canonical_numeric_lex(dt, lex))
-        .otherwise(_quote_if(lex, lex.rlike("[,\r\n\"]")))
+        f"CASE WHEN ({t}) IS NULL THEN '' "
+        f"WHEN ({t}).kind = 'iri' THEN {_quote_if_sql(lex, iri_needs_quotes)} "
+        f"WHEN ({t}).kind = 'bnode' THEN concat('_:', {lex}) "
+        f"WHEN {numeric} THEN {xsd.canonical_numeric_sql(dt, lex)} "
+        f"ELSE {_quote_if_sql(lex, text_needs_quotes)} END"
     )
 
 
+def csv_cell(t: str) -> Column:
+    return F.expr(csv_cell_sql(t))
+
+
 def json_binding(t: Column) -> Column:
     """A SPARQL JSON binding object as a struct; null fields are left out by ``to_json``."""
     kind = F.when(t["kind"] == "iri", F.lit("uri")).otherwise(t["kind"])

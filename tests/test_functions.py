@@ -69,7 +69,7 @@ def test_lexical_validity(spark):
         (XSD + "string", "anything", None),
     ]
     got = _one(spark, [(d, l) for d, l, _ in cases], "dt string, lex string",
-               xsd.lexical_valid(F.col("dt"), F.col("lex")))
+               xsd.lexical_valid("dt", "lex"))
     assert got == [e for _, _, e in cases]
 
 
@@ -95,7 +95,7 @@ def test_canonical_numbers(spark):
         (XSD + "short", "99999", "99999"),
     ]
     got = _one(spark, [(d, l) for d, l, _ in cases], "dt string, lex string",
-               xsd.canonical_numeric_lex(F.col("dt"), F.col("lex")))
+               xsd.canonical_numeric_lex("dt", "lex"))
     assert got == [e for _, _, e in cases]
 
 
@@ -128,6 +128,6 @@ def test_csv_cells(spark):
         (("literal", "1.26", XSD + "float", None),),
         (("literal", "abc", XSD + "integer", None),),
     ]
-    got = _one(spark, rows, f"t {TERM}", csv_cell(F.col("t")))
+    got = _one(spark, rows, f"t {TERM}", csv_cell("t"))
     assert got == ["_:b1", "", "hallo", '"a,b"', '"q""r"', '"x\ny"', '"urn:x:a,b"', "7", "1.5", "1.23E0",
                    "1.26", "abc"]
