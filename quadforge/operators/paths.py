@@ -9,6 +9,8 @@ round's state is checkpointed to the shared folder to cut the lineage.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -35,31 +37,69 @@ def alternative(*pairs: DataFrame) -> DataFrame:
     return pairs[0].unionByName(*pairs[1:]) if len(pairs) > 1 else pairs[0]
 
 
-def closure(pairs: DataFrame, seeds: DataFrame | None = None, max_rounds: int = 10_000) -> DataFrame:
-    """Transitive closure ``path+`` with the least number of hops.
+def _compose(left: DataFrame, right: DataFrame) -> DataFrame:
+    """(x, z, h1 + h2) for (x, y, h1) in ``left`` and (y, z, h2) in ``right``, least hops per pair."""
+    a = left.select("x", F.col("y").alias("mid"), F.col("hops").alias("h1"))
+    b = right.select(F.col("x").alias("mid"), "y", F.col("hops").alias("h2"))
+    return a.join(b, on="mid").groupBy("x", "y").agg(F.min(F.col("h1") + F.col("h2")).alias("hops"))
+
+
+def closure(pairs: DataFrame, max_rounds: int = 64) -> DataFrame:
+    """Transitive closure ``path+`` of (x, y) pairs with the least number of hops.
+
+    Path doubling: the closure R is the least fixpoint of R = E + R.R, where
+    composing adds hop counts and each pair keeps its least count.  Each round
+    composes only the pairs that are new or got shorter in the previous round
+    with the whole closure (on both sides), so a chain of length L needs about
+    log2(L) + 1 rounds instead of L.  Every round's closure is checkpointed to
+    the shared folder, and the loop ends when a round changes nothing, so
+    cycles terminate.  Returns (x, y, hops).
+    """
+    spark = pairs.sparkSession
+    known = checkpoint(pairs.select("x", "y").distinct().withColumn("hops", F.lit(1)), spark)
+    delta = known
+    for _ in range(max_rounds):
+        found = _compose(delta, known).unionByName(_compose(known, delta))
+        found = found.groupBy("x", "y").agg(F.min("hops").alias("hops"))
+        old = known.select("x", "y", F.col("hops").alias("old_hops"))
+        changed = found.join(old, on=["x", "y"], how="left").where(
+            F.col("old_hops").isNull() | (F.col("hops") < F.col("old_hops"))).drop("old_hops")
+        changed = checkpoint(changed, spark)
+        if changed.isEmpty():
+            return known
+        merged = known.unionByName(changed).groupBy("x", "y").agg(F.min("hops").alias("hops"))
+        known = checkpoint(merged, spark)
+        delta = changed
+    raise RuntimeError(f"closure did not settle in {max_rounds} rounds")
+
+
+def reachable(pairs: DataFrame, seeds: DataFrame, max_rounds: int = 100_000) -> DataFrame:
+    """Nodes reachable from ``seeds`` (column ``x``) over ``pairs`` by one or more steps.
 
-    ``pairs`` has columns ``x`` and ``y``.  With ``seeds`` (a column ``x``)
-    only paths starting at those nodes are followed.  Returns (x, y, hops).
+    A breadth-first frontier loop: each round joins the newest nodes with the
+    edges and keeps those not reached before, so each node is found at its
+    least number of hops.  Only the new nodes of a round are checkpointed;
+    the nodes known so far are the union of those checkpoints.  Returns
+    (x, y, hops) with ``x`` the seed.
     """
     spark = pairs.sparkSession
     step = checkpoint(pairs.select("x", "y").distinct(), spark)
-    start = step if seeds is None else step.join(seeds.select("x").distinct(), on="x", how="left_semi")
-    known = checkpoint(start.withColumn("hops", F.lit(1)), spark)
-    frontier = known
-    hops = 1
-    while hops < max_rounds:
-        hops += 1
+    frontier = checkpoint(step.join(seeds.select("x").distinct(), on="x", how="left_semi")
+                          .withColumn("hops", F.lit(1)), spark)
+    levels = [frontier]
+    for hops in range(2, max_rounds + 1):
+        known = reduce(lambda a, b: a.unionByName(b), [lv.select("x", "y") for lv in levels])
         nxt = (
             frontier.select("x", F.col("y").alias("mid"))
             .join(step.select(F.col("x").alias("mid"), "y"), on="mid")
             .select("x", "y")
             .distinct()
-            .join(known.select("x", "y"), on=["x", "y"], how="left_anti")
+            .join(known, on=["x", "y"], how="left_anti")
             .withColumn("hops", F.lit(hops))
         )
         nxt = checkpoint(nxt, spark)
         if nxt.isEmpty():
             break
-        known = checkpoint(known.unionByName(nxt), spark)
+        levels.append(nxt)
         frontier = nxt
-    return known
+    return reduce(lambda a, b: a.unionByName(b), levels)

@@ -223,7 +223,7 @@ def knows_reachable(spark: SparkSession, data_dir: str, seed: str = SEED_PERSON)
     data = all_triples(spark, data_dir)
     e = paths.edges(data, v("knows"))
     seeds = spark.range(1).select(IRI(seed).col().alias("x"))
-    reach = paths.closure(e, seeds)
+    reach = paths.reachable(e, seeds)
     return reach.select(F.col("y").alias("node"), F.col("hops").cast("int").alias("hops"))
 
 
