@@ -181,6 +181,48 @@ def values(df: DataFrame, variables: list[str], rows: list[tuple]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), parts)
 
 
+def aggregate(df: DataFrame, keys: list[str], aggs: dict, having: Column | None = None) -> DataFrame:
+    """GROUP BY with SPARQL aggregates (D8).
+
+    ``aggs`` maps an output variable to ``(function, variable)`` or
+    ``(function, variable, options)``, with function one of ``count``,
+    ``sum``, ``avg``, ``min``, ``max``, ``sample`` or ``group_concat`` and
+    options ``distinct`` (bool) and ``separator`` (str).  ``count`` of ``"*"``
+    counts solutions.  Numeric aggregates read literal values as doubles;
+    ``min``/``max`` order terms by kind then text.  Grouping is one shuffle
+    with partial aggregation on the map side.
+    """
+    from ..functions import xsd
+
+    out = []
+    for name, spec in aggs.items():
+        func, var = spec[0], spec[1]
+        opts = spec[2] if len(spec) > 2 else {}
+        distinct = opts.get("distinct", False)
+        col = F.col(var) if var != "*" else None
+        if func == "count":
+            if col is None:
+                out.append(F.count(F.lit(1)).alias(name))
+            else:
+                out.append((F.count_distinct(col) if distinct else F.count(col)).alias(name))
+        elif func in ("sum", "avg"):
+            value = xsd.numeric_value_sql(f"`{var}`.datatype", f"`{var}`.lex")
+            out.append(F.expr(f"{func}({'DISTINCT ' if distinct else ''}{value})").alias(name))
+        elif func in ("min", "max"):
+            order = F.struct(F.when(col["kind"] == "bnode", 0).when(col["kind"] == "iri", 1).otherwise(2),
+                             col["lex"])
+            out.append((F.min_by(col, order) if func == "min" else F.max_by(col, order)).alias(name))
+        elif func == "sample":
+            out.append(F.first(col, ignorenulls=True).alias(name))
+        elif func == "group_concat":
+            texts = F.collect_set(col["lex"]) if distinct else F.collect_list(col["lex"])
+            out.append(F.array_join(texts, opts.get("separator", " ")).alias(name))
+        else:
+            raise ValueError(f"unknown aggregate {func}")
+    grouped = df.groupBy(*keys).agg(*out) if keys else df.agg(*out)
+    return grouped.where(F.coalesce(having, F.lit(False))) if having is not None else grouped
+
+
 def order_slice(df: DataFrame, order: list[Column], offset: int = 0, limit: int | None = None,
                 distinct: bool = False) -> DataFrame:
     """ORDER BY, DISTINCT, OFFSET and LIMIT (D9).
