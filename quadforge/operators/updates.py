@@ -93,60 +93,89 @@ def canonical_changes(changes: DataFrame) -> DataFrame:
     return changes.withColumn("s", canonical("s")).withColumn("o", canonical("o"))
 
 
+PACK_LIMIT = 10 ** 18
+
+
+def _order_encoding(events: DataFrame):
+    """How to compare event orders, and the order of the last ``clear_all``.
+
+    Orders are structs of clock positions ending in the operation rank.  When
+    there are at most two positions and all lie in [0, 10^18), an order packs
+    into one ``decimal(38,0)``: the rank in the last digit, the last position
+    times 10, the one before times 10^19.  A hash aggregate can take the
+    maximum of that; otherwise the struct itself is compared.  One aggregate
+    over the events finds the bounds and the last ``clear_all``.
+    Returns (order column, last clear_all as a literal or None, packed?).
+    """
+    struct_type = events.schema["ord"].dataType
+    fields = [f.name for f in struct_type.fields]
+    positions = fields[:-1]
+    stats = [F.min(F.col("ord")[f]).alias(f"lo_{f}") for f in positions]
+    stats += [F.max(F.col("ord")[f]).alias(f"hi_{f}") for f in positions]
+    stats.append(F.max(F.when(F.col("op") == "clear_all", F.col("ord"))).alias("last_clear_all"))
+    row = events.agg(*stats).first()
+    packable = len(positions) <= 2 and all(
+        row[f"lo_{f}"] is None or (row[f"lo_{f}"] >= 0 and row[f"hi_{f}"] < PACK_LIMIT) for f in positions)
+    multipliers = [10 * PACK_LIMIT ** i for i in range(len(positions))][::-1]
+    last = row["last_clear_all"]
+    if packable:
+        terms = [f"CAST(ord.`{fields[-1]}` AS decimal(38,0))"]
+        terms += [f"CAST(ord.`{f}` AS decimal(38,0)) * CAST('{m}' AS decimal(38,0))"
+                  for f, m in zip(positions, multipliers)]
+        order = F.expr(" + ".join(terms)).cast("decimal(38,0)")
+        last_clear_all = None
+        if last is not None:
+            value = last[fields[-1]] + sum(last[f] * m for f, m in zip(positions, multipliers))
+            last_clear_all = F.lit(str(value)).cast("decimal(38,0)")
+        return order, last_clear_all, True
+    last_clear_all = None
+    if last is not None:
+        last_clear_all = F.struct(*[F.lit(last[f]).alias(f) for f in fields]).cast(struct_type)
+    return F.col("ord"), last_clear_all, False
+
+
 def replay_state(base: DataFrame, events: DataFrame) -> DataFrame:
     """Per-quad outcome of applying ordered events to a base store (U4).
 
     ``base`` holds canonical quads (repeats allowed).  ``events`` holds
-    canonical change rows with ``op`` and an orderable ``ord``.  A quad ends
-    present when its last add comes after its last remove and after the last
-    clear of its graph (``clear`` of ``g``, null for the default graph, or
-    ``clear_all``), or when it was in the base and nothing later removed or
-    cleared it.  A clear of a ``_:`` graph has no effect.
-
-    The base and the quad events go through one aggregation keyed by quad
-    (partial on the map side, so repeated rows collapse before the shuffle);
-    the clears reduce to one row per cleared graph plus one global row.
-    Returns ``g, s, p, o, in_base, present``.
+    canonical change rows with ``op`` and an orderable ``ord`` struct whose
+    last field is the operation rank (clears before removes before adds).  A
+    quad ends present when its last add comes after its last remove and after
+    the last clear of its graph (``clear`` of ``g``, null for the default
+    graph, or ``clear_all``), or when it was in the base and nothing later
+    removed or cleared it.  A clear of a ``_:`` graph has no effect.
+
+    The base and the quad events go through one aggregation keyed by quad,
+    partial on the map side, so repeated rows collapse before the shuffle.
+    The last operation is the greatest order, whose rank says add or remove,
+    so the aggregate is a plain maximum.  Clears reduce to one row per
+    cleared graph and one scalar for ``clear_all``.  Returns ``g, s, p, o,
+    in_base, present``.
     """
-    quad_events = events.where(F.col("op").isin("add", "remove") & F.col("s").isNotNull()
-                               & F.col("p").isNotNull() & F.col("o").isNotNull())
-    tagged = base.select(*QUAD, F.lit(True).alias("in_base"), F.lit(None).cast("string").alias("op"),
-                         F.lit(None).alias("ord_"))
-    ev = quad_events.select(*QUAD, F.lit(False).alias("in_base"), "op", F.col("ord").alias("ord_"))
-    tagged = tagged.withColumn("ord_", F.col("ord_").cast(ev.schema["ord_"].dataType))
-    per_quad = tagged.unionByName(ev).groupBy(*QUAD).agg(
-        F.max("in_base").alias("in_base"),
-        F.max_by("op", "ord_").alias("last_op"),
-        F.max("ord_").alias("last_ord"),
-    )
-    clears = events.where((F.col("op") == "clear") & ~F.coalesce(F.col("g").startswith("_:"), F.lit(False)))
-    per_graph = clears.groupBy(F.col("g").alias("cleared_g")).agg(F.max("ord").alias("graph_clear"))
+    order, last_clear_all, packed = _order_encoding(events)
+    ev = events.withColumn("ord_", order)
+    quad_events = ev.where(F.col("op").isin("add", "remove") & F.col("s").isNotNull()
+                           & F.col("p").isNotNull() & F.col("o").isNotNull())
+    tagged = base.select(*QUAD, F.lit(True).alias("in_base"),
+                         F.lit(None).cast(ev.schema["ord_"].dataType).alias("ord_"))
+    per_quad = tagged.unionByName(quad_events.select(*QUAD, F.lit(False).alias("in_base"), "ord_")).groupBy(
+        *QUAD).agg(F.max("in_base").alias("in_base"), F.max("ord_").alias("last_ord"))
+    clears = ev.where((F.col("op") == "clear") & ~F.coalesce(F.col("g").startswith("_:"), F.lit(False)))
+    per_graph = clears.groupBy(F.col("g").alias("cleared_g")).agg(F.max("ord_").alias("graph_clear"))
     state = per_quad.join(per_graph, on=F.col("g").eqNullSafe(F.col("cleared_g")), how="left").drop("cleared_g")
     last_clear = F.col("graph_clear")
-    all_clear = _last_clear_all(events)
-    if all_clear is not None:
-        last_clear = F.greatest(last_clear, all_clear)
+    if last_clear_all is not None:
+        last_clear = F.greatest(last_clear, last_clear_all)
+    last_rank = (F.col("last_ord") % 10).cast("int") if packed else F.col("last_ord")[events.schema["ord"].dataType.fields[-1].name]
     quad_wins = F.col("last_ord").isNotNull() & (last_clear.isNull() | (F.col("last_ord") > last_clear))
     present = (
-        F.when(quad_wins, F.col("last_op") == "add")
+        F.when(quad_wins, last_rank == OP_RANK["add"])
         .when(last_clear.isNotNull(), F.lit(False))
         .otherwise(F.col("in_base"))
     )
     return state.select(*QUAD, "in_base", present.alias("present"))
 
 
-def _last_clear_all(events: DataFrame) -> Column | None:
-    """The order of the last ``clear_all`` as a literal, from one global aggregate."""
-    row = events.where(F.col("op") == "clear_all").agg(F.max("ord").alias("m")).first()
-    if row is None or row["m"] is None:
-        return None
-    value = row["m"]
-    dtype = events.schema["ord"].dataType
-    if hasattr(value, "asDict"):
-        return F.struct(*[F.lit(x).alias(k) for k, x in value.asDict().items()]).cast(dtype)
-    return F.lit(value).cast(dtype)
-
-
 def apply_changes(base: DataFrame, events: DataFrame) -> DataFrame:
     """The store after ordered events (U4): the quads whose final state is present."""
     return replay_state(base, events).where("present").select(*QUAD)

@@ -187,3 +187,19 @@ def test_split_requests_respect_the_bound(spark, sf001):
             assert _lines("".join(scripts)) == _lines(whole[txn])
             if bound == 1000:
                 assert "".join(scripts) == whole[txn]
+
+
+def test_replay_with_positions_beyond_packing(spark):
+    """Clock positions of 10^18 and more take the struct order path and give the same result."""
+    big = 10 ** 18
+    q1 = (None, SUBJECTS[0], "http://p", _lit("a"))
+    q2 = ("http://g/1", SUBJECTS[1], "http://p", _lit("b"))
+    rows = [("t1", big + 5, "add", *q1), ("t1", big + 6, "add", *q2), ("t2", big + 1, "remove", *q1),
+            ("t3", big + 2, "clear", "http://g/1", None, None, None)]
+    outs = [("t1", "commit", big + 10), ("t2", "commit", big + 20), ("t3", "commit", big + 30)]
+    empty = spark.createDataFrame([], f"g string, s {TERM}, p string, o {TERM}")
+    got = _quads(updates.apply_committed(empty, spark.createDataFrame(rows, CHANGES),
+                                         spark.createDataFrame(outs, OUTCOMES)))
+    ends = {"t1": big + 10, "t2": big + 20, "t3": big + 30}
+    want = sequential_replay(set(), rows, key=lambda r: (ends[r[0]], r[1], RANK[r[2]]))
+    assert got == want == set()
