@@ -19,16 +19,17 @@ from ..operators.updates import QUAD
 from ..sinks import results as sink
 from ..sources import results_xml as rx
 from ..sources.tables import read_table
+from ..session import checkpoint
 from .base import new_output_dir, raw_quads, write_and_read, write_table
 
 
 def decoded(spark: SparkSession, data_dir: str) -> DataFrame:
-    return rx.decode_responses(read_table(spark, data_dir, "responses"))
+    """Every reply parsed once and checkpointed to the shared folder.
 
-
-def _decoded_table(spark: SparkSession, data_dir: str, job: str, base: str) -> DataFrame:
-    """Decode once and keep the decoded replies as a written table for the job's outputs."""
-    return write_and_read(decoded(spark, data_dir), spark, job, "decoded", base)
+    Later filters (accepted, SELECT only, a given head) then read parsed rows
+    instead of being pushed below the parse and running it a second time.
+    """
+    return checkpoint(rx.decode_responses(read_table(spark, data_dir, "responses")), spark)
 
 
 def ingest_select_responses(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -38,7 +39,7 @@ def ingest_select_responses(spark: SparkSession, data_dir: str, out_dir: str | N
     returns the bindings table.
     """
     base = out_dir or new_output_dir(spark, "ingest_select_responses")
-    dec = _decoded_table(spark, data_dir, "ingest_select_responses", base)
+    dec = decoded(spark, data_dir)
     write_table(rx.rejected(dec.where(F.col("form") == "select")), spark, "ingest_select_responses",
                 "quarantine", base)
     return write_and_read(rx.bindings_long(dec), spark, "ingest_select_responses", "bindings", base)
@@ -47,7 +48,7 @@ def ingest_select_responses(spark: SparkSession, data_dir: str, out_dir: str | N
 def ingest_ask_responses(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Every accepted ASK reply with its boolean answer; ASK replies without one are quarantined."""
     base = out_dir or new_output_dir(spark, "ingest_ask_responses")
-    dec = _decoded_table(spark, data_dir, "ingest_ask_responses", base)
+    dec = decoded(spark, data_dir)
     write_table(rx.rejected(dec.where(F.col("form") == "ask")), spark, "ingest_ask_responses", "quarantine", base)
     return write_and_read(rx.ask_answers(dec), spark, "ingest_ask_responses", "answers", base)
 
@@ -131,9 +132,11 @@ def duplicate_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
 def export_results_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each accepted SELECT reply as SPARQL CSV text (header and every line end in CRLF)."""
     sel = rx.accepted_selects(decoded(spark, data_dir))
+    # Look each value up once per cell, then format cells from the looked-up terms.
     value = "try_element_at(filter(res_, bnd_ -> bnd_.name = var_ AND bnd_.value IS NOT NULL), 1).value"
-    line = f"concat(array_join(transform(head, var_ -> {sink.csv_cell_sql(value)}), ','), '\\r\\n')"
-    csv = f"concat(array_join(head, ','), '\\r\\n', array_join(transform(results, res_ -> {line}), ''))"
+    rows = f"transform(results, res_ -> transform(head, var_ -> {value}))"
+    line = f"concat(array_join(transform(row_, term_ -> {sink.csv_cell_sql('term_')}), ','), '\\r\\n')"
+    csv = f"concat(array_join(head, ','), '\\r\\n', array_join(transform({rows}, row_ -> {line}), ''))"
     return sel.select("resp_id", F.expr(csv).alias("csv"))
 
 

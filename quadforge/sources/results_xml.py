@@ -71,6 +71,18 @@ def bindings_of(result: Column) -> Column:
     return F.coalesce(result["binding"], F.array())
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin a small input over all task slots before CPU-heavy parsing.
+
+    An input already split into at least as many partitions as the cluster
+    runs at once is left as it is, so a large table is never shuffled here.
+    """
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < slots:
+        return df.repartition(slots)
+    return df
+
+
 def decode_responses(responses: DataFrame) -> DataFrame:
     """Parse every reply once.
 
@@ -83,7 +95,7 @@ def decode_responses(responses: DataFrame) -> DataFrame:
     body = F.col("body")
     has_body = body.isNotNull() & (body != "")
     doc = F.when(has_body, F.from_xml(body, RESULTS_XML_SCHEMA, XML_OPTIONS))
-    parsed = responses.select(
+    parsed = spread(responses).select(
         "resp_id", "endpoint", "status", "received_at", query_form(F.col("query")).alias("form"),
         has_body.alias("has_body"),
         (body.rlike(ROOT_RE) & body.rlike(END_RE)).alias("root_ok"),
