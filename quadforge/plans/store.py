@@ -17,8 +17,8 @@ from ..operators import updates
 from ..operators.store import canonical_quads, dedupe_store as _dedupe, distinct_quads
 from ..sinks.text import quad_block, statement_line, write_text
 from ..sources.tables import read_table
-from .base import (CANONICAL_QUADS_SQL, canonical_term_sql, DISTINCT_QUADS_SQL, SPO_SQL, all_triples, new_output_dir,
-                   raw_quads, write_and_read, write_table)
+from .base import (CANONICAL_QUADS_SQL, DISTINCT_QUADS_SQL, SPO_SQL, all_triples, canonical_term_sql, new_output_dir,
+                   raw_quads, write_table)
 
 IMPORTS_MARCH = "http://kb.example.org/graph/imports/2026-03"
 
@@ -102,33 +102,37 @@ def validation_reasons(q: DataFrame) -> DataFrame:
 def validate_statements(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Quarantine quads with illegal IRIs, invalid typed literals or bad tags.
 
-    Writes the failing quads (with reasons) as the quarantine table and the
-    passing quads as the clean store; returns the quarantine table.
+    One write, partitioned by whether a quad passes: ``checked/passed=true``
+    is the clean store and ``checked/passed=false`` the quarantine with its
+    reasons.  Returns the quarantine table.
     """
     checked = validation_reasons(distinct_quads(raw_quads(spark, data_dir)))
-    base = out_dir or new_output_dir(spark, "validate_statements")
-    checked = write_and_read(checked, spark, "validate_statements", "checked", base)
-    write_table(checked.where(F.size("reasons") == 0).drop("reasons"), spark, "validate_statements", "clean", base)
-    quarantine = checked.where(F.size("reasons") > 0)
-    return write_and_read(quarantine, spark, "validate_statements", "quarantine", base)
+    checked = checked.withColumn("passed", F.size("reasons") == 0)
+    path = write_table(checked, spark, "validate_statements", "checked", out_dir, partition_by=["passed"])
+    quarantine = spark.read.parquet(path).where(~F.col("passed"))
+    return quarantine.select("g", "s", "p", "o", "reasons")
 
 
 def export_statement_lines(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """The store as statement lines, graphs dropped; written as text files."""
+    """The store as statement lines, graphs dropped; written as text files.
+
+    Returns the lines as a DataFrame (one row per distinct statement).
+    """
     t = all_triples(spark, data_dir)
-    lines = t.select(statement_line(F.col("s"), F.col("p"), F.col("o")).alias("line")).distinct()
+    lines = t.select(statement_line(F.col("s"), F.col("p"), F.col("o")).alias("line"))
     base = out_dir or new_output_dir(spark, "export_statement_lines")
-    lines = write_and_read(lines, spark, "export_statement_lines", "lines_table", base)
     write_text(lines, "line", f"{base}/text")
     return lines
 
 
 def export_quad_lines(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """The store as statement text, named-graph statements wrapped in GRAPH blocks."""
+    """The store as statement text, named-graph statements wrapped in GRAPH blocks; written as text files.
+
+    Returns the blocks as a DataFrame (one row per distinct quad).
+    """
     q = distinct_quads(raw_quads(spark, data_dir))
     text = q.select(quad_block(F.col("g"), statement_line(F.col("s"), F.col("p"), F.col("o"))).alias("text"))
     base = out_dir or new_output_dir(spark, "export_quad_lines")
-    text = write_and_read(text, spark, "export_quad_lines", "blocks_table", base)
     write_text(text, "text", f"{base}/text")
     return text
 
