@@ -304,6 +304,20 @@ def hub_attribute_profile(spark: SparkSession, data_dir: str, subject: str = HUB
     )
 
 
+def dangling_references(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per predicate, IRI objects that are never the subject of any statement (broken links).
+
+    ``dangling`` counts such distinct objects and ``example`` is the least of
+    them by code point, to start a fix from.  One anti join of the distinct
+    IRI objects against the distinct IRI subjects.
+    """
+    data = all_triples(spark, data_dir)
+    objects = data.where(F.col("o.kind") == "iri").select("p", F.col("o.lex").alias("iri")).distinct()
+    subjects = data.where(F.col("s.kind") == "iri").select(F.col("s.lex").alias("iri")).distinct()
+    missing = objects.join(subjects, on="iri", how="left_anti")
+    return missing.groupBy("p").agg(F.count(F.lit(1)).alias("dangling"), F.min("iri").alias("example"))
+
+
 # Reference SQL (DuckDB) for the jobs above, over the same tables as views.
 _V = "http://kb.example.org/vocab#"
 _TYPE = "http://www.w3.org/1999/02/22-rdf-syntax-ns#type"
@@ -461,3 +475,11 @@ r(node, hops) AS (
 )
 SELECT node, CAST(min(hops) AS INTEGER) AS hops FROM r GROUP BY node
 """
+
+DANGLING_REFERENCES_SQL = f"""
+WITH t AS ({SPO_SQL}),
+obj AS (SELECT DISTINCT p, o.lex AS iri FROM t WHERE o.kind = 'iri'),
+subj AS (SELECT DISTINCT s.lex AS iri FROM t WHERE s.kind = 'iri')
+SELECT p, count(*) AS dangling, min(iri COLLATE "C") AS example FROM obj
+WHERE iri NOT IN (SELECT iri FROM subj) GROUP BY p
+"""
