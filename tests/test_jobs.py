@@ -368,3 +368,47 @@ def test_reply_reports_agree_with_bindings(spark, sf001):
     report = responses.response_quality_report(spark, sf001).collect()
     assert sum(r["results"] for r in report) == sum(c[0] for c in counts.values())
     assert all(r["replies"] == r["accepted"] + r["rejected"] for r in report)
+
+
+def test_update_scripts(spark, sf001):
+    con = duckdb.connect()
+    rows = con.execute(f"SELECT txn, seq, op, g, s, p, o FROM '{sf001}/changes.parquet'").fetchall()
+    ends = {}
+    for txn, outcome, end in con.execute(f"SELECT txn, outcome, end_seq FROM '{sf001}/outcomes.parquet'").fetchall():
+        if outcome == "commit":
+            ends[txn] = min(end, ends.get(txn, end))
+    bad = set()
+    calls = defaultdict(lambda: defaultdict(set))
+    for txn, seq, op, g, s, p, o in rows:
+        if txn not in ends:
+            continue
+        if op == "remove" and ((s and s["kind"] == "bnode") or (o and o["kind"] == "bnode")):
+            bad.add(txn)
+        if op == "clear" and g is not None and g.startswith("_:"):
+            bad.add(txn)
+        if op in ("add", "remove"):
+            line = f"{_term_text(canon(s))} <{p}> {_term_text(canon(o))} . \n"
+            if g is not None:
+                name = "urn:nodeid:" + g[2:] if g.startswith("_:") else g
+                line = f"    GRAPH <{name}> {{ \n{line}    }}\n"
+            calls[txn][(seq, {"remove": 1, "add": 2}[op], op)].add(line)
+        elif op == "clear":
+            calls[txn][(seq, 0, op)].add("CLEAR DEFAULT" if g is None else f"CLEAR GRAPH <{g}>")
+        elif op == "clear_all":
+            calls[txn][(seq, 0, op)].add("CLEAR ALL")
+    want = {}
+    for txn, by_call in calls.items():
+        if txn in bad:
+            continue
+        parts = []
+        for (seq, rank, op), blocks in sorted(by_call.items()):
+            body = "".join(sorted(blocks))
+            if op == "add":
+                parts.append(f"INSERT DATA \n{{ \n{body}}}; ")
+            elif op == "remove":
+                parts.append(f"DELETE DATA \n{{ \n{body}}}; ")
+            else:
+                parts.append(body + "; ")
+        want[txn] = (ends[txn], "".join(parts))
+    got = {r["txn"]: (r["end_seq"], r["script"]) for r in changelog.export_update_scripts(spark, sf001).collect()}
+    assert got == want
