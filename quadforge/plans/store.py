@@ -116,11 +116,13 @@ def validate_statements(spark: SparkSession, data_dir: str, out_dir: str | None
 def export_statement_lines(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The store as statement lines, graphs dropped; written as text files.
 
-    Returns the lines as a DataFrame (one row per distinct statement).
+    The lines are computed once into a table, which the text files are
+    written from and which is returned (one row per distinct statement).
     """
     t = all_triples(spark, data_dir)
     lines = t.select(statement_line(F.col("s"), F.col("p"), F.col("o")).alias("line"))
     base = out_dir or new_output_dir(spark, "export_statement_lines")
+    lines = spark.read.parquet(write_table(lines, spark, "export_statement_lines", "lines", base))
     write_text(lines, "line", f"{base}/text")
     return lines
 
@@ -128,11 +130,13 @@ def export_statement_lines(spark: SparkSession, data_dir: str, out_dir: str | No
 def export_quad_lines(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The store as statement text, named-graph statements wrapped in GRAPH blocks; written as text files.
 
-    Returns the blocks as a DataFrame (one row per distinct quad).
+    The blocks are computed once into a table, which the text files are
+    written from and which is returned (one row per distinct quad).
     """
     q = distinct_quads(raw_quads(spark, data_dir))
     text = q.select(quad_block(F.col("g"), statement_line(F.col("s"), F.col("p"), F.col("o"))).alias("text"))
     base = out_dir or new_output_dir(spark, "export_quad_lines")
+    text = spark.read.parquet(write_table(text, spark, "export_quad_lines", "blocks", base))
     write_text(text, "text", f"{base}/text")
     return text
 

@@ -412,3 +412,16 @@ def test_update_scripts(spark, sf001):
         want[txn] = (ends[txn], "".join(parts))
     got = {r["txn"]: (r["end_seq"], r["script"]) for r in changelog.export_update_scripts(spark, sf001).collect()}
     assert got == want
+
+
+def test_text_files_hold_the_exact_blocks(spark):
+    import glob
+    import tempfile
+
+    data = _folder("odd")
+    out = os.path.join(tempfile.mkdtemp(prefix="quad-text-"), "run")
+    blocks = Counter(r["text"] for r in store.export_quad_lines(spark, data, out_dir=out).collect())
+    text = "".join(open(f, encoding="utf-8").read() for f in sorted(glob.glob(f"{out}/text/part-*")))
+    assert len(text) == sum(len(b) * n for b, n in blocks.items())
+    assert Counter(re.findall(r"    GRAPH <[^>]*> \{ \n.*? \. \n    \}\n", text, re.S)) == Counter(
+        {b: n for b, n in blocks.items() if b.startswith("    GRAPH")})
