@@ -126,3 +126,14 @@ def typed_value_sql(t: str, target: str) -> str:
 def typed_value(t: str, target: str) -> Column:
     """Native value of a term column (SQL text) for one target type; see :func:`typed_value_sql`."""
     return F.expr(typed_value_sql(t, target))
+
+
+def to_typed_table(solutions: DataFrame, targets: dict, keep: list[str] | None = None) -> DataFrame:
+    """Term columns to native columns (T2): ``targets`` maps a variable to a target type.
+
+    Values of the wrong type or with an invalid lexical form become null.
+    Columns named in ``keep`` are carried unchanged.
+    """
+    cols = [F.col(c) for c in (keep or [])]
+    cols += [typed_value(f"`{var}`", target).alias(var) for var, target in targets.items()]
+    return solutions.select(*cols)

@@ -93,6 +93,24 @@ def match_all(data: DataFrame, patterns, params: dict | None = None) -> DataFram
     return _with_params(result, params)
 
 
+def ask(solutions: DataFrame) -> bool:
+    """ASK (Q3): whether any solution exists; stops at the first one found."""
+    return solutions.limit(1).count() > 0
+
+
+def ask_each(params: DataFrame, solutions: DataFrame, key: str) -> DataFrame:
+    """ASK once per parameter row: ``params`` rows with an ``answer`` column.
+
+    ``params`` and ``solutions`` share their variable columns; ``key``
+    identifies a parameter row.  The matched keys are found with one semi
+    join and joined back, so every parameter row gets exactly one answer.
+    """
+    shared = [c for c in params.columns if c in solutions.columns and c != key]
+    hits = params.join(solutions.select(*shared).distinct(), on=shared, how="left_semi").select(key).distinct()
+    answered = params.join(hits.withColumn("answer", F.lit(True)), on=key, how="left")
+    return answered.withColumn("answer", F.coalesce(F.col("answer"), F.lit(False)))
+
+
 def shared_variables(left: DataFrame, right: DataFrame) -> list[str]:
     return [c for c in left.columns if c in right.columns]
 

@@ -48,12 +48,12 @@ def csv_cell(t: str) -> Column:
 def json_binding(t: Column) -> Column:
     """A SPARQL JSON binding object as a struct; null fields are left out by ``to_json``."""
     kind = F.when(t["kind"] == "iri", F.lit("uri")).otherwise(t["kind"])
-    return F.struct(
+    return F.when(t.isNotNull(), F.struct(
         kind.alias("type"),
         t["lex"].alias("value"),
         t["lang"].alias("xml:lang"),
         F.when(t["lang"].isNull(), t["datatype"]).alias("datatype"),
-    )
+    ))
 
 
 def handle_with(df: DataFrame, handler_factory: Callable[[], object], output_schema: str) -> DataFrame:
@@ -85,3 +85,35 @@ def handle_with(df: DataFrame, handler_factory: Callable[[], object], output_sch
             yield pd.DataFrame(out, columns=out_cols)
 
     return df.mapInPandas(run, output_schema)
+
+
+def csv_lines(solutions: DataFrame, variables: list[str]) -> DataFrame:
+    """One SPARQL CSV line (without its CRLF) per solution, cells in ``variables`` order."""
+    cells = ", ".join(csv_cell_sql(f"`{v}`") for v in variables)
+    return solutions.select(F.expr(f"concat_ws(',', {cells})").alias("value"))
+
+
+def write_results_csv(solutions: DataFrame, variables: list[str], path: str) -> str:
+    """Write solutions as SPARQL CSV text files with CRLF line ends (K1).
+
+    The header goes to ``<path>/header`` and the rows to ``<path>/rows``, so
+    the header is written once however many tasks write rows; reading the
+    header file first and then the row files gives the whole document.
+    """
+    spark = solutions.sparkSession
+    spark.createDataFrame([(",".join(variables),)], "value string").coalesce(1).write.option(
+        "lineSep", CRLF).text(f"{path}/header")
+    csv_lines(solutions, variables).write.option("lineSep", CRLF).text(f"{path}/rows")
+    return path
+
+
+def json_lines(solutions: DataFrame, variables: list[str]) -> DataFrame:
+    """One SPARQL JSON bindings object per solution; unbound variables are left out (K5)."""
+    obj = F.struct(*[json_binding(F.col(v)).alias(v) for v in variables])
+    return solutions.select(F.to_json(obj).alias("value"))
+
+
+def write_results_json(solutions: DataFrame, variables: list[str], path: str) -> str:
+    """Write solutions as JSON lines, one bindings object per line."""
+    json_lines(solutions, variables).write.text(path)
+    return path

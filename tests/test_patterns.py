@@ -103,3 +103,38 @@ def test_wide_entity(spark):
     rows = [(None, _iri("wide"), f"http://ex/p{i:04d}", _lit("same")) for i in range(1000)]
     spo = triples(spark.createDataFrame(rows, QUADS))
     assert patterns.match(spo, "?a", "?b", "?c").count() == 1000
+
+
+def test_ask_each_and_typed_table(spark):
+    from quadforge.operators.mapping import to_typed_table
+
+    spo = _people(spark)
+    ages = patterns.match(spo, "?x", "http://ex/age", "?age")
+    assert patterns.ask(ages) and not patterns.ask(ages.where("false"))
+    params = spark.createDataFrame([(1, _iri("alice")), (2, _iri("trudy"))], f"id int, x {TERM}")
+    answers = {r["id"]: r["answer"] for r in patterns.ask_each(params, ages, "id").collect()}
+    assert answers == {1: True, 2: False}
+    typed = {r["x"]["lex"]: r["age"] for r in to_typed_table(ages, {"age": "long"}, keep=["x"]).collect()}
+    assert typed == {"http://ex/alice": 30, "http://ex/bob": None}
+
+
+def test_csv_and_json_files(spark, tmp_path):
+    import csv
+    import glob
+    import json
+
+    from quadforge.sinks.results import write_results_csv, write_results_json
+
+    spo = _people(spark)
+    sol = patterns.optional(patterns.match(spo, "?x", LIKES, "?y").select("x").distinct(),
+                            patterns.match(spo, "?x", "http://ex/age", "?age"))
+    out = write_results_csv(sol, ["x", "age"], str(tmp_path / "csv"))
+    header = "".join(open(f, newline="").read() for f in glob.glob(out + "/header/part-*"))
+    rows = "".join(open(f, newline="").read() for f in sorted(glob.glob(out + "/rows/part-*")))
+    assert header == "x,age\r\n"
+    parsed = sorted(csv.reader(rows.splitlines()))
+    assert parsed == [["http://ex/alice", "30"], ["http://ex/bob", "abc"], ["http://ex/trudy", ""]]
+    out = write_results_json(sol, ["x", "age"], str(tmp_path / "json"))
+    lines = [json.loads(x) for f in glob.glob(out + "/part-*") for x in open(f).read().splitlines()]
+    assert {"x": {"type": "uri", "value": "http://ex/trudy"}} in lines
+    assert len(lines) == 3
