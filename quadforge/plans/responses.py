@@ -161,29 +161,30 @@ def import_graph_responses(spark: SparkSession, data_dir: str, out_dir: str | No
     return write_and_read(merged, spark, "import_graph_responses", "store", out_dir)
 
 
-class TsvHandler:
-    """A row handler that renders each solution as one tab-separated line of term text."""
+def handle_with(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Decoded a, b, c rows fed through a row handler, one handler per partition.
+
+    The handler renders each solution as one tab-separated line of term text.
+    It is defined inside this function so that it travels to the Python
+    workers by value, without the workers importing this package.
+    """
 
-    def start(self, names):
-        self.names = names
-        self.rows = 0
+    def tsv_handler():
+        class TsvHandler:
+            def start(self, names):
+                self.names = names
 
-    def handle(self, row):
-        self.rows += 1
-        cells = []
-        for name in self.names[2:]:
-            t = row[name]
-            cells.append("" if t is None else (t["lex"] or ""))
-        return [(row["resp_id"], row["pos"], "\t".join(cells))]
+            def handle(self, row):
+                cells = ["" if row[name] is None else (row[name]["lex"] or "") for name in self.names[2:]]
+                return [(row["resp_id"], row["pos"], "\t".join(cells))]
 
-    def end(self):
-        return []
+            def end(self):
+                return []
 
+        return TsvHandler()
 
-def handle_with(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Decoded a, b, c rows fed through a row handler, one handler per partition."""
     rows = rx.wide_results(decoded(spark, data_dir), ["a", "b", "c"])
-    return sink.handle_with(rows, TsvHandler, "resp_id bigint, pos int, line string")
+    return sink.handle_with(rows, tsv_handler, "resp_id bigint, pos int, line string")
 
 
 DUPLICATE_DELIVERIES_SQL = """

@@ -138,3 +138,29 @@ def test_csv_and_json_files(spark, tmp_path):
     lines = [json.loads(x) for f in glob.glob(out + "/part-*") for x in open(f).read().splitlines()]
     assert {"x": {"type": "uri", "value": "http://ex/trudy"}} in lines
     assert len(lines) == 3
+
+
+def test_handle_with_calls_start_rows_and_end(spark):
+    from quadforge.sinks.results import handle_with
+
+    class CountingHandler:
+        """Checks the call order and reports rows per partition at the end."""
+
+        def start(self, names):
+            self.names, self.rows = names, 0
+
+        def handle(self, row):
+            assert set(row) == set(self.names)
+            self.rows += 1
+            return [("row", 1)]
+
+        def end(self):
+            return [("end", self.rows)]
+
+    spo = _people(spark)
+    sol = patterns.match(spo, "?a", "?b", "?c").repartition(3)
+    out = handle_with(sol, CountingHandler, "kind string, n bigint").collect()
+    rows = [r for r in out if r["kind"] == "row"]
+    ends = [r for r in out if r["kind"] == "end"]
+    assert len(rows) == 7
+    assert len(ends) == 3 and sum(r["n"] for r in ends) == 7
