@@ -164,3 +164,22 @@ def test_handle_with_calls_start_rows_and_end(spark):
     ends = [r for r in out if r["kind"] == "end"]
     assert len(rows) == 7
     assert len(ends) == 3 and sum(r["n"] for r in ends) == 7
+
+
+def test_triangle_and_mutual_jobs_on_a_built_table(spark, tmp_path):
+    from quadforge.plans import graph
+
+    likes = "http://kb.example.org/vocab#likes"
+    edges = [("a", "b"), ("b", "c"), ("c", "a"), ("a", "c"), ("c", "b"), ("b", "a"), ("d", "d"), ("d", "e"),
+             ("e", "d")]
+    rows = [(_iri(x), likes, _iri(y), None) for x, y in edges]
+    # The same statement in a named graph changes nothing.
+    rows.append((_iri("a"), likes, _iri("b"), "http://kb.example.org/graph/people"))
+    spark.createDataFrame(rows, f"s {TERM}, p string, o {TERM}, g string").write.parquet(
+        str(tmp_path / "triples.parquet"))
+    tri = {tuple(r[k]["lex"][len("http://ex/"):] for k in ("x", "y", "z"))
+           for r in graph.likes_triangles(spark, str(tmp_path)).collect()}
+    assert tri == {("a", "b", "c"), ("a", "c", "b")}
+    mutual = {tuple(r[k]["lex"][len("http://ex/"):] for k in ("x", "y"))
+              for r in graph.mutual_likes(spark, str(tmp_path)).collect()}
+    assert mutual == {("a", "b"), ("a", "c"), ("b", "c"), ("d", "e")}
