@@ -51,25 +51,25 @@ def closure(pairs: DataFrame, max_rounds: int = 64) -> DataFrame:
     composing adds hop counts and each pair keeps its least count.  Each round
     composes only the pairs that are new or got shorter in the previous round
     with the whole closure (on both sides), so a chain of length L needs about
-    log2(L) + 1 rounds instead of L.  Every round's closure is checkpointed to
-    the shared folder, and the loop ends when a round changes nothing, so
-    cycles terminate.  Returns (x, y, hops).
+    log2(L) + 1 rounds instead of L.  A round is one checkpointed job for the
+    merged closure plus a count over it; the loop ends when neither the number
+    of pairs nor the total of their hops changes, so cycles terminate.
+    Returns (x, y, hops).
     """
     spark = pairs.sparkSession
     known = checkpoint(pairs.select("x", "y").distinct().withColumn("hops", F.lit(1)), spark)
     delta = known
+    size = known.agg(F.count(F.lit(1)).alias("n"), F.sum("hops").alias("h")).first()
     for _ in range(max_rounds):
         found = _compose(delta, known).unionByName(_compose(known, delta))
-        found = found.groupBy("x", "y").agg(F.min("hops").alias("hops"))
+        merged = checkpoint(known.unionByName(found).groupBy("x", "y").agg(F.min("hops").alias("hops")), spark)
+        new_size = merged.agg(F.count(F.lit(1)).alias("n"), F.sum("hops").alias("h")).first()
+        if (new_size["n"], new_size["h"]) == (size["n"], size["h"]):
+            return merged
         old = known.select("x", "y", F.col("hops").alias("old_hops"))
-        changed = found.join(old, on=["x", "y"], how="left").where(
+        delta = merged.join(old, on=["x", "y"], how="left").where(
             F.col("old_hops").isNull() | (F.col("hops") < F.col("old_hops"))).drop("old_hops")
-        changed = checkpoint(changed, spark)
-        if changed.isEmpty():
-            return known
-        merged = known.unionByName(changed).groupBy("x", "y").agg(F.min("hops").alias("hops"))
-        known = checkpoint(merged, spark)
-        delta = changed
+        known, size = merged, new_size
     raise RuntimeError(f"closure did not settle in {max_rounds} rounds")
 
 
