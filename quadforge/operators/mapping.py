@@ -1,4 +1,4 @@
-"""Tables to statements (T1) and solutions to native typed columns (T2).
+"""Tables to statements and solutions to native typed columns.
 
 ``to_quads`` gives each row one subject IRI and one statement per non-null
 mapped column.  It is a union of one narrow projection per column, so a
@@ -71,7 +71,7 @@ def value_term_sql(name: str, dtype: T.DataType, session_tz: str = "UTC") -> str
 
 def to_quads(df: DataFrame, table: str, key: str | None = None, foreign_keys: dict | None = None,
              prefix: str = TD, graph: str | None = None) -> DataFrame:
-    """Rows of ``df`` to quads (T1).
+    """Rows of ``df`` to quads.
 
     The subject is ``<prefix><table>:<key>`` with ``key`` the first column by
     default; each other non-null column gives ``<prefix><column>``.  Columns
@@ -99,7 +99,7 @@ def to_quads(df: DataFrame, table: str, key: str | None = None, foreign_keys: di
 
 
 def typed_value_sql(t: str, target: str) -> str:
-    """SQL of the native value of a term for one target type (T2); invalid or wrong-typed is NULL.
+    """SQL of the native value of a term for one target type; invalid or wrong-typed is NULL.
 
     ``t`` is the SQL text of a term column; ``target`` is one of ``long``,
     ``double``, ``decimal(p,s)``, ``timestamp``, ``boolean`` or ``string``.
@@ -129,7 +129,7 @@ def typed_value(t: str, target: str) -> Column:
 
 
 def to_typed_table(solutions: DataFrame, targets: dict, keep: list[str] | None = None) -> DataFrame:
-    """Term columns to native columns (T2): ``targets`` maps a variable to a target type.
+    """Term columns to native columns: ``targets`` maps a variable to a target type.
 
     Values of the wrong type or with an invalid lexical form become null.
     Columns named in ``keep`` are carried unchanged.

@@ -1,4 +1,4 @@
-"""Property paths (D11): inverse, sequence, alternative and transitive closure.
+"""Property paths: inverse, sequence, alternative and transitive closure.
 
 Closures run as a breadth-first frontier loop: each round joins the newest
 pairs with the edges, removes pairs already known with an anti join, and adds

@@ -30,7 +30,7 @@ def _pred_const(p):
 
 
 def match(data: DataFrame, s, p, o) -> DataFrame:
-    """One triple pattern to solutions (Q1).
+    """One triple pattern to solutions.
 
     Constants filter, variables project, and a variable repeated within the
     pattern forces equality.  A predicate variable is lifted to an IRI term.
@@ -68,7 +68,7 @@ def _with_params(df: DataFrame, params: dict) -> DataFrame:
 
 
 def match_all(data: DataFrame, patterns, params: dict | None = None) -> DataFrame:
-    """A basic graph pattern: scans joined on shared variables (D1 with Q2).
+    """A basic graph pattern: scans joined on shared variables.
 
     Parameters fix variables before evaluation, so they act as filters on each
     scan and the bound variables stay in the output.  Patterns join in the
@@ -94,7 +94,7 @@ def match_all(data: DataFrame, patterns, params: dict | None = None) -> DataFram
 
 
 def ask(solutions: DataFrame) -> bool:
-    """ASK (Q3): whether any solution exists; stops at the first one found."""
+    """ASK: whether any solution exists; stops at the first one found."""
     return solutions.limit(1).count() > 0
 
 
@@ -128,7 +128,7 @@ def join_solutions(left: DataFrame, right: DataFrame, how: str = "inner") -> Dat
 
 
 def optional(left: DataFrame, right: DataFrame, cond: Column | None = None) -> DataFrame:
-    """OPTIONAL (D2): extend rows where the right side matches, keep the rest."""
+    """OPTIONAL: extend rows where the right side matches, keep the rest."""
     shared = shared_variables(left, right)
     if cond is None:
         return left.join(right, on=shared, how="left")
@@ -139,22 +139,22 @@ def optional(left: DataFrame, right: DataFrame, cond: Column | None = None) -> D
 
 
 def union(*solutions: DataFrame) -> DataFrame:
-    """Bag union (D3); variables missing on one side are unbound."""
+    """Bag union; variables missing on one side are unbound."""
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), solutions)
 
 
 def exists(left: DataFrame, right: DataFrame) -> DataFrame:
-    """FILTER EXISTS (D4) as a semi join on shared variables."""
+    """FILTER EXISTS as a semi join on shared variables."""
     return join_solutions(left, right.select(*shared_variables(left, right)).distinct(), "left_semi")
 
 
 def not_exists(left: DataFrame, right: DataFrame) -> DataFrame:
-    """FILTER NOT EXISTS (D4) as an anti join on shared variables."""
+    """FILTER NOT EXISTS as an anti join on shared variables."""
     return join_solutions(left, right.select(*shared_variables(left, right)).distinct(), "left_anti")
 
 
 def minus(left: DataFrame, right: DataFrame) -> DataFrame:
-    """MINUS (D4): with no shared variable nothing is removed."""
+    """MINUS: with no shared variable nothing is removed."""
     shared = shared_variables(left, right)
     if not shared:
         return left
@@ -162,17 +162,17 @@ def minus(left: DataFrame, right: DataFrame) -> DataFrame:
 
 
 def filter_solutions(df: DataFrame, cond: Column) -> DataFrame:
-    """FILTER (D5): a condition that is null (a type error) drops the row."""
+    """FILTER: a condition that is null (a type error) drops the row."""
     return df.where(F.coalesce(cond, F.lit(False)))
 
 
 def extend(df: DataFrame, var: str, expr: Column) -> DataFrame:
-    """BIND (D6): an expression error leaves the new variable unbound (null)."""
+    """BIND: an expression error leaves the new variable unbound (null)."""
     return df.withColumn(var, expr)
 
 
 def values(df: DataFrame, variables: list[str], rows: list[tuple]) -> DataFrame:
-    """Join with an inline table (D7); a None cell (UNDEF) matches anything.
+    """Join with an inline table; a None cell (UNDEF) matches anything.
 
     Rows are grouped by which cells they define; each group is an equi-join
     on its defined variables with a broadcast of that group's rows (their
@@ -200,7 +200,7 @@ def values(df: DataFrame, variables: list[str], rows: list[tuple]) -> DataFrame:
 
 
 def aggregate(df: DataFrame, keys: list[str], aggs: dict, having: Column | None = None) -> DataFrame:
-    """GROUP BY with SPARQL aggregates (D8).
+    """GROUP BY with SPARQL aggregates.
 
     ``aggs`` maps an output variable to ``(function, variable)`` or
     ``(function, variable, options)``, with function one of ``count``,
@@ -243,7 +243,7 @@ def aggregate(df: DataFrame, keys: list[str], aggs: dict, having: Column | None
 
 def order_slice(df: DataFrame, order: list[Column], offset: int = 0, limit: int | None = None,
                 distinct: bool = False) -> DataFrame:
-    """ORDER BY, DISTINCT, OFFSET and LIMIT (D9).
+    """ORDER BY, DISTINCT, OFFSET and LIMIT.
 
     With a limit Spark plans a top-k (``TakeOrderedAndProject``): each task
     keeps its best ``offset + limit`` rows, so no full sort is shuffled.
@@ -258,7 +258,7 @@ def order_slice(df: DataFrame, order: list[Column], offset: int = 0, limit: int
 
 
 def in_graph(quads: DataFrame, graph: str | None = None, var: str | None = None) -> DataFrame:
-    """GRAPH (D10): keep one named graph, or bind the graph to a variable column."""
+    """GRAPH: keep one named graph, or bind the graph to a variable column."""
     if var is not None:
         return quads.where(F.col("g").isNotNull()).withColumnRenamed("g", var)
     return quads.where(F.col("g") == graph)

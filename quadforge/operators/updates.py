@@ -1,4 +1,4 @@
-"""Set operations and ordered change sets over the statement store (T4, U1-U5).
+"""Set operations and ordered change sets over the statement store.
 
 Stores are DataFrames of canonical quads ``g, s, p, o``.  Graphs compare
 null-safe (null is the default graph).  Every operator returns a new
@@ -33,20 +33,20 @@ def quad_match(left: DataFrame, right: DataFrame) -> Column:
 
 
 def insert_data(base: DataFrame, new: DataFrame, graphs: list | None = None) -> DataFrame:
-    """Set union (U1); with ``graphs`` the new statements go into each of them."""
+    """Set union; with ``graphs`` the new statements go into each of them."""
     if graphs:
         new = assign_graphs(new, graphs)
     return base.select(*QUAD).unionByName(new.select(*QUAD)).distinct()
 
 
 def delete_data(base: DataFrame, old: DataFrame) -> DataFrame:
-    """Set difference on exact quads (U2); removing an absent statement changes nothing."""
+    """Set difference on exact quads; removing an absent statement changes nothing."""
     old = old.select(*QUAD).distinct()
     return base.join(old, on=quad_match(base, old), how="left_anti")
 
 
 def clear_graphs(base: DataFrame, graphs: list | None = None) -> DataFrame:
-    """Clear graphs (U3): None clears everything, a None entry the default graph.
+    """Clear graphs: None clears everything, a None entry the default graph.
 
     A blank-node graph (``_:label``) cannot be cleared by name; clear its
     ``urn:nodeid:`` IRI instead.
@@ -64,7 +64,7 @@ def clear_graphs(base: DataFrame, graphs: list | None = None) -> DataFrame:
 
 
 def assign_graphs(quads: DataFrame, graphs) -> DataFrame:
-    """Copy every statement into each given graph, overriding its own (T4).
+    """Copy every statement into each given graph, overriding its own.
 
     ``graphs`` is a list of graph names or a one-column DataFrame of them.  A
     blank-node graph ``_:label`` becomes ``urn:nodeid:label``.  A list, or a
@@ -135,7 +135,7 @@ def _order_encoding(events: DataFrame):
 
 
 def replay_state(base: DataFrame, events: DataFrame) -> DataFrame:
-    """Per-quad outcome of applying ordered events to a base store (U4).
+    """Per-quad outcome of applying ordered events to a base store.
 
     ``base`` holds canonical quads (repeats allowed).  ``events`` holds
     canonical change rows with ``op`` and an orderable ``ord`` struct whose
@@ -177,7 +177,7 @@ def replay_state(base: DataFrame, events: DataFrame) -> DataFrame:
 
 
 def apply_changes(base: DataFrame, events: DataFrame) -> DataFrame:
-    """The store after ordered events (U4): the quads whose final state is present."""
+    """The store after ordered events: the quads whose final state is present."""
     return replay_state(base, events).where("present").select(*QUAD)
 
 
@@ -187,7 +187,7 @@ def committed_ends(outcomes: DataFrame) -> DataFrame:
 
 
 def committed_events(changes: DataFrame, outcomes: DataFrame) -> DataFrame:
-    """Change rows of committed transactions, ordered by (end, seq, op rank) (U5)."""
+    """Change rows of committed transactions, ordered by (end, seq, op rank)."""
     ends = committed_ends(outcomes)
     ev = canonical_changes(changes).join(ends, on="txn", how="inner")
     return ev.withColumn("ord", F.struct(F.col("end"), F.col("seq"), op_rank(F.col("op")).alias("rank")))
@@ -201,5 +201,5 @@ def open_transaction_events(changes: DataFrame, outcomes: DataFrame) -> DataFram
 
 
 def apply_committed(base: DataFrame, changes: DataFrame, outcomes: DataFrame) -> DataFrame:
-    """Replay committed transactions in commit order; others have no effect (U5)."""
+    """Replay committed transactions in commit order; others have no effect."""
     return apply_changes(base, committed_events(changes, outcomes))

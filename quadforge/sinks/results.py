@@ -1,4 +1,4 @@
-"""Solutions to SPARQL CSV and SPARQL JSON text (K1, K5), and row handlers (K4)."""
+"""Solutions to SPARQL CSV and SPARQL JSON text, and row handlers."""
 
 from __future__ import annotations
 
@@ -57,7 +57,7 @@ def json_binding(t: Column) -> Column:
 
 
 def handle_with(df: DataFrame, handler_factory: Callable[[], object], output_schema: str) -> DataFrame:
-    """Feed rows to a handler, one handler per partition (K4).
+    """Feed rows to a handler, one handler per partition.
 
     Each handler gets ``start(names)`` with the column names, ``handle(row)``
     once per row (a dict), and ``end()`` at the end, also when a call fails,
@@ -94,7 +94,7 @@ def csv_lines(solutions: DataFrame, variables: list[str]) -> DataFrame:
 
 
 def write_results_csv(solutions: DataFrame, variables: list[str], path: str) -> str:
-    """Write solutions as SPARQL CSV text files with CRLF line ends (K1).
+    """Write solutions as SPARQL CSV text files with CRLF line ends.
 
     The header goes to ``<path>/header`` and the rows to ``<path>/rows``, so
     the header is written once however many tasks write rows; reading the
@@ -108,7 +108,7 @@ def write_results_csv(solutions: DataFrame, variables: list[str], path: str) ->
 
 
 def json_lines(solutions: DataFrame, variables: list[str]) -> DataFrame:
-    """One SPARQL JSON bindings object per solution; unbound variables are left out (K5)."""
+    """One SPARQL JSON bindings object per solution; unbound variables are left out."""
     obj = F.struct(*[json_binding(F.col(v)).alias(v) for v in variables])
     return solutions.select(F.to_json(obj).alias("value"))
 

@@ -1,4 +1,4 @@
-"""SPARQL Results XML documents stored as files (S1, S3, S4, S5).
+"""SPARQL Results XML documents stored as files.
 
 Each file is one document, read whole with the binary file source and decoded by
 the same executor-side parser as reply bodies.  The file path names the

@@ -1,4 +1,4 @@
-"""SPARQL Results XML replies to solutions (S1-S4).
+"""SPARQL Results XML replies to solutions.
 
 Each reply body is parsed on the executors with ``from_xml`` and a declared
 schema, so no Python runs per row.  A reply is accepted or rejected with the
@@ -171,7 +171,7 @@ def result_variables(decoded: DataFrame) -> DataFrame:
 
 
 def wide_results(decoded: DataFrame, variables: list[str]) -> DataFrame:
-    """Accepted SELECT replies whose head is exactly ``variables``, one term column each (S1)."""
+    """Accepted SELECT replies whose head is exactly ``variables``, one term column each."""
     sel = accepted_selects(decoded).where(F.col("head") == F.array(*[F.lit(v) for v in variables]))
     rows = sel.select("resp_id", F.posexplode("results").alias("pos", "bindings"))
     return rows.select("resp_id", F.col("pos").cast("int").alias("pos"),
@@ -179,7 +179,7 @@ def wide_results(decoded: DataFrame, variables: list[str]) -> DataFrame:
 
 
 def ask_answers(decoded: DataFrame) -> DataFrame:
-    """Accepted ASK replies with their answer: only 'true' in any case is true (S4)."""
+    """Accepted ASK replies with their answer: only 'true' in any case is true."""
     ask = decoded.where(F.col("reason").isNull() & (F.col("form") == "ask"))
     return ask.select("resp_id", F.coalesce(F.lower(F.col("boolean")) == "true", F.lit(False)).alias("answer"))
 

@@ -33,7 +33,7 @@ def _canon(t):
 
 
 def sequential_replay(base, rows, key):
-    """The reference: apply each change row in order to a Python set; rows missing s, p or o do nothing."""
+    """The expected store: apply each change row in order to a Python set; rows missing s, p or o do nothing."""
     state = set(base)
     for txn, seq, op, g, s, p, o in sorted(rows, key=key):
         complete = s is not None and p is not None and o is not None
