@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..streaming.responses import write_batch
 from . import results_xml as rx
 
 # Columns of Spark's binary file source.
@@ -68,9 +69,8 @@ def stream_results_xml(spark: SparkSession, path: str, out_dir: str, checkpoint_
                        max_files_per_trigger: int = 100, available_now: bool = True):
     """Decode result documents as files arrive, writing ``source, pos, var, value`` rows.
 
-    Each micro-batch goes to a folder named by its batch id, replaced if the
-    batch runs again, and progress is checkpointed, so a restart adds no
-    duplicate and loses no row.
+    Each micro-batch goes to a folder named by its batch id, written once, and
+    progress is checkpointed, so a restart adds no duplicate and loses no row.
     """
     checkpoint_dir = checkpoint_dir or f"{out_dir}/_checkpoint"
     stream = (spark.readStream.format("binaryFile").schema(BINARY_FILE_SCHEMA)
@@ -86,9 +86,9 @@ def stream_results_xml(spark: SparkSession, path: str, out_dir: str, checkpoint_
             rows = rows.select("source", "pos", "bindings", F.explode("head").alias("var"))
             rows = rows.select("source", F.col("pos").cast("int").alias("pos"), "var",
                                rx.lookup(F.col("bindings"), F.col("var")).alias("value"))
-            rows.write.mode("overwrite").parquet(f"{out_dir}/results/batch_id={batch_id}")
-            dec.where(F.col("reason").isNotNull()).select("source", "reason").write.mode("overwrite").parquet(
-                f"{out_dir}/quarantine/batch_id={batch_id}")
+            write_batch(rows, f"{out_dir}/results", batch_id)
+            write_batch(dec.where(F.col("reason").isNotNull()).select("source", "reason"),
+                        f"{out_dir}/quarantine", batch_id)
         finally:
             dec.unpersist()
 
