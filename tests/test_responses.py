@@ -176,3 +176,70 @@ def test_decoding_matches_brute_force(spark, folder):
     got = Counter((r["resp_id"], r["pos"], r["var"], None if r["value"] is None else tuple(r["value"]))
                   for r in R.ingest_select_responses(spark, data).collect())
     assert got == want_bindings
+
+
+def _brute_documents(data):
+    """Accepted replies decoded with ElementTree: heads, results per position, and ASK answers."""
+    ns = "{http://www.w3.org/2005/sparql-results#}"
+    lang_attr = "{http://www.w3.org/XML/1998/namespace}lang"
+    rejected, _ = _brute_force(data)
+    rows = duckdb.connect().execute(f"SELECT resp_id, query, body FROM '{data}/responses.parquet'").fetchall()
+    heads, results, asks = {}, {}, {}
+    for rid, query, body in rows:
+        if rid in rejected:
+            continue
+        root = ET.fromstring(body)
+        if re.match(r"(?i)\s*ask", query):
+            asks[rid] = root.find(ns + "boolean").text is not None and root.find(ns + "boolean").text.lower() == "true"
+            continue
+        if not re.match(r"(?i)\s*select", query):
+            continue
+        heads[rid] = [v.get("name") for v in root.findall(f"{ns}head/{ns}variable")]
+        for pos, r in enumerate(root.findall(f"{ns}results/{ns}result")):
+            values = {}
+            for b in r.findall(ns + "binding"):
+                if b.get("name") not in heads[rid]:
+                    continue
+                if b.find(ns + "uri") is not None:
+                    values[b.get("name")] = ("iri", b.find(ns + "uri").text or "", None, None)
+                elif b.find(ns + "bnode") is not None:
+                    values[b.get("name")] = ("bnode", b.find(ns + "bnode").text, None, None)
+                elif b.find(ns + "literal") is not None:
+                    lit = b.find(ns + "literal")
+                    text = lit.text or ""
+                    lang = lit.get(lang_attr)
+                    values[b.get("name")] = ("literal", "" if text.strip() == "" else text,
+                                             None if lang else lit.get("datatype"), lang)
+            results[(rid, pos)] = values
+    return heads, results, asks
+
+
+def test_reply_views_match_brute_force(spark, sf001):
+    heads, results, asks = _brute_documents(sf001)
+    got_asks = {r["resp_id"]: r["answer"] for r in R.ingest_ask_responses(spark, sf001).collect()}
+    assert got_asks == asks
+    got_heads = {}
+    for r in R.result_variables(spark, sf001).orderBy("resp_id", "idx").collect():
+        got_heads.setdefault(r["resp_id"], []).append(r["var"])
+    assert got_heads == {k: v for k, v in heads.items() if v}
+    maps = {(r["resp_id"], r["pos"]): {k: tuple(v) for k, v in r["bindings"].items()}
+            for r in R.parse_result_documents(spark, sf001).collect()}
+    assert maps == results
+    abc = {(r["resp_id"], r["pos"]): tuple(None if r[v] is None else tuple(r[v]) for v in "abc")
+           for r in R.read_abc_results(spark, sf001).collect()}
+    assert abc == {k: tuple(vals.get(v) for v in "abc") for k, vals in results.items() if heads[k[0]] == ["a", "b", "c"]}
+    typed = {(r["resp_id"], r["pos"]): r for r in R.typed_abc_results(spark, sf001).collect()}
+    for key, row in typed.items():
+        c = abc[key][2]
+        assert row["c_text"] == (None if c is None else c[1])
+        if c is not None and c[0] == "literal" and c[2] == XSD + "integer" and re.fullmatch(r"[+-]?[0-9]+", c[1]):
+            assert row["c_long"] == (int(c[1]) if -2**63 <= int(c[1]) < 2**63 else None)
+        if c is not None and c[0] == "literal" and c[2] == XSD + "boolean":
+            assert row["c_bool"] == {"true": True, "1": True, "false": False, "0": False}.get(c[1])
+    for r in R.export_results_json(spark, sf001).collect():
+        obj = json.loads(r["line"])
+        want = results[(r["resp_id"], r["pos"])]
+        assert set(obj) == set(want)
+        for name, (kind, lex, dt, lang) in want.items():
+            assert obj[name]["type"] == {"iri": "uri"}.get(kind, kind) and obj[name]["value"] == lex
+            assert obj[name].get("xml:lang") == lang and obj[name].get("datatype") == dt
