@@ -243,3 +243,28 @@ def test_reply_views_match_brute_force(spark, sf001):
         for name, (kind, lex, dt, lang) in want.items():
             assert obj[name]["type"] == {"iri": "uri"}.get(kind, kind) and obj[name]["value"] == lex
             assert obj[name].get("xml:lang") == lang and obj[name].get("datatype") == dt
+
+
+def test_import_graph_replies(spark, sf001):
+    heads, results, _ = _brute_documents(sf001)
+    xsd_string = XSD + "string"
+
+    def canon(t):
+        if t is None or t[0] != "literal":
+            return t
+        if t[3] is not None:
+            return ("literal", t[1], "http://www.w3.org/1999/02/22-rdf-syntax-ns#langString", t[3].lower())
+        return ("literal", t[1], t[2] or xsd_string, None)
+
+    want = set()
+    for (rid, pos), vals in results.items():
+        if heads[rid] != ["s", "p", "o", "g"]:
+            continue
+        s, p, o, g = (vals.get(v) for v in "spog")
+        if s and s[0] in ("iri", "bnode") and p and p[0] == "iri" and o and (g is None or g[0] != "literal"):
+            graph = None if g is None else (g[1] if g[0] == "iri" else "_:" + g[1])
+            want.add((graph, canon(s), p[1], canon(o)))
+    for g, s, p, o in duckdb.connect().execute(f"SELECT g, s, p, o FROM '{sf001}/triples.parquet'").fetchall():
+        want.add((g, canon(tuple(s.values())), p, canon(tuple(o.values()))))
+    got = {(r["g"], tuple(r["s"]), r["p"], tuple(r["o"])) for r in R.import_graph_responses(spark, sf001).collect()}
+    assert got == want
