@@ -103,3 +103,29 @@ def reachable(pairs: DataFrame, seeds: DataFrame, max_rounds: int = 100_000) ->
         levels.append(nxt)
         frontier = nxt
     return reduce(lambda a, b: a.unionByName(b), levels)
+
+
+def path(triples: DataFrame, steps: list, repeat: str | None = None) -> DataFrame:
+    """Pairs (x, y) linked by a property path over a triples DataFrame.
+
+    ``steps`` is a sequence; each step is a predicate IRI, ``"^" + IRI`` for
+    its inverse, or a list of such for an alternative.  ``repeat`` is None
+    (the sequence once), ``"+"`` (one or more times, with the least hops) or
+    ``"*"`` (also zero times: every node of the pairs with itself).
+    """
+    def step_pairs(step):
+        options = step if isinstance(step, list) else [step]
+        parts = [inverse(edges(triples, o[1:])) if o.startswith("^") else edges(triples, o) for o in options]
+        return alternative(*parts).distinct()
+
+    pairs = step_pairs(steps[0])
+    for step in steps[1:]:
+        pairs = sequence(pairs, step_pairs(step)).select("x", F.col("z").alias("y")).distinct()
+    if repeat is None:
+        return pairs
+    reach = closure(pairs)
+    if repeat == "+":
+        return reach
+    nodes = pairs.select("x").unionByName(pairs.select(F.col("y").alias("x"))).distinct()
+    zero = nodes.select("x", F.col("x").alias("y"), F.lit(0).alias("hops"))
+    return zero.unionByName(reach.where(F.col("x") != F.col("y")))

@@ -111,6 +111,19 @@ def ask_each(params: DataFrame, solutions: DataFrame, key: str) -> DataFrame:
     return answered.withColumn("answer", F.coalesce(F.col("answer"), F.lit(False)))
 
 
+def bind_params(data: DataFrame, patterns, params) -> DataFrame:
+    """Fix variables before evaluation.
+
+    ``params`` is a dict of variable to term (one binding, pushed into every
+    scan as a filter) or a DataFrame of term columns (many bindings in one
+    job, joined on the variables it shares with the patterns).  Bound
+    variables stay in the output.
+    """
+    if isinstance(params, dict):
+        return match_all(data, patterns, params)
+    return join_solutions(match_all(data, patterns), params)
+
+
 def shared_variables(left: DataFrame, right: DataFrame) -> list[str]:
     return [c for c in left.columns if c in right.columns]
 

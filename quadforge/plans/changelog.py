@@ -181,28 +181,42 @@ def command_text(op, body) -> F.Column:
             .otherwise(body))
 
 
-def export_update_scripts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """One ordered update request per committed transaction.
-
-    Writes the scripts as text ordered by end_seq, and the transactions that
-    cannot be written to a quarantine table.  Returns the written scripts.
-    """
-    changes, outcomes = _changes(spark, data_dir), _outcomes(spark, data_dir)
+def update_scripts(changes: DataFrame, outcomes: DataFrame) -> DataFrame:
+    """One ordered update request text per writable committed transaction: ``txn, end_seq, script``."""
     cmds = committed_commands(changes, outcomes)
     cmds = cmds.select("txn", "end", "seq", "rank",
                        F.concat(command_text(F.col("op"), F.array_join("blocks", "")), F.lit("; ")).alias("cmd"))
-    scripts = cmds.groupBy("txn").agg(
+    return cmds.groupBy("txn").agg(
         F.min("end").alias("end_seq"),
         F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("seq", "rank", "cmd"))),
                                  lambda x: x["cmd"]), "").alias("script"),
     )
-    base = out_dir or new_output_dir(spark, "export_update_scripts")
-    write_table(unwritable_transactions(changes, outcomes), spark, "export_update_scripts", "quarantine", base)
-    scripts = write_and_read(scripts, spark, "export_update_scripts", "scripts", base)
-    scripts.orderBy("end_seq", "txn").select(F.col("script").alias("value")).write.text(f"{base}/text")
+
+
+def write_update_scripts(changes: DataFrame, outcomes: DataFrame, path: str) -> DataFrame:
+    """Write update requests as text ordered by commit position, and the unwritable transactions.
+
+    ``<path>/scripts`` holds the table, ``<path>/text`` the requests in
+    commit order and ``<path>/quarantine`` the transactions that cannot be
+    written.  Returns the written scripts table.
+    """
+    spark = changes.sparkSession
+    write_table(unwritable_transactions(changes, outcomes), spark, "update_scripts", "quarantine", path)
+    scripts = write_and_read(update_scripts(changes, outcomes), spark, "update_scripts", "scripts", path)
+    scripts.orderBy("end_seq", "txn").select(F.col("script").alias("value")).write.text(f"{path}/text")
     return scripts
 
 
+def export_update_scripts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """One ordered update request per committed transaction, written in commit order.
+
+    Transactions that cannot be written go to a quarantine table.  Returns the
+    written scripts.
+    """
+    base = out_dir or new_output_dir(spark, "export_update_scripts")
+    return write_update_scripts(_changes(spark, data_dir), _outcomes(spark, data_dir), base)
+
+
 def split_update_scripts(spark: SparkSession, data_dir: str, max_blocks: int = 1000) -> DataFrame:
     """Committed transactions as update requests of at most ``max_blocks`` statement blocks.
 

@@ -187,3 +187,20 @@ def ask_answers(decoded: DataFrame) -> DataFrame:
 def rejected(decoded: DataFrame) -> DataFrame:
     """Replies that cannot be decoded, with the first reason that applies."""
     return decoded.where(F.col("reason").isNotNull()).select("resp_id", "endpoint", "status", "reason")
+
+
+def parse_results_xml(df: DataFrame, body: str = "body", source: str = "source") -> DataFrame:
+    """A column of whole result documents to one row per result: ``source, pos, bindings``.
+
+    ``bindings`` maps each head variable the result binds to its term.
+    Documents that cannot be decoded give no rows; see :func:`rejected`.
+    """
+    as_replies = df.select(
+        F.xxhash64(F.col(source)).alias("resp_id"), F.col(source).alias("endpoint"),
+        F.when(F.col(body).rlike(r"<boolean[\s/>]"), F.lit("ASK")).otherwise(F.lit("SELECT")).alias("query"),
+        F.lit(200).alias("status"), F.lit(None).cast("timestamp").alias("received_at"), F.col(body).alias("body"))
+    dec = accepted_selects(decode_responses(as_replies))
+    rows = dec.select(F.col("endpoint").alias(source), "head", F.posexplode("results").alias("pos", "bindings"))
+    kept = F.filter("bindings", lambda b: b["value"].isNotNull() & F.array_contains(F.col("head"), b["name"]))
+    entries = F.transform(kept, lambda b: F.struct(b["name"].alias("key"), b["value"].alias("value")))
+    return rows.select(source, F.col("pos").cast("int").alias("pos"), F.map_from_entries(entries).alias("bindings"))

@@ -183,3 +183,30 @@ def test_triangle_and_mutual_jobs_on_a_built_table(spark, tmp_path):
     mutual = {tuple(r[k]["lex"][len("http://ex/"):] for k in ("x", "y"))
               for r in graph.mutual_likes(spark, str(tmp_path)).collect()}
     assert mutual == {("a", "b"), ("a", "c"), ("b", "c"), ("d", "e")}
+
+
+def test_inventory_helpers(spark, tmp_path):
+    import glob
+
+    from quadforge.sinks.text import write_statements
+    from quadforge.sources.results_xml import parse_results_xml
+
+    spo = _people(spark)
+    plus = paths.path(spo, [LIKES], "+")
+    assert plus.count() == 9
+    star = paths.path(spo, [LIKES], "*")
+    assert star.where(F.col("hops") == 0).count() == 3 and star.count() == 9
+    two = paths.path(spo, [LIKES, [LIKES, "^" + LIKES]])
+    assert two.count() > 0
+    params = spark.createDataFrame([(_iri("bob"),)], f"x {TERM}")
+    assert patterns.bind_params(spo, [("?x", LIKES, "?y")], params).count() == 1
+    assert patterns.bind_params(spo, [("?x", LIKES, "?y")], {"x": IRI("http://ex/alice")}).count() == 1
+    quads = spark.createDataFrame([("http://ex/g", _iri("a"), "http://ex/p", _lit("x"))], QUADS)
+    out = write_statements(quads, str(tmp_path / "st"), keep_graphs=True)
+    text = "".join(open(f).read() for f in glob.glob(out + "/part-*"))
+    assert text == f'    GRAPH <http://ex/g> {{ \n<http://ex/a> <http://ex/p> "x"^^<{XSD}string> . \n    }}\n'
+    # A made-up document for the test.
+    doc = ('<sparql xmlns="http://www.w3.org/2005/sparql-results#"><head><variable name="v"/></head>'
+           "<results><result><binding name=\"v\"><uri>http://ex/u</uri></binding></result></results></sparql>")
+    parsed = parse_results_xml(spark.createDataFrame([("d1", doc)], "source string, body string")).collect()
+    assert [(r["source"], r["pos"], r["bindings"]["v"]["lex"]) for r in parsed] == [("d1", 0, "http://ex/u")]
