@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..session import checkpoint
+from .skew import salted_join
 
 
 def edges(triples: DataFrame, predicate: str) -> DataFrame:
@@ -26,11 +27,16 @@ def inverse(pairs: DataFrame) -> DataFrame:
     return pairs.select(F.col("y").alias("x"), F.col("x").alias("y"))
 
 
-def sequence(first: DataFrame, second: DataFrame) -> DataFrame:
-    """``first/second``: pairs (x, z) with a middle node; one row per (x, mid, z)."""
+def sequence(first: DataFrame, second: DataFrame, hot_safe: bool = False) -> DataFrame:
+    """``first/second``: pairs (x, z) with a middle node; one row per (x, mid, z).
+
+    With ``hot_safe`` a middle node shared by a large share of the pairs is
+    split over many tasks (see :mod:`quadforge.operators.skew`).
+    """
     a = first.select(F.col("x"), F.col("y").alias("mid"))
     b = second.select(F.col("x").alias("mid"), F.col("y").alias("z"))
-    return a.join(b, on="mid").select("x", "mid", "z")
+    joined = salted_join(a, b, "mid") if hot_safe else a.join(b, on="mid")
+    return joined.select("x", "mid", "z")
 
 
 def alternative(*pairs: DataFrame) -> DataFrame:

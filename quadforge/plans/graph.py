@@ -47,9 +47,9 @@ def knows_in_people_graph(spark: SparkSession, data_dir: str) -> DataFrame:
 def friends_of_friends(spark: SparkSession, data_dir: str) -> DataFrame:
     """People two knows steps apart, with the number of distinct intermediaries."""
     data = all_triples(spark, data_dir)
-    first = match(data, "?x", v("knows"), "?y")
-    second = match(data, "?y", v("knows"), "?z")
-    pairs = first.join(second, on="y").where(F.col("x") != F.col("z"))
+    knows = paths.edges(data, v("knows"))
+    pairs = paths.sequence(knows, knows, hot_safe=True).withColumnRenamed("mid", "y")
+    pairs = pairs.where(F.col("x") != F.col("z"))
     # Statements are distinct, so each (x, y, z) occurs once and a count is a distinct count.
     return pairs.groupBy("x", "z").agg(F.count(F.lit(1)).alias("paths"))
 
@@ -238,7 +238,7 @@ def coauthors(spark: SparkSession, data_dir: str) -> DataFrame:
     """?p ^v:author/v:author ?q with p != q, and the number of linking documents."""
     data = all_triples(spark, data_dir)
     a = paths.edges(data, v("author"))
-    pairs = paths.sequence(paths.inverse(a), a).where(F.col("x") != F.col("z"))
+    pairs = paths.sequence(paths.inverse(a), a, hot_safe=True).where(F.col("x") != F.col("z"))
     return pairs.groupBy(F.col("x").alias("p"), F.col("z").alias("q")).agg(F.count(F.lit(1)).alias("docs"))
 
 
