@@ -348,7 +348,7 @@ def test_published_tables_round_trip(spark, sf0001):
             o = st[(subject, "urn:td:c_acctbal")]
             assert o["datatype"] == XSD + "double" and float(o["lex"]) == bal
             assert re.fullmatch(r"-?[1-9]\.[0-9]+E-?[0-9]+|0\.0E0", o["lex"])
-    for key, _, _, _, odate, _ in con.execute(f"SELECT * FROM '{sf0001}/orders.parquet' LIMIT 50").fetchall():
+    for key, _, _, _, odate, _ in con.execute(f"SELECT * FROM '{sf0001}/orders.parquet'").fetchall():
         if odate is not None:
             lex = st[(f"urn:td:orders:{key}", "urn:td:o_orderdate")]["lex"]
             assert datetime.fromisoformat(lex.replace("Z", "")) == odate
