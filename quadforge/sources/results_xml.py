@@ -36,13 +36,13 @@ XML_OPTIONS = {"ignoreSurroundingSpaces": "false", "mode": "PERMISSIVE",
                "columnNameOfCorruptRecord": "_corrupt_record"}
 
 # Root element check: optional declaration and comments, then <sparql> in the results namespace,
-# and nothing but white space after its end tag.
+# and nothing but white space and comments after its end tag.
 ROOT_RE = (
     r"^\uFEFF?\s*(<\?xml[^>]*\?>)?\s*(<!--.*?-->\s*)*"
     r"<sparql(\s[^>]*)?\sxmlns\s*=\s*(\"http://www\.w3\.org/2005/sparql-results#\"|"
     r"'http://www\.w3\.org/2005/sparql-results#')[^>]*>"
 )
-END_RE = r"</sparql\s*>\s*$"
+END_RE = r"</sparql\s*>(\s|<!--(?s:.*?)-->)*$"
 
 REASONS = ["http_status", "empty", "malformed", "rdf_star", "repeated_binding", "no_boolean"]
 

@@ -268,3 +268,11 @@ def test_import_graph_replies(spark, sf001):
         want.add((g, canon(tuple(s.values())), p, canon(tuple(o.values()))))
     got = {(r["g"], tuple(r["s"]), r["p"], tuple(r["o"])) for r in R.import_graph_responses(spark, sf001).collect()}
     assert got == want
+
+
+def test_trailing_comment_after_the_document(spark):
+    # A made-up reply for the test, with a comment after the root element.
+    body = f"<sparql {NS_ATTR}><head/><boolean>true</boolean></sparql>\n<!-- served\nby a test -->\n"
+    rows = [(1, "ep", "ASK {}", 200, None, None, body)]
+    dec = rx.decode_responses(spark.createDataFrame(rows, SCHEMA))
+    assert [r["answer"] for r in rx.ask_answers(dec).collect()] == [True]
