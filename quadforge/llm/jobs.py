@@ -2,12 +2,46 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from . import simhash
+from ..session import new_output_dir
+from ..sources.tables import read_table
+from . import decontaminate, simhash, token_files
 from .text import documents
 
 
 def group_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The near-duplicate group of every document."""
     return simhash.near_duplicates(documents(spark, data_dir), shingle_words=4, max_bits=4)
+
+
+def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every document, the words and items of the benchmark found in it, and whether it is contaminated."""
+    found = decontaminate.mark_passages(documents(spark, data_dir), read_table(spark, data_dir, "benchmark"), ["doc_id"])
+    items = F.sort_array("shared.items")
+    return found.select(
+        "doc_id", "shared.n_words", decontaminate.hit_words().alias("n_hit"),
+        F.size("shared.items").cast("long").alias("n_items"),
+        F.sha2(F.concat_ws(",", items), 256).alias("items_sha256"),
+        decontaminate.is_contaminated().alias("contaminated"))
+
+
+def tokenizer_file(name: str) -> str:
+    """A vocabulary file in the folder named by the environment variable TOKENIZER_DIR."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
+def pack_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the documents as token files, and list what the files hold."""
+    return packed(documents(spark, data_dir))
+
+
+def packed(docs: DataFrame) -> DataFrame:
+    """Write ``docs`` as token files and return each document's place, size and checksum, read from them."""
+    spark = docs.sparkSession
+    path = f"{new_output_dir(spark, 'token_files')}/tokens"
+    token_files.write_token_files(docs, path, tokenizer_file("word_bpe_49k.json"), end_id=2)
+    return token_files.read_token_files(spark, path, "ids_crc32 bigint", token_files.checksums)

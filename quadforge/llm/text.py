@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 from ..plans.base import write_and_read
 from ..sources.tables import read_table
@@ -35,3 +38,34 @@ def word_count(text: Column) -> Column:
 def stored(df: DataFrame, job: str, name: str) -> DataFrame:
     """``df`` written to the shared folder and read back, so that later steps neither repeat nor lose it."""
     return write_and_read(df, df.sparkSession, job, name)
+
+
+def free_name(df: DataFrame, name: str) -> str:
+    """``name``, with underscores added until no column of ``df`` is called that."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
+def map_texts(docs: DataFrame, text_col: str, keep: list[str], fields: str,
+              start: Callable[[], Callable[[list[bytes]], list[pa.Array]]]) -> DataFrame:
+    """The ``keep`` columns of every row, then the ``fields`` (a schema string) computed from its text.
+
+    ``start`` is called once in each task and returns the function from a batch of texts to one array
+    for each field.
+    """
+    read = keep if text_col in keep else [*keep, text_col]
+    at, names = read.index(text_col), [f"c{i}" for i in range(len(keep))]
+    new = StructType.fromDDL(fields)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        compute = start()
+        for batch in batches:
+            made = compute(utf8(batch.column(at)))
+            yield pa.RecordBatch.from_arrays([*batch.columns[:len(keep)], *made], names=[*names, *new.names])
+
+    kept = [StructField(n, docs.schema[c].dataType) for n, c in zip(names, keep)]
+    source = docs.select(*[F.col(f"`{c}`") for c in read])
+    out = source.mapInArrow(run, StructType([*kept, *new.fields]))
+    return out.select(*[F.col(n).alias(c) for n, c in zip(names, keep)], *new.names)
