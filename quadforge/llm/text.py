@@ -26,6 +26,19 @@ def utf8(column: pa.Array) -> list[bytes]:
     return column.cast(pa.binary()).fill_null(b"").to_pylist()
 
 
+def groups(texts: list[bytes], size: int = 4_000_000) -> Iterator[list[bytes]]:
+    """The texts in order, some ``size`` bytes at a time, so that work on a group takes bounded memory."""
+    group, held = [], 0
+    for text in texts:
+        group.append(text)
+        held += len(text)
+        if held >= size:
+            yield group
+            group, held = [], 0
+    if group:
+        yield group
+
+
 def words(text: Column) -> Column:
     """The words of a text: maximal runs of characters other than ASCII white space.  Null has none."""
     return F.array_remove(F.split(F.translate(F.coalesce(text, F.lit("")), SPACES[1:], " " * 5), " "), "")

@@ -16,8 +16,11 @@ Frequent ids get short codes, from their counts over all documents.
 from __future__ import annotations
 
 import os
+import string
 import zlib
 from collections.abc import Callable, Iterator
+from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -25,57 +28,92 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from .text import utf8
+from ..session import new_output_dir
+from .text import groups, utf8
 
 CHECKPOINT_IDS = 256
 BLOCK_IDS = 1 << 18
 MAX_CODE_BITS = 18
 # Words whose ids a task remembers before it starts afresh.
-REMEMBERED_WORDS = 400_000
+REMEMBERED_WORDS = 1_000_000
+# ASCII punctuation that never joins the letters before it; an apostrophe may.
+_MARKS = string.punctuation.replace("'", "").encode()
 
 
-def word_encoder(tokenizer_file: str, end_id: int | None) -> Callable[[bytes], np.ndarray]:
-    """A function from a text to its ids as unsigned 32-bit integers, ``end_id`` last if given.
+@lru_cache(maxsize=2)
+def word_encoder(tokenizer_file: str, end_id: int | None) -> Callable[[list[bytes]], list[np.ndarray]]:
+    """A function from texts to their ids, ``end_id`` last if given, in the smallest type that fits all ids.
 
-    The tokenizer must treat words between ASCII white space independently and drop the white space.
-    Each word is then encoded once and remembered, which gives the ids of encoding the whole text.
+    The tokenizer must lower-case texts, treat runs of letters, and words between ASCII white space,
+    independently, and drop the white space.  Each word is then encoded once and remembered, which gives
+    the ids of encoding the whole text.  Words stay remembered for later tasks of the same process.
     """
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     from tokenizers import Tokenizer
 
-    tokenizer, known = Tokenizer.from_file(tokenizer_file), {}
-    end = b"" if end_id is None else np.uint32(end_id).tobytes()
-
-    def encode(text: bytes) -> np.ndarray:
-        found = text.split()
-        new = list({w for w in found if w not in known})
+    tokenizer, known, letters = Tokenizer.from_file(tokenizer_file), {}, {}
+    size = max(tokenizer.get_vocab_size(), 1 + (end_id or 0))
+    kind = np.dtype("<u2" if size <= 1 << 16 else "<u4")
+    end = np.array([] if end_id is None else [end_id], kind).tobytes()
+    closes = np.zeros(size, bool)  # pieces that end a run of letters
+    closes[[i for piece, i in tokenizer.get_vocab().items() if piece.endswith("</w>")]] = True
+
+    def encode_each(texts: list[str]) -> list[bytes]:
+        coded = tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        return [np.array(c.ids, kind).tobytes() for c in coded]
+
+    def learn_letters(runs: list[str]) -> None:
+        """Runs of letters are encoded many to a text, as each gives exactly one closing piece."""
+        for low in range(0, len(runs), 1000):
+            some = runs[low:low + 1000]
+            ids = np.frombuffer(encode_each([" ".join(some)])[0], kind)
+            cuts = [0, *(kind.itemsize * (np.flatnonzero(closes[ids]) + 1)).tolist()]
+            raw = ids.tobytes()
+            coded = [raw[a:b] for a, b in zip(cuts, cuts[1:])]
+            letters.update(zip(some, coded if len(coded) == len(some) else encode_each(some)))
+
+    def learn(new: set[bytes]) -> None:
+        if len(letters) > REMEMBERED_WORDS:
+            letters.clear()
+        split, other = [], []
+        for word in new:
+            core = word.rstrip(_MARKS)
+            run = core.lower().decode()
+            if run.isalpha():
+                split.append((word, run, word[len(core):].decode()))
+            else:
+                other.append(word)
+        learn_letters(list({run for _, run, _ in split if run not in letters}))
+        marks = {mark for *_, mark in split}
+        tails = dict(zip(marks, encode_each(list(marks))))
+        known.update((word, letters[run] + tails[mark]) for word, run, mark in split)
+        known.update(zip(other, encode_each([w.decode() for w in other])))
+
+    def encode(texts: list[bytes]) -> list[np.ndarray]:
         if len(known) > REMEMBERED_WORDS:
             known.clear()
-            new = list(set(found))
-        for low in range(0, len(new), 10_000):
-            some = new[low:low + 10_000]
-            coded = tokenizer.encode_batch_fast([w.decode() for w in some], add_special_tokens=False)
-            known.update((w, np.array(c.ids, "<u4").tobytes()) for w, c in zip(some, coded))
-        return np.frombuffer(b"".join(map(known.__getitem__, found)) + end, "<u4")
+        found = [text.split() for text in texts]
+        learn(set(chain.from_iterable(found)).difference(known))
+        get = known.__getitem__
+        return [np.frombuffer(b"".join(map(get, words)) + end, kind) for words in found]
 
     return encode
 
 
-def count_ids(docs: DataFrame, encoder: Callable[[], Callable[[bytes], np.ndarray]], text_col: str) -> DataFrame:
-    """``id`` and ``n``: how often each id occurs in all documents."""
+def count_ids(blocks: DataFrame) -> DataFrame:
+    """``id`` and ``n``: how often each id occurs in all ``blocks`` (columns ``ids`` and ``id_bytes``)."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, totals = encoder(), np.zeros(1, np.int64)
+        totals = np.zeros(1, np.int64)
         for batch in batches:
-            for text in utf8(batch.column(0)):
-                new = np.bincount(encode(text))
-                if len(new) > len(totals):
-                    totals = np.pad(totals, (0, len(new) - len(totals)))
-                totals[:len(new)] += new
+            for raw, width in zip(batch.column(0), batch.column(1).to_pylist()):
+                new = np.bincount(np.frombuffer(raw.as_buffer(), f"<u{width}"), minlength=len(totals))
+                new[:len(totals)] += totals
+                totals = new
         seen = np.flatnonzero(totals)
         yield pa.RecordBatch.from_pydict({"id": seen, "n": totals[seen]})
 
-    return docs.select(text_col).mapInArrow(count, "id long, n long").groupBy("id").agg(F.sum("n").alias("n"))
+    return blocks.select("ids", "id_bytes").mapInArrow(count, "id long, n long").groupBy("id").agg(F.sum("n").alias("n"))
 
 
 def code_lengths(counts: np.ndarray, max_bits: int = MAX_CODE_BITS) -> np.ndarray:
@@ -152,55 +190,74 @@ class Code:
         return out.T.reshape(-1)[:total]
 
 
+def encoded_blocks(docs: DataFrame, encoder: Callable[[], Callable[[list[bytes]], list[np.ndarray]]], id_col: str,
+                   text_col: str) -> DataFrame:
+    """The ids of the documents in order: ``part``, ``place``, ``doc_ids``, ``sizes``, ``ids``, ``id_bytes``."""
+
+    def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encode, part = encoder(), TaskContext.get().partitionId()
+        place, waiting, names, held = 0, 0, [], []
+
+        def block() -> pa.RecordBatch:
+            ids = np.concatenate(held)
+            listed = pa.ListArray.from_arrays([0, len(names)], pa.concat_arrays(names))
+            return pa.RecordBatch.from_pydict({
+                "part": [part], "place": [place], "doc_ids": listed, "sizes": [[len(x) for x in held]],
+                "ids": [ids.tobytes()], "id_bytes": [ids.itemsize]})
+
+        for batch in batches:
+            for i, ids in enumerate(chain.from_iterable(map(encode, groups(utf8(batch.column(1)))))):
+                names.append(batch.column(0).slice(i, 1))
+                held.append(ids)
+                waiting += len(ids)
+                if waiting >= BLOCK_IDS:
+                    yield block()
+                    place, waiting, names, held = place + 1, 0, [], []
+        if names:
+            yield block()
+
+    kind = docs.schema[id_col].dataType.simpleString()
+    ordered = docs.select(id_col, text_col).repartitionByRange(id_col).sortWithinPartitions(id_col, text_col)
+    return ordered.mapInArrow(tokenize, f"part bigint, place bigint, doc_ids array<{kind}>, sizes array<bigint>, "
+                                        "ids binary, id_bytes bigint")
+
+
 def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, end_id: int | None = None,
                       id_col: str = "doc_id", text_col: str = "text") -> None:
     """Encode every document and write the ids to the new folder ``path``.
 
     A null text counts as empty.  Documents with a null id come first, and rows with equal ids are in
     order of their texts.  Other columns are ignored; an empty table gives files without documents.
+    The plain ids are written to the shared folder first, so that each text is encoded once.
     """
-
-    def encoder() -> Callable[[bytes], np.ndarray]:
-        return word_encoder(tokenizer_file, end_id)
-
-    # One row for each id of the vocabulary, so its size doesn't grow with the documents.
-    counts = sorted((r.id, r.n) for r in count_ids(docs, encoder, text_col).collect())
+    spark, plain = docs.sparkSession, f"{new_output_dir(docs.sparkSession, 'token_files')}/plain"
+    encoded_blocks(docs, lambda: word_encoder(tokenizer_file, end_id), id_col, text_col).write.option(
+        "compression", "zstd").parquet(plain)
+    blocks = spark.read.parquet(plain)
+    # One row for each id of the vocabulary, so the size doesn't grow with the documents.
+    counts = sorted((r.id, r.n) for r in count_ids(blocks).collect())
     symbols, weights = np.array(counts, np.int64).reshape(-1, 2).T
     lengths = code_lengths(weights)
     if len(symbols) and lengths.max() > 25:
         raise ValueError("codes of over 25 bits can't be decoded; use a smaller vocabulary")
-    spark = docs.sparkSession
     spark.createDataFrame([(symbols.tolist(), lengths.tolist())], "symbols array<bigint>, lengths array<int>").coalesce(
         1).write.parquet(f"{path}/code")
     code = spark.sparkContext.broadcast((symbols, lengths))
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, table, part = encoder(), Code(*code.value), TaskContext.get().partitionId()
-        place, waiting, names, sizes, held = 0, 0, [], [], []
-
-        def block() -> pa.RecordBatch:
-            bits, checkpoints = table.encode(np.concatenate(held))
-            return pa.RecordBatch.from_pydict({
-                "part": [part], "place": [place], "doc_ids": pa.array([pa.concat_arrays(names).to_pylist()],
-                                                                      pa.list_(names[0].type)),
-                "sizes": [sizes], "bits": [bits], "checkpoints": [checkpoints.astype("<i8").tobytes()]})
-
+        table = Code(*code.value)
         for batch in batches:
-            for i, text in enumerate(utf8(batch.column(1))):
-                names.append(batch.column(0).slice(i, 1))
-                held.append(encode(text))
-                sizes.append(len(held[-1]))
-                waiting += sizes[-1]
-                if waiting >= BLOCK_IDS:
-                    yield block()
-                    place, waiting, names, sizes, held = place + 1, 0, [], [], []
-        if names:
-            yield block()
-
-    kind = docs.schema[id_col].dataType.simpleString()
-    ordered = docs.select(id_col, text_col).repartitionByRange(id_col).sortWithinPartitions(id_col, text_col)
-    ordered.mapInArrow(pack, f"part bigint, place bigint, doc_ids array<{kind}>, sizes array<bigint>, bits binary, "
-                             "checkpoints binary").write.option("compression", "none").parquet(f"{path}/blocks")
+            for i, width in enumerate(batch.column(5).to_pylist()):
+                bits, checkpoints = table.encode(np.frombuffer(batch.column(4)[i].as_buffer(), f"<u{width}"))
+                yield pa.RecordBatch.from_arrays(
+                    [*(c.slice(i, 1) for c in batch.columns[:4]), pa.array([bits]),
+                     pa.array([checkpoints.astype("<i8").tobytes()])],
+                    names=["part", "place", "doc_ids", "sizes", "bits", "checkpoints"])
+
+    kind = blocks.schema["doc_ids"].dataType.simpleString()
+    blocks.select("part", "place", "doc_ids", "sizes", "ids", "id_bytes").mapInArrow(
+        pack, f"part bigint, place bigint, doc_ids {kind}, sizes array<bigint>, bits binary, checkpoints binary",
+    ).write.option("compression", "none").parquet(f"{path}/blocks")
 
 
 def read_token_files(spark: SparkSession, path: str, fields: str, make: Callable[[list[np.ndarray]], list[pa.Array]],

@@ -48,7 +48,7 @@ def test_coded_ids_are_read_back(ids):
 @given(st.text(st.one_of(st.characters(codec="utf-8"), st.sampled_from(" \t\n\r\x0b\x0c\x1c\x85\xa0'sdé́ΣŸaB1")), max_size=60))
 def test_words_give_the_ids_of_the_whole_text(text):
     encode = test_words_give_the_ids_of_the_whole_text.encode
-    assert encode(text.encode()).tolist() == [*WHOLE.encode(text, add_special_tokens=False).ids, 2]
+    assert encode([text.encode()])[0].tolist() == [*WHOLE.encode(text, add_special_tokens=False).ids, 2]
 
 
 WHOLE = Tokenizer.from_file(TOKENIZER)
