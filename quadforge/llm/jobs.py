@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from ..session import new_output_dir
 from ..sources.tables import read_table
-from . import decontaminate, simhash, token_files
-from .text import documents
+from . import decontaminate, mixing, quality_classifier, simhash, token_files
+from .text import documents, stored, word_count
 
 
 def group_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,3 +45,33 @@ def packed(docs: DataFrame) -> DataFrame:
     path = f"{new_output_dir(spark, 'token_files')}/tokens"
     token_files.write_token_files(docs, path, tokenizer_file("word_bpe_49k.json"), end_id=2)
     return token_files.read_token_files(spark, path, "ids_crc32 bigint", token_files.checksums)
+
+
+def rated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rated texts with their ``grade``: 0 for toxic, 1 for poor and 2 for good ones."""
+    labels = read_table(spark, data_dir, "labels").select("doc_id", F.expr(
+        "CASE WHEN toxic = 1 THEN 0 WHEN quality = 0 THEN 1 WHEN quality = 1 THEN 2 END").alias("grade"))
+    return documents(spark, data_dir).select("doc_id", "text").join(labels, "doc_id")
+
+
+def quality_model(spark: SparkSession, data_dir: str) -> quality_classifier.OrdinalModel:
+    return quality_classifier.train(rated_documents(spark, data_dir), n_grades=3)
+
+
+def grade_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The expected quality grade of every document, and whether it is good enough to train on."""
+    graded = quality_classifier.grade(documents(spark, data_dir), quality_model(spark, data_dir), ["doc_id"])
+    return graded.select(
+        "doc_id", F.col("quality.expected").alias("expected_grade"),
+        F.element_at("quality.reaches", 1).alias("p_not_toxic"), F.element_at("quality.reaches", 2).alias("p_good"),
+        quality_classifier.is_selected("quality", 2).alias("kept"))
+
+
+def mix_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's chance to be drawn so that sources, languages and topics get calmer shares, and the draw."""
+    docs = documents(spark, data_dir).select(
+        "doc_id", "source", "lang", mixing.topic(F.col("text")).alias("topic"), word_count(F.col("text")).alias("n_words"))
+    docs = stored(docs, "mixing", "documents")
+    margins = {name: F.col(name) for name in ("source", "lang", "topic")}
+    return mixing.with_probability(docs, margins, F.col("n_words")).withColumn(
+        "drawn", mixing.is_drawn(F.col("probability"), F.col("doc_id")))
