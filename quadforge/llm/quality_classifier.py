@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from .decontaminate import word_list
-from .text import free_name, map_texts
+from .text import free_name, map_texts, stored
 
 _SYMBOLS = b"#*$%&|<>!{}[]\\^~_=+@"
 _CAPITALS = bytes(range(65, 91))
@@ -78,22 +78,22 @@ def train(examples: DataFrame, n_grades: int, text_col: str = "text", grade_col:
     def start() -> Callable:
         return lambda texts: [pa.array([_hashed(features(t)).view(np.int64) for t in texts], pa.list_(pa.int64()))]
 
-    rows = map_texts(picked, "text", ["grade"], "hashes array<bigint>", start).collect()
-    if not rows:
+    read = stored(map_texts(picked, "text", ["grade"], "hashes array<bigint>", start), "quality", "examples")
+    mean, deviation = read.agg(F.avg("grade"), F.stddev_pop("grade")).first()
+    if mean is None:
         return OrdinalModel({}, np.arange(n_grades - 1) - 60.0)
-    sizes = np.array([len(r.hashes) for r in rows])
-    grades = np.array([r.grade for r in rows])
-    found, column = np.unique(np.concatenate([np.array(r.hashes, np.int64) for r in rows]), return_inverse=True)
-    having = np.bincount(column)
-    effect = np.abs(np.bincount(column, np.repeat(grades, sizes)) / having - grades.mean())
-    common = np.flatnonzero((having >= min_documents) & (effect >= min_effect)
-                            & (effect * np.sqrt(having) >= 5 * grades.std()))
-    place = np.full(len(found), -1)
-    place[common] = np.arange(len(common))
-    doc, column = np.repeat(np.arange(len(rows)), sizes), place[column]
-    doc, column = doc[column >= 0], column[column >= 0]
-    weights, cuts = _fit(doc, column, len(common), grades, n_grades, steps, penalty)
-    return OrdinalModel(dict(zip(found[common].view(np.uint64).tolist(), weights.tolist())), cuts)
+    having = read.select("grade", F.explode("hashes").alias("hash")).groupBy("hash").agg(
+        F.count("*").alias("n"), F.abs(F.avg("grade") - mean).alias("effect"))
+    telling = having.where((F.col("n") >= min_documents) & (F.col("effect") >= min_effect)
+                           & (F.col("effect") * F.sqrt("n") >= 5 * deviation))
+    chosen = telling.agg(F.sort_array(F.collect_list("hash")).alias("chosen"))  # bounded by the examples' features
+    rows = read.crossJoin(F.broadcast(chosen)).select(
+        "grade", F.transform(F.array_intersect("hashes", "chosen"), lambda h: F.array_position("chosen", h) - 1)).collect()
+    names = np.array(chosen.first()[0], np.int64).view(np.uint64)
+    doc = np.repeat(np.arange(len(rows)), [len(places) for _, places in rows])
+    column = np.array([p for _, places in rows for p in places], np.int64)
+    weights, cuts = _fit(doc, column, len(names), np.array([g for g, _ in rows]), n_grades, steps, penalty)
+    return OrdinalModel(dict(zip(names.tolist(), weights.tolist())), cuts)
 
 
 def _fit(doc: np.ndarray, column: np.ndarray, n_features: int, grades: np.ndarray, n_grades: int, steps: int,
