@@ -47,11 +47,12 @@ def packed(docs: DataFrame) -> DataFrame:
     return token_files.read_token_files(spark, path, "ids_crc32 bigint", token_files.checksums)
 
 
-def rated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rated texts with their ``grade``: 0 for toxic, 1 for poor and 2 for good ones."""
+def rated_documents(spark: SparkSession, data_dir: str, max_examples: int = 20_000) -> DataFrame:
+    """Some ``max_examples`` rated texts with their ``grade``: 0 for toxic, 1 for poor and 2 for good ones."""
     labels = read_table(spark, data_dir, "labels").select("doc_id", F.expr(
         "CASE WHEN toxic = 1 THEN 0 WHEN quality = 0 THEN 1 WHEN quality = 1 THEN 2 END").alias("grade"))
-    return documents(spark, data_dir).select("doc_id", "text").join(labels, "doc_id")
+    picked = quality_classifier.at_most(labels.where("grade IS NOT NULL"), max_examples, "doc_id")
+    return documents(spark, data_dir).select("doc_id", "text").join(F.broadcast(picked), "doc_id")
 
 
 def quality_model(spark: SparkSession, data_dir: str) -> quality_classifier.OrdinalModel:

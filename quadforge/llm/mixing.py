@@ -55,7 +55,7 @@ def tempered(shares: dict[str, float], power: float) -> dict[str, float]:
 
 
 def with_probability(docs: DataFrame, margins: dict[str, Column], tokens: Column, into: str = "probability",
-                     targets: dict[str, dict[str, float]] | None = None, power: float = 0.8,
+                     targets: dict[str, dict[str, float]] | None = None, power: float = 0.9,
                      max_categories: int = 100) -> DataFrame:
     """``docs`` with the probability ``into`` of drawing each document.
 

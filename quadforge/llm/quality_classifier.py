@@ -59,10 +59,16 @@ class OrdinalModel:
         return 1 / (1 + np.exp(np.clip(self.thresholds - score[:, None], -50, 50)))
 
 
+def at_most(rows: DataFrame, n: int, *identity: str) -> DataFrame:
+    """Some ``n`` of the rows, or all if there are fewer, chosen by a hash of ``identity``."""
+    share = min(1.0, n / max(rows.count(), 1))
+    return rows.where(F.pmod(F.xxhash64(*identity), F.lit(1_000_003)) < share * 1_000_003)
+
+
 def train(examples: DataFrame, n_grades: int, text_col: str = "text", grade_col: str = "grade",
           max_examples: int = 20_000, min_documents: int = 8, min_effect: float = 0.2, steps: int = 300,
           penalty: float = 2e-5) -> OrdinalModel:
-    """Fit the model on at most ``max_examples`` rated texts, chosen by a hash of the text.
+    """Fit the model on some ``max_examples`` rated texts, chosen by a hash of the text, or on all if fewer.
 
     A feature gets a weight if at least ``min_documents`` examples have it and their mean grade differs
     from the mean of all by ``min_effect`` and by five standard errors: thousands of words that say
@@ -71,9 +77,7 @@ def train(examples: DataFrame, n_grades: int, text_col: str = "text", grade_col:
     """
     rated = examples.where(F.col(grade_col).isNotNull()).select(
         F.col(text_col).alias("text"), F.col(grade_col).cast("bigint").alias("grade"))
-    total = rated.count()
-    share = min(1.0, max_examples / max(total, 1))
-    picked = rated.where((F.xxhash64("text", "grade") % 1_000_003 + 1_000_003) % 1_000_003 < share * 1_000_003)
+    picked = at_most(rated, max_examples, "text", "grade")
 
     def start() -> Callable:
         return lambda texts: [pa.array([_hashed(features(t)).view(np.int64) for t in texts], pa.list_(pa.int64()))]
@@ -138,7 +142,7 @@ def grade(docs: DataFrame, model: OrdinalModel, keep: list[str], into: str = "qu
         by_name = {}
 
         def weight(name: bytes) -> float:
-            if len(by_name) > 1_000_000:
+            if len(by_name) > 500_000:
                 by_name.clear()
             value = by_name[name] = model.weights.get(xxhash.xxh64_intdigest(name), 0.0)
             return value

@@ -35,7 +35,7 @@ CHECKPOINT_IDS = 256
 BLOCK_IDS = 1 << 18
 MAX_CODE_BITS = 18
 # Words whose ids a task remembers before it starts afresh.
-REMEMBERED_WORDS = 1_000_000
+REMEMBERED_WORDS = 700_000
 # ASCII punctuation that never joins the letters before it; an apostrophe may.
 _MARKS = string.punctuation.replace("'", "").encode()
 
