@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ..session import new_output_dir
 from ..sources.tables import read_table
-from . import decontaminate, mixing, quality_classifier, simhash, token_files
+from . import decontaminate, mixing, quality_classifier, quality_rules, secret_scan, simhash, token_files
 from .text import documents, stored, word_count
 
 
@@ -76,3 +76,34 @@ def mix_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     margins = {name: F.col(name) for name in ("source", "lang", "topic")}
     return mixing.with_probability(docs, margins, F.col("n_words")).withColumn(
         "drawn", mixing.is_drawn(F.col("probability"), F.col("doc_id")))
+
+
+def apply_quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The word and repetition counts of every document, and whether fixed and learned rules keep it."""
+    counts = stored(quality_rules.statistics(documents(spark, data_dir)), "quality_rules", "counts")
+    labels = read_table(spark, data_dir, "labels").where("toxic = 0").selectExpr("doc_id", "quality = 0 AS poor")
+    rated = quality_classifier.at_most(labels, 20_000, "doc_id")
+    rules = quality_rules.learn(counts.join(F.broadcast(rated), "doc_id"))
+    rule = quality_rules.rejected_by(rules)
+    return counts.select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
+        quality_rules.base_failed().alias("base_failed"), (~quality_rules.base_failed() & rule.isNull()).alias("kept"),
+        rule.alias("rule"))
+
+
+def secret_samples(spark: SparkSession, data_dir: str, size: int = 4000) -> DataFrame:
+    """Random strings in usual encodings, and ordinary long words and addresses from some ``size`` documents."""
+    docs = quality_classifier.at_most(documents(spark, data_dir).select("doc_id", "text"), size, "doc_id")
+    made = "unhex(sha2(concat('sample ', doc_id), 256))"
+    random = docs.selectExpr(f"explode(array(base64({made}), translate(base64({made}), '+/=', '-_'), "
+                             f"substring(upper(hex({made})), 1, 32))) AS text", "true AS is_random")
+    ordinary = docs.selectExpr(r"explode(regexp_extract_all(text, '[A-Za-z0-9/_-]{9,}', 0)) AS text", "false AS is_random")
+    return random.unionByName(ordinary)
+
+
+def scan_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The places of credentials in every document."""
+    found = secret_scan.find(documents(spark, data_dir), secret_scan.train(secret_samples(spark, data_dir)))
+    counts = [secret_scan.count("base", kind).alias(f"n_{kind}") for kind in ("assign", "access", "hex")]
+    return found.select("doc_id", *counts, F.sha2(secret_scan.listed("base"), 256).alias("base_sha256"),
+                        secret_scan.listed("spans").alias("spans"))
