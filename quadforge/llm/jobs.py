@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ..session import new_output_dir
 from ..sources.tables import read_table
-from . import decontaminate, mixing, quality_classifier, quality_rules, secret_scan, simhash, token_files
+from . import decontaminate, mixing, quality_classifier, quality_rules, secret_scan, simhash, token_files, warc
 from .text import documents, stored, word_count
 
 
@@ -107,3 +107,23 @@ def scan_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     counts = [secret_scan.count("base", kind).alias(f"n_{kind}") for kind in ("assign", "access", "hex")]
     return found.select("doc_id", *counts, F.sha2(secret_scan.listed("base"), 256).alias("base_sha256"),
                         secret_scan.listed("spans").alias("spans"))
+
+
+def archive_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the pages as WARC archives, and list the records read back."""
+    return archived(read_table(spark, data_dir, "pages"), f"{new_output_dir(spark, 'warc')}/archives")
+
+
+def archived(pages: DataFrame, path: str) -> DataFrame:
+    """Write ``pages`` to archives in ``path`` and return each page's record, read from them.
+
+    A revisit leaves its content out; size and digest are those that its headers give for the whole content.
+    """
+    warc.write_archives(pages, path)
+    page = lambda name: F.expr(f"try_cast(regexp_extract({name}, '<urn:page:(-?[0-9]+)>', 1) AS bigint)")
+    response = F.col("type") == "response"
+    size = F.regexp_extract("http", r"Content-Length: ([0-9]+)", 1).cast("long")
+    return warc.read_archives(pages.sparkSession, path).select(
+        page("record_id").alias("page_id"), F.when(response, F.octet_length("payload")).otherwise(size).cast("long").alias("payload_bytes"),
+        F.when(response, warc.base32_sha1(F.encode("payload", "UTF-8"))).otherwise(F.substring("digest", 6, 32)).alias("payload_digest"),
+        F.col("type").alias("record_type"), page("refers_to").alias("refers_to"))
