@@ -19,10 +19,12 @@ _BASE32 = "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"
 
 def base32_sha1(data: Column) -> Column:
     """The SHA-1 of some bytes in base 32: each five hexadecimal digits are four letters."""
-    digits = F.sha1(data)
-    part = lambda i: F.conv(F.substring(digits, 5 * i + 1, 5), 16, 10).cast("int")
-    return F.concat(*[F.substring(F.lit(_BASE32), F.shiftright(part(i), s).bitwiseAND(31) + 1, F.lit(1))
-                      for i in range(8) for s in (15, 10, 5, 0)])
+    def letters(digits: Column) -> Column:
+        part = lambda i: F.conv(F.substring(digits, 5 * i + 1, 5), 16, 10).cast("int")
+        return F.concat(*[F.substring(F.lit(_BASE32), F.shiftright(part(i), s).bitwiseAND(31) + 1, F.lit(1))
+                          for i in range(8) for s in (15, 10, 5, 0)])
+
+    return F.transform(F.array(F.sha1(data)), letters)[0]  # hashes once, not for each letter
 
 
 def write_archives(pages: DataFrame, path: str, id_col: str = "page_id", url_col: str = "url", html_col: str = "html",
