@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ..session import new_output_dir
 from ..sources.tables import read_table
-from . import decontaminate, mixing, quality_classifier, quality_rules, secret_scan, simhash, token_files, warc
+from . import decontaminate, lm_scoring, mixing, quality_classifier, quality_rules, secret_scan, simhash, token_files, warc
 from .text import documents, stored, word_count
 
 
@@ -127,3 +127,13 @@ def archived(pages: DataFrame, path: str) -> DataFrame:
         page("record_id").alias("page_id"), F.when(response, F.octet_length("payload")).otherwise(size).cast("long").alias("payload_bytes"),
         F.when(response, warc.base32_sha1(F.encode("payload", "UTF-8"))).otherwise(F.substring("digest", 6, 32)).alias("payload_digest"),
         F.col("type").alias("record_type"), page("refers_to").alias("refers_to"))
+
+
+def score_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's probability under a language model learned from six sevenths of them."""
+    docs = documents(spark, data_dir).withColumn("held_out", F.expr("crc32(CAST(doc_id AS string)) % 7 <=> 2"))
+    training = docs.where("NOT held_out")
+    counts = stored(lm_scoring.word_counts(training), "lm_scoring", "counts")
+    model = lm_scoring.fit(training, counts, tokenizer_file("word_bpe_49k.json"))
+    return lm_scoring.score(docs, counts, model, ["doc_id", "held_out"]).select(
+        "doc_id", "held_out", "n_tokens", "n_known", F.lit(model.total).cast("long").alias("train_tokens"), "base_score", "score")

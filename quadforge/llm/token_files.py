@@ -40,6 +40,12 @@ REMEMBERED_WORDS = 700_000
 _MARKS = string.punctuation.replace("'", "").encode()
 
 
+def vocabulary_size(tokenizer_file: str) -> int:
+    from tokenizers import Tokenizer
+
+    return Tokenizer.from_file(tokenizer_file).get_vocab_size()
+
+
 @lru_cache(maxsize=2)
 def word_encoder(tokenizer_file: str, end_id: int | None) -> Callable[[list[bytes]], list[np.ndarray]]:
     """A function from texts to their ids, ``end_id`` last if given, in the smallest type that fits all ids.
