@@ -46,18 +46,18 @@ CHECKED_TYPES = [
     DECIMAL, FLOAT, DOUBLE, BOOLEAN, DATETIME,
 ]
 
-# Lexical patterns of XML Schema 1.0, anchored.
-INTEGER_RE = r"^[+-]?[0-9]+$"
-DECIMAL_RE = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
-DOUBLE_RE = r"^(([+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([Ee][+-]?[0-9]+)?)|-?INF|NaN)$"
-BOOLEAN_RE = r"^(true|false|1|0)$"
+# Lexical patterns of XML Schema 1.0.  They end in \z, as $ would also match before a final line feed.
+INTEGER_RE = r"^[+-]?[0-9]+\z"
+DECIMAL_RE = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
+DOUBLE_RE = r"^(([+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([Ee][+-]?[0-9]+)?)|-?INF|NaN)\z"
+BOOLEAN_RE = r"^(true|false|1|0)\z"
 DATETIME_RE = (
     r"^-?([1-9][0-9]{3,}|0[0-9]{3})-(0[1-9]|1[0-2])-(0[1-9]|[12][0-9]|3[01])"
     r"T(([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9](\.[0-9]+)?|24:00:00(\.0+)?)"
-    r"(Z|[+-]((0[0-9]|1[0-3]):[0-5][0-9]|14:00))?$"
+    r"(Z|[+-]((0[0-9]|1[0-3]):[0-5][0-9]|14:00))?\z"
 )
 # Language tags: 1-8 letters, then groups of '-' and 1-8 letters or digits.
-LANG_RE = r"^[A-Za-z]{1,8}(-[A-Za-z0-9]{1,8})*$"
+LANG_RE = r"^[A-Za-z]{1,8}(-[A-Za-z0-9]{1,8})*\z"
 # Characters not allowed in an IRI written between angle brackets.
 IRI_ILLEGAL_RE = r"[\s<>\"{}|^`\\]"
 

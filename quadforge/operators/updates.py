@@ -46,12 +46,12 @@ def delete_data(base: DataFrame, old: DataFrame) -> DataFrame:
 
 
 def clear_graphs(base: DataFrame, graphs: list | None = None) -> DataFrame:
-    """Clear graphs: None clears everything, a None entry the default graph.
+    """Clear graphs: None or an empty list clears everything, a None entry the default graph.
 
     A blank-node graph (``_:label``) cannot be cleared by name; clear its
     ``urn:nodeid:`` IRI instead.
     """
-    if graphs is None:
+    if not graphs:
         return base.limit(0)
     for g in graphs:
         if g is not None and g.startswith("_:"):
@@ -78,6 +78,8 @@ def assign_graphs(quads: DataFrame, graphs) -> DataFrame:
         if targets.limit(MAX_INLINE_GRAPHS + 1).count() > MAX_INLINE_GRAPHS:
             return spo.crossJoin(targets).select(*QUAD)
         graphs = [r["g"] for r in targets.collect()]
+        if not graphs:  # a table of targets without rows asks for no copies
+            return quads.select(*QUAD).limit(0)
     if not graphs:
         return quads.select(*QUAD)
     arr = F.array(*[F.lit(g) for g in graphs])

@@ -131,3 +131,11 @@ def test_csv_cells(spark):
     got = _one(spark, rows, f"t {TERM}", csv_cell("t"))
     assert got == ["_:b1", "", "hallo", '"a,b"', '"q""r"', '"x\ny"', '"urn:x:a,b"', "7", "1.5", "1.23E0",
                    "1.26", "abc"]
+
+
+def test_a_final_line_feed_is_not_part_of_a_value(spark):
+    values = {"integer": "42", "decimal": "1.5", "double": "1E3", "boolean": "true", "dateTime": "2026-03-01T10:00:00Z"}
+    rows = [(XSD + kind, lex + end, not end) for kind, lex in values.items() for end in ("", "\n")]
+    df = spark.createDataFrame(rows, "dt string, lex string, expected boolean")
+    wrong = df.where(~xsd.lexical_valid("dt", "lex").eqNullSafe(F.col("expected"))).collect()
+    assert wrong == []

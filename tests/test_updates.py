@@ -138,6 +138,8 @@ def test_assign_and_clear_graphs(spark):
     assert {r["g"] for r in copied.collect()} == {"g1", "urn:nodeid:n1"}
     assert updates.clear_graphs(copied, ["g1"]).count() == 1
     assert updates.clear_graphs(copied, None).count() == 0
+    assert updates.clear_graphs(copied, []).count() == 0
+    assert updates.assign_graphs(copied, spark.createDataFrame([], "graph string")).count() == 0
     try:
         updates.clear_graphs(copied, ["_:n1"])
         raise AssertionError("clearing a blank-node graph must fail")
