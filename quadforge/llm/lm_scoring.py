@@ -149,15 +149,16 @@ class LanguageModel:
 
 
 def fit(docs: DataFrame, counts: DataFrame, tokenizer_file: str, text_col: str = "text", max_words: int = 100_000,
-        max_examples: int = 4000) -> LanguageModel:
+        min_count: int = 8, max_examples: int = 4000) -> LanguageModel:
     """Fit the unit shares on ``counts`` (of all training texts) and the attention on some ``max_examples`` of ``docs``.
 
-    The ``max_words`` most frequent words are units of their own.
+    The ``max_words`` most frequent words are units of their own if they occur ``min_count`` times; all
+    others teach the model how new words are spelled.
     """
     from .quality_classifier import at_most
 
     total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    top = counts.where(F.col("word") != F.lit(END)).orderBy(F.desc("n"), "word").limit(max_words).collect()
+    top = counts.where((F.col("word") != F.lit(END)) & (F.col("n") >= min_count)).orderBy(F.desc("n"), "word").limit(max_words).collect()
     ends = counts.where(F.col("word") == F.lit(END)).agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
     words = {END: 0, **{bytes(r.word): i for i, r in enumerate(top, 1)}}
     frequent = np.array([ends, *(r.n for r in top)], np.int64)
