@@ -11,8 +11,8 @@ XSD = "http://www.w3.org/2001/XMLSchema#"
 # Made-up result documents for the test, one of them cut short.
 DOCS = {
     "select.srx": (f'<?xml version="1.0"?>\n<sparql {NS}><head><variable name="a"/><variable name="c"/></head>'
-                   '<results><result><binding name="a"><uri>http://test-entity</uri></binding>'
-                   f'<binding name="c"><literal datatype="{XSD}integer">4</literal></binding></result>'
+                   '<results><result><binding name="a"><uri>http://ex.org/station/harbour</uri></binding>'
+                   f'<binding name="c"><literal datatype="{XSD}integer">317</literal></binding></result>'
                    '<result><binding name="a"><bnode>b1</bnode></binding></result></results></sparql>\n'),
     "empty.srx": f'<sparql {NS}><head><variable name="x"/></head><results/></sparql>',
     "ask.srx": f"<sparql {NS}><head/><boolean>True</boolean></sparql>",
@@ -33,7 +33,7 @@ def test_read_result_files(spark):
     rows = {(os.path.basename(r["source"]), r["pos"]): {k: tuple(v) for k, v in r["bindings"].items()}
             for r in rf.read_results_xml(spark, folder).collect()}
     assert rows == {
-        ("select.srx", 0): {"a": ("iri", "http://test-entity", None, None), "c": ("literal", "4", XSD + "integer", None)},
+        ("select.srx", 0): {"a": ("iri", "http://ex.org/station/harbour", None, None), "c": ("literal", "317", XSD + "integer", None)},
         ("select.srx", 1): {"a": ("bnode", "b1", None, None)},
     }
     heads = sorted((os.path.basename(r["source"]), r["idx"], r["var"])
