@@ -126,12 +126,6 @@ def graph_as_iri(g: Column) -> Column:
     return F.when(g.startswith("_:"), F.concat(F.lit("urn:nodeid:"), F.substring(g, 3, 1 << 30))).otherwise(g)
 
 
-def term_order_key(t: Column) -> Column:
-    """Sort key: kind rank (iri before bnode before literal) then lex by code point."""
-    rank = F.when(t["kind"] == "iri", 0).when(t["kind"] == "bnode", 1).otherwise(2)
-    return F.struct(rank.alias("r"), t["lex"].alias("lex"))
-
-
 class Var(str):
     """A pattern variable, written ``Var("x")`` or as the string ``"?x"``."""
 

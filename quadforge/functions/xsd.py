@@ -166,7 +166,7 @@ def canonical_double_sql(lex: str) -> str:
     """One nonzero digit before the point, at least one after, then E and the exponent."""
     whole = f"regexp_extract(@lex@, {q('^[+-]?([0-9]*)')}, 1)"
     frac = f"regexp_extract(@lex@, {q('^[+-]?[0-9]*[.]([0-9]*)')}, 1)"
-    exponent = f"coalesce(try_cast(regexp_extract(@lex@, {q('[Ee]([+-]?[0-9]+)$')}, 1) AS bigint), 0)"
+    exponent = f"coalesce(try_cast(regexp_extract(@lex@, {q('[Ee]([+-]?[0-9]+)$')}, 1) AS decimal(38,0)), 0)"
     digits = f"concat({whole}, {frac})"
     significant = f"regexp_replace({digits}, {q('^0+')}, '')"
     mantissa = f"regexp_replace({significant}, {q('0+$')}, '')"
@@ -197,10 +197,12 @@ def double_value_sql(lex: str) -> str:
 
 
 def datetime_to_timestamp_sql(lex: str) -> str:
-    """Instant of a valid xsd:dateTime; a form without offset is read as UTC."""
+    """Instant of a valid xsd:dateTime; a form without offset is read as UTC, and hour 24 is the next midnight."""
+    start = "replace(@lex@, 'T24:', 'T00:')"
     return fill(
         f"CASE WHEN {datetime_valid_sql('@lex@')} THEN try_cast(CASE WHEN "
-        f"{rx_sql('@lex@', '(Z|[+-][0-9]{2}:[0-9]{2})$')} THEN @lex@ ELSE concat(@lex@, 'Z') END AS timestamp) END",
+        f"{rx_sql('@lex@', '(Z|[+-][0-9]{2}:[0-9]{2})$')} THEN {start} ELSE concat({start}, 'Z') END AS timestamp) "
+        "+ CASE WHEN contains(@lex@, 'T24:') THEN INTERVAL '24' HOUR ELSE INTERVAL '0' HOUR END END",
         lex=lex)
 
 
@@ -251,3 +253,23 @@ def numeric_value(dt: str, lex: str) -> Column:
 
 def numeric_kind(dt: str) -> Column:
     return F.expr(numeric_kind_sql(dt))
+
+
+def value_order_sql(term: str) -> str:
+    """Sort key of a term: unbound, blank nodes, IRIs, literals.
+
+    Valid numbers come first among the literals, by value, with NaN last; then booleans, dateTimes by
+    instant, and all others.  Equal values are told apart by text, datatype and language tag.
+    """
+    dt, lex = f"{term}.datatype", f"{term}.lex"
+    literal, valid = f"{term}.kind = 'literal'", f"coalesce({lexical_valid_sql(dt, lex)}, false)"
+    number = f"CASE WHEN {literal} THEN {numeric_value_sql(dt, lex)} + 0.0D END"
+    truth = f"CASE WHEN {literal} AND {dt} = {q(BOOLEAN)} THEN {boolean_value_sql(lex)} END"
+    instant = f"CASE WHEN {literal} AND {dt} = {q(DATETIME)} THEN {datetime_to_timestamp_sql(lex)} END"
+    numeric = f"{dt} IN {in_list([*INTEGER_TYPES, DECIMAL, FLOAT, DOUBLE])}"
+    return (
+        f"named_struct('kind', CASE {term}.kind WHEN 'bnode' THEN 1 WHEN 'iri' THEN 2 WHEN 'literal' THEN 3 ELSE 0 END, "
+        f"'family', CASE WHEN NOT ({literal}) OR {term} IS NULL THEN 0 WHEN {valid} AND {numeric} THEN 1 "
+        f"WHEN {valid} AND {dt} = {q(BOOLEAN)} THEN 2 WHEN {valid} AND {dt} = {q(DATETIME)} THEN 3 ELSE 4 END, "
+        f"'number', {number}, 'truth', {truth}, 'instant', {instant}, "
+        f"'lex', {lex}, 'datatype', {dt}, 'lang', {term}.lang)")

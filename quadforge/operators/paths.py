@@ -10,6 +10,7 @@ round's state is checkpointed to the shared folder to cut the lineage.
 from __future__ import annotations
 
 from functools import reduce
+from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -79,7 +80,7 @@ def closure(pairs: DataFrame, max_rounds: int = 64) -> DataFrame:
     raise RuntimeError(f"closure did not settle in {max_rounds} rounds")
 
 
-def reachable(pairs: DataFrame, seeds: DataFrame, max_rounds: int = 100_000) -> DataFrame:
+def reachable(pairs: DataFrame, seeds: DataFrame) -> DataFrame:
     """Nodes reachable from ``seeds`` (column ``x``) over ``pairs`` by one or more steps.
 
     A breadth-first frontier loop: each round joins the newest nodes with the
@@ -93,7 +94,7 @@ def reachable(pairs: DataFrame, seeds: DataFrame, max_rounds: int = 100_000) ->
     frontier = checkpoint(step.join(seeds.select("x").distinct(), on="x", how="left_semi")
                           .withColumn("hops", F.lit(1)), spark)
     levels = [frontier]
-    for hops in range(2, max_rounds + 1):
+    for hops in count(2):
         known = reduce(lambda a, b: a.unionByName(b), [lv.select("x", "y") for lv in levels])
         nxt = (
             frontier.select("x", F.col("y").alias("mid"))

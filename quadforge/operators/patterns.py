@@ -132,11 +132,9 @@ def join_solutions(left: DataFrame, right: DataFrame, how: str = "inner") -> Dat
     """Join solutions on their shared variables (always bound on both sides)."""
     shared = shared_variables(left, right)
     if not shared:
-        if how == "inner":
-            return left.crossJoin(right)
-        if how in ("left_semi", "left_anti"):
-            return left if how == "left_semi" else left.limit(0)
-        return left.crossJoin(right)
+        if how in ("left_semi", "left_anti"):  # all that counts is whether the right side has any solution
+            return left.join(right.select(F.lit(1).alias("_any")).limit(1), on=F.lit(True), how=how)
+        return left.join(right, on=F.lit(True), how=how)
     return left.join(right, on=shared, how=how)
 
 
@@ -144,7 +142,7 @@ def optional(left: DataFrame, right: DataFrame, cond: Column | None = None) -> D
     """OPTIONAL: extend rows where the right side matches, keep the rest."""
     shared = shared_variables(left, right)
     if cond is None:
-        return left.join(right, on=shared, how="left")
+        return join_solutions(left, right, "left")
     r = right.select(*[F.col(c).alias(f"__r_{c}") if c in shared else F.col(c) for c in right.columns])
     on = reduce(lambda a, b: a & b, [F.col(c) == F.col(f"__r_{c}") for c in shared], F.lit(True)) & cond
     out = left.join(r, on=on, how="left")
@@ -156,14 +154,19 @@ def union(*solutions: DataFrame) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), solutions)
 
 
+def _shared_part(left: DataFrame, right: DataFrame) -> DataFrame:
+    shared = shared_variables(left, right)
+    return right.select(*shared).distinct() if shared else right
+
+
 def exists(left: DataFrame, right: DataFrame) -> DataFrame:
     """FILTER EXISTS as a semi join on shared variables."""
-    return join_solutions(left, right.select(*shared_variables(left, right)).distinct(), "left_semi")
+    return join_solutions(left, _shared_part(left, right), "left_semi")
 
 
 def not_exists(left: DataFrame, right: DataFrame) -> DataFrame:
     """FILTER NOT EXISTS as an anti join on shared variables."""
-    return join_solutions(left, right.select(*shared_variables(left, right)).distinct(), "left_anti")
+    return join_solutions(left, _shared_part(left, right), "left_anti")
 
 
 def minus(left: DataFrame, right: DataFrame) -> DataFrame:
@@ -220,7 +223,7 @@ def aggregate(df: DataFrame, keys: list[str], aggs: dict, having: Column | None
     ``sum``, ``avg``, ``min``, ``max``, ``sample`` or ``group_concat`` and
     options ``distinct`` (bool) and ``separator`` (str).  ``count`` of ``"*"``
     counts solutions.  Numeric aggregates read literal values as doubles;
-    ``min``/``max`` order terms by kind then text.  Grouping is one shuffle
+    ``min``/``max`` compare terms by value, as :func:`by_value` does.  Grouping is one shuffle
     with partial aggregation on the map side.
     """
     from ..functions import xsd
@@ -240,8 +243,8 @@ def aggregate(df: DataFrame, keys: list[str], aggs: dict, having: Column | None
             value = xsd.numeric_value_sql(f"`{var}`.datatype", f"`{var}`.lex")
             out.append(F.expr(f"{func}({'DISTINCT ' if distinct else ''}{value})").alias(name))
         elif func in ("min", "max"):
-            order = F.struct(F.when(col["kind"] == "bnode", 0).when(col["kind"] == "iri", 1).otherwise(2),
-                             col["lex"])
+            # An unbound value is no candidate: a null order is skipped.
+            order = F.when(col.isNotNull(), by_value(var))
             out.append((F.min_by(col, order) if func == "min" else F.max_by(col, order)).alias(name))
         elif func == "sample":
             out.append(F.first(col, ignorenulls=True).alias(name))
@@ -254,6 +257,16 @@ def aggregate(df: DataFrame, keys: list[str], aggs: dict, having: Column | None
     return grouped.where(F.coalesce(having, F.lit(False))) if having is not None else grouped
 
 
+def by_value(var: str) -> Column:
+    """Sort key of a term column in SPARQL's order: unbound, blank nodes, IRIs, then literals by value.
+
+    Use it in :func:`order_slice`, with ``.desc()`` for the reverse order.
+    """
+    from ..functions import xsd
+
+    return F.expr(xsd.value_order_sql(f"`{var}`"))
+
+
 def order_slice(df: DataFrame, order: list[Column], offset: int = 0, limit: int | None = None,
                 distinct: bool = False) -> DataFrame:
     """ORDER BY, DISTINCT, OFFSET and LIMIT.

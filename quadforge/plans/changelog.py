@@ -226,34 +226,36 @@ def split_update_scripts(spark: SparkSession, data_dir: str, max_blocks: int = 1
     in a request.  Clears count as one block.
     """
     changes, outcomes = _changes(spark, data_dir), _outcomes(spark, data_dir)
-    cmds = committed_commands(changes, outcomes)
+    # One call can hold several clears, which only their texts tell apart.
+    cmds = committed_commands(changes, outcomes).withColumn(
+        "clear", F.when(F.col("op").isin("add", "remove"), F.lit("")).otherwise(F.col("blocks")[0]))
     # Cut every command into pieces of at most max_blocks blocks.
     pieces = cmds.select(
-        "txn", "seq", "rank", "op",
+        "txn", "seq", "rank", "clear", "op",
         F.posexplode(F.transform(
             F.sequence(F.lit(0), F.floor((F.size("blocks") - 1) / max_blocks).cast("int")),
             lambda i: F.slice("blocks", i * max_blocks + 1, max_blocks))).alias("piece", "part"),
         (F.size("blocks") > max_blocks).alias("alone"),
     ).withColumn("n", F.size("part"))
-    # Greedy packing per transaction over the small (seq, rank, piece, n) records only.
+    # Greedy packing per transaction over the small (seq, rank, clear, piece, n) records only.
     meta = pieces.groupBy("txn").agg(
-        F.array_sort(F.collect_list(F.struct("seq", "rank", "piece", "n", "alone"))).alias("items"))
+        F.array_sort(F.collect_list(F.struct("seq", "rank", "clear", "piece", "n", "alone"))).alias("items"))
     start = F.struct(F.lit(-1).alias("req"), F.lit(max_blocks + 1).alias("used"),
-                     F.array().cast("array<struct<seq:bigint,rank:int,piece:int,req:int>>").alias("out"))
+                     F.array().cast("array<struct<seq:bigint,rank:int,clear:string,piece:int,req:int>>").alias("out"))
 
     def step(acc, x):
         new_req = x["alone"] | (acc["used"] + x["n"] > max_blocks) | (acc["req"] < 0)
         req = F.when(new_req, acc["req"] + 1).otherwise(acc["req"])
         used = F.when(x["alone"], F.lit(max_blocks + 1)).when(new_req, x["n"]).otherwise(acc["used"] + x["n"])
-        rec = F.struct(x["seq"].alias("seq"), x["rank"].alias("rank"), x["piece"].alias("piece"), req.alias("req"))
+        rec = F.struct(*[x[c].alias(c) for c in ("seq", "rank", "clear", "piece")], req.alias("req"))
         return F.struct(req.alias("req"), used.alias("used"), F.array_append(acc["out"], rec).alias("out"))
 
     assigned = meta.select("txn", F.inline(F.aggregate("items", start, step)["out"]))
-    texts = pieces.join(assigned, on=["txn", "seq", "rank", "piece"]).select(
-        "txn", "req", "seq", "rank", "piece",
+    texts = pieces.join(assigned, on=["txn", "seq", "rank", "clear", "piece"]).select(
+        "txn", "req", "seq", "rank", "clear", "piece",
         F.concat(command_text(F.col("op"), F.array_join("part", "")), F.lit("; ")).alias("cmd"))
     return texts.groupBy("txn", F.col("req").alias("request")).agg(
-        F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("seq", "rank", "piece", "cmd"))),
+        F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("seq", "rank", "clear", "piece", "cmd"))),
                                  lambda x: x["cmd"]), "").alias("script"))
 
 

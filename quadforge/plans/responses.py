@@ -9,7 +9,9 @@ new output folder.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.terms import canonical
@@ -120,8 +122,9 @@ def response_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def duplicate_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replies delivered more than once: same endpoint, query and body under different ids."""
-    r = read_table(spark, data_dir, "responses").select("resp_id", "endpoint", "query", "body", "received_at")
-    g = r.groupBy("endpoint", "query", "body").agg(
+    r = read_table(spark, data_dir, "responses").select(
+        "resp_id", "endpoint", "query", F.sha2("body", 256).alias("digest"), "received_at")
+    g = r.groupBy("endpoint", "query", "digest").agg(
         F.count(F.lit(1)).alias("copies"),
         F.min_by("resp_id", F.struct("received_at", "resp_id")).alias("first_id"),
         F.array_sort(F.collect_list("resp_id")).alias("ids"),
@@ -161,31 +164,76 @@ def import_graph_responses(spark: SparkSession, data_dir: str, out_dir: str | No
     return write_and_read(merged, spark, "import_graph_responses", "store", out_dir)
 
 
-def handle_with(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Decoded a, b, c rows fed through a row handler, one handler per partition.
+def handle_with(spark: SparkSession, data_dir: str, handler_factory: Callable[[], object] | None = None,
+                output_schema: str = "pos int, line string") -> DataFrame:
+    """Every accepted SELECT reply fed through a row handler of its own (see :func:`sinks.results.handle_replies`).
 
-    The handler renders each solution as one tab-separated line of term text.
-    It is defined inside this function so that it travels to the Python
-    workers by value, without the workers importing this package.
+    By default each result becomes one tab-separated line of its texts, after a line of variable names
+    (``pos`` -1).
     """
 
-    def tsv_handler():
-        class TsvHandler:
-            def start(self, names):
-                self.names = names
+    class TabbedLines:  # defined here, so that it travels to the Python workers by value
+        def start(self, names):
+            self.names, self.pos = names, -1
+
+        def handle(self, row):
+            header = [(-1, "\t".join(self.names))] if self.pos < 0 else []
+            self.pos += 1
+            return [*header, (self.pos, "\t".join("" if row[n] is None else row[n]["lex"] or "" for n in self.names))]
+
+        def end(self):
+            return [(-1, "\t".join(self.names))] if self.pos < 0 else []
+
+    replies = rx.accepted_selects(decoded(spark, data_dir))
+    return sink.handle_replies(replies, handler_factory or TabbedLines, output_schema)
 
-            def handle(self, row):
-                cells = ["" if row[name] is None else (row[name]["lex"] or "") for name in self.names[2:]]
-                return [(row["resp_id"], row["pos"], "\t".join(cells))]
 
-            def end(self):
-                return []
+def reply_latency_by_endpoint(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per endpoint: its requests, how many were answered, and how long the first good reply took.
+
+    A reply answers its request if its status is 200 and it did not arrive before the request was sent.
+    """
+    requests = read_table(spark, data_dir, "requests").select("request_id", "endpoint", "sent_at")
+    replies = read_table(spark, data_dir, "responses").where("status = 200").select("resp_id", "received_at")
+    links = read_table(spark, data_dir, "reply_links").where("request_id IS NOT NULL")
+    arrived = links.join(replies, "resp_id").select("request_id", "received_at")
+    took = F.expr("unix_micros(received_at) - unix_micros(sent_at)")
+    first = requests.join(arrived, "request_id", "left").groupBy("request_id", "endpoint").agg(
+        F.min(F.when(F.col("received_at") >= F.col("sent_at"), took)).alias("took"))
+    return latency_profile(first)
 
-        return TsvHandler()
 
-    rows = rx.wide_results(decoded(spark, data_dir), ["a", "b", "c"])
-    return sink.handle_with(rows, tsv_handler, "resp_id bigint, pos int, line string")
+def latency_profile(answers: DataFrame) -> DataFrame:
+    """Counts, mean, median, 95th percentile and maximum of ``took`` (microseconds, may be null) per ``endpoint``.
 
+    The percentiles are exact.  Equal times are counted first; then the second that holds a percentile is
+    found, and only its times (at most a million different ones) are put in order.
+    """
+    totals = answers.groupBy("endpoint").agg(
+        F.count("*").alias("requests"), F.count("took").alias("answered"),
+        (F.avg("took") / 1000).alias("mean_ms"), (F.max("took") / 1000).alias("max_ms"))
+    times = answers.where("took IS NOT NULL").groupBy("endpoint", "took").agg(F.count("*").alias("n"))
+    times = times.withColumn("second", F.expr("took DIV 1000000"))
+    ranks = F.explode(F.expr("map('median', (answered + 1) DIV 2, 'p95', (answered * 95 + 99) DIV 100)")).alias("name", "rank")
+    up_to = lambda *keys: Window.partitionBy("endpoint", *keys[:-1]).orderBy(keys[-1]).rowsBetween(Window.unboundedPreceding, 0)
+    seconds = times.groupBy("endpoint", "second").agg(F.sum("n").alias("all")).withColumn("last", F.sum("all").over(up_to("second")))
+    held = seconds.join(totals.select("endpoint", ranks), "endpoint").where("rank > last - all AND rank <= last")
+    found = times.join(held, ["endpoint", "second"]).withColumn("place", F.col("last") - F.col("all") + F.sum("n").over(up_to("name", "took")))
+    at = lambda name: (F.min(F.when(F.col("name") == name, F.col("took"))) / 1000).alias(f"{name}_ms")
+    percentiles = found.where("place >= rank").groupBy("endpoint").agg(at("median"), at("p95"))
+    return totals.join(percentiles, "endpoint", "left").select(
+        "endpoint", "requests", "answered", "mean_ms", "median_ms", "p95_ms", "max_ms")
+
+
+REPLY_LATENCY_BY_ENDPOINT_SQL = """
+WITH first AS (
+  SELECT q.request_id, q.endpoint, min(epoch_us(r.received_at) - epoch_us(q.sent_at)) FILTER (WHERE r.received_at >= q.sent_at) / 1000 AS ms
+  FROM requests q LEFT JOIN (SELECT l.request_id, received_at FROM reply_links l JOIN responses USING (resp_id) WHERE status = 200) r
+  ON r.request_id = q.request_id GROUP BY ALL)
+SELECT endpoint, count(*) AS requests, count(ms) AS answered, avg(ms) AS mean_ms, quantile_disc(ms, 0.5) AS median_ms,
+       quantile_disc(ms, 0.95) AS p95_ms, max(ms) AS max_ms
+FROM first GROUP BY endpoint
+"""
 
 DUPLICATE_DELIVERIES_SQL = """
 SELECT arg_min(resp_id, (received_at, resp_id)) AS first_id, count(*) AS copies, list_sort(list(resp_id)) AS ids

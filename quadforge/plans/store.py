@@ -8,17 +8,20 @@ the written table.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions import xsd
-from ..functions.terms import canonical
+from ..functions.terms import canonical, term_sql
 from ..operators import updates
+from ..operators.mapping import TD, subject_iri_sql, to_quads
+from ..operators.patterns import by_value
 from ..operators.store import canonical_quads, dedupe_store as _dedupe, distinct_quads
+from ..session import checkpoint
 from ..sinks.text import quad_block, statement_line, write_text
 from ..sources.tables import read_table
 from .base import (CANONICAL_QUADS_SQL, DISTINCT_QUADS_SQL, SPO_SQL, all_triples, canonical_term_sql, new_output_dir,
-                   raw_quads, write_table)
+                   raw_quads, write_and_read, write_table)
 
 IMPORTS_MARCH = "http://kb.example.org/graph/imports/2026-03"
 
@@ -141,6 +144,41 @@ def export_quad_lines(spark: SparkSession, data_dir: str, out_dir: str | None =
     return text
 
 
+def add_documents_to_graphs(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The store with the document library added to every target graph, written to a new location.
+
+    Each document is a subject with one statement per value; its text is tagged with its language.  Without
+    target graphs the statements go to the default graph.
+    """
+    docs, labels = read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels")
+    text = term_sql("'literal'", "text", "CAST(NULL AS string)", "nullif(lang, '')")
+    texts = docs.where("text IS NOT NULL").selectExpr(
+        "CAST(NULL AS string) AS g", f"{subject_iri_sql('documents', 'doc_id')} AS s", f"'{TD}text' AS p",
+        f"{text} AS o")
+    new = to_quads(docs.drop("text"), "documents", "doc_id").unionByName(texts).unionByName(
+        to_quads(labels, "documents", "doc_id"))
+    targets = read_table(spark, data_dir, "graph_catalog").where("is_target").select("graph")
+    if not targets.isEmpty():
+        new = updates.assign_graphs(new, targets)
+    store = canonical_quads(raw_quads(spark, data_dir)).unionByName(canonical_quads(new)).distinct()
+    return write_and_read(store, spark, "add_documents_to_graphs", "store", out_dir)
+
+
+def sort_store_by_value(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The store in order of predicate and object value, with each quad's position, written in that order."""
+    quads = distinct_quads(raw_quads(spark, data_dir))
+    graph = F.expr("CASE WHEN g IS NULL THEN 0 WHEN startswith(g, '_:') THEN 1 ELSE 2 END")
+    ordered = quads.orderBy("p", by_value("o"), by_value("s"), graph, "g")
+    # Places within a task's range, then the number of quads in the ranges before it.
+    placed = checkpoint(ordered.select("p", "o", "s", "g", F.spark_partition_id().alias("part"),
+                                       F.monotonically_increasing_id().bitwiseAND((1 << 33) - 1).alias("place")), spark)
+    before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)  # one row for each task
+    starts = placed.groupBy("part").agg(F.count("*").alias("n")).select(
+        "part", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("start"))
+    numbered = placed.join(F.broadcast(starts), "part").select((F.col("start") + F.col("place") + 1).alias("position"), "p", "o", "s", "g")
+    return write_and_read(numbered, spark, "sort_store_by_value", "store", out_dir)
+
+
 def predicate_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per graph and predicate: statements, distinct subjects and distinct objects."""
     q = distinct_quads(raw_quads(spark, data_dir))
@@ -154,24 +192,25 @@ def predicate_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def language_tag_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Literals per lower-cased language tag and the raw spellings seen."""
     raw = raw_quads(spark, data_dir).where(F.col("o.lang").isNotNull())
-    q = raw.select("g", canonical("s", nullable=False).alias("s"), "p",
-                   canonical("o", nullable=False).alias("o"), F.col("o.lang").alias("raw_lang"))
-    per_quad = q.groupBy("g", "s", "p", "o").agg(F.collect_set("raw_lang").alias("raw"))
-    per_lang = per_quad.groupBy(F.col("o.lang").alias("lang")).agg(
-        F.count(F.lit(1)).alias("literals"),
-        F.array_sort(F.array_distinct(F.flatten(F.collect_list("raw")))).alias("spellings"),
-    )
-    return per_lang
+    tag = F.lower("o.lang").alias("lang")
+    literals = distinct_quads(raw).groupBy(tag).agg(F.count(F.lit(1)).alias("literals"))
+    # Distinct spellings first, so that a list holds spellings and not literals.
+    spellings = raw.select(tag, F.col("o.lang").alias("raw")).distinct().groupBy("lang").agg(
+        F.array_sort(F.collect_list("raw")).alias("spellings"))
+    return literals.join(spellings, "lang")
 
 
 def distinct_objects_approx(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:
-    """Per predicate: an estimate of distinct objects (HyperLogLog++) and exact distinct subjects."""
-    t = all_triples(spark, data_dir)
-    return t.groupBy("p").agg(
+    """Per predicate: an estimate of distinct objects (HyperLogLog++) and exact distinct subjects.
+
+    Copies change neither figure, so the raw statements are read without removing them.  The two are
+    counted apart: together, Spark would keep a sketch for every subject of a predicate.
+    """
+    t = raw_quads(spark, data_dir).select("p", canonical("s", nullable=False).alias("s"), canonical("o", nullable=False).alias("o"))
+    estimate = t.groupBy("p").agg(
         F.approx_count_distinct(F.xxhash64(F.col("o.kind"), F.col("o.lex"), F.col("o.datatype"),
-                                           F.col("o.lang")), rsd).cast("double").alias("estimate"),
-        F.count_distinct("s").alias("exact_subjects"),
-    )
+                                           F.col("o.lang")), rsd).cast("double").alias("estimate"))
+    return estimate.join(t.groupBy("p").agg(F.count_distinct("s").alias("exact_subjects")), "p")
 
 
 def score_quantiles_approx(spark: SparkSession, data_dir: str, accuracy: int = 100_000) -> DataFrame:

@@ -7,6 +7,7 @@ from collections.abc import Callable, Iterable, Iterator
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from ..functions import xsd
 
@@ -66,7 +67,7 @@ def handle_with(df: DataFrame, handler_factory: Callable[[], object], output_sch
     Arrow batches between the JVM and Python.
     """
     names = df.columns
-    out_cols = [c.strip().split(" ")[0] for c in output_schema.split(",")]
+    out_cols = StructType.fromDDL(output_schema).names
 
     def run(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         handler = handler_factory()
@@ -87,6 +88,37 @@ def handle_with(df: DataFrame, handler_factory: Callable[[], object], output_sch
     return df.mapInPandas(run, output_schema)
 
 
+def handle_replies(replies: DataFrame, handler_factory: Callable[[], object], output_schema: str) -> DataFrame:
+    """Feed every reply (``resp_id``, ``head``, ``results``) to a handler of its own.
+
+    The handler gets ``start(names)`` with the reply's variable names, ``handle(row)`` for each result in
+    order (a dict from every name to its term, or to None if unbound), and ``end()`` last, also when a call
+    fails; the error is then raised.  ``handle`` and ``end`` may return lists of tuples, which become output
+    rows of ``output_schema`` after the reply's ``resp_id``.
+    """
+    columns = ["resp_id", *StructType.fromDDL(output_schema).names]
+
+    def feed(resp_id: int, names: list[str], results: Iterable) -> Iterator[tuple]:
+        handler, made = handler_factory(), []
+        try:
+            handler.start(list(names))
+            for result in results:
+                bound = {b["name"]: b["value"] for b in result["bindings"] if b["value"] is not None}
+                made.extend(handler.handle({name: bound.get(name) for name in names}) or [])
+        finally:
+            made.extend(handler.end() or [])
+        return ((resp_id, *row) for row in made)
+
+    def run(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for reply in batch.itertuples(index=False):
+                yield pd.DataFrame(feed(*reply), columns=columns)
+
+    # Results of different lengths need a struct each to become pandas values.
+    results = F.transform("results", lambda r: F.struct(r.alias("bindings")))
+    return replies.select("resp_id", "head", results.alias("results")).mapInPandas(run, f"resp_id bigint, {output_schema}")
+
+
 def csv_lines(solutions: DataFrame, variables: list[str]) -> DataFrame:
     """One SPARQL CSV line (without its CRLF) per solution, cells in ``variables`` order."""
     cells = ", ".join(csv_cell_sql(f"`{v}`") for v in variables)

@@ -29,7 +29,7 @@ def decode_documents(docs: DataFrame) -> DataFrame:
     as_replies = docs.select(
         F.xxhash64("source").alias("resp_id"),
         F.col("source").alias("endpoint"),
-        F.when(F.col("body").rlike(r"<boolean[\s/>]"), F.lit("ASK")).otherwise(F.lit("SELECT")).alias("query"),
+        F.when(rx.is_ask_document(F.col("body")), F.lit("ASK")).otherwise(F.lit("SELECT")).alias("query"),
         F.lit(200).alias("status"),
         F.lit(None).cast("timestamp").alias("received_at"),
         "body",

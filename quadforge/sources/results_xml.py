@@ -35,14 +35,17 @@ RESULTS_XML_SCHEMA = (
 XML_OPTIONS = {"ignoreSurroundingSpaces": "false", "mode": "PERMISSIVE",
                "columnNameOfCorruptRecord": "_corrupt_record"}
 
-# Root element check: optional declaration and comments, then <sparql> in the results namespace,
-# and nothing but white space and comments after its end tag.
+# Root element check: an optional declaration, then <sparql> in the results namespace (the default one or
+# with a prefix), and nothing but white space after its end tag.
 ROOT_RE = (
-    r"^\uFEFF?\s*(<\?xml[^>]*\?>)?\s*(<!--.*?-->\s*)*"
-    r"<sparql(\s[^>]*)?\sxmlns\s*=\s*(\"http://www\.w3\.org/2005/sparql-results#\"|"
-    r"'http://www\.w3\.org/2005/sparql-results#')[^>]*>"
+    r"^\uFEFF?\s*(<\?xml\s[^>]*\?>)?\s*(<sparql(\s[^>]*)?\sxmlns|<([\w.-]+):sparql(\s[^>]*)?\sxmlns:\4)"
+    r"\s*=\s*(\"http://www\.w3\.org/2005/sparql-results#\"|'http://www\.w3\.org/2005/sparql-results#')[^>]*>"
 )
-END_RE = r"</sparql\s*>(\s|<!--(?s:.*?)-->)*$"
+END_RE = r"</([\w.-]+:)?sparql\s*>\s*$"
+BOOLEAN_RE = r"<boolean[\s/>]"
+# Comments and processing instructions, but for the declaration; CDATA sections are matched to be kept.
+_REMARKS_RE = r"(?s)(<!\[CDATA\[.*?\]\]>)|<!--.*?-->|<\?(?!xml\s).*?\?>"
+_CDATA_RE = r"(?s)<!\[CDATA\[.*?\]\]>"
 
 REASONS = ["http_status", "empty", "malformed", "rdf_star", "repeated_binding", "no_boolean"]
 
@@ -71,6 +74,23 @@ def bindings_of(result: Column) -> Column:
     return F.coalesce(result["binding"], F.array())
 
 
+def without_remarks(body: Column) -> Column:
+    """The document without comments and processing instructions, which would split the text around them."""
+    return F.regexp_replace(body, _REMARKS_RE, "$1")
+
+
+def without_prefix(body: Column) -> Column:
+    """The document with the root's namespace prefix, if any, taken off all tags (not off text in CDATA)."""
+    prefix = F.regexp_extract(body, ROOT_RE, 4)
+    tags = F.concat(F.lit(r"(?s)(<!\[CDATA\[.*?\]\]>)|(</?)\Q"), prefix, F.lit(r":\E"))
+    return F.when(prefix == "", body).otherwise(F.regexp_replace(body, tags, F.lit("$1$2")))
+
+
+def is_ask_document(body: Column) -> Column:
+    """Whether a document has a ``boolean`` element, comments and CDATA text aside."""
+    return F.regexp_replace(without_prefix(without_remarks(body)), _CDATA_RE, "").rlike(BOOLEAN_RE)
+
+
 def spread(df: DataFrame) -> DataFrame:
     """Round-robin a small input over all task slots before CPU-heavy parsing.
 
@@ -94,12 +114,13 @@ def decode_responses(responses: DataFrame) -> DataFrame:
     """
     body = F.col("body")
     has_body = body.isNotNull() & (body != "")
-    doc = F.when(has_body, F.from_xml(body, RESULTS_XML_SCHEMA, XML_OPTIONS))
-    parsed = spread(responses).select(
+    doc = F.when(has_body, F.from_xml(without_prefix(body), RESULTS_XML_SCHEMA, XML_OPTIONS))
+    plain = spread(responses).withColumn("has_body", has_body).withColumn("body", without_remarks(body))
+    parsed = plain.select(
         "resp_id", "endpoint", "status", "received_at", query_form(F.col("query")).alias("form"),
-        has_body.alias("has_body"),
+        "has_body",
         (body.rlike(ROOT_RE) & body.rlike(END_RE)).alias("root_ok"),
-        body.rlike(r"<boolean[\s/>]").alias("boolean_tag"),
+        without_prefix(body).rlike(BOOLEAN_RE).alias("boolean_tag"),
         doc.alias("doc"),
     )
     d = F.col("doc")
@@ -197,7 +218,7 @@ def parse_results_xml(df: DataFrame, body: str = "body", source: str = "source")
     """
     as_replies = df.select(
         F.xxhash64(F.col(source)).alias("resp_id"), F.col(source).alias("endpoint"),
-        F.when(F.col(body).rlike(r"<boolean[\s/>]"), F.lit("ASK")).otherwise(F.lit("SELECT")).alias("query"),
+        F.when(is_ask_document(F.col(body)), F.lit("ASK")).otherwise(F.lit("SELECT")).alias("query"),
         F.lit(200).alias("status"), F.lit(None).cast("timestamp").alias("received_at"), F.col(body).alias("body"))
     dec = accepted_selects(decode_responses(as_replies))
     rows = dec.select(F.col("endpoint").alias(source), "head", F.posexplode("results").alias("pos", "bindings"))

@@ -18,6 +18,8 @@ TABLE_SCHEMAS = {
     "outcomes": "txn string, outcome string, end_seq bigint, ended_at timestamp",
     "responses": ("resp_id bigint, endpoint string, query string, status int, content_type string, "
                   "received_at timestamp, body string"),
+    "requests": "request_id bigint, endpoint string, sent_at timestamp",
+    "reply_links": "resp_id bigint, request_id bigint",
     "probes": f"probe_id bigint, a {_TERM}, b string, c {_TERM}, requested_at timestamp",
     "graph_catalog": "graph string, title string, is_target boolean",
     "customer": "c_custkey bigint, c_name string, c_nationkey int, c_acctbal double, c_mktsegment string",

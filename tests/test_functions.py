@@ -61,7 +61,7 @@ def test_lexical_validity(spark):
         (XSD + "double", "1.5e+03", True),
         (XSD + "boolean", "yes", False),
         (XSD + "boolean", "1", True),
-        (XSD + "dateTime", "2020-12-04T11:47:06.127+01:00", True),
+        (XSD + "dateTime", "2026-05-17T08:30:15.25+02:00", True),
         (XSD + "dateTime", "2020-02-30T00:00:00", False),
         (XSD + "dateTime", "2024-02-29T00:00:00Z", True),
         (XSD + "dateTime", "2020-10-15", False),

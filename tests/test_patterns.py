@@ -9,7 +9,7 @@ from quadforge.operators.store import triples
 TERM = "struct<kind:string,lex:string,datatype:string,lang:string>"
 QUADS = f"g string, s {TERM}, p string, o {TERM}"
 XSD = "http://www.w3.org/2001/XMLSchema#"
-LIKES = "http://ex/likes"
+NEXT = "http://ex/next"
 
 
 def _iri(x):
@@ -20,83 +20,84 @@ def _lit(x, dt=XSD + "string"):
     return ("literal", x, dt, None)
 
 
-def _people(spark):
+def _stations(spark):
     rows = [
-        (None, _iri("bob"), LIKES, _iri("alice")),
-        (None, _iri("alice"), LIKES, _iri("trudy")),
-        (None, _iri("trudy"), LIKES, _iri("bob")),
-        ("http://ex/g1", _iri("bob"), LIKES, _iri("alice")),
-        (None, _iri("bob"), "http://ex/name", ("literal", "Bob", None, None)),
-        (None, _iri("alice"), "http://ex/name", _lit("Alice")),
-        (None, _iri("alice"), "http://ex/age", _lit("+030", XSD + "integer")),
-        (None, _iri("bob"), "http://ex/age", _lit("abc", XSD + "integer")),
+        (None, _iri("north"), NEXT, _iri("east")),
+        (None, _iri("east"), NEXT, _iri("south")),
+        (None, _iri("south"), NEXT, _iri("west")),
+        (None, _iri("west"), NEXT, _iri("north")),
+        ("http://ex/g1", _iri("north"), NEXT, _iri("east")),
+        (None, _iri("north"), "http://ex/name", ("literal", "North", None, None)),
+        (None, _iri("east"), "http://ex/name", _lit("East")),
+        (None, _iri("east"), "http://ex/age", _lit("+030", XSD + "integer")),
+        (None, _iri("north"), "http://ex/age", _lit("abc", XSD + "integer")),
     ]
     return triples(spark.createDataFrame(rows, QUADS))
 
 
 def test_match_and_bound_parameters(spark):
-    spo = _people(spark)
-    assert patterns.match(spo, "?a", "?b", "?c").count() == 7
-    bound = patterns.match_all(spo, [("?a", "?b", "?c")], params={"b": IRI(LIKES)})
-    assert bound.count() == 3 and set(bound.columns) == {"a", "b", "c"}
+    spo = _stations(spark)
+    assert patterns.match(spo, "?a", "?b", "?c").count() == 8
+    bound = patterns.match_all(spo, [("?a", "?b", "?c")], params={"b": IRI(NEXT)})
+    assert bound.count() == 4 and set(bound.columns) == {"a", "b", "c"}
     # A plain literal matches its xsd:string form once terms are canonical.
-    assert patterns.match(spo, "?x", "http://ex/name", Literal("Bob")).count() == 1
+    assert patterns.match(spo, "?x", "http://ex/name", Literal("North")).count() == 1
     # A repeated variable forces equality.
-    assert patterns.match(spo, "?x", LIKES, "?x").count() == 0
+    assert patterns.match(spo, "?x", NEXT, "?x").count() == 0
 
 
 def test_ask_semantics(spark):
-    spo = _people(spark)
-    assert patterns.match(spo, IRI("http://ex/bob"), LIKES, IRI("http://ex/alice")).limit(1).count() == 1
-    assert patterns.match(spo, IRI("http://ex/bob"), LIKES, IRI("http://ex/trudy")).limit(1).count() == 0
+    spo = _stations(spark)
+    assert patterns.match(spo, IRI("http://ex/north"), NEXT, IRI("http://ex/east")).limit(1).count() == 1
+    assert patterns.match(spo, IRI("http://ex/north"), NEXT, IRI("http://ex/south")).limit(1).count() == 0
 
 
 def test_join_optional_minus_union(spark):
-    spo = _people(spark)
-    people = patterns.match(spo, "?x", LIKES, "?y").select("x").distinct()
+    spo = _stations(spark)
+    stations = patterns.match(spo, "?x", NEXT, "?y").select("x").distinct()
     ages = patterns.match(spo, "?x", "http://ex/age", "?age")
-    with_age = patterns.optional(people, ages)
-    assert with_age.count() == 3 and with_age.where(F.col("age").isNull()).count() == 1
+    with_age = patterns.optional(stations, ages)
+    assert with_age.count() == 4 and with_age.where(F.col("age").isNull()).count() == 2
     names = patterns.match(spo, "?x", "http://ex/name", "?n")
-    assert patterns.not_exists(people, names).count() == 1
-    assert patterns.minus(people, spo.select(F.col("s").alias("unrelated"))).count() == 3
+    assert patterns.not_exists(stations, names).count() == 2
+    assert patterns.minus(stations, spo.select(F.col("s").alias("unrelated"))).count() == 4
     assert patterns.union(names, ages).count() == 4
 
 
 def test_values_with_undefined_cells(spark):
-    spo = _people(spark)
+    spo = _stations(spark)
     sol = patterns.match(spo, "?s", "?p", "?o")
-    rows = [(IRI(LIKES), None), (None, Literal("Alice")), (IRI(LIKES), IRI("http://ex/alice"))]
+    rows = [(IRI(NEXT), None), (None, Literal("East")), (IRI(NEXT), IRI("http://ex/east"))]
     got = patterns.values(sol, ["p", "o"], rows)
-    # Three likes statements, the Alice name, and bob-likes-alice a second time.
-    assert got.count() == 5
+    # Four steps of the ring, the East name, and north-to-east a second time.
+    assert got.count() == 6
 
 
 def test_aggregates_and_top_k(spark):
-    spo = _people(spark)
-    likes = patterns.match(spo, "?x", LIKES, "?y")
-    counts = patterns.aggregate(likes, ["x"], {"n": ("count", "*")}, having=F.col("n") >= 1)
-    assert counts.count() == 3
+    spo = _stations(spark)
+    steps = patterns.match(spo, "?x", NEXT, "?y")
+    counts = patterns.aggregate(steps, ["x"], {"n": ("count", "*")}, having=F.col("n") >= 1)
+    assert counts.count() == 4
     ages = patterns.match(spo, "?x", "http://ex/age", "?age")
     total = patterns.aggregate(ages, [], {"sum": ("sum", "age"), "names": ("group_concat", "age", {"separator": "|"})})
     row = total.collect()[0]
     assert row["sum"] == 30.0 and sorted(row["names"].split("|")) == ["+030", "abc"]
-    top = patterns.order_slice(likes, [F.col("x.lex").desc()], limit=1)
-    assert top.collect()[0]["x"]["lex"] == "http://ex/trudy"
+    top = patterns.order_slice(steps, [F.col("x.lex").desc()], limit=1)
+    assert top.collect()[0]["x"]["lex"] == "http://ex/west"
 
 
 def test_paths_on_a_cycle(spark):
-    spo = _people(spark)
-    likes = paths.edges(spo, LIKES)
-    closure = paths.closure(likes)
-    assert closure.count() == 9
-    assert {r["hops"] for r in closure.where(F.col("x") == F.col("y")).collect()} == {3}
-    seeds = spark.createDataFrame([(_iri("bob"),)], f"x {TERM}")
-    reach = paths.reachable(likes, seeds)
+    spo = _stations(spark)
+    steps = paths.edges(spo, NEXT)
+    closure = paths.closure(steps)
+    assert closure.count() == 16
+    assert {r["hops"] for r in closure.where(F.col("x") == F.col("y")).collect()} == {4}
+    seeds = spark.createDataFrame([(_iri("north"),)], f"x {TERM}")
+    reach = paths.reachable(steps, seeds)
     assert {(r["y"]["lex"], r["hops"]) for r in reach.collect()} == {
-        ("http://ex/alice", 1), ("http://ex/trudy", 2), ("http://ex/bob", 3)}
-    inverse_then_forward = paths.sequence(paths.inverse(likes), likes)
-    assert inverse_then_forward.count() == 3
+        ("http://ex/east", 1), ("http://ex/south", 2), ("http://ex/west", 3), ("http://ex/north", 4)}
+    inverse_then_forward = paths.sequence(paths.inverse(steps), steps)
+    assert inverse_then_forward.count() == 4
 
 
 def test_wide_entity(spark):
@@ -108,14 +109,14 @@ def test_wide_entity(spark):
 def test_ask_each_and_typed_table(spark):
     from quadforge.operators.mapping import to_typed_table
 
-    spo = _people(spark)
+    spo = _stations(spark)
     ages = patterns.match(spo, "?x", "http://ex/age", "?age")
     assert patterns.ask(ages) and not patterns.ask(ages.where("false"))
-    params = spark.createDataFrame([(1, _iri("alice")), (2, _iri("trudy"))], f"id int, x {TERM}")
+    params = spark.createDataFrame([(1, _iri("east")), (2, _iri("south"))], f"id int, x {TERM}")
     answers = {r["id"]: r["answer"] for r in patterns.ask_each(params, ages, "id").collect()}
     assert answers == {1: True, 2: False}
     typed = {r["x"]["lex"]: r["age"] for r in to_typed_table(ages, {"age": "long"}, keep=["x"]).collect()}
-    assert typed == {"http://ex/alice": 30, "http://ex/bob": None}
+    assert typed == {"http://ex/east": 30, "http://ex/north": None}
 
 
 def test_csv_and_json_files(spark, tmp_path):
@@ -125,19 +126,19 @@ def test_csv_and_json_files(spark, tmp_path):
 
     from quadforge.sinks.results import write_results_csv, write_results_json
 
-    spo = _people(spark)
-    sol = patterns.optional(patterns.match(spo, "?x", LIKES, "?y").select("x").distinct(),
+    spo = _stations(spark)
+    sol = patterns.optional(patterns.match(spo, "?x", NEXT, "?y").select("x").distinct(),
                             patterns.match(spo, "?x", "http://ex/age", "?age"))
     out = write_results_csv(sol, ["x", "age"], str(tmp_path / "csv"))
     header = "".join(open(f, newline="").read() for f in glob.glob(out + "/header/part-*"))
     rows = "".join(open(f, newline="").read() for f in sorted(glob.glob(out + "/rows/part-*")))
     assert header == "x,age\r\n"
     parsed = sorted(csv.reader(rows.splitlines()))
-    assert parsed == [["http://ex/alice", "30"], ["http://ex/bob", "abc"], ["http://ex/trudy", ""]]
+    assert parsed == [["http://ex/east", "30"], ["http://ex/north", "abc"], ["http://ex/south", ""], ["http://ex/west", ""]]
     out = write_results_json(sol, ["x", "age"], str(tmp_path / "json"))
     lines = [json.loads(x) for f in glob.glob(out + "/part-*") for x in open(f).read().splitlines()]
-    assert {"x": {"type": "uri", "value": "http://ex/trudy"}} in lines
-    assert len(lines) == 3
+    assert {"x": {"type": "uri", "value": "http://ex/south"}} in lines
+    assert len(lines) == 4
 
 
 def test_handle_with_calls_start_rows_and_end(spark):
@@ -157,13 +158,34 @@ def test_handle_with_calls_start_rows_and_end(spark):
         def end(self):
             return [("end", self.rows)]
 
-    spo = _people(spark)
+    spo = _stations(spark)
     sol = patterns.match(spo, "?a", "?b", "?c").repartition(3)
     out = handle_with(sol, CountingHandler, "kind string, n bigint").collect()
     rows = [r for r in out if r["kind"] == "row"]
     ends = [r for r in out if r["kind"] == "end"]
-    assert len(rows) == 7
-    assert len(ends) == 3 and sum(r["n"] for r in ends) == 7
+    assert len(rows) == 8
+    assert len(ends) == 3 and sum(r["n"] for r in ends) == 8
+
+
+def test_sides_without_shared_variables(spark):
+    spo = _stations(spark)
+    names, ages = patterns.match(spo, "?x", "http://ex/name", "?n"), patterns.match(spo, "?y", "http://ex/age", "?age")
+    none = ages.where("false")
+    assert patterns.optional(names, ages).count() == 4 and patterns.optional(names, none).count() == 2
+    assert patterns.exists(names, ages).count() == 2 and patterns.exists(names, none).count() == 0
+    assert patterns.not_exists(names, ages).count() == 0 and patterns.not_exists(names, none).count() == 2
+
+
+def test_order_by_value(spark):
+    date, number = XSD + "dateTime", XSD + "integer"
+    rising = [None, ("bnode", "b", None, None), _iri("a"), _lit("-1.5", XSD + "decimal"), _lit("9", number), _lit("10", number),
+              _lit("INF", XSD + "double"), _lit("NaN", XSD + "double"), _lit("0", XSD + "boolean"), _lit("true", XSD + "boolean"),
+              _lit("2026-01-01T01:00:00+02:00", date), _lit("2026-01-01T00:00:00", date), _lit("2026-01-01T24:00:00Z", date),
+              _lit("10"), _lit("8", date)]
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(rising)][::-1], f"i int, v {TERM}").repartition(3)
+    assert [r["i"] for r in patterns.order_slice(df, [patterns.by_value("v")]).collect()] == list(range(len(rising)))
+    low, high = patterns.aggregate(df.where("i IN (0, 4, 5)"), [], {"low": ("min", "v"), "high": ("max", "v")}).first()
+    assert (low["lex"], high["lex"]) == ("9", "10")
 
 
 def test_triangle_and_mutual_jobs_on_a_built_table(spark, tmp_path):
@@ -191,16 +213,16 @@ def test_inventory_helpers(spark, tmp_path):
     from quadforge.sinks.text import write_statements
     from quadforge.sources.results_xml import parse_results_xml
 
-    spo = _people(spark)
-    plus = paths.path(spo, [LIKES], "+")
-    assert plus.count() == 9
-    star = paths.path(spo, [LIKES], "*")
-    assert star.where(F.col("hops") == 0).count() == 3 and star.count() == 9
-    two = paths.path(spo, [LIKES, [LIKES, "^" + LIKES]])
+    spo = _stations(spark)
+    plus = paths.path(spo, [NEXT], "+")
+    assert plus.count() == 16
+    star = paths.path(spo, [NEXT], "*")
+    assert star.where(F.col("hops") == 0).count() == 4 and star.count() == 16
+    two = paths.path(spo, [NEXT, [NEXT, "^" + NEXT]])
     assert two.count() > 0
     params = spark.createDataFrame([(_iri("bob"),)], f"x {TERM}")
-    assert patterns.bind_params(spo, [("?x", LIKES, "?y")], params).count() == 1
-    assert patterns.bind_params(spo, [("?x", LIKES, "?y")], {"x": IRI("http://ex/alice")}).count() == 1
+    assert patterns.bind_params(spo, [("?x", NEXT, "?y")], params).count() == 1
+    assert patterns.bind_params(spo, [("?x", NEXT, "?y")], {"x": IRI("http://ex/alice")}).count() == 1
     quads = spark.createDataFrame([("http://ex/g", _iri("a"), "http://ex/p", _lit("x"))], QUADS)
     out = write_statements(quads, str(tmp_path / "st"), keep_graphs=True)
     text = "".join(open(f).read() for f in glob.glob(out + "/part-*"))

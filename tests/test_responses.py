@@ -33,12 +33,12 @@ def _b(name, inner):
 # Made-up replies for the test: a typed result table, edge cases, ASK answers and broken bodies.
 TEST_REPLIES = [
     (1, "SELECT ?a ?b ?c WHERE { ?a ?b ?c }", 200, _doc(["a", "b", "c"], [
-        _b("a", "<uri>http://test-entity</uri>") + _b("b", "<uri>http://hasStringLiteral</uri>")
-        + _b("c", "<literal>some string</literal>"),
-        _b("a", "<uri>http://test-entity</uri>") + _b("b", "<uri>http://hasIntLiteral</uri>")
+        _b("a", "<uri>http://shop.test/item/7</uri>") + _b("b", "<uri>http://shop.test/colour</uri>")
+        + _b("c", "<literal>dark blue</literal>"),
+        _b("a", "<uri>http://shop.test/item/7</uri>") + _b("b", "<uri>http://shop.test/stock</uri>")
         + _b("c", f'<literal datatype="{XSD}integer">+007</literal>'),
-        _b("a", "<uri>http://test-entity</uri>") + _b("b", "<uri>http://hasDateLiteral</uri>")
-        + _b("c", f'<literal datatype="{XSD}dateTime">2020-12-04T11:47:06.127+01:00</literal>'),
+        _b("a", "<uri>http://shop.test/item/7</uri>") + _b("b", "<uri>http://shop.test/sold</uri>")
+        + _b("c", f'<literal datatype="{XSD}dateTime">2026-05-17T08:30:15.25+02:00</literal>'),
         _b("a", "<bnode>b1</bnode>") + _b("c", '<literal xml:lang="de">hallo</literal>'),
         _b("a", "<uri>urn:x:a,b</uri>") + _b("b", "<unbound/>") + _b("c", "<literal>   </literal>"),
         _b("c", "<literal><![CDATA[x</result>y]]></literal>") + _b("zzz", "<uri>ignored</uri>"),
@@ -80,7 +80,7 @@ def test_ask_answers(replies):
 def test_select_values(replies):
     rows = {(r["pos"], r["var"]): (None if r["value"] is None else tuple(r["value"]))
             for r in rx.bindings_long(replies).where("resp_id = 1").collect()}
-    assert rows[(0, "c")] == ("literal", "some string", None, None)
+    assert rows[(0, "c")] == ("literal", "dark blue", None, None)
     assert rows[(1, "c")] == ("literal", "+007", XSD + "integer", None)
     assert rows[(3, "a")] == ("bnode", "b1", None, None)
     assert rows[(3, "c")] == ("literal", "hallo", None, "de")
@@ -103,7 +103,7 @@ def test_csv_and_json_round_trip(spark, replies, monkeypatch):
     assert text[12] == "x,X\r\n"
     parsed = list(csv.reader(io.StringIO(text[1], newline="")))
     assert parsed[0] == ["a", "b", "c"]
-    assert parsed[2] == ["http://test-entity", "http://hasIntLiteral", "7"]
+    assert parsed[2] == ["http://shop.test/item/7", "http://shop.test/stock", "7"]
     assert parsed[5] == ["urn:x:a,b", "", ""]
     assert parsed[7] == ["", "", 'q"r & a,b\nz']
     assert len(parsed) == 9
@@ -276,3 +276,25 @@ def test_trailing_comment_after_the_document(spark):
     rows = [(1, "ep", "ASK {}", 200, None, None, body)]
     dec = rx.decode_responses(spark.createDataFrame(rows, SCHEMA))
     assert [r["answer"] for r in rx.ask_answers(dec).collect()] == [True]
+
+
+def test_remarks_prefixes_and_cdata(spark):
+    ns = NS_ATTR[7:-1]
+    cell = lambda text: _doc(["a"], [_b("a", f"<literal>{text}</literal>")])
+    prefixed = cell("<![CDATA[</s:x>]]>").replace("<sparql xmlns=", "<sparql xmlns:s=")
+    prefixed = re.sub(r"<(/?)(?=(sparql|head|variable|results?|binding|literal)\b)", r"<\1s:", prefixed)
+    bodies = [cell("a<!-- x -->b"), cell("a<?x y?>b"), cell("<![CDATA[<!-- kept -->]]>"), prefixed,
+              cell("c").replace("\n", '\n<?xml-stylesheet href="a.xsl"?>\n<!-- two\nlines -->\n'),
+              f"<sparql {NS_ATTR}><head/><!-- <boolean>true</boolean> --></sparql>"]
+    assert ns in prefixed
+    rows = [(i, "e", "ASK {}" if i == 5 else "SELECT * {}", 200, None, None, b) for i, b in enumerate(bodies)]
+    decoded = rx.decode_responses(spark.createDataFrame(rows, SCHEMA)).cache()
+    assert {r["resp_id"]: r["value"]["lex"] for r in rx.bindings_long(decoded).collect()} == {
+        0: "ab", 1: "ab", 2: "<!-- kept -->", 3: "</s:x>", 4: "c"}
+    assert [(r["resp_id"], r["reason"]) for r in rx.rejected(decoded).collect()] == [(5, "no_boolean")]
+
+
+def test_every_reply_has_its_own_handler(spark, replies, sf001):
+    lines = Counter((r["resp_id"], r["pos"] >= 0) for r in R.handle_with(spark, sf001).collect())
+    sizes = {r["resp_id"]: r["results"] for r in R.response_row_counts(spark, sf001).collect()}
+    assert lines == Counter({(i, False): 1 for i in sizes} | {(i, True): n for i, n in sizes.items() if n})

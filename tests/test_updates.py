@@ -1,6 +1,7 @@
 """Ordered change sets against a sequential replay on a Python set."""
 
 import os
+from datetime import datetime
 
 import duckdb
 from hypothesis import given, settings
@@ -9,6 +10,7 @@ from hypothesis import strategies as st
 from quadforge.functions.terms import RDF_LANGSTRING, XSD_STRING
 from quadforge.operators import updates
 from quadforge.plans import changelog
+from quadforge.sources.tables import TABLE_SCHEMAS
 
 TERM = "struct<kind:string,lex:string,datatype:string,lang:string>"
 CHANGES = f"txn string, seq bigint, op string, g string, s {TERM}, p string, o {TERM}"
@@ -205,3 +207,12 @@ def test_replay_with_positions_beyond_packing(spark):
     ends = {"t1": big + 10, "t2": big + 20, "t3": big + 30}
     want = sequential_replay(set(), rows, key=lambda r: (ends[r[0]], r[1], RANK[r[2]]))
     assert got == want == set()
+
+
+def test_split_requests_keep_several_clears_of_one_call(spark, tmp_path):
+    data = str(tmp_path)
+    clears = [("t", 1, "clear", g, None, None, None, datetime(2026, 3, 1)) for g in ("http://g/1", "http://g/2", None)]
+    spark.createDataFrame(clears, TABLE_SCHEMAS["changes"]).write.parquet(f"{data}/changes.parquet")
+    spark.createDataFrame([("t", "commit", 2, None)], TABLE_SCHEMAS["outcomes"]).write.parquet(f"{data}/outcomes.parquet")
+    (row,) = changelog.split_update_scripts(spark, data).collect()
+    assert row["script"] == "CLEAR DEFAULT; CLEAR GRAPH <http://g/1>; CLEAR GRAPH <http://g/2>; "
