@@ -220,9 +220,9 @@ def test_inventory_helpers(spark, tmp_path):
     assert star.where(F.col("hops") == 0).count() == 4 and star.count() == 16
     two = paths.path(spo, [NEXT, [NEXT, "^" + NEXT]])
     assert two.count() > 0
-    params = spark.createDataFrame([(_iri("bob"),)], f"x {TERM}")
+    params = spark.createDataFrame([(_iri("north"),)], f"x {TERM}")
     assert patterns.bind_params(spo, [("?x", NEXT, "?y")], params).count() == 1
-    assert patterns.bind_params(spo, [("?x", NEXT, "?y")], {"x": IRI("http://ex/alice")}).count() == 1
+    assert patterns.bind_params(spo, [("?x", NEXT, "?y")], {"x": IRI("http://ex/east")}).count() == 1
     quads = spark.createDataFrame([("http://ex/g", _iri("a"), "http://ex/p", _lit("x"))], QUADS)
     out = write_statements(quads, str(tmp_path / "st"), keep_graphs=True)
     text = "".join(open(f).read() for f in glob.glob(out + "/part-*"))
