@@ -2,7 +2,9 @@
 
 A text is a sequence of units: frequent words are one unit each, others are spelled in subword pieces, and
 every text has an end.  The model gives each unit the probability of its class after the units before,
-by masked self-attention, times the unit's share of its class over the whole training corpus.
+by masked self-attention, times the unit's share of its class over the whole training corpus.  Where the
+corpus has shown which units follow the one before, that is mixed in: a pair seen ``n`` times counts
+``n - 0.75``, and what is left over goes to the attention.  The probabilities of all units add up to one.
 """
 
 from __future__ import annotations
@@ -20,7 +22,8 @@ from pyspark.sql import functions as F
 from .text import groups, map_texts, stored, utf8
 from .token_files import vocabulary_size, word_encoder
 
-WINDOW, OVERLAP, WIDTH, N_CLASSES = 48, 8, 16, 64
+WINDOW, OVERLAP, WIDTH, N_CLASSES = 32, 4, 16, 64
+BATCH = 32  # windows scored at once: small enough for a processor's cache
 END = b" "  # no word has a space
 
 
@@ -58,6 +61,11 @@ class AttentionModel:
 
     def forward(self, before: np.ndarray) -> tuple:
         """``before`` has the class before each place; the result starts with the class probabilities there."""
+        mixed = self.mixed(before)
+        return _softmax(mixed[0] @ self.weights["out"]), *mixed
+
+    def mixed(self, before: np.ndarray) -> tuple:
+        """What each place knows of itself and of those before, and the steps that led there."""
         w = self.weights
         x = w["embed"][before] + w["place"][:before.shape[1]]
         q, k, v = x @ w["q"], x @ w["k"], x @ w["v"]
@@ -65,7 +73,7 @@ class AttentionModel:
         scores += np.triu(np.full(scores.shape[1:], -1e9, np.float32), 1)  # nothing sees what comes later
         attention = _softmax(scores)
         both = np.concatenate([x, attention @ v], axis=2)
-        return _softmax(both @ w["out"]), both, attention, x, q, k, v
+        return both, attention, x, q, k, v
 
     def gradient(self, before: np.ndarray, classes: np.ndarray) -> dict[str, np.ndarray]:
         w = self.weights
@@ -105,10 +113,14 @@ class AttentionModel:
         n = max(1, -(-(len(classes) - OVERLAP) // stride))
         padded = np.concatenate([[N_CLASSES], classes, np.zeros(n * stride + OVERLAP - len(classes), np.int64)])
         out = np.empty(n * stride + OVERLAP)
-        for low in range(0, n, 512):
-            first = np.arange(low, min(n, low + 512)) * stride
+        for low in range(0, n, BATCH):
+            first = np.arange(low, min(n, low + BATCH)) * stride
             at = first[:, None] + np.arange(WINDOW)
-            share = np.log10(np.take_along_axis(self.forward(padded[at])[0], padded[at + 1][..., None], 2)[..., 0] + 1e-12)
+            logits = self.mixed(padded[at])[0].reshape(-1, 2 * WIDTH) @ self.weights["out"]
+            np.minimum(logits, 80, out=logits)  # beyond, a float overflows
+            own = logits[np.arange(len(logits)), padded[at + 1].ravel()]
+            np.exp(logits, out=logits)
+            share = (own * np.float32(np.log10(np.e)) - np.log10(logits @ np.ones(N_CLASSES, np.float32))).reshape(at.shape)
             if low == 0:
                 out[:OVERLAP] = share[0, :OVERLAP]
             out[first[0] + OVERLAP:first[-1] + WINDOW] = share[:, OVERLAP:].ravel()
@@ -126,8 +138,21 @@ class LanguageModel:
     tokenizer_file: str
     classes: np.ndarray
     shares: np.ndarray
+    pairs: np.ndarray  # ascending: unit before * number of units + unit
+    follows: np.ndarray  # the probability that each pair adds
+    rest: np.ndarray  # what the pairs of each unit leave to the attention
     attention: AttentionModel
 
+    def log10(self, units: np.ndarray) -> float:
+        """The log-probability of a text's units; the one before the first is an end."""
+        before = np.concatenate([[self.words[END]], units[:-1]]).astype(np.int64)
+        share = self.rest[before] * 10.0 ** (self.attention.log10(self.classes[units]) + self.shares[units])
+        if len(self.pairs):
+            pair = before * len(self.classes) + units
+            at = np.minimum(np.searchsorted(self.pairs, pair), len(self.pairs) - 1)
+            share += np.where(self.pairs[at] == pair, self.follows[at], 0)
+        return float(np.log10(share).sum())
+
     def encoder(self) -> Callable[[list[bytes]], list[np.ndarray]]:
         known, spell, size = {}, word_encoder(self.tokenizer_file, None), (len(self.classes) - len(self.words)) // 2
         end = np.int32(self.words[END]).tobytes()
@@ -148,12 +173,45 @@ class LanguageModel:
         return encode
 
 
+def _tallies(before: np.ndarray, unit: np.ndarray, times: np.ndarray | None, size: int) -> pa.RecordBatch:
+    pair, at = np.unique(before * size + unit, return_inverse=True)
+    return pa.RecordBatch.from_pydict({"pair": pair, "n": np.bincount(at, times, len(pair)).astype(np.int64)})
+
+
+def frequent_pairs(docs: DataFrame, text_col: str, spelled: DataFrame, words: dict[bytes, int], size: int, max_pairs: int) -> pa.Table:
+    """The units that follow each other most often: ``pair`` and ``n``, at most ``max_pairs`` and seen twice or more.
+
+    Pairs of frequent words are counted in all ``docs``; those within a rare word are in ``spelled``.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast(words)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        number = shared.value.get
+        for batch in batches:
+            for texts in groups(utf8(batch.column(0)), 16_000_000):
+                units = np.fromiter((number(w, -1) for t in texts for w in chain(t.lower().split(), (END,))), np.int64)
+                before = np.concatenate([[number(END)], units[:-1]])
+                known = (before >= 0) & (units >= 0)
+                yield _tallies(before[known], units[known], None, size)
+
+    found = docs.select(text_col).mapInArrow(count, "pair long, n long").unionByName(spelled)
+    found = stored(found.groupBy("pair").agg(F.sum("n").alias("n")).where("n > 1"), "lm_scoring", "pairs")
+    least, held = 2, 0
+    for n, pairs in sorted(found.groupBy("n").count().collect(), reverse=True):
+        held += pairs
+        if held > max_pairs:
+            least = n + 1
+            break
+    return found.where(F.col("n") >= least).toArrow().sort_by("pair")
+
+
 def fit(docs: DataFrame, counts: DataFrame, tokenizer_file: str, text_col: str = "text", max_words: int = 100_000,
-        min_count: int = 8, max_examples: int = 4000) -> LanguageModel:
+        min_count: int = 8, max_examples: int = 4000, max_pairs: int = 2_000_000) -> LanguageModel:
     """Fit the unit shares on ``counts`` (of all training texts) and the attention on some ``max_examples`` of ``docs``.
 
     The ``max_words`` most frequent words are units of their own if they occur ``min_count`` times; all
-    others teach the model how new words are spelled.
+    others teach the model how new words are spelled.  Units that often follow each other are kept, up to
+    ``max_pairs``, to bound what every task holds.
     """
     from .quality_classifier import at_most
 
@@ -165,19 +223,28 @@ def fit(docs: DataFrame, counts: DataFrame, tokenizer_file: str, text_col: str =
     size = vocabulary_size(tokenizer_file)
     shared = docs.sparkSession.sparkContext.broadcast(words)
 
+    units = len(words) + 2 * size
+
     def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, seen = word_encoder(tokenizer_file, None), np.zeros(2 * size)
+        """Pairs within the rare words; the first piece of a word follows ``-1``."""
+        encode = word_encoder(tokenizer_file, None)
         for batch in batches:
             rows = [(w, n) for w, n in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()) if w not in shared.value]
-            for (_, n), ids in zip(rows, encode([w for w, _ in rows])):
-                seen[ids[:1]] += n
-                np.add.at(seen, ids[1:].astype(np.int64) + size, n)
-        which = np.flatnonzero(seen)
-        yield pa.RecordBatch.from_pydict({"unit": which, "n": seen[which].astype(np.int64)})
-
+            if rows:
+                ids = encode([w for w, _ in rows])
+                sizes = np.array([len(i) for i in ids])
+                unit = np.concatenate(ids).astype(np.int64) + len(words) + size
+                first = (np.cumsum(sizes) - sizes)[sizes > 0]
+                unit[first] -= size
+                before = np.concatenate([[-1], unit[:-1]])
+                before[first] = -1
+                yield _tallies(before, unit, np.repeat([n for _, n in rows], sizes), units)
+
+    spelled = stored(counts.mapInArrow(spell, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")), "lm_scoring", "spelled")
     pieces = np.zeros(2 * size)
-    for unit, n in counts.mapInArrow(spell, "unit long, n long").groupBy("unit").agg(F.sum("n")).collect():
-        pieces[unit] = n
+    for unit, n in spelled.groupBy(F.expr(f"pmod(pair, {units})").alias("unit")).agg(F.sum("n")).collect():
+        pieces[unit - len(words)] = n
+    pairs = frequent_pairs(docs, text_col, spelled.where("pair >= 0"), words, units, max_pairs)
     mass = np.concatenate([frequent + 0.5, pieces + 0.5])
     # The commonest units have a class each; the others share classes of like frequency, words and pieces apart.
     kind = np.repeat([0, 1, 2], [len(words), size, size])
@@ -189,7 +256,11 @@ def fit(docs: DataFrame, counts: DataFrame, tokenizer_file: str, text_col: str =
         part = np.cumsum(mass[rest]) / max(mass[rest].sum(), 1e-9)
         classes[rest] = N_CLASSES - 24 + 8 * k + np.minimum((part * 8).astype(int), 7)
     shares = np.log10(mass / np.bincount(classes, mass, N_CLASSES)[classes])
-    model = LanguageModel(words, frequent, total, distinct, tokenizer_file, classes, shares, AttentionModel.new())
+    pair, times = (pairs.column(c).to_numpy().astype(np.int64) for c in ("pair", "n"))
+    before = pair // units
+    follows = (times - 0.75) / mass[before]
+    rest = 1 - np.bincount(before, follows, units)
+    model = LanguageModel(words, frequent, total, distinct, tokenizer_file, classes, shares, pair, follows, rest, AttentionModel.new())
     texts = [(r[0] or "").encode() for r in at_most(docs.select(text_col), max_examples, text_col).collect()]
     if texts:
         model.attention.train(classes[np.concatenate(model.encoder()(texts))])
@@ -216,8 +287,7 @@ def score(docs: DataFrame, counts: DataFrame, model: LanguageModel, keep: list[s
                 for text, own in zip(some, units):
                     common = own[own < len(model.words)]
                     rare = [w for w in text.lower().split() if w not in model.words]
-                    value = model.attention.log10(model.classes[own]).sum() + model.shares[own].sum()
-                    rows.append((len(common) + len(rare), int((model.counts[common] > 0).sum()), float(logs[common].sum()), float(value), rare))
+                    rows.append((len(common) + len(rare), int((model.counts[common] > 0).sum()), float(logs[common].sum()), model.log10(own), rare))
             columns = list(zip(*rows)) or [[]] * 5
             return [pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int64(), pa.float64(), pa.float64(), pa.list_(pa.binary())))]
 

@@ -38,6 +38,19 @@ def test_each_unit_is_scored_once_with_what_came_before():
         assert len(scored) == n and np.allclose(scored[:min(n, 40)], model.log10(classes)[:min(n, 40)], atol=1e-4)
 
 
+def test_probabilities_of_all_units_add_up_to_one():
+    rng, attention = np.random.default_rng(4), lm_scoring.AttentionModel.new(3)
+    mass, classes = rng.integers(2, 50, 200) + 0.5, rng.permutation(200) % 64
+    pairs = np.array([0, 3, 7 * 200 + 1, 7 * 200 + 150])
+    follows = 0.8 / mass[pairs // 200]
+    model = lm_scoring.LanguageModel({lm_scoring.END: 0}, mass, 0, 0, TOKENIZER, classes,
+                                     np.log10(mass / np.bincount(classes, mass, 64)[classes]), pairs, follows,
+                                     1 - np.bincount(pairs // 200, follows, 200), attention)
+    first = model.log10(np.array([7]))
+    assert abs(sum(10 ** model.log10(np.array([u])) for u in range(200)) - 1) < 1e-4
+    assert abs(sum(10 ** (model.log10(np.array([7, u])) - first) for u in range(200)) - 1) < 1e-4
+
+
 def test_scores(spark):
     texts = [*made_up_texts(1, 300), None, "", "unseen zebra"]
     df = spark.createDataFrame([(i, t, 1, "") for i, t in enumerate(texts)], ROWS)
@@ -53,5 +66,5 @@ def test_scores(spark):
         assert got[i].n_tokens == len(split(t)) and got[i].n_known == sum(seen[w] > 0 for w in split(t))
         assert abs(got[i].base_score - base) < 1e-6 * max(1, abs(base))
     held_out = [got[i] for i in range(200, 300)]
-    assert sum(r.score for r in held_out) > 0.8 * sum(r.base_score for r in held_out)
+    assert sum(r.score for r in held_out) > 0.7 * sum(r.base_score for r in held_out)
     assert lm_scoring.score(df.limit(0), counts, model, ["doc_id"]).count() == 0
