@@ -263,7 +263,8 @@ def fit(docs: DataFrame, counts: DataFrame, tokenizer_file: str, text_col: str =
     model = LanguageModel(words, frequent, total, distinct, tokenizer_file, classes, shares, pair, follows, rest, AttentionModel.new())
     texts = [(r[0] or "").encode() for r in at_most(docs.select(text_col), max_examples, text_col).collect()]
     if texts:
-        model.attention.train(classes[np.concatenate(model.encoder()(texts))])
+        encode = model.encoder()
+        model.attention.train(np.concatenate([classes[u] for some in groups(texts, 500_000) for u in encode(some)]))
     return model
 
 
