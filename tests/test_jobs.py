@@ -425,3 +425,13 @@ def test_text_files_hold_the_exact_blocks(spark):
     assert len(text) == sum(len(b) * n for b, n in blocks.items())
     assert Counter(re.findall(r"    GRAPH <[^>]*> \{ \n.*? \. \n    \}\n", text, re.S)) == Counter(
         {b: n for b, n in blocks.items() if b.startswith("    GRAPH")})
+
+
+def test_sorted_store_numbers_every_quad_in_order(spark, sf0001):
+    rows = sorted(store.sort_store_by_value(spark, sf0001).collect(), key=lambda r: r["position"])
+    assert [r["position"] for r in rows] == list(range(1, len(rows) + 1))
+    assert len(rows) == store.dedupe_store(spark, sf0001).count()
+    assert [r["p"] for r in rows] == sorted(r["p"] for r in rows)
+    plain = [int(r["o"]["lex"]) for r in rows if r["p"].endswith("vocab#age") and r["o"]["datatype"].endswith("#integer")
+             and r["o"]["lex"].isascii() and r["o"]["lex"].isdigit()]
+    assert plain and plain == sorted(plain)
