@@ -28,8 +28,8 @@ def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """A sample with calmer shares of sources, languages and topics."""
-    return mixing.sample(docs)
+    """Nine tenths of the tokens, with calmer shares of sources, languages and topics."""
+    return mixing.sample(docs, budget=0.9)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

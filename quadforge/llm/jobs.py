@@ -74,7 +74,7 @@ def mix_documents(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id", "source", "lang", mixing.topic(F.col("text")).alias("topic"), word_count(F.col("text")).alias("n_words"))
     docs = stored(docs, "mixing", "documents")
     margins = {name: F.col(name) for name in ("source", "lang", "topic")}
-    return mixing.with_probability(docs, margins, F.col("n_words")).withColumn(
+    return mixing.with_probability(docs, margins, F.col("n_words"), budget=0.9).withColumn(
         "drawn", mixing.is_drawn(F.col("probability"), F.col("doc_id")))
 
 

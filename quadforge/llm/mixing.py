@@ -2,18 +2,22 @@
 
 Every document belongs to a cell: one category of each margin, say a source, a language and a topic.
 The cells' token counts are scaled to the targets of one margin after the other, again and again, until
-all margins fit (iterative proportional fitting).  A cell's scaled count over its true one is the weight
-of its documents, and the largest weight becomes a probability of one, so nothing is drawn twice.
+all margins fit (iterative proportional fitting).  The scaled shares of a token budget say how many tokens
+each cell should give.  A cell that has fewer is drawn whole, and only its own tokens are missing: a rare
+cell doesn't shrink the others.  Nothing is drawn twice.
 """
 
 from __future__ import annotations
 
+import logging
+
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from .text import free_name, word_count
 
+log = logging.getLogger(__name__)
 OTHER, MISSING = "(other)", "(missing)"
 
 
@@ -56,9 +60,12 @@ def tempered(shares: dict[str, float], power: float) -> dict[str, float]:
 
 def with_probability(docs: DataFrame, margins: dict[str, Column], tokens: Column, into: str = "probability",
                      targets: dict[str, dict[str, float]] | None = None, power: float = 0.9,
-                     max_categories: int = 100) -> DataFrame:
+                     max_categories: int = 100, budget: float | None = None) -> DataFrame:
     """``docs`` with the probability ``into`` of drawing each document.
 
+    The sample should have ``budget`` times all tokens; what cells lack for that is logged.  Without a
+    budget it is as large as the targets allow when they are met exactly.
+
     ``margins`` names the categories and ``targets`` their shares of all tokens; a margin without targets
     gets ``tempered`` ones.  A margin's ``max_categories`` largest categories count one by one and all
     others together as ``(other)``, so that the cells are few however many sources there are.  A null is
@@ -83,8 +90,11 @@ def with_probability(docs: DataFrame, margins: dict[str, Column], tokens: Column
         wanted = (targets or {}).get(m) or tempered(present, power)
         codes.append(code)
         shares.append(np.array([wanted.get(n, 0.0) for n in names.tolist()]))
-    weight = np.divide(rake(counts, codes, shares), counts, out=np.zeros_like(counts), where=counts > 0)
-    chance = np.where(counts > 0, weight / max(weight.max(initial=0.0), 1e-300), 1.0)
+    fitted = rake(counts, codes, shares)
+    weight = np.divide(fitted, counts, out=np.zeros_like(counts), where=counts > 0)
+    wanted = 1 / max(weight.max(initial=0.0), 1e-300) if budget is None else budget * counts.sum()
+    chance = np.where(counts > 0, np.minimum(weight * wanted, 1.0), 1.0)
+    log.info("%.0f tokens wanted, %.0f missing in small cells", wanted, np.maximum(fitted * wanted - counts, 0).sum())
     cells = docs.sparkSession.createDataFrame(
         [(*r[:-1], float(p)) for r, p in zip(rows, chance)], ", ".join([*(f"{k} string" for k in keys.values()), f"{drawn} double"]))
     joined = named.join(F.broadcast(cells), list(keys.values()), "left")  # at most (max_categories + 1) ** margins rows
@@ -101,8 +111,9 @@ def standard_margins() -> dict[str, Column]:
     return {"source": F.col("source"), "lang": F.col("lang"), "topic": topic(F.col("text"))}
 
 
-def sample(docs: DataFrame, targets: dict[str, dict[str, float]] | None = None, seed: int = 7) -> DataFrame:
+def sample(docs: DataFrame, targets: dict[str, dict[str, float]] | None = None, seed: int = 7,
+           budget: float | None = None) -> DataFrame:
     """A sample of ``docs`` by source, language and topic, columns unchanged."""
     chance = free_name(docs, "probability")
-    drawn = with_probability(docs, standard_margins(), word_count(F.col("text")), chance, targets)
+    drawn = with_probability(docs, standard_margins(), word_count(F.col("text")), chance, targets, budget=budget)
     return drawn.where(is_drawn(F.col(chance), F.col("doc_id"), F.col("text"), seed=seed)).drop(chance)

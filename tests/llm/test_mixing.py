@@ -49,3 +49,14 @@ def test_rare_categories_empty_texts_and_empty_tables(spark):
     assert [s for s, _ in got] == ["", "s1", "s2", "s2", "s3"]
     assert got[0][1] == got[4][1] == 1 and all(0 < p <= 1 for _, p in got)
     assert mixing.sample(df.limit(0)).count() == 0
+
+
+def test_a_rare_document_does_not_shrink_the_sample(spark):
+    docs = [(i, "word " * 200, "en", f"s{i % 5}", "", "") for i in range(500)]
+    size, kept = mixing.word_count(F.col("text")), []
+    for rare in ([], [(500, "word " * 5, "fo", "tiny", "", "")]):
+        df = spark.createDataFrame(docs + rare, ROWS)
+        out = mixing.with_probability(df, mixing.standard_margins(), size, "p", budget=0.9)
+        kept.append(out.agg(F.sum(F.col("p") * size) / F.sum(size)).first()[0])
+        assert all(r.p == 1 for r in out.where("source = 'tiny'").collect())
+    assert kept[0] == pytest.approx(0.9) and kept[1] == pytest.approx(0.9, abs=0.01)
