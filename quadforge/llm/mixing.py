@@ -15,10 +15,11 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from .text import free_name, word_count
+from .text import free_name, stored, word_count
 
 log = logging.getLogger(__name__)
 OTHER, MISSING = "(other)", "(missing)"
+FEW_CELLS = 100_000  # up to so many are fitted in the driver, more by Spark, with the same result
 
 
 def topic(text: Column) -> Column:
@@ -58,46 +59,90 @@ def tempered(shares: dict[str, float], power: float) -> dict[str, float]:
     return {k: v / sum(raised.values()) for k, v in raised.items()}
 
 
+def _rake_here(cells: DataFrame, size: str, targets: dict[str, dict[str, float] | None], power: float, share: str) -> DataFrame:
+    """``cells`` with their fitted ``share``, computed in the driver."""
+    rows = cells.select(*targets, size).collect()
+    counts = np.array([r[-1] for r in rows], float)
+    codes, shares = [], []
+    for i, given in enumerate(targets.values()):
+        names, code = np.unique(np.array([r[i] for r in rows], object).astype(str), return_inverse=True)
+        present = dict(zip(names.tolist(), (np.bincount(code, counts, len(names)) / max(counts.sum(), 1)).tolist()))
+        wanted = given or tempered(present, power)
+        codes.append(code)
+        shares.append(np.array([wanted.get(n, 0.0) for n in names.tolist()]))
+    return cells.sparkSession.createDataFrame(
+        [(*r, float(f)) for r, f in zip(rows, rake(counts, codes, shares))],
+        ", ".join([*(f"{k} string" for k in targets), f"{size} long", f"{share} double"]))
+
+
+def _rake_spread(cells: DataFrame, size: str, targets: dict[str, dict[str, float] | None], power: float, share: str,
+                 rounds: int = 1000, tolerance: float = 1e-9) -> DataFrame:
+    """The same for any number of cells: each category has a factor, and a cell's share is its count times its factors."""
+    spark, total = cells.sparkSession, float(cells.agg(F.sum(size)).first()[0] or 1)
+    wanted, factors = {}, {}
+    for key, given in targets.items():
+        if given:
+            wanted[key] = spark.createDataFrame([(k, float(v)) for k, v in given.items()], f"{key} string, wanted double")
+        else:
+            raised = stored(cells.groupBy(key).agg(F.sum(size).alias("n")).where("n > 0").select(
+                key, F.pow(F.col("n") / total, F.lit(power)).alias("wanted")), "mixing", "targets")
+            wanted[key] = raised.withColumn("wanted", F.col("wanted") / (raised.agg(F.sum("wanted")).first()[0] or 1.0))
+
+    def scaled(but: str | None = None) -> DataFrame:
+        out = cells.withColumn(share, F.col(size) / total)
+        for key, factor in factors.items():
+            if key != but:
+                out = out.join(factor.select(key, "factor"), key).withColumn(share, F.col(share) * F.col("factor")).drop("factor")
+        return out
+
+    for _ in range(rounds):
+        change = 0.0
+        for key in targets:
+            have = scaled(but=key).groupBy(key).agg(F.sum(share).alias("have")).join(wanted[key], key, "left")
+            old = factors[key].select(key, F.col("factor").alias("old")) if key in factors else have.select(key, F.lit(1.0).alias("old"))
+            factors[key] = stored(have.join(old, key).select(
+                key, "old", F.when(F.col("have") > 0, F.coalesce("wanted", F.lit(0.0)) / F.col("have")).otherwise(F.col("old")).alias("factor")),
+                "mixing", "factors")
+            change = max(change, factors[key].where("old > 0").agg(F.max(F.abs(F.col("factor") / F.col("old") - 1))).first()[0] or 0.0)
+        if change < tolerance:
+            break
+    return stored(scaled(), "mixing", "shares")
+
+
 def with_probability(docs: DataFrame, margins: dict[str, Column], tokens: Column, into: str = "probability",
                      targets: dict[str, dict[str, float]] | None = None, power: float = 0.9,
-                     max_categories: int = 100, budget: float | None = None) -> DataFrame:
+                     max_categories: int | None = None, budget: float | None = None) -> DataFrame:
     """``docs`` with the probability ``into`` of drawing each document.
 
     The sample should have ``budget`` times all tokens; what cells lack for that is logged.  Without a
     budget it is as large as the targets allow when they are met exactly.
 
     ``margins`` names the categories and ``targets`` their shares of all tokens; a margin without targets
-    gets ``tempered`` ones.  A margin's ``max_categories`` largest categories count one by one and all
-    others together as ``(other)``, so that the cells are few however many sources there are.  A null is
-    the category ``(missing)``.  Documents without tokens don't change the mix and are always drawn.  A
-    category with no target share is never drawn.
+    gets ``tempered`` ones.  Every category counts by itself, unless ``max_categories`` is given: then the
+    largest do, and all others together as ``(other)``.  A null is the category ``(missing)``.  Documents
+    without tokens don't change the mix and are always drawn.  A category with no target share is never
+    drawn.
     """
     keys = {m: free_name(docs, f"cell_{i}") for i, m in enumerate(margins)}
-    size, drawn = free_name(docs, "cell_tokens"), free_name(docs, "cell_probability")
+    size, share, drawn = (free_name(docs, f"cell_{n}") for n in ("tokens", "share", "probability"))
+    given = {keys[m]: (targets or {}).get(m) for m in margins}
     named = docs.withColumns({keys[m]: F.coalesce(c.cast("string"), F.lit(MISSING)) for m, c in margins.items()})
-    totals = named.withColumn(size, tokens).groupBy(*keys.values()).agg(F.sum(size).alias(size))
-    for m, key in keys.items():
-        top = totals.groupBy(key).agg(F.sum(size).alias("n")).orderBy(F.desc("n"), key).limit(max_categories).collect()
-        listed = [r[0] for r in top] + list((targets or {}).get(m, {}))
-        fold = F.when(F.col(key).isin(listed), F.col(key)).otherwise(OTHER)
-        named, totals = named.withColumn(key, fold), totals.withColumn(key, fold)
-    rows = totals.groupBy(*keys.values()).agg(F.sum(size)).collect()
-    counts = np.array([r[-1] or 0 for r in rows], float)
-    codes, shares = [], []
-    for i, m in enumerate(margins):
-        names, code = np.unique(np.array([r[i] for r in rows], object).astype(str), return_inverse=True)
-        present = dict(zip(names.tolist(), (np.bincount(code, counts, len(names)) / max(counts.sum(), 1)).tolist()))
-        wanted = (targets or {}).get(m) or tempered(present, power)
-        codes.append(code)
-        shares.append(np.array([wanted.get(n, 0.0) for n in names.tolist()]))
-    fitted = rake(counts, codes, shares)
-    weight = np.divide(fitted, counts, out=np.zeros_like(counts), where=counts > 0)
-    wanted = 1 / max(weight.max(initial=0.0), 1e-300) if budget is None else budget * counts.sum()
-    chance = np.where(counts > 0, np.minimum(weight * wanted, 1.0), 1.0)
-    log.info("%.0f tokens wanted, %.0f missing in small cells", wanted, np.maximum(fitted * wanted - counts, 0).sum())
-    cells = docs.sparkSession.createDataFrame(
-        [(*r[:-1], float(p)) for r, p in zip(rows, chance)], ", ".join([*(f"{k} string" for k in keys.values()), f"{drawn} double"]))
-    joined = named.join(F.broadcast(cells), list(keys.values()), "left")  # at most (max_categories + 1) ** margins rows
+    total = F.coalesce(F.sum(size), F.lit(0)).cast("long").alias(size)
+    cells = stored(named.withColumn(size, tokens).groupBy(*given).agg(total), "mixing", "cells")
+    if max_categories is not None:
+        for key in given:
+            top = cells.groupBy(key).agg(F.sum(size).alias("n")).orderBy(F.desc("n"), key).limit(max_categories).collect()
+            fold = F.when(F.col(key).isin([r[0] for r in top] + list(given[key] or {})), F.col(key)).otherwise(OTHER)
+            named, cells = named.withColumn(key, fold), cells.withColumn(key, fold)
+        cells = cells.groupBy(*given).agg(total)
+    few = cells.count() <= FEW_CELLS
+    cells = (_rake_here if few else _rake_spread)(cells, size, given, power, share)
+    everything, exact = cells.agg(F.sum(size), F.min(F.when(F.col(share) > 0, F.col(size) / F.col(share)))).first()
+    wanted = float((exact if budget is None else budget * (everything or 0)) or 0)
+    missing = cells.agg(F.sum(F.greatest(F.col(share) * wanted - F.col(size), F.lit(0.0)))).first()[0]
+    log.info("%.0f tokens wanted, %.0f missing in small cells", wanted, missing or 0)
+    chances = cells.select(*given, F.when(F.col(size) > 0, F.least(F.col(share) * wanted / F.col(size), F.lit(1.0))).otherwise(1.0).alias(drawn))
+    joined = named.join(F.broadcast(chances) if few else chances, list(given), "left")
     return joined.select(*[F.col(f"`{c}`") for c in docs.columns],
                          F.when(tokens == 0, 1.0).otherwise(F.col(drawn)).alias(into))
 

@@ -1,4 +1,5 @@
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -60,3 +61,20 @@ def test_a_rare_document_does_not_shrink_the_sample(spark):
         kept.append(out.agg(F.sum(F.col("p") * size) / F.sum(size)).first()[0])
         assert all(r.p == 1 for r in out.where("source = 'tiny'").collect())
     assert kept[0] == pytest.approx(0.9) and kept[1] == pytest.approx(0.9, abs=0.01)
+
+
+def test_every_category_counts_by_itself_wherever_cells_are_fitted(spark, monkeypatch):
+    docs = [(i, "word " * (1 + i % 130), ["en", "de"][i % 3 % 2], f"s{i % 130}", "", "") for i in range(780)]
+    df, size = spark.createDataFrame(docs, ROWS), mixing.word_count(F.col("text"))
+    margins = {"source": F.col("source"), "lang": F.col("lang")}
+    found = []
+    for few in (mixing.FEW_CELLS, 0):
+        monkeypatch.setattr(mixing, "FEW_CELLS", few)
+        out = mixing.with_probability(df, margins, size, "p", {"lang": {"en": 0.6, "de": 0.4}}, power=0.5)
+        found.append(dict(out.select("doc_id", "p").collect()))
+    assert found[0] == pytest.approx(found[1], rel=1e-6)
+    drawn = Counter()
+    for i, text, _, source, *_ in docs:
+        drawn[source] += found[0][i] * len(text.split())
+    for k in range(130):
+        assert drawn[f"s{k}"] / drawn["s0"] == pytest.approx((k + 1) ** 0.5, rel=1e-6)
