@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import json
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 _CALLS = "tool_calls array<struct<id:string,name:string,arguments:string>>"
@@ -34,36 +34,36 @@ def _problem(tools: dict[str, dict]) -> str:
 
 
 def link(messages: DataFrame, tools: dict[str, dict]) -> DataFrame:
-    """One row for each tool call and each result without a call, for ``messages`` (conv_id, turn, role, text).
+    """One row for each tool call and each result that no call got, for ``messages`` (conv_id, turn, role, text).
 
-    A call gets the first result in a later turn of its conversation with its id.  Sorting a
-    conversation by ``turn`` and ``place`` puts every call before the calls that came after its turn, and
-    its result with it, which is a topological order.  ``problem`` says what is wrong: with the arguments,
-    ``no result``, or ``no call``.  ``json`` has sorted keys and no white space.
+    A result belongs to the latest call with its id in an earlier turn of its conversation, and a call
+    gets the first of its results, so ids may be used again.  Sorting a conversation by ``turn`` and
+    ``place`` puts every call before the calls that came after its turn, and its result with it, which is
+    a topological order.  ``problem`` says what is wrong: with the arguments, ``no result``, ``no call``,
+    or ``call already answered``.  ``json`` has sorted keys and no white space.
 
-    If an id is called twice, the first call gets the result.  Messages that aren't tool calls or
-    results, among them null and empty texts, give no rows.  Repeated rows count once; other columns
-    are ignored.
+    Messages that aren't tool calls or results, among them null and empty texts, give no rows.  Repeated
+    rows count once; other columns are ignored.
     """
     read = messages.select("conv_id", "turn", "role", "text")
     calls = read.where("role = 'assistant'").select(
-        "conv_id", "turn", F.posexplode(F.from_json("text", _CALLS)["tool_calls"]).alias("place", "call")).select(
-        "conv_id", "turn", "place", "call.*").where("id IS NOT NULL").distinct()
-    first = calls.groupBy("conv_id", "id").agg(F.min(F.struct("turn", "place")).alias("first"))
-    results = read.where("role = 'tool'").select("conv_id", F.col("turn").alias("result_turn"), F.from_json("text", _RESULT).alias("r")).select(
-        "conv_id", "result_turn", F.col("r.tool_call_id").alias("id"), F.col("r.content").alias("result")).where("id IS NOT NULL").distinct()
-    answered = results.hint("shuffle_hash").join(first, ["conv_id", "id"], "left").withColumn(
-        "fits", F.coalesce(F.col("result_turn") > F.col("first.turn"), F.lit(False)))
-    best = answered.where("fits").groupBy("conv_id", "id", "first").agg(F.min(F.struct("result_turn", "result")).alias("r")).select(
-        "conv_id", "id", F.col("first.turn").alias("turn"), F.col("first.place").alias("place"), "r.*")
-    linked = calls.join(best, ["conv_id", "id", "turn", "place"], "left").withColumn(
-        "args", F.from_json("arguments", "map<string,variant>"))
+        "conv_id", "turn", F.posexplode(F.from_json("text", _CALLS)["tool_calls"]).alias("place", "call")).selectExpr(
+        "conv_id", "call.id", "turn", "true AS is_call", "place", "call.name", "call.arguments", "CAST(NULL AS string) AS result")
+    results = read.where("role = 'tool'").select("conv_id", "turn", F.from_json("text", _RESULT).alias("r")).selectExpr(
+        "conv_id", "r.tool_call_id AS id", "turn", "false AS is_call", "0 AS place", "NULL AS name", "NULL AS arguments", "r.content AS result")
+    events = calls.unionByName(results).where("id IS NOT NULL").distinct()
+    same_id = Window.partitionBy("conv_id", "id").orderBy("turn", "is_call", "place", "name", "arguments", "result")
+    linked = events.select(
+        "*", F.lead(F.struct("is_call", "turn", "result")).over(same_id).alias("next"), F.lag("is_call").over(same_id).alias("after_call"),
+        F.coalesce(F.max("is_call").over(same_id), F.lit(False)).alias("has_call"))
+    rows = linked.where("is_call OR NOT coalesce(after_call, false)").withColumns({
+        "args": F.from_json("arguments", "map<string,variant>"),
+        "result_turn": F.expr("IF(is_call, IF(next.is_call, NULL, next.turn), turn)"),
+        "result": F.expr("IF(is_call, IF(next.is_call, NULL, next.result), result)")})
     canonical = "map_from_arrays(sort_array(map_keys(args)), transform(sort_array(map_keys(args)), k -> args[k]))"
-    done = linked.select(
+    return rows.select(
         "conv_id", "turn", "place", "id", "name", "result_turn",
-        F.expr(f"coalesce({_problem(tools)}, IF(result_turn IS NULL, 'no result', NULL))").alias("problem"),
-        F.expr(f"to_json(named_struct('arguments', {canonical}, 'id', id, 'name', name, 'result', result))").alias("json"))
-    loose = answered.where("NOT fits").select(
-        "conv_id", F.col("result_turn").alias("turn"), F.lit(0).alias("place"), "id", F.lit(None).cast("string").alias("name"),
-        "result_turn", F.lit("no call").alias("problem"), F.expr("to_json(named_struct('id', id, 'result', result))").alias("json"))
-    return done.unionByName(loose)
+        F.expr(f"""CASE WHEN is_call THEN coalesce({_problem(tools)}, IF(result_turn IS NULL, 'no result', NULL))
+          WHEN has_call THEN 'call already answered' ELSE 'no call' END""").alias("problem"),
+        F.expr(f"""IF(is_call, to_json(named_struct('arguments', {canonical}, 'id', id, 'name', name, 'result', result)),
+          to_json(named_struct('id', id, 'result', result)))""").alias("json"))

@@ -20,9 +20,24 @@ def test_calls_are_linked_checked_and_written(spark):
         (1, 6, "assistant", "plain text"), (2, 1, "tool", answer("b", "elsewhere")), (2, 2, "assistant", None), (None, None, None, None),
     ]
     df = spark.createDataFrame([(*r, "", "") for r in [*rows, rows[1]]], ROWS)
-    got = {(r.conv_id, r.id): r for r in tool_calls.link(df, TOOLS).collect()}
+    found = tool_calls.link(df, TOOLS).collect()
+    late = [r for r in found if r.problem == "call already answered"]
+    assert [(r.conv_id, r.turn, r.json) for r in late] == [(1, 4, '{"id":"b","result":"late"}')]
+    got = {(r.conv_id, r.id): r for r in found if r not in late}
+    assert len(got) == len(found) - 1
     assert {k: r.problem for k, r in got.items()} == {
         (1, "a"): "argument missing", (1, "b"): None, (1, "c"): "argument of wrong type", (1, "d"): "unknown tool",
         (1, "e"): "argument unknown", (1, "f"): "no result", (2, "b"): "no call"}
     assert got[1, "b"].json == '{"arguments":{"n":3,"o":{"a":[true],"z":1},"q":"x"},"id":"b","name":"find","result":"É"}'
     assert tool_calls.link(df.limit(0), TOOLS).count() == 0
+
+
+def test_an_id_used_in_every_turn_links_each_call_to_its_own_result(spark):
+    # Made-up chat turns.
+    rows = []
+    for turn in (0, 2, 4):
+        rows += [(1, turn, "assistant", call(("call_0", "find", {"q": str(turn)})), "", ""),
+                 (1, turn + 1, "tool", json.dumps({"tool_call_id": "call_0", "content": f"answer {turn}"}), "", "")]
+    got = tool_calls.link(spark.createDataFrame(rows, ROWS), TOOLS).collect()
+    assert sorted((r.turn, r.result_turn, r.problem, json.loads(r.json)["result"]) for r in got) == [
+        (t, t + 1, None, f"answer {t}") for t in (0, 2, 4)]
