@@ -6,31 +6,28 @@ tool messages answer with ``{"tool_call_id": ..., "content": ...}``.
 
 from __future__ import annotations
 
-import json
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from . import json_schema
+
 _CALLS = "tool_calls array<struct<id:string,name:string,arguments:string>>"
 _RESULT = "tool_call_id string, content string"
-# JSON types and how the types of parsed values are called.
-TYPES = {"integer": ["BIGINT"], "number": ["BIGINT", "DOUBLE", "DECIMAL"], "string": ["STRING"], "boolean": ["BOOLEAN"],
-         "array": ["ARRAY"], "object": ["OBJECT"]}
 
 
 def _problem(tools: dict[str, dict]) -> str:
-    """SQL for the first thing wrong with a call, or null.  ``tools`` has a JSON schema for each tool."""
-    known = {name: {"types": {k: TYPES[p["type"]] for k, p in s.get("properties", {}).items()}, "required": s.get("required", [])}
-             for name, s in tools.items()}
-    text = json.dumps(known).replace("\\", "\\\\").replace("'", "\\'")
-    schema = f"try_element_at(from_json('{text}', 'map<string,struct<types:map<string,array<string>>,required:array<string>>>'), name)"
-    kind = "regexp_extract(schema_of_variant(args[k]), '^[A-Z]+', 0)"
-    return f"""CASE
-      WHEN {schema} IS NULL THEN 'unknown tool'
-      WHEN args IS NULL THEN 'arguments are not a JSON object'
-      WHEN exists({schema}.required, k -> NOT map_contains_key(args, k)) THEN 'argument missing'
-      WHEN exists(map_keys(args), k -> try_element_at({schema}.types, k) IS NULL) THEN 'argument unknown'
-      WHEN exists(map_keys(args), k -> NOT array_contains({schema}.types[k], {kind})) THEN 'argument of wrong type' END"""
+    """SQL for the first thing wrong with a call, or null.  ``tools`` has a JSON schema for each tool.
+
+    A tool takes no arguments but its properties, unless its schema has ``additionalProperties``.
+    """
+    cases = []
+    for name, schema in tools.items():
+        own = {k: v for k, v in schema.items() if (k, v) != ("type", "object")}  # arguments that aren't one have a problem already
+        problem = json_schema.first_problem({"additionalProperties": False} | own, "parse_json(arguments)", "args")
+        cases.append(f"WHEN {json_schema.quoted(name)} THEN {problem}")
+    known = ", ".join(map(json_schema.quoted, tools)) or "NULL"
+    return f"""CASE WHEN NOT coalesce(name IN ({known}), false) THEN 'unknown tool'
+      WHEN args IS NULL THEN 'arguments are not a JSON object' ELSE CASE name {' '.join(cases) or 'WHEN NULL THEN NULL'} END END"""
 
 
 def link(messages: DataFrame, tools: dict[str, dict]) -> DataFrame:

@@ -1,5 +1,7 @@
 import json
 
+import pytest
+
 from quadforge.llm import tool_calls
 
 TOOLS = {"find": {"properties": {"q": {"type": "string"}, "n": {"type": "integer"}, "o": {"type": "object"}}, "required": ["q"]}}
@@ -41,3 +43,26 @@ def test_an_id_used_in_every_turn_links_each_call_to_its_own_result(spark):
     got = tool_calls.link(spark.createDataFrame(rows, ROWS), TOOLS).collect()
     assert sorted((r.turn, r.result_turn, r.problem, json.loads(r.json)["result"]) for r in got) == [
         (t, t + 1, None, f"answer {t}") for t in (0, 2, 4)]
+
+
+def test_arguments_are_checked_against_the_whole_schema(spark):
+    point = {"type": "object", "properties": {"x": {"type": "number", "minimum": 0}}, "required": ["x"], "additionalProperties": False}
+    tools = {"draw": {"type": "object", "properties": {
+        "unit": {"enum": ["mm", "it's", 1, None]}, "points": {"type": "array", "items": point, "maxItems": 2}, "any": {}, "size": {"type": ["integer", "null"]},
+        "code": {"type": "string", "pattern": r"^\d+$", "minLength": 2}, "way": {"anyOf": [{"type": "boolean"}, {"type": "integer", "exclusiveMaximum": 5}]},
+        "one": {"oneOf": [{"type": "integer"}, {"minimum": 3}]}, "no": {"not": {"type": "string"}}, "set": {"uniqueItems": True}}}}
+    cases = [
+        ({}, None), ({"unit": "mm"}, None), ({"unit": "it's"}, None), ({"unit": None}, None), ({"unit": 1.0}, None), ({"unit": "cm"}, "argument value not allowed"),
+        ({"points": [{"x": 1}, {"x": 0.5}]}, None), ({"points": [{"x": 1}, {"x": -0.5}]}, "argument out of range"), ({"points": [{}]}, "argument missing"),
+        ({"points": [{"x": 1, "y": 1}]}, "argument unknown"), ({"points": [{"x": "1"}]}, "argument of wrong type"), ({"points": [{"x": 1}] * 3}, "argument of wrong length"),
+        ({"points": [3]}, "argument of wrong type"), ({"any": [1, {}]}, None), ({"size": None}, None), ({"size": 2.0}, None), ({"size": 2.5}, "argument of wrong type"),
+        ({"code": "12"}, None), ({"code": "1"}, "argument of wrong length"), ({"code": "1x"}, "argument of wrong form"), ({"way": True}, None), ({"way": 4}, None),
+        ({"way": 5}, "argument value not allowed"), ({"one": 2}, None), ({"one": 4}, "argument value not allowed"), ({"no": 1}, None),
+        ({"no": ""}, "argument value not allowed"), ({"set": [1, 2]}, None), ({"set": [1, 1]}, "argument value not allowed"), ({"other": 1}, "argument unknown"),
+    ]
+    # Made-up chat turns.
+    rows = [(i, 0, "assistant", call(("a", "draw", a)), "", "") for i, (a, _) in enumerate(cases)]
+    got = dict(tool_calls.link(spark.createDataFrame(rows, ROWS), tools).select("conv_id", "problem").collect())
+    assert [(a, got[i]) for i, (a, _) in enumerate(cases)] == [(a, p or "no result") for a, p in cases]
+    with pytest.raises(ValueError, match="unsupported JSON schema keywords: \\$ref"):
+        tool_calls.link(spark.createDataFrame(rows, ROWS), {"draw": {"properties": {"a": {"$ref": "#/b"}}}})
