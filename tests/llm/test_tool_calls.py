@@ -66,3 +66,17 @@ def test_arguments_are_checked_against_the_whole_schema(spark):
     assert [(a, got[i]) for i, (a, _) in enumerate(cases)] == [(a, p or "no result") for a, p in cases]
     with pytest.raises(ValueError, match="unsupported JSON schema keywords: \\$ref"):
         tool_calls.link(spark.createDataFrame(rows, ROWS), {"draw": {"properties": {"a": {"$ref": "#/b"}}}})
+
+
+def test_results_recorded_too_early_come_after_their_calls(spark):
+    # Made-up chat turns.
+    answer = lambda i, text: json.dumps({"tool_call_id": i, "content": text})
+    rows = [(1, 1, "tool", answer("a", "early")), (1, 2, "assistant", call(("a", "find", {"q": "x"}), ("b", "find", {"q": "y"}))),
+            (1, 2, "tool", answer("b", "same turn")), (1, 3, "assistant", call(("a", "find", {"q": "z"}))), (1, 4, "tool", answer("a", "in time")),
+            (2, 1, "tool", answer("a", "early")), (2, 2, "assistant", call(("a", "find", {"q": "x"}))), (2, 3, "tool", answer("a", "in time"))]
+    got = tool_calls.link(spark.createDataFrame([(*r, "", "") for r in rows], ROWS), TOOLS).collect()
+    assert sorted((r.conv_id, r.turn, r.id, r.problem or "", json.loads(r.json)["result"]) for r in got) == [
+        (1, 2, "a", "", "early"), (1, 2, "b", "", "same turn"), (1, 3, "a", "", "in time"),
+        (2, 1, "a", "call already answered", "early"), (2, 2, "a", "", "in time")]
+    events = [(p, n) for r in got if r.conv_id == 1 for p, n in ((r.position, f"call {r.id}"), (r.result_position, f"result {r.id}"))]
+    assert [n for _, n in sorted(events)] == ["call a", "call b", "result a", "result b", "call a", "result a"]
