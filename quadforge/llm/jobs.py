@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ..session import new_output_dir
 from ..sources.tables import read_table
-from . import decontaminate, lm_scoring, mixing, quality_classifier, quality_rules, secret_scan, simhash, token_files, warc
+from . import decontaminate, lm_scoring, merkle, mixing, quality_classifier, quality_rules, secret_scan, simhash, token_files, warc
 from .text import documents, stored, word_count
 
 
@@ -137,3 +137,20 @@ def score_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     model = lm_scoring.fit(training, counts, tokenizer_file("word_bpe_49k.json"))
     return lm_scoring.score(docs, counts, model, ["doc_id", "held_out"]).select(
         "doc_id", "held_out", "n_tokens", "n_known", F.lit(model.total).cast("long").alias("train_tokens"), "base_score", "score")
+
+
+def prove_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's proof in a Merkle manifest of all documents, tried on a copy in which some were changed.
+
+    The manifest has a tree for each language.  About a seventh of the documents, picked by a checksum of their
+    ids, are checked with one character more than they have, so they must fail.
+    """
+    docs = documents(spark, data_dir)
+    leaf = lambda n_chars: merkle.digest(F.col("doc_id"), F.col("source"), F.col("lang"), n_chars, F.col("text"))
+    changed = F.expr("crc32(CAST(doc_id AS string)) % 7 = 0 AND n_chars IS NOT NULL")
+    leaves = docs.select("doc_id", "lang", leaf(F.col("n_chars")).alias("leaf"),
+                         F.when(changed, leaf(F.col("n_chars") + 1)).alias("changed_leaf"))
+    proofs = merkle.prove(leaves, "leaf", "lang", ["doc_id"])
+    found = merkle.folded(F.coalesce("row.changed_leaf", "row.leaf"), F.col("path"))
+    return proofs.select("row.doc_id", "row.leaf", "subroot", "root", F.sha2(merkle.siblings(F.col("path")), 256).alias("proof_sha256"),
+                         found.alias("folded_root")).withColumn("verified", F.col("folded_root") == F.col("root"))
