@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ..session import new_output_dir
 from ..sources.tables import read_table
-from . import decontaminate, lm_scoring, merkle, mixing, quality_classifier, quality_rules, secret_scan, simhash, token_files, warc
+from . import decontaminate, lexical_search, lm_scoring, merkle, mixing, quality_classifier, quality_rules, secret_scan, simhash, token_files, warc
 from .text import documents, stored, word_count
 
 
@@ -154,3 +154,9 @@ def prove_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     found = merkle.folded(F.coalesce("row.changed_leaf", "row.leaf"), F.col("path"))
     return proofs.select("row.doc_id", "row.leaf", "subroot", "root", F.sha2(merkle.siblings(F.col("path")), 256).alias("proof_sha256"),
                          found.alias("folded_root")).withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def search_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 50 documents closest in words to each benchmark item."""
+    index = lexical_search.build_index(documents(spark, data_dir))
+    return lexical_search.search(index, read_table(spark, data_dir, "benchmark"), k=50)
