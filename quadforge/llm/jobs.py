@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from ..session import new_output_dir
 from ..sources.tables import read_table
-from . import decontaminate, lexical_search, lm_scoring, merkle, mixing, quality_classifier, quality_rules, secret_scan, simhash, token_files, warc
+from . import (decontaminate, lexical_search, lm_scoring, merkle, mixing, page_text, quality_classifier, quality_rules, secret_scan, simhash,
+               token_files, warc)
 from .text import documents, stored, word_count
 
 
@@ -160,3 +161,9 @@ def search_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 50 documents closest in words to each benchmark item."""
     index = lexical_search.build_index(documents(spark, data_dir))
     return lexical_search.search(index, read_table(spark, data_dir, "benchmark"), k=50)
+
+
+def extract_page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every page, and its size."""
+    texts = page_text.extract(read_table(spark, data_dir, "pages"), ["page_id", "url"])
+    return texts.withColumn("n_chars", F.length("text").cast("long"))
