@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.terms import canonical
-from ..operators import updates
+from ..operators import history, updates
 from ..operators.store import canonical_quads
 from ..sinks.text import quad_block, statement_line
 from ..sources.tables import read_table
@@ -138,13 +138,28 @@ def write_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
         *updates.QUAD, "writers", "winner", (F.col("winner_op") == "add").alias("present"))
 
 
+def statement_lifetimes(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """When each statement entered and left the store; writes the table and returns it."""
+    events = updates.committed_events(_changes(spark, data_dir), _outcomes(spark, data_dir))
+    stays = history.lifetimes(_base(spark, data_dir), events)
+    return write_and_read(stays, spark, "statement_lifetimes", "lifetimes", out_dir)
+
+
+def graph_size_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The number of statements in each graph of the base, and after every commit that changed it."""
+    sizes = history.graph_sizes(statement_lifetimes(spark, data_dir))
+    ended = _outcomes(spark, data_dir).where("outcome = 'commit'").groupBy("end_seq").agg(F.min("ended_at").alias("committed_at"))
+    return sizes.join(ended, "end_seq", "left").select("end_seq", "committed_at", "g", "statements")
+
+
 # -- update requests ---------------------------------------------------------
 
 def committed_commands(changes: DataFrame, outcomes: DataFrame) -> DataFrame:
     """One row per command of a committed transaction: (txn, end, seq, rank, op, g, blocks).
 
-    ``blocks`` holds the call's distinct statement blocks sorted by text; a
-    clear has none.  Transactions with a blank node in a remove or a clear of
+    ``blocks`` holds the call's distinct statement blocks sorted by text, or the
+    text of a clear.  Rows that lack a term give no block, so a call can be left
+    without any; it has no text then.  Transactions with a blank node in a remove or a clear of
     a blank-node graph are left out (see :func:`unwritable_transactions`).
     """
     ends = updates.committed_ends(outcomes)
@@ -185,7 +200,7 @@ def update_scripts(changes: DataFrame, outcomes: DataFrame) -> DataFrame:
     """One ordered update request text per writable committed transaction: ``txn, end_seq, script``."""
     cmds = committed_commands(changes, outcomes)
     cmds = cmds.select("txn", "end", "seq", "rank",
-                       F.concat(command_text(F.col("op"), F.array_join("blocks", "")), F.lit("; ")).alias("cmd"))
+                       F.when(F.size("blocks") > 0, F.concat(command_text(F.col("op"), F.array_join("blocks", "")), F.lit("; "))).alias("cmd"))
     return cmds.groupBy("txn").agg(
         F.min("end").alias("end_seq"),
         F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("seq", "rank", "cmd"))),
@@ -227,7 +242,7 @@ def split_update_scripts(spark: SparkSession, data_dir: str, max_blocks: int = 1
     """
     changes, outcomes = _changes(spark, data_dir), _outcomes(spark, data_dir)
     # One call can hold several clears, which only their texts tell apart.
-    cmds = committed_commands(changes, outcomes).withColumn(
+    cmds = committed_commands(changes, outcomes).where(F.size("blocks") > 0).withColumn(
         "clear", F.when(F.col("op").isin("add", "remove"), F.lit("")).otherwise(F.col("blocks")[0]))
     # Cut every command into pieces of at most max_blocks blocks.
     pieces = cmds.select(

@@ -386,7 +386,7 @@ def test_update_scripts(spark, sf001):
             bad.add(txn)
         if op == "clear" and g is not None and g.startswith("_:"):
             bad.add(txn)
-        if op in ("add", "remove"):
+        if op in ("add", "remove") and s and p is not None and o:
             line = f"{_term_text(canon(s))} <{p}> {_term_text(canon(o))} . \n"
             if g is not None:
                 name = "urn:nodeid:" + g[2:] if g.startswith("_:") else g

@@ -4,6 +4,7 @@ import os
 from datetime import datetime
 
 import duckdb
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -178,14 +179,16 @@ def _lines(text):
     return sorted(line for line in text.split("\n") if line.endswith(" . "))
 
 
-def test_split_requests_respect_the_bound(spark, sf001):
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_split_requests_respect_the_bound(spark, folder):
+    sf001 = os.path.join(os.environ["TEST_DATA_DIR"], folder)
     whole = {r["txn"]: r["script"] for r in changelog.export_update_scripts(spark, sf001).collect()}
     for bound in (1000, 3):
         parts = changelog.split_update_scripts(spark, sf001, max_blocks=bound)
         by_txn = {}
         for r in parts.orderBy("txn", "request").collect():
             by_txn.setdefault(r["txn"], []).append(r["script"])
-        assert set(by_txn) == set(whole)
+        assert set(by_txn) == {txn for txn, script in whole.items() if script}
         for txn, scripts in by_txn.items():
             assert all(len(_lines(sc)) <= bound for sc in scripts)
             assert _lines("".join(scripts)) == _lines(whole[txn])
