@@ -18,7 +18,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.terms import TERM_TYPE, Term, as_var, iri, iri_sql, sql_literal, term_equals_sql
+from ..functions.terms import TERM_DDL, TERM_TYPE, Term, as_var, iri, iri_sql, sql_literal, term_equals_sql
 
 
 def _pred_const(p):
@@ -128,25 +128,82 @@ def shared_variables(left: DataFrame, right: DataFrame) -> list[str]:
     return [c for c in left.columns if c in right.columns]
 
 
-def join_solutions(left: DataFrame, right: DataFrame, how: str = "inner") -> DataFrame:
-    """Join solutions on their shared variables (always bound on both sides)."""
-    shared = shared_variables(left, right)
-    if not shared:
-        if how in ("left_semi", "left_anti"):  # all that counts is whether the right side has any solution
-            return left.join(right.select(F.lit(1).alias("_any")).limit(1), on=F.lit(True), how=how)
-        return left.join(right, on=F.lit(True), how=how)
-    return left.join(right, on=shared, how=how)
+def _cases(left: DataFrame, right: DataFrame, comparing: bool) -> list[tuple[Column, list[tuple[Column, list[str]]]]]:
+    """Parts of the left side by which shared variables are bound, each with the parts of the right side to join.
+
+    An unbound variable is compatible with any value, so it isn't compared: every pair of parts comes with the
+    variables bound in both.  A variable that can't be null by its schema doesn't split its side, so solutions
+    straight from patterns are joined whole.
+    """
+    parts = [(F.lit(True), [(F.lit(True), [])])]
+    for v in shared_variables(left, right):
+        bound, right_null = F.col(v).isNotNull(), right.schema[v].nullable
+
+        def compared(others):
+            same = [(b & bound if right_null else b, [*names, v]) for b, names in others]
+            return same + [(b & ~bound, names) for b, names in others] if right_null else same
+
+        if left.schema[v].nullable:
+            parts = [part for a, others in parts for part in ((a & bound, compared(others)), (a & ~bound, others))]
+        else:
+            parts = [(a, compared(others)) for a, others in parts]
+    return [(a, [(b, names) for b, names in others if names or not comparing]) for a, others in parts]
+
+
+def join_solutions(left: DataFrame, right: DataFrame, how: str = "inner", cond: Column | None = None,
+                   comparing: bool = False) -> DataFrame:
+    """Join solutions that agree on their shared variables; an unbound one agrees with any value.
+
+    ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``.  Both sides are split by which shared
+    variables are bound, so every part is an equi-join.  A variable unbound on the left takes the right side's
+    value.  ``cond`` must hold too, over the variables of both sides.  With ``comparing``, solutions that have no
+    bound variable in common don't match.
+    """
+    shared, cases = shared_variables(left, right), _cases(left, right, comparing)
+    out = []
+    if how == "left" and len(cases) == len(cases[0][1]) == 1:
+        return _joined(left, right, shared, shared, cond, "left")
+    for a, others in cases:
+        rest = left.where(a) if len(cases) > 1 else left
+        for b, names in others:
+            part = right.where(b)
+            if how in ("inner", "left"):
+                out.append(_joined(rest, part, names, shared, cond, "inner"))
+                continue
+            if how == "left_semi":  # what has no match yet goes on to the next part, so nothing is returned twice
+                out.append(_joined(rest, part, names, shared, cond, "left_semi"))
+            if how == "left_anti" or len(others) > 1:
+                rest = _joined(rest, part, names, shared, cond, "left_anti")
+        if how == "left_anti":
+            out.append(rest)
+    if how == "left":
+        out.append(join_solutions(left, right, "left_anti", cond))
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), out) if out else left.limit(0)
+
+
+def _joined(left: DataFrame, right: DataFrame, names: list[str], shared: list[str], cond: Column | None, how: str) -> DataFrame:
+    """One case of a join: equal on ``names``; of the other ``shared`` variables one side at most is bound."""
+    only_match = how in ("left_semi", "left_anti")
+    if cond is None and only_match:
+        right = right.select(*names).distinct() if names else right.select(F.lit(1).alias("_any")).limit(1)
+        return left.join(right, on=names or F.lit(True), how=how)
+    if cond is None and set(names) == set(shared):
+        return left.join(right, on=names or F.lit(True), how=how)
+    other = right.select(*[F.col(c).alias(f"__r_{c}") if c in shared else F.col(c) for c in right.columns])
+    equal = reduce(lambda a, b: a & b, [F.col(c) == F.col(f"__r_{c}") for c in names], F.lit(True))
+    out = left.join(other, on=equal if cond is None else equal & cond, how=how)
+    if only_match:
+        return out
+    merged = {c: F.coalesce(c, f"__r_{c}").alias(c) for c in shared if c not in names}
+    return out.select(*[merged.get(c, F.col(c)) for c in out.columns if not c.startswith("__r_")])
 
 
 def optional(left: DataFrame, right: DataFrame, cond: Column | None = None) -> DataFrame:
-    """OPTIONAL: extend rows where the right side matches, keep the rest."""
-    shared = shared_variables(left, right)
-    if cond is None:
-        return join_solutions(left, right, "left")
-    r = right.select(*[F.col(c).alias(f"__r_{c}") if c in shared else F.col(c) for c in right.columns])
-    on = reduce(lambda a, b: a & b, [F.col(c) == F.col(f"__r_{c}") for c in shared], F.lit(True)) & cond
-    out = left.join(r, on=on, how="left")
-    return out.drop(*[f"__r_{c}" for c in shared])
+    """OPTIONAL: extend rows where the right side matches, keep the rest.
+
+    ``cond`` sees shared variables as the left side has them.
+    """
+    return join_solutions(left, right, "left", cond)
 
 
 def union(*solutions: DataFrame) -> DataFrame:
@@ -154,27 +211,19 @@ def union(*solutions: DataFrame) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), solutions)
 
 
-def _shared_part(left: DataFrame, right: DataFrame) -> DataFrame:
-    shared = shared_variables(left, right)
-    return right.select(*shared).distinct() if shared else right
-
-
 def exists(left: DataFrame, right: DataFrame) -> DataFrame:
-    """FILTER EXISTS as a semi join on shared variables."""
-    return join_solutions(left, _shared_part(left, right), "left_semi")
+    """FILTER EXISTS: keep solutions that agree with one of the right side."""
+    return join_solutions(left, right, "left_semi")
 
 
 def not_exists(left: DataFrame, right: DataFrame) -> DataFrame:
-    """FILTER NOT EXISTS as an anti join on shared variables."""
-    return join_solutions(left, _shared_part(left, right), "left_anti")
+    """FILTER NOT EXISTS: keep solutions that agree with none of the right side."""
+    return join_solutions(left, right, "left_anti")
 
 
 def minus(left: DataFrame, right: DataFrame) -> DataFrame:
-    """MINUS: with no shared variable nothing is removed."""
-    shared = shared_variables(left, right)
-    if not shared:
-        return left
-    return left.join(right.select(*shared).distinct(), on=shared, how="left_anti")
+    """MINUS: drop solutions that agree with one of the right side and have a bound variable in common with it."""
+    return join_solutions(left, right, "left_anti", comparing=True)
 
 
 def filter_solutions(df: DataFrame, cond: Column) -> DataFrame:
@@ -190,29 +239,11 @@ def extend(df: DataFrame, var: str, expr: Column) -> DataFrame:
 def values(df: DataFrame, variables: list[str], rows: list[tuple]) -> DataFrame:
     """Join with an inline table; a None cell (UNDEF) matches anything.
 
-    Rows are grouped by which cells they define; each group is an equi-join
-    on its defined variables with a broadcast of that group's rows (their
-    number is fixed by the caller, not by the data), and the groups are
-    unioned.  A solution matching two rows appears twice, as in SPARQL.
+    A solution matching two rows appears twice, as in SPARQL.
     """
-    spark = df.sparkSession
-    groups: dict[tuple, list] = {}
-    for row in rows:
-        defined = tuple(v for v, x in zip(variables, row) if x is not None)
-        groups.setdefault(defined, []).append([x for x in row if x is not None])
-    parts = []
-    for defined, cells in groups.items():
-        if not defined:
-            parts.extend([df] * len(cells))
-            continue
-        schema = ", ".join(f"`{v}` struct<kind:string,lex:string,datatype:string,lang:string>" for v in defined)
-        inline = spark.createDataFrame(
-            [tuple(c.as_tuple() if isinstance(c, Term) else c for c in cell) for cell in cells], schema
-        )
-        parts.append(df.join(F.broadcast(inline), on=list(defined), how="inner"))
-    if not parts:
-        return df.limit(0)
-    return reduce(lambda a, b: a.unionByName(b), parts)
+    schema = ", ".join(f"`{v}` {TERM_DDL}" for v in variables)
+    cells = [tuple(c.as_tuple() if isinstance(c, Term) else c for c in row) for row in rows]
+    return join_solutions(df, df.sparkSession.createDataFrame(cells, schema))
 
 
 def aggregate(df: DataFrame, keys: list[str], aggs: dict, having: Column | None = None) -> DataFrame:

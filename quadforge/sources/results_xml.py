@@ -35,13 +35,16 @@ RESULTS_XML_SCHEMA = (
 XML_OPTIONS = {"ignoreSurroundingSpaces": "false", "mode": "PERMISSIVE",
                "columnNameOfCorruptRecord": "_corrupt_record"}
 
-# Root element check: an optional declaration, then <sparql> in the results namespace (the default one or
-# with a prefix), and nothing but white space after its end tag.
+# Root element check: an optional declaration and document type, then <sparql> in the results namespace (the
+# default one or with a prefix, which is group 4), and nothing but white space after it.
+_ATTRIBUTES = r"""(?:[^<>"']|"[^"]*"|'[^']*')*"""
 ROOT_RE = (
-    r"^\uFEFF?\s*(<\?xml\s[^>]*\?>)?\s*(<sparql(\s[^>]*)?\sxmlns|<([\w.-]+):sparql(\s[^>]*)?\sxmlns:\4)"
-    r"\s*=\s*(\"http://www\.w3\.org/2005/sparql-results#\"|'http://www\.w3\.org/2005/sparql-results#')[^>]*>"
+    r"^\uFEFF?\s*(<\?xml\s[^>]*\?>)?\s*(?:<!DOCTYPE\s(?:[^<>\[\]\"']|\"[^\"]*\"|'[^']*'|\[[^\]]*\])*>\s*)?"
+    rf"(<sparql(\s{_ATTRIBUTES})?\sxmlns|<([\w.-]+):sparql(\s{_ATTRIBUTES})?\sxmlns:\4)"
+    r"\s*=\s*(\"http://www\.w3\.org/2005/sparql-results#\"|'http://www\.w3\.org/2005/sparql-results#')"
+    rf"(?:\s{_ATTRIBUTES})?>"
 )
-END_RE = r"</([\w.-]+:)?sparql\s*>\s*$"
+END_RE = rf"</([\w.-]+:)?sparql\s*>\s*$|{ROOT_RE}(?<=/>)\s*$"
 BOOLEAN_RE = r"<boolean[\s/>]"
 # Comments and processing instructions, but for the declaration; CDATA sections are matched to be kept.
 _REMARKS_RE = r"(?s)(<!\[CDATA\[.*?\]\]>)|<!--.*?-->|<\?(?!xml\s).*?\?>"

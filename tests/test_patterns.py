@@ -245,3 +245,29 @@ def test_salted_join_equals_plain_join(spark):
     want = left.join(right, on="mid")
     assert sorted(got.select("x", "mid", "z").collect()) == sorted(want.select("x", "mid", "z").collect())
     assert got.count() == 1800 * 5 + 200
+
+
+def _agree(a, b):
+    return all(a[v] is None or b[v] is None or a[v] == b[v] for v in a.keys() & b.keys())
+
+
+def test_unbound_variables_agree_with_any_value(spark):
+    """Every join against a pairwise comparison, with either or both shared variables unbound on either side."""
+    term = lambda x: None if x is None else _iri(x)
+    cells = [(x, y) for x in ("a", "b", None) for y in ("a", None)]
+    lefts = [{"x": x, "y": y, "l": str(i)} for i, (x, y) in enumerate([*cells, ("a", "a")])]
+    rights = [{"x": x, "y": y, "r": str(i)} for i, (x, y) in enumerate([("a", "a"), ("a", "b"), (None, "c"), ("c", None)])]
+    for right in (rights, rights[:2], [*rights, {"x": None, "y": None, "r": "9"}], []):
+        make = lambda rows, names: spark.createDataFrame([tuple(term(r[n]) for n in names) for r in rows], ", ".join(f"{n} {TERM}" for n in names))
+        left_df, right_df = make(lefts, "xyl"), make(right, "xyr")
+        plain = lambda df: sorted(tuple(str(r[n].lex if r[n] else None)[10:] for n in "xylr" if n in df.columns) for r in df.collect())
+        want = lambda rows, names: sorted(tuple(str(None if r.get(n) is None else "http://ex/" + r[n])[10:] for n in names) for r in rows)
+        pairs = [(a, b) for a in lefts for b in right if _agree(a, b)]
+        merged = [{**b, **{k: v for k, v in a.items() if v is not None}} for a, b in pairs]
+        alone = [a for a in lefts if not any(a is x for x, _ in pairs)]
+        common = [a for a, b in pairs if any(a[v] is not None and b[v] is not None for v in "xy")]
+        assert plain(patterns.join_solutions(left_df, right_df)) == want(merged, "xylr")
+        assert plain(patterns.optional(left_df, right_df)) == want(merged + alone, "xylr")
+        assert plain(patterns.not_exists(left_df, right_df)) == want(alone, "xyl")
+        assert plain(patterns.exists(left_df, right_df)) == want([a for a in lefts if a not in alone], "xyl")
+        assert plain(patterns.minus(left_df, right_df)) == want([a for a in lefts if not any(a is x for x in common)], "xyl")
