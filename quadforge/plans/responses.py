@@ -11,17 +11,21 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.terms import canonical
+from ..operators.entities import has_text
 from ..operators.mapping import typed_value
 from ..operators.store import canonical_quads
 from ..operators.updates import QUAD
 from ..sinks import results as sink
+from ..sinks.documents import write_documents
+from ..sources import result_files
 from ..sources import results_xml as rx
 from ..sources.tables import read_table
 from ..session import checkpoint
+from . import changelog
 from .base import new_output_dir, raw_quads, write_and_read, write_table
 
 
@@ -150,6 +154,39 @@ def export_results_json(spark: SparkSession, data_dir: str) -> DataFrame:
     return maps.select("resp_id", "pos", F.to_json(obj).alias("line"))
 
 
+def load_result_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Store every reply's document as a file, then load the files, whatever their kind, into one table.
+
+    Files that can't be decoded go to a quarantine table with their name and reason.
+    """
+    base = out_dir or new_output_dir(spark, "load_result_files")
+    replies = read_table(spark, data_dir, "responses").where("status = 200")
+    write_documents(replies.withColumn("name", F.concat("resp_id", F.lit(".xml"))), f"{base}/documents", "name", "body")
+    decoded = checkpoint(result_files.decode_documents(result_files.documents(spark, f"{base}/documents")), spark)
+    rejected = decoded.where("reason IS NOT NULL").select(F.element_at(F.split("source", "/"), -1).alias("file"), "reason")
+    write_table(rejected, spark, "load_result_files", "quarantine", base)
+    return write_and_read(result_files.result_rows(decoded), spark, "load_result_files", "results", base)
+
+
+def stale_results(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Results of a, b, c replies, read as statements, that the store after all committed changes doesn't hold.
+
+    A blank node agrees with any other, as labels hold only within a reply, and texts of white space agree with the
+    empty text, as decoding empties them.  Both are written alike on both sides, so this is one anti-join.
+    """
+    results = rx.wide_results(decoded(spark, data_dir), ["a", "b", "c"])
+    results = results.where("a.kind IN ('iri', 'bnode') AND b.kind = 'iri' AND c IS NOT NULL")
+
+    def alike(t: str) -> Column:
+        no_text = F.expr(f"{t}.kind = 'bnode' OR {t}.kind = 'literal' AND NOT {has_text(f'{t}.lex')}")
+        return canonical(t).withField("lex", F.when(no_text, "").otherwise(F.col(t)["lex"]))
+
+    store = changelog.replay_committed_changes(spark, data_dir)
+    held = store.select(alike("s").alias("_s"), F.col("p").alias("_p"), alike("o").alias("_o")).distinct()
+    compared = results.withColumns({"_s": alike("a"), "_p": F.col("b.lex"), "_o": alike("c")})
+    return compared.join(held, ["_s", "_p", "_o"], "left_anti").drop("_s", "_p", "_o")
+
+
 def import_graph_responses(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Quads from replies of s, p, o, g queries merged into the store; written to a new location."""
     w = rx.wide_results(decoded(spark, data_dir), ["s", "p", "o", "g"])

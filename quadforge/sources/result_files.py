@@ -8,7 +8,7 @@ outputs keep the path beside every value.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..streaming.responses import write_batch
@@ -21,7 +21,15 @@ BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, co
 def documents(spark: SparkSession, path: str) -> DataFrame:
     """One row per file under ``path`` (a folder, file or glob): ``source, body``."""
     files = spark.read.format("binaryFile").load(path)
-    return files.select(F.col("path").alias("source"), F.decode("content", "UTF-8").alias("body"))
+    return files.select(F.col("path").alias("source"), text_of("content").alias("body"))
+
+
+def text_of(content: str) -> Column:
+    """The text of an XML document from its bytes, in the encoding that its first bytes or its declaration give."""
+    start = F.decode(F.substring(content, 1, 200), "ISO-8859-1")
+    declared = F.upper(F.regexp_extract(start, r"""^<\?xml[^>]*\sencoding\s*=\s*["']([^"']+)""", 1))
+    return (F.when(F.hex(F.substring(content, 1, 2)).isin("FEFF", "FFFE"), F.decode(content, "UTF-16"))
+            .when(declared == "ISO-8859-1", F.decode(content, "ISO-8859-1")).otherwise(F.decode(content, "UTF-8")))
 
 
 def decode_documents(docs: DataFrame) -> DataFrame:
@@ -59,6 +67,21 @@ def read_ask_results(spark: SparkSession, path: str) -> DataFrame:
     return dec.select("source", F.coalesce(F.lower("boolean") == "true", F.lit(False)).alias("answer"))
 
 
+def result_rows(decoded: DataFrame) -> DataFrame:
+    """Accepted documents of both kinds as ``file, pos, var, value, answer``.
+
+    A SELECT document has a row for each result and head variable, an ASK document one with its ``answer``.
+    ``file`` is the name of the document's file.
+    """
+    file = F.element_at(F.split("source", "/"), -1).alias("file")
+    asks = decoded.where("reason IS NULL AND form = 'ask'").select(file, (F.lower("boolean") == "true").alias("answer"))
+    selects = rx.accepted_selects(decoded).select(file, F.array_distinct("head").alias("head"), F.posexplode("results").alias("pos", "bindings"))
+    rows = selects.select("file", "bindings", F.col("pos").cast("int").alias("pos"), F.explode("head").alias("var"))
+    rows = rows.select("file", "pos", "var", rx.lookup(F.col("bindings"), F.col("var")).alias("value"))
+    answers = asks.withColumn("answer", F.coalesce("answer", F.lit(False)))
+    return rows.unionByName(answers, allowMissingColumns=True)
+
+
 def rejected_documents(spark: SparkSession, path: str) -> DataFrame:
     """Documents that cannot be decoded, with the first reason that applies."""
     dec = decode_documents(documents(spark, path))
@@ -75,7 +98,7 @@ def stream_results_xml(spark: SparkSession, path: str, out_dir: str, checkpoint_
     checkpoint_dir = checkpoint_dir or f"{out_dir}/_checkpoint"
     stream = (spark.readStream.format("binaryFile").schema(BINARY_FILE_SCHEMA)
               .option("maxFilesPerTrigger", max_files_per_trigger)
-              .load(path).select(F.col("path").alias("source"), F.decode("content", "UTF-8").alias("body")))
+              .load(path).select(F.col("path").alias("source"), text_of("content").alias("body")))
 
     def process(batch: DataFrame, batch_id: int) -> None:
         dec = decode_documents(batch).persist()

@@ -42,7 +42,7 @@ ROOT_RE = (
     r"^\uFEFF?\s*(<\?xml\s[^>]*\?>)?\s*(?:<!DOCTYPE\s(?:[^<>\[\]\"']|\"[^\"]*\"|'[^']*'|\[[^\]]*\])*>\s*)?"
     rf"(<sparql(\s{_ATTRIBUTES})?\sxmlns|<([\w.-]+):sparql(\s{_ATTRIBUTES})?\sxmlns:\4)"
     r"\s*=\s*(\"http://www\.w3\.org/2005/sparql-results#\"|'http://www\.w3\.org/2005/sparql-results#')"
-    rf"(?:\s{_ATTRIBUTES})?>"
+    rf"(?:\s{_ATTRIBUTES}|/)?>"
 )
 END_RE = rf"</([\w.-]+:)?sparql\s*>\s*$|{ROOT_RE}(?<=/>)\s*$"
 BOOLEAN_RE = r"<boolean[\s/>]"
