@@ -16,11 +16,13 @@ Frequent ids get short codes, from their counts over all documents.
 from __future__ import annotations
 
 import os
+import re
 import string
 import zlib
 from collections.abc import Callable, Iterator
 from functools import lru_cache
-from itertools import chain
+from itertools import chain, compress
+from operator import not_
 
 import numpy as np
 import pyarrow as pa
@@ -35,9 +37,10 @@ CHECKPOINT_IDS = 256
 BLOCK_IDS = 1 << 18
 MAX_CODE_BITS = 18
 # Words whose ids a task remembers before it starts afresh.
-REMEMBERED_WORDS = 700_000
+REMEMBERED_WORDS = 1_400_000
 # ASCII punctuation that never joins the letters before it; an apostrophe may.
 _MARKS = string.punctuation.replace("'", "").encode()
+_STOP, _COMMA = re.compile(rb"\.(?=\s)(?<=[a-z]\.)"), re.compile(rb",(?=\s)(?<=[a-z],)")
 
 
 def vocabulary_size(tokenizer_file: str) -> int:
@@ -57,7 +60,7 @@ def word_encoder(tokenizer_file: str, end_id: int | None) -> Callable[[list[byte
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     from tokenizers import Tokenizer
 
-    tokenizer, known, letters = Tokenizer.from_file(tokenizer_file), {}, {}
+    tokenizer, known = Tokenizer.from_file(tokenizer_file), {}
     size = max(tokenizer.get_vocab_size(), 1 + (end_id or 0))
     kind = np.dtype("<u2" if size <= 1 << 16 else "<u4")
     end = np.array([] if end_id is None else [end_id], kind).tobytes()
@@ -76,30 +79,29 @@ def word_encoder(tokenizer_file: str, end_id: int | None) -> Callable[[list[byte
             cuts = [0, *(kind.itemsize * (np.flatnonzero(closes[ids]) + 1)).tolist()]
             raw = ids.tobytes()
             coded = [raw[a:b] for a, b in zip(cuts, cuts[1:])]
-            letters.update(zip(some, coded if len(coded) == len(some) else encode_each(some)))
-
-    def learn(new: set[bytes]) -> None:
-        if len(letters) > REMEMBERED_WORDS:
-            letters.clear()
-        split, other = [], []
-        for word in new:
+            known.update(zip(map(str.encode, some), coded if len(coded) == len(some) else encode_each(some)))
+
+    def learn(new: list[bytes]) -> None:
+        texts = b" ".join(new).decode().split(" ")
+        letters = list(map(str.isalpha, texts))
+        learn_letters(list(compress(texts, letters)))
+        marked, other = [], []
+        for word in compress(new, map(not_, letters)):
             core = word.rstrip(_MARKS)
-            run = core.lower().decode()
-            if run.isalpha():
-                split.append((word, run, word[len(core):].decode()))
-            else:
-                other.append(word)
-        learn_letters(list({run for _, run, _ in split if run not in letters}))
-        marks = {mark for *_, mark in split}
-        tails = dict(zip(marks, encode_each(list(marks))))
-        known.update((word, letters[run] + tails[mark]) for word, run, mark in split)
-        known.update(zip(other, encode_each([w.decode() for w in other])))
+            (marked if core.decode().isalpha() else other).append((word, core, word[len(core):]))
+        learn_letters(list({core.decode() for _, core, _ in marked if core not in known}))
+        marks = {mark for *_, mark in marked}
+        tails = dict(zip(marks, encode_each([m.decode() for m in marks])))
+        known.update((word, known[core] + tails[mark]) for word, core, mark in marked)
+        known.update(zip([w for w, *_ in other], encode_each([w.decode() for w, *_ in other])))
 
     def encode(texts: list[bytes]) -> list[np.ndarray]:
         if len(known) > REMEMBERED_WORDS:
             known.clear()
-        found = [text.split() for text in texts]
-        learn(set(chain.from_iterable(found)).difference(known))
+        # A full stop or comma after a letter is a piece of its own, so most words are learnt without it.
+        found = [_COMMA.sub(b" ,", _STOP.sub(b" .", text.lower())).split() for text in texts]
+        if new := list(set(chain.from_iterable(found)).difference(known)):
+            learn(new)
         get = known.__getitem__
         return [np.frombuffer(b"".join(map(get, words)) + end, kind) for words in found]
 
