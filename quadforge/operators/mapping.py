@@ -8,8 +8,6 @@ and the Parquet scan reads only the key and that one column.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -76,13 +74,13 @@ def to_quads(df: DataFrame, table: str, key: str | None = None, foreign_keys: di
     The subject is ``<prefix><table>:<key>`` with ``key`` the first column by
     default; each other non-null column gives ``<prefix><column>``.  Columns
     named in ``foreign_keys`` (column to referenced table) give IRIs of the
-    referenced row instead of literals.
+    referenced row instead of literals.  The table is read once, whatever its width.
     """
     foreign_keys = foreign_keys or {}
     key = key or df.columns[0]
     tz = df.sparkSession.conf.get("spark.sql.session.timeZone", "UTC")
     subject = subject_iri_sql(table, f"`{key}`", prefix)
-    parts = []
+    pairs = []
     for field in df.schema.fields:
         if field.name == key:
             continue
@@ -90,12 +88,9 @@ def to_quads(df: DataFrame, table: str, key: str | None = None, foreign_keys: di
             obj = subject_iri_sql(foreign_keys[field.name], f"`{field.name}`", prefix)
         else:
             obj = value_term_sql(field.name, field.dataType, tz)
-        parts.append(
-            df.where(f"`{field.name}` IS NOT NULL").selectExpr(
-                f"{sql_literal(graph)} AS g", f"{subject} AS s", f"{sql_literal(prefix + field.name)} AS p", f"{obj} AS o"
-            )
-        )
-    return reduce(lambda a, b: a.unionByName(b), parts)
+        pairs.append(f"named_struct('p', {sql_literal(prefix + field.name)}, 'o', CASE WHEN `{field.name}` IS NOT NULL THEN {obj} END)")
+    rows = df.selectExpr(f"{subject} AS s", f"inline(array({', '.join(pairs)})) AS (p, o)").where("o IS NOT NULL")
+    return rows.selectExpr(f"{sql_literal(graph)} AS g", "s", "p", "o")
 
 
 def typed_value_sql(t: str, target: str) -> str:

@@ -18,7 +18,9 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.terms import TERM_DDL, TERM_TYPE, Term, as_var, iri, iri_sql, sql_literal, term_equals_sql
+from ..functions import xsd
+from ..functions.terms import TERM_DDL, TERM_TYPE, XSD, Term, as_var, iri, iri_sql, sql_literal, term_equals_sql, term_sql
+from .mapping import double_lex_sql
 
 
 def _pred_const(p):
@@ -246,6 +248,18 @@ def values(df: DataFrame, variables: list[str], rows: list[tuple]) -> DataFrame:
     return join_solutions(df, df.sparkSession.createDataFrame(cells, schema))
 
 
+def _total_sql(func: str, dt: str, lex: str, distinct: str) -> str:
+    """SQL of the ``sum`` or ``avg`` of a group's numeric literals as a term of the widest type among them."""
+    kind = f"CASE WHEN coalesce({xsd.lexical_valid_sql(dt, lex)}, false) THEN {xsd.numeric_kind_sql(dt)} END"
+    whole = f"try_sum({distinct}CASE WHEN {kind} = 'integer' THEN try_cast({lex} AS decimal(38,0)) END)"
+    exact = f"try_{func}({distinct}CASE WHEN {kind} IN ('integer', 'decimal') THEN try_cast({lex} AS decimal(38,12)) END)"
+    double = f"{func}({distinct}{xsd.numeric_value_sql(dt, lex)})"
+    literal = lambda text, name: term_sql("'literal'", text, sql_literal(XSD + name))
+    is_whole = "" if func == "avg" else f"WHEN every({kind} = 'integer') THEN {literal(f'CAST({whole} AS string)', 'integer')} "
+    return (f"CASE WHEN count({kind}) = 0 THEN NULL WHEN some({kind} IN ('double', 'float')) THEN {literal(double_lex_sql(double), 'double')} "
+            f"{is_whole}ELSE {literal(xsd.canonical_decimal_sql(f'CAST({exact} AS string)'), 'decimal')} END")
+
+
 def aggregate(df: DataFrame, keys: list[str], aggs: dict, having: Column | None = None) -> DataFrame:
     """GROUP BY with SPARQL aggregates.
 
@@ -253,12 +267,11 @@ def aggregate(df: DataFrame, keys: list[str], aggs: dict, having: Column | None
     ``(function, variable, options)``, with function one of ``count``,
     ``sum``, ``avg``, ``min``, ``max``, ``sample`` or ``group_concat`` and
     options ``distinct`` (bool) and ``separator`` (str).  ``count`` of ``"*"``
-    counts solutions.  Numeric aggregates read literal values as doubles;
+    counts solutions.  ``sum`` and ``avg`` give a literal: exact for integers and
+    decimals, a double if any value is one, unbound if there are no numbers.
     ``min``/``max`` compare terms by value, as :func:`by_value` does.  Grouping is one shuffle
     with partial aggregation on the map side.
     """
-    from ..functions import xsd
-
     out = []
     for name, spec in aggs.items():
         func, var = spec[0], spec[1]
@@ -271,8 +284,7 @@ def aggregate(df: DataFrame, keys: list[str], aggs: dict, having: Column | None
             else:
                 out.append((F.count_distinct(col) if distinct else F.count(col)).alias(name))
         elif func in ("sum", "avg"):
-            value = xsd.numeric_value_sql(f"`{var}`.datatype", f"`{var}`.lex")
-            out.append(F.expr(f"{func}({'DISTINCT ' if distinct else ''}{value})").alias(name))
+            out.append(F.expr(_total_sql(func, f"`{var}`.datatype", f"`{var}`.lex", "DISTINCT " if distinct else "")).alias(name))
         elif func in ("min", "max"):
             # An unbound value is no candidate: a null order is skipped.
             order = F.when(col.isNotNull(), by_value(var))
@@ -293,8 +305,6 @@ def by_value(var: str) -> Column:
 
     Use it in :func:`order_slice`, with ``.desc()`` for the reverse order.
     """
-    from ..functions import xsd
-
     return F.expr(xsd.value_order_sql(f"`{var}`"))
 
 

@@ -18,9 +18,6 @@ QUAD = ["g", "s", "p", "o"]
 # then removes, then adds.
 OP_RANK = {"clear_all": 0, "clear": 0, "remove": 1, "add": 2}
 
-# Above this many graphs, copies into graphs join a table instead of an inline array.
-MAX_INLINE_GRAPHS = 10_000
-
 
 def op_rank(op: Column) -> Column:
     return F.when(op.isin("clear", "clear_all"), 0).when(op == "remove", 1).when(op == "add", 2)
@@ -67,19 +64,14 @@ def assign_graphs(quads: DataFrame, graphs) -> DataFrame:
     """Copy every statement into each given graph, overriding its own.
 
     ``graphs`` is a list of graph names or a one-column DataFrame of them.  A
-    blank-node graph ``_:label`` becomes ``urn:nodeid:label``.  A list, or a
-    table whose size is checked to be small, is inlined as an array literal
-    and exploded on the executors; a larger table is joined.
+    blank-node graph ``_:label`` becomes ``urn:nodeid:label``.  A table without
+    rows asks for no copies, while an empty list leaves the statements as they are.
+    The result pairs every statement with every graph, which is what is asked for.
     """
     spo = quads.select("s", "p", "o")
     if isinstance(graphs, DataFrame):
-        name = graphs.columns[0]
-        targets = graphs.select(graph_as_iri(F.col(name)).alias("g")).distinct()
-        if targets.limit(MAX_INLINE_GRAPHS + 1).count() > MAX_INLINE_GRAPHS:
-            return spo.crossJoin(targets).select(*QUAD)
-        graphs = [r["g"] for r in targets.collect()]
-        if not graphs:  # a table of targets without rows asks for no copies
-            return quads.select(*QUAD).limit(0)
+        targets = graphs.select(graph_as_iri(F.col(graphs.columns[0])).alias("g")).distinct()
+        return spo.crossJoin(targets).select(*QUAD)
     if not graphs:
         return quads.select(*QUAD)
     arr = F.array(*[F.lit(g) for g in graphs])

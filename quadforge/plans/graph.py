@@ -18,6 +18,7 @@ from ..functions.terms import IRI, RDF_TYPE, RDFS_LABEL, XSD, Literal, canonical
 from ..operators import paths
 from ..operators.mapping import typed_value
 from ..operators.patterns import match, minus, not_exists, optional, union, values
+from ..operators.skew import salted_join
 from ..operators.store import triples
 from .base import CANONICAL_QUADS_SQL, DISTINCT_QUADS_SQL, SPO_SQL, all_triples, raw_quads, v
 
@@ -71,7 +72,7 @@ def likes_triangles(spark: SparkSession, data_dir: str) -> DataFrame:
     yz = e.select(F.col("a").alias("y"), F.col("b").alias("z"))
     zx = e.select(F.col("a").alias("z"), F.col("b").alias("x"))
     kx, ky = _order_key(F.col("x")), _order_key(F.col("y"))
-    paths2 = xy.where(kx < ky).join(yz, on="y").where(_order_key(F.col("x")) < _order_key(F.col("z")))
+    paths2 = salted_join(xy.where(kx < ky), yz, "y").where(_order_key(F.col("x")) < _order_key(F.col("z")))
     paths2 = paths2.where(F.col("y") != F.col("z"))
     return paths2.join(zx, on=["z", "x"], how="left_semi").select("x", "y", "z")
 

@@ -81,7 +81,7 @@ def test_aggregates_and_top_k(spark):
     ages = patterns.match(spo, "?x", "http://ex/age", "?age")
     total = patterns.aggregate(ages, [], {"sum": ("sum", "age"), "names": ("group_concat", "age", {"separator": "|"})})
     row = total.collect()[0]
-    assert row["sum"] == 30.0 and sorted(row["names"].split("|")) == ["+030", "abc"]
+    assert tuple(row["sum"]) == ("literal", "30", XSD + "integer", None) and sorted(row["names"].split("|")) == ["+030", "abc"]
     top = patterns.order_slice(steps, [F.col("x.lex").desc()], limit=1)
     assert top.collect()[0]["x"]["lex"] == "http://ex/west"
 
@@ -271,3 +271,15 @@ def test_unbound_variables_agree_with_any_value(spark):
         assert plain(patterns.not_exists(left_df, right_df)) == want(alone, "xyl")
         assert plain(patterns.exists(left_df, right_df)) == want([a for a in lefts if a not in alone], "xyl")
         assert plain(patterns.minus(left_df, right_df)) == want([a for a in lefts if not any(a is x for x in common)], "xyl")
+
+
+def test_sums_are_exact(spark):
+    rows = [("whole", "9007199254740993", "integer"), ("whole", "+1", "long"), ("whole", "x", "integer"), ("mixed", "0.1", "decimal"),
+            ("mixed", "0.2", "decimal"), ("mixed", "12345678901234567890", "integer"), ("float", "1.5", "float"), ("float", "2", "int"), ("none", "x", "string")]
+    df = spark.createDataFrame([(k, _lit(x, XSD + dt)) for k, x, dt in rows], f"k string, v {TERM}")
+    got = patterns.aggregate(df, ["k"], {"sum": ("sum", "v"), "avg": ("avg", "v")}).collect()
+    read = lambda t: t and (t.lex, t.datatype.removeprefix(XSD))
+    assert {r.k: (read(r["sum"]), read(r["avg"])) for r in got} == {
+        "whole": (("9007199254740994", "integer"), ("4503599627370497.0", "decimal")),
+        "mixed": (("12345678901234567890.3", "decimal"), ("4115226300411522630.1", "decimal")),
+        "float": (("3.5E0", "double"), ("1.75E0", "double")), "none": (None, None)}
