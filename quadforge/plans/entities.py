@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ..functions.terms import RDFS_LABEL
+from ..functions.terms import RDFS_LABEL, XSD_INTEGER
 from ..operators import entities
+from ..operators.shapes import Shape, violations
 from ..operators.store import distinct_quads, triples
 from ..session import checkpoint
 from .base import all_triples, raw_quads, v, write_and_read
@@ -27,3 +28,18 @@ def search_documents(spark: SparkSession, data_dir: str, out_dir: str | None = N
 def infer_missing_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every subject's classes, and the class that its other statements suggest."""
     return entities.suggest_classes(checkpoint(all_triples(spark, data_dir)))
+
+
+# Rules for people and documents of the knowledge base.
+SHAPES = [
+    Shape(v("Person"), v("name"), min_count=1),
+    Shape(v("Person"), v("age"), max_count=1, datatype=XSD_INTEGER),
+    Shape(v("Person"), v("memberOf"), node_class=v("Organization")),
+    Shape(v("Document"), v("title"), min_count=1),
+    Shape(v("Document"), v("author"), node_class=v("Person")),
+]
+
+
+def validate_shapes(spark: SparkSession, data_dir: str, shapes: list[Shape] | None = None) -> DataFrame:
+    """Every breach of the given rules for classes of the store, by default of :data:`SHAPES`."""
+    return violations(checkpoint(all_triples(spark, data_dir)), SHAPES if shapes is None else shapes)

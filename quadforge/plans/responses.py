@@ -20,8 +20,6 @@ from ..operators.mapping import typed_value
 from ..operators.store import canonical_quads
 from ..operators.updates import QUAD
 from ..sinks import results as sink
-from ..sinks.documents import write_documents
-from ..sources import result_files
 from ..sources import results_xml as rx
 from ..sources.tables import read_table
 from ..session import checkpoint
@@ -154,20 +152,6 @@ def export_results_json(spark: SparkSession, data_dir: str) -> DataFrame:
     return maps.select("resp_id", "pos", F.to_json(obj).alias("line"))
 
 
-def load_result_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Store every reply's document as a file, then load the files, whatever their kind, into one table.
-
-    Files that can't be decoded go to a quarantine table with their name and reason.
-    """
-    base = out_dir or new_output_dir(spark, "load_result_files")
-    replies = read_table(spark, data_dir, "responses").where("status = 200")
-    write_documents(replies.withColumn("name", F.concat("resp_id", F.lit(".xml"))), f"{base}/documents", "name", "body")
-    decoded = checkpoint(result_files.decode_documents(result_files.documents(spark, f"{base}/documents")), spark)
-    rejected = decoded.where("reason IS NOT NULL").select(F.element_at(F.split("source", "/"), -1).alias("file"), "reason")
-    write_table(rejected, spark, "load_result_files", "quarantine", base)
-    return write_and_read(result_files.result_rows(decoded), spark, "load_result_files", "results", base)
-
-
 def stale_results(spark: SparkSession, data_dir: str) -> DataFrame:
     """Results of a, b, c replies, read as statements, that the store after all committed changes doesn't hold.
 

@@ -1,6 +1,7 @@
 """Jobs about whole entities against brute-force versions over the same tables."""
 
 import os
+import re
 from collections import defaultdict
 
 import duckdb
@@ -110,3 +111,23 @@ def test_suggested_classes(spark, sf001):
         assert {tuple(r.s): r.guess for r in entities.suggest_classes(others).collect()}[s] == got[s].guess
     none = entities.suggest_classes(triples_df.where(triples_df.p != RDF_TYPE))
     assert {r.guess for r in none.select("guess").distinct().collect()} == {None}
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_broken_rules(spark, folder):
+    spo = {q[1:] for q in _quads(_folder(folder))}
+    held, members = defaultdict(set), defaultdict(set)
+    for s, p, o in spo:
+        held[s, p].add(o)
+        if p == RDF_TYPE and o[0] == "iri":
+            members[o[1]].add(s)
+    whole = lambda o: o[0] == "literal" and o[2].endswith("#integer") and re.fullmatch("[+-]?[0-9]+", o[1])
+    person, document = members[V + "Person"], members[V + "Document"]
+    want = {(s, V + "name", "minCount", None) for s in person if not held[s, V + "name"]}
+    want |= {(s, V + "age", "maxCount", None) for s in person if len(held[s, V + "age"]) > 1}
+    want |= {(s, V + "age", "datatype", o) for s in person for o in held[s, V + "age"] if not whole(o)}
+    want |= {(s, V + "memberOf", "class", o) for s in person for o in held[s, V + "memberOf"] if o not in members[V + "Organization"]}
+    want |= {(s, V + "title", "minCount", None) for s in document if not held[s, V + "title"]}
+    want |= {(s, V + "author", "class", o) for s in document for o in held[s, V + "author"] if o not in person}
+    got = [(tuple(r.focus), r.path, r.rule, r.value and tuple(r.value)) for r in jobs.validate_shapes(spark, _folder(folder)).collect()]
+    assert len(got) == len(set(got)) and set(got) == want

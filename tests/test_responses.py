@@ -13,8 +13,9 @@ import pytest
 
 from pyspark.sql import functions as F
 
-from quadforge.plans import changelog
+from quadforge.plans import changelog, files
 from quadforge.plans import responses as R
+from quadforge.sinks.documents import write_documents
 from quadforge.sources import result_files
 from quadforge.sources import results_xml as rx
 
@@ -336,8 +337,9 @@ def test_stale_results(spark, folder):
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_loaded_files_hold_what_the_replies_held(spark, folder, tmp_path):
     data = os.path.join(os.environ["TEST_DATA_DIR"], folder)
-    got = Counter((r.file, r.pos, r.var, r.value, r.answer) for r in R.load_result_files(spark, data, str(tmp_path)).collect())
     replies = spark.read.parquet(f"{data}/responses.parquet").where("status = 200 AND body IS NOT NULL")
+    write_documents(replies.withColumn("name", F.concat("resp_id", F.lit(".xml"))), f"{tmp_path}/files", "name", "body")
+    got = Counter((r.file, r.pos, r["var"], r.value, r.answer) for r in files.load_result_files(spark, f"{tmp_path}/files", str(tmp_path)).collect())
     is_ask = F.col("body").contains("</boolean>") | F.col("body").contains("<boolean/>")
     dec = rx.decode_responses(replies.withColumn("query", F.when(is_ask, "ASK").otherwise("SELECT"))).cache()
     want = Counter((f"{r.resp_id}.xml", r.pos, r["var"], r.value, None) for r in rx.bindings_long(dec).collect())
