@@ -163,19 +163,22 @@ def canonical_decimal_sql(lex: str) -> str:
 
 
 def canonical_double_sql(lex: str) -> str:
-    """One nonzero digit before the point, at least one after, then E and the exponent."""
+    """One nonzero digit before the point, at least one after, then E and the exponent.
+
+    The parts of the number are bound to names, so each is taken from the text once.
+    """
     whole = f"regexp_extract(@lex@, {q('^[+-]?([0-9]*)')}, 1)"
     frac = f"regexp_extract(@lex@, {q('^[+-]?[0-9]*[.]([0-9]*)')}, 1)"
     exponent = f"coalesce(try_cast(regexp_extract(@lex@, {q('[Ee]([+-]?[0-9]+)$')}, 1) AS decimal(38,0)), 0)"
-    digits = f"concat({whole}, {frac})"
-    significant = f"regexp_replace({digits}, {q('^0+')}, '')"
-    mantissa = f"regexp_replace({significant}, {q('0+$')}, '')"
-    exp_value = f"({exponent} + length({whole}) - 1 - (length({digits}) - length({significant})))"
-    return fill(
-        f"CASE WHEN @lex@ IN ('NaN', 'INF', '-INF') THEN @lex@ WHEN {mantissa} = '' THEN '0.0E0' "
-        f"ELSE concat(CASE WHEN startswith(@lex@, '-') THEN '-' ELSE '' END, substr({mantissa}, 1, 1), '.', "
-        f"CASE WHEN substr({mantissa}, 2) = '' THEN '0' ELSE substr({mantissa}, 2) END, "
-        f"'E', CAST({exp_value} AS string)) END", lex=lex)
+    parts = f"array(named_struct('digits', concat({whole}, {frac}), 'point', length({whole}) + {exponent}))"
+    # Without leading zeros, the first digit stands ``last + length(digits)`` places before the point.
+    digits = (f"transform({parts}, part_ -> named_struct('digits', trim(LEADING '0' FROM part_.digits), "
+              "'last', part_.point - 1 - length(part_.digits)))")
+    rest = "trim(TRAILING '0' FROM substr(number_.digits, 2))"
+    text = (f"CASE WHEN number_.digits = '' THEN '0.0E0' ELSE concat(CASE WHEN startswith(@lex@, '-') THEN '-' ELSE '' END, "
+            f"substr(number_.digits, 1, 1), '.', CASE WHEN {rest} = '' THEN '0' ELSE {rest} END, "
+            "'E', CAST(number_.last + length(number_.digits) AS string)) END")
+    return fill(f"CASE WHEN @lex@ IN ('NaN', 'INF', '-INF') THEN @lex@ ELSE transform({digits}, number_ -> {text})[0] END", lex=lex)
 
 
 def canonical_numeric_sql(dt: str, lex: str) -> str:

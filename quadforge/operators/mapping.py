@@ -80,7 +80,7 @@ def to_quads(df: DataFrame, table: str, key: str | None = None, foreign_keys: di
     key = key or df.columns[0]
     tz = df.sparkSession.conf.get("spark.sql.session.timeZone", "UTC")
     subject = subject_iri_sql(table, f"`{key}`", prefix)
-    pairs = []
+    objects = []
     for field in df.schema.fields:
         if field.name == key:
             continue
@@ -88,8 +88,11 @@ def to_quads(df: DataFrame, table: str, key: str | None = None, foreign_keys: di
             obj = subject_iri_sql(foreign_keys[field.name], f"`{field.name}`", prefix)
         else:
             obj = value_term_sql(field.name, field.dataType, tz)
-        pairs.append(f"named_struct('p', {sql_literal(prefix + field.name)}, 'o', CASE WHEN `{field.name}` IS NOT NULL THEN {obj} END)")
-    rows = df.selectExpr(f"{subject} AS s", f"inline(array({', '.join(pairs)})) AS (p, o)").where("o IS NOT NULL")
+        objects.append((prefix + field.name, obj))
+    # Objects are computed in a step of their own, where Spark evaluates their common parts once.
+    made = df.selectExpr(f"{subject} AS s", *[f"{obj} AS o{i}" for i, (_, obj) in enumerate(objects)])
+    pairs = ", ".join(f"named_struct('p', {sql_literal(p)}, 'o', o{i})" for i, (p, _) in enumerate(objects))
+    rows = made.selectExpr("s", f"inline(array({pairs})) AS (p, o)").where("o.lex IS NOT NULL")
     return rows.selectExpr(f"{sql_literal(graph)} AS g", "s", "p", "o")
 
 
