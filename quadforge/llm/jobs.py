@@ -135,7 +135,7 @@ def score_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = documents(spark, data_dir).withColumn("held_out", F.expr("crc32(CAST(doc_id AS string)) % 7 <=> 2"))
     training = docs.where("NOT held_out")
     counts = stored(lm_scoring.word_counts(training), "lm_scoring", "counts")
-    model = lm_scoring.fit(training, counts, tokenizer_file("word_bpe_49k.json"))
+    model = lm_scoring.fit(training, counts, tokenizer_file("word_bpe_49k.json"), "doc_id")
     return lm_scoring.score(docs, counts, model, ["doc_id", "held_out"]).select(
         "doc_id", "held_out", "n_tokens", "n_known", F.lit(model.total).cast("long").alias("train_tokens"), "base_score", "score")
 

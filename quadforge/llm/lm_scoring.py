@@ -1,10 +1,13 @@
-"""Scoring texts with a small causal language model.
+"""Scoring texts with a small causal language model over subword ids.
 
-A text is a sequence of units: frequent words are one unit each, others are spelled in subword pieces, and
-every text has an end.  The model gives each unit the probability of its class after the units before,
-by masked self-attention, times the unit's share of its class over the whole training corpus.  Where the
-corpus has shown which units follow the one before, that is mixed in: a pair seen ``n`` times counts
-``n - 0.75``, and what is left over goes to the attention.  The probabilities of all units add up to one.
+The model reads a text as the ids of its subwords, with an end after each text, and gives every id a
+probability after those before it: one layer of masked self-attention looks back over a window, and its
+result predicts first the class of the next id, then the id within the class.  The probabilities of all ids
+add up to one.  White space only separates words, so it isn't predicted.
+
+Counts of ids cover all training texts.  The attention is trained in rounds: many tasks each improve a copy of
+the model on their own texts, and the copies are averaged.  A fixed share of the texts is used, so what the
+model learns from grows with the corpus.
 """
 
 from __future__ import annotations
@@ -22,8 +25,9 @@ from pyspark.sql import functions as F
 from .text import groups, map_texts, stored, utf8
 from .token_files import vocabulary_size, word_encoder
 
-WINDOW, OVERLAP, WIDTH, N_CLASSES = 48, 8, 16, 64
-BATCH = 32  # windows scored at once: small enough for a processor's cache
+WINDOW, OVERLAP, WIDTH = 48, 8, 32
+CAUSAL = np.tri(WINDOW, dtype=np.float32)  # nothing sees what comes later
+TRAINING_WINDOWS = 128  # windows in a training step
 END = b" "  # no word has a space
 
 
@@ -40,231 +44,306 @@ def word_counts(docs: DataFrame, text_col: str = "text") -> DataFrame:
     return docs.select(text_col).mapInArrow(count, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
-def _softmax(x: np.ndarray) -> np.ndarray:
-    x = np.exp(x - x.max(axis=-1, keepdims=True))
-    x /= x.sum(axis=-1, keepdims=True)
-    return x
+def _exp(logits: np.ndarray) -> np.ndarray:
+    """Exponentials in place; beyond 80, a float would overflow."""
+    return np.exp(np.clip(logits, -80, 80, out=logits), out=logits)
 
 
 @dataclass
 class AttentionModel:
-    """One layer of causal self-attention over the classes of units."""
+    """One layer of causal self-attention over units, which are numbered by falling frequency.
+
+    Units lie in classes of equal size.  ``weights`` start so that every unit has its ``mass`` as its share.
+    """
 
     weights: dict[str, np.ndarray]
 
     @staticmethod
-    def new(seed: int = 0) -> AttentionModel:
-        rng = np.random.default_rng(seed)
-        shapes = {"embed": (N_CLASSES + 1, WIDTH), "place": (WINDOW, WIDTH), "q": (WIDTH, WIDTH), "k": (WIDTH, WIDTH),
-                  "v": (WIDTH, WIDTH), "out": (2 * WIDTH, N_CLASSES)}
-        return AttentionModel({n: (rng.standard_normal(s) * 0.2).astype(np.float32) for n, s in shapes.items()})
-
-    def forward(self, before: np.ndarray) -> tuple:
-        """``before`` has the class before each place; the result starts with the class probabilities there."""
-        mixed = self.mixed(before)
-        return _softmax(mixed[0] @ self.weights["out"]), *mixed
-
-    def mixed(self, before: np.ndarray) -> tuple:
-        """What each place knows of itself and of those before, and the steps that led there."""
+    def new(mass: np.ndarray, seed: int = 0) -> AttentionModel:
+        rng, per = np.random.default_rng(seed), int(np.ceil(np.sqrt(len(mass))))
+        n = -(-len(mass) // per)
+        shapes = {"embed": (len(mass) + 1, WIDTH), "place": (WINDOW, WIDTH), "q": (WIDTH, WIDTH), "k": (WIDTH, WIDTH),
+                  "v": (WIDTH, WIDTH), "out": (2 * WIDTH, WIDTH), "classes": (n, WIDTH), "units": (n, per, WIDTH)}
+        weights = {name: (rng.standard_normal(s) * 0.15).astype(np.float32) for name, s in shapes.items()}
+        padded = np.zeros(n * per)
+        padded[:len(mass)] = mass / mass.sum()
+        padded = padded.reshape(n, per)
+        inner = np.log(np.maximum(padded / padded.sum(axis=1, keepdims=True), 1e-30))
+        return AttentionModel(weights | {"class_bias": np.log(padded.sum(axis=1)).astype(np.float32), "unit_bias": inner.astype(np.float32)})
+
+    @property
+    def start(self) -> int:
+        """What stands before the first unit of a text."""
+        return len(self.weights["embed"]) - 1
+
+    def look_back(self, before: np.ndarray) -> tuple[np.ndarray, ...]:
+        """What each place of some windows knows of the units up to ``before`` it, and the steps that led there."""
+        w, n = self.weights, before.shape[1]
+        x = np.take(w["embed"], before, axis=0)
+        x += w["place"][:n]
+        q, k, v = x @ (w["q"] * w["q"].dtype.type(WIDTH**-0.5)), x @ w["k"], x @ w["v"]
+        attention = _exp(q @ k.transpose(0, 2, 1))
+        attention *= CAUSAL[:n, :n]
+        total = attention @ np.ones((n, 1), attention.dtype)
+        both = np.concatenate([x, attention @ v / total], axis=2)
+        known = both @ w["out"]
+        return np.maximum(known, 0, out=known), both, attention, total, x, q, k, v
+
+    def _by_class(self, units: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, Iterator[tuple[int, int, int]]]:
+        """Classes, places in them, an order by class, and for each class present where it starts and ends in that order."""
+        which, place = np.divmod(units, self.weights["units"].shape[1])
+        order = np.argsort(which.astype(np.uint16), kind="stable")
+        edges = np.concatenate([[0], np.cumsum(np.bincount(which, minlength=len(self.weights["units"])))])
+        return which, place, order, ((c, edges[c], edges[c + 1]) for c in np.flatnonzero(np.diff(edges)))
+
+    def log_shares(self, known: np.ndarray, units: np.ndarray) -> np.ndarray:
+        """The natural log-probability of each unit, from what its place ``known``."""
         w = self.weights
-        x = w["embed"][before] + w["place"][:before.shape[1]]
-        q, k, v = x @ w["q"], x @ w["k"], x @ w["v"]
-        scores = q @ k.transpose(0, 2, 1) * np.float32(WIDTH**-0.5)
-        scores += np.triu(np.full(scores.shape[1:], -1e9, np.float32), 1)  # nothing sees what comes later
-        attention = _softmax(scores)
-        both = np.concatenate([x, attention @ v], axis=2)
-        return both, attention, x, q, k, v
-
-    def gradient(self, before: np.ndarray, classes: np.ndarray) -> dict[str, np.ndarray]:
-        w = self.weights
-        share, both, attention, x, q, k, v = self.forward(before)
-        np.put_along_axis(share, classes[..., None], np.take_along_axis(share, classes[..., None], 2) - 1, 2)
-        share /= classes.size
-        flat = lambda a, b: np.tensordot(a, b, ([0, 1], [0, 1]))
-        d_both = share @ w["out"].T
+        which, place, order, classes = self._by_class(units)
+        logits = known @ w["classes"].T
+        logits += w["class_bias"]
+        own = logits[np.arange(len(units)), which]
+        out = own - np.log(_exp(logits) @ np.ones(logits.shape[1], logits.dtype))
+        known, place, inner = known[order], place[order], np.empty(len(units), known.dtype)
+        for c, a, b in classes:
+            logits = known[a:b] @ w["units"][c].T
+            logits += w["unit_bias"][c]
+            own = logits[np.arange(b - a), place[a:b]]
+            inner[a:b] = own - np.log(_exp(logits) @ np.ones(logits.shape[1], logits.dtype))
+        out[order] += inner
+        return out
+
+    def gradient(self, before: np.ndarray, units: np.ndarray) -> dict[str, np.ndarray]:
+        """Of the mean negative log-probability."""
+        w, units = self.weights, units.ravel()
+        known, both, attention, total, x, q, k, v = self.look_back(before)
+        known, attention = known.reshape(-1, WIDTH), attention / total
+        which, place, order, classes = self._by_class(units)
+        share = _exp(known @ w["classes"].T + w["class_bias"])
+        share /= share.sum(axis=1, keepdims=True)
+        share[np.arange(len(units)), which] -= 1
+        share /= len(units)
+        g = {"classes": share.T @ known, "class_bias": share.sum(axis=0),
+             "units": np.zeros_like(w["units"]), "unit_bias": np.zeros_like(w["unit_bias"])}
+        inner, place, d_inner = known[order], place[order], np.empty_like(known)
+        d_known = share @ w["classes"]
+        for c, a, b in classes:
+            share = _exp(inner[a:b] @ w["units"][c].T + w["unit_bias"][c])
+            share /= share.sum(axis=1, keepdims=True)
+            share[np.arange(b - a), place[a:b]] -= 1
+            share /= len(units)
+            g["units"][c], g["unit_bias"][c] = share.T @ inner[a:b], share.sum(axis=0)
+            d_inner[a:b] = share @ w["units"][c]
+        d_known[order] += d_inner
+        d_known *= known > 0
+        d_both = (d_known @ w["out"].T).reshape(both.shape)
         d_x, d_mix = d_both[..., :WIDTH].copy(), d_both[..., WIDTH:]
         d_attention, d_v = d_mix @ v.transpose(0, 2, 1), attention.transpose(0, 2, 1) @ d_mix
-        d_scores = attention * (d_attention - (d_attention * attention).sum(axis=2, keepdims=True)) * np.float32(WIDTH**-0.5)
-        d_q, d_k = d_scores @ k, d_scores.transpose(0, 2, 1) @ q
+        d_scores = attention * (d_attention - (d_attention * attention).sum(axis=2, keepdims=True))
+        d_q, d_k = d_scores @ k * x.dtype.type(WIDTH**-0.5), d_scores.transpose(0, 2, 1) @ q
         d_x += d_q @ w["q"].T + d_k @ w["k"].T + d_v @ w["v"].T
-        embed = np.zeros_like(w["embed"])
-        np.add.at(embed, before, d_x)
-        return {"embed": embed, "place": np.pad(d_x.sum(axis=0), ((0, WINDOW - before.shape[1]), (0, 0))), "q": flat(x, d_q),
-                "k": flat(x, d_k), "v": flat(x, d_v), "out": flat(both, share)}
-
-    def train(self, classes: np.ndarray, steps: int = 500, batch: int = 64, seed: int = 0) -> None:
-        """Adam over random windows of one long sequence of classes."""
-        rng, mean, spread = np.random.default_rng(seed), {}, {}
-        sequence = np.concatenate([np.full(1, N_CLASSES), classes, np.full(WINDOW, N_CLASSES - 1)])
-        for step in range(1, steps + 1):
-            at = rng.integers(0, max(1, len(sequence) - WINDOW - 1), batch)[:, None] + np.arange(WINDOW)
-            for name, g in self.gradient(sequence[at], np.minimum(sequence[at + 1], N_CLASSES - 1)).items():
-                mean[name] = 0.9 * mean.get(name, 0) + 0.1 * g
-                spread[name] = 0.99 * spread.get(name, 0) + 0.01 * g * g
-                self.weights[name] -= np.float32(0.02) * (mean[name] / (1 - 0.9**step)) / (np.sqrt(spread[name] / (1 - 0.99**step)) + 1e-8)
-
-    def log10(self, classes: np.ndarray) -> np.ndarray:
-        """The log-probability of each class of a sequence.
+        flat = lambda a: a.reshape(-1, a.shape[-1])
+        at, rows = np.argsort(before.ravel(), kind="stable"), flat(d_x)
+        seen, first = np.unique(before.ravel()[at], return_index=True)
+        g["embed"] = np.zeros_like(w["embed"])
+        g["embed"][seen] = np.add.reduceat(rows[at], first, axis=0)
+        g["place"] = np.zeros_like(w["place"])
+        g["place"][:before.shape[1]] = d_x.sum(axis=0)
+        return g | {"q": flat(x).T @ flat(d_q), "k": flat(x).T @ flat(d_k), "v": flat(x).T @ flat(d_v),
+                    "out": flat(both).T @ d_known}
+
+    def windows(self, texts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """All units, those before them, where each window starts, and where its text ends.
+
+        A window may read on into the next text: nothing sees what comes later, and such places aren't scored.
+        """
+        sizes = np.array([len(t) for t in texts])
+        ends = np.cumsum(sizes)
+        units = np.concatenate([*texts, np.zeros(WINDOW, np.int64)]).astype(np.int64)
+        before = np.concatenate([[self.start], units[:-1]])
+        before[ends - sizes] = self.start
+        each = np.maximum(1, -(-(sizes - OVERLAP) // (WINDOW - OVERLAP)))
+        nth = np.arange(each.sum()) - np.repeat(np.cumsum(each) - each, each)
+        return units, before, np.repeat(ends - sizes, each) + nth * (WINDOW - OVERLAP), np.repeat(ends, each)
+
+    def log10(self, texts: list[np.ndarray], batch: int = 32, block: int = 1024) -> np.ndarray:
+        """The log-probability of each text; none is empty, as all have an end.
 
         Windows overlap, so that a unit has at least ``OVERLAP`` units before it, but at the start; each
-        unit is scored in one window only.
+        unit is scored in one window only.  Windows of different texts share a batch.
         """
-        stride = WINDOW - OVERLAP
-        n = max(1, -(-(len(classes) - OVERLAP) // stride))
-        padded = np.concatenate([[N_CLASSES], classes, np.zeros(n * stride + OVERLAP - len(classes), np.int64)])
-        out = np.empty(n * stride + OVERLAP)
-        for low in range(0, n, BATCH):
-            first = np.arange(low, min(n, low + BATCH)) * stride
-            at = first[:, None] + np.arange(WINDOW)
-            logits = self.mixed(padded[at])[0].reshape(-1, 2 * WIDTH) @ self.weights["out"]
-            np.minimum(logits, 80, out=logits)  # beyond, a float overflows
-            own = logits[np.arange(len(logits)), padded[at + 1].ravel()]
-            np.exp(logits, out=logits)
-            share = (own * np.float32(np.log10(np.e)) - np.log10(logits @ np.ones(N_CLASSES, np.float32))).reshape(at.shape)
-            if low == 0:
-                out[:OVERLAP] = share[0, :OVERLAP]
-            out[first[0] + OVERLAP:first[-1] + WINDOW] = share[:, OVERLAP:].ravel()
-        return out[:len(classes)]
+        units, before, starts, ends = self.windows(texts)
+        out, place = np.zeros(len(units)), np.arange(WINDOW)
+        fresh = np.concatenate([[True], ends[1:] != ends[:-1]])
+        for low in range(0, len(starts), block):
+            known, places = [], []
+            for first in range(low, min(low + block, len(starts)), batch):
+                some = slice(first, min(first + batch, low + block))
+                at = starts[some, None] + place
+                scored = (at < ends[some, None]) & (fresh[some, None] | (place >= OVERLAP))
+                known.append(self.look_back(before[at])[0][scored])
+                places.append(at[scored])
+            at = np.concatenate(places)
+            out[at] = self.log_shares(np.concatenate(known), units[at])
+        sizes = np.array([len(t) for t in texts])
+        return np.add.reduceat(out, np.cumsum(sizes) - sizes) / np.log(10)
+
+
+class Trainer:
+    """Adam over the windows of texts, in random order."""
+
+    def __init__(self, model: AttentionModel, rate: float = 0.01, seed: int = 0):
+        self.model, self.rate, self.rng, self.step = model, rate, np.random.default_rng(seed), 0
+        self.mean = {n: np.zeros_like(w) for n, w in model.weights.items()}
+        self.spread = {n: np.zeros_like(w) for n, w in model.weights.items()}
+
+    def learn(self, texts: list[np.ndarray]) -> None:
+        units, before, starts, _ = self.model.windows(texts)
+        self.rng.shuffle(starts)
+        for low in range(0, len(starts), TRAINING_WINDOWS):
+            at = starts[low:low + TRAINING_WINDOWS, None] + np.arange(WINDOW)
+            self.step += 1
+            rate = np.float32(self.rate * np.sqrt(1 - 0.99**self.step) / (1 - 0.9**self.step))
+            for name, g in self.model.gradient(before[at], units[at]).items():
+                mean, spread = self.mean[name], self.spread[name]
+                mean *= np.float32(0.9)
+                mean += np.float32(0.1) * g
+                g *= g
+                g *= np.float32(0.01)
+                spread *= np.float32(0.99)
+                spread += g
+                step = np.sqrt(spread)
+                step += np.float32(1e-8)
+                np.divide(mean, step, out=step)
+                step *= rate
+                self.model.weights[name] -= step
 
 
 @dataclass
 class LanguageModel:
-    """``words`` numbers the frequent words; pieces follow, first those that start a word, then the others."""
+    """The attention over units, and the word counts that the base score uses.
+
+    ``units`` numbers the ids of the tokenizer and, last, the end of a text.  Ids that no training text has
+    share the last unit, ``unseen`` of them.
+    """
 
-    words: dict[bytes, int]
+    words: dict[bytes, int]  # the most frequent words, to look them up in place
     counts: np.ndarray
     total: int
     distinct: int
     tokenizer_file: str
-    classes: np.ndarray
-    shares: np.ndarray
-    pairs: np.ndarray  # ascending: unit before * number of units + unit
-    follows: np.ndarray  # the probability that each pair adds
-    rest: np.ndarray  # what the pairs of each unit leave to the attention
+    units: np.ndarray
+    unseen: int
     attention: AttentionModel
 
-    def log10(self, units: np.ndarray) -> float:
-        """The log-probability of a text's units; the one before the first is an end."""
-        before = np.concatenate([[self.words[END]], units[:-1]]).astype(np.int64)
-        share = self.rest[before] * 10.0 ** (self.attention.log10(self.classes[units]) + self.shares[units])
-        if len(self.pairs):
-            pair = before * len(self.classes) + units
-            at = np.minimum(np.searchsorted(self.pairs, pair), len(self.pairs) - 1)
-            share += np.where(self.pairs[at] == pair, self.follows[at], 0)
-        return float(np.log10(share).sum())
-
     def encoder(self) -> Callable[[list[bytes]], list[np.ndarray]]:
-        known, spell, size = {}, word_encoder(self.tokenizer_file, None), (len(self.classes) - len(self.words)) // 2
-        end = np.int32(self.words[END]).tobytes()
+        encode = word_encoder(self.tokenizer_file, len(self.units) - 1)
+        return lambda texts: [self.units[ids] for ids in encode(texts)]
 
-        def encode(texts: list[bytes]) -> list[np.ndarray]:
-            if len(known) > 500_000:
-                known.clear()
-            found = [t.lower().split() for t in texts]
-            new = list(set(chain.from_iterable(found)).difference(known))
-            rare = [w for w in new if w not in self.words]
-            known.update((w, np.int32(self.words[w]).tobytes()) for w in new if w in self.words)
-            for word, ids in zip(rare, spell(rare)):
-                units = ids.astype(np.int32) + np.int32(len(self.words) + size)
-                units[:1] -= size
-                known[word] = units.tobytes()
-            return [np.frombuffer(b"".join(map(known.__getitem__, words)) + end, np.int32) for words in found]
+    def log10(self, texts: list[np.ndarray]) -> np.ndarray:
+        """The log-probability of the units of each text."""
+        sizes = np.array([len(t) for t in texts])
+        new = np.add.reduceat(np.concatenate(texts) == len(self.attention.weights["embed"]) - 2, np.cumsum(sizes) - sizes, dtype=np.int64)
+        return self.attention.log10(texts) - (new * np.log10(self.unseen) if self.unseen else 0)
 
-        return encode
 
+def count_ids(counts: DataFrame, tokenizer_file: str) -> np.ndarray:
+    """How often each id of the tokenizer and, last, the end of a text occurs in texts with these word counts."""
+    size = vocabulary_size(tokenizer_file)
 
-def _tallies(before: np.ndarray, unit: np.ndarray, times: np.ndarray | None, size: int) -> pa.RecordBatch:
-    pair, at = np.unique(before * size + unit, return_inverse=True)
-    return pa.RecordBatch.from_pydict({"pair": pair, "n": np.bincount(at, times, len(pair)).astype(np.int64)})
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encode, found = word_encoder(tokenizer_file, None), np.zeros(size + 1, np.int64)
+        for batch in batches:
+            words, times = batch.column(0).to_pylist(), batch.column(1).to_numpy()
+            ids = encode(words)
+            if ids:
+                np.add.at(found, np.concatenate(ids), np.repeat(times, [len(i) for i in ids]))
+            found[size] += sum(n for word, n in zip(words, times.tolist()) if word == END)
+        seen = np.flatnonzero(found)
+        yield pa.RecordBatch.from_pydict({"id": seen, "n": found[seen]})
 
+    found = np.zeros(size + 1, np.int64)
+    for row in counts.select("word", "n").mapInArrow(count, "id long, n long").groupBy("id").agg(F.sum("n").alias("n")).collect():
+        found[row.id] = row.n
+    return found
 
-def frequent_pairs(docs: DataFrame, text_col: str, spelled: DataFrame, words: dict[bytes, int], size: int, max_pairs: int) -> pa.Table:
-    """The units that follow each other most often: ``pair`` and ``n``, at most ``max_pairs`` and seen twice or more.
 
-    Pairs of frequent words are counted in all ``docs``; those within a rare word are in ``spelled``.
-    """
-    shared = docs.sparkSession.sparkContext.broadcast(words)
+def _pack(weights: dict[str, np.ndarray]) -> np.ndarray:
+    return np.concatenate([weights[n].ravel() for n in sorted(weights)])
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        number = shared.value.get
-        for batch in batches:
-            for texts in groups(utf8(batch.column(0)), 16_000_000):
-                units = np.fromiter((number(w, -1) for t in texts for w in chain(t.lower().split(), (END,))), np.int64)
-                before = np.concatenate([[number(END)], units[:-1]])
-                known = (before >= 0) & (units >= 0)
-                yield _tallies(before[known], units[known], None, size)
-
-    found = docs.select(text_col).mapInArrow(count, "pair long, n long").unionByName(spelled)
-    found = stored(found.groupBy("pair").agg(F.sum("n").alias("n")).where("n > 1"), "lm_scoring", "pairs")
-    least, held = 2, 0
-    for n, pairs in sorted(found.groupBy("n").count().collect(), reverse=True):
-        held += pairs
-        if held > max_pairs:
-            least = n + 1
-            break
-    return found.where(F.col("n") >= least).toArrow().sort_by("pair")
-
-
-def fit(docs: DataFrame, counts: DataFrame, tokenizer_file: str, text_col: str = "text", max_words: int = 100_000,
-        min_count: int = 8, max_examples: int = 4000, max_pairs: int = 2_000_000) -> LanguageModel:
-    """Fit the unit shares on ``counts`` (of all training texts) and the attention on some ``max_examples`` of ``docs``.
-
-    The ``max_words`` most frequent words are units of their own if they occur ``min_count`` times; all
-    others teach the model how new words are spelled.  Units that often follow each other are kept, up to
-    ``max_pairs``, to bound what every task holds.
-    """
-    from .quality_classifier import at_most
 
-    total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    top = counts.where((F.col("word") != F.lit(END)) & (F.col("n") >= min_count)).orderBy(F.desc("n"), "word").limit(max_words).collect()
-    ends = counts.where(F.col("word") == F.lit(END)).agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
-    words = {END: 0, **{bytes(r.word): i for i, r in enumerate(top, 1)}}
-    frequent = np.array([ends, *(r.n for r in top)], np.int64)
-    size = vocabulary_size(tokenizer_file)
-    shared = docs.sparkSession.sparkContext.broadcast(words)
+def _unpack(flat: np.ndarray, like: dict[str, np.ndarray]) -> dict[str, np.ndarray]:
+    names = sorted(like)
+    cuts = np.cumsum([like[n].size for n in names])[:-1]
+    return {n: part.reshape(like[n].shape).astype(np.float32) for n, part in zip(names, np.split(flat, cuts))}
+
 
-    units = len(words) + 2 * size
+def train_round(texts: DataFrame, model: LanguageModel, trainers: int, passes: int, rate: float) -> None:
+    """Improve the model on ``texts`` (columns ``place`` and ``text``): the mean of what ``trainers`` tasks make of it.
 
-    def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Pairs within the rare words; the first piece of a word follows ``-1``."""
-        encode = word_encoder(tokenizer_file, None)
+    A copy counts by the units it has seen.  Weights travel in pieces, which are added up as they arrive, so
+    that neither a task nor the driver holds more than one set of them at a time.
+    """
+    shared, piece = texts.sparkSession.sparkContext.broadcast(model), 1 << 16
+
+    def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        model, seen = shared.value, 0
+        own = AttentionModel({n: w.copy() for n, w in model.attention.weights.items()})
+        encode, trainer = model.encoder(), Trainer(own, rate)
+        for batch in batches:
+            for some in groups(utf8(batch.column(0))):
+                units = encode(some)
+                seen += sum(map(len, units))
+                for _ in range(passes):
+                    trainer.learn(units)
+        if seen:
+            flat = _pack(own.weights).astype(np.float64) * seen
+            parts = [flat[i:i + piece].tobytes() for i in range(0, len(flat), piece)]
+            yield pa.RecordBatch.from_pydict({"piece": range(len(parts)), "seen": [seen] * len(parts), "sums": pa.array(parts, pa.binary())})
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums, seen = {}, Counter()
         for batch in batches:
-            rows = [(w, n) for w, n in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()) if w not in shared.value]
-            if rows:
-                ids = encode([w for w, _ in rows])
-                sizes = np.array([len(i) for i in ids])
-                unit = np.concatenate(ids).astype(np.int64) + len(words) + size
-                first = (np.cumsum(sizes) - sizes)[sizes > 0]
-                unit[first] -= size
-                before = np.concatenate([[-1], unit[:-1]])
-                before[first] = -1
-                yield _tallies(before, unit, np.repeat([n for _, n in rows], sizes), units)
-
-    spelled = stored(counts.mapInArrow(spell, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")), "lm_scoring", "spelled")
-    pieces = np.zeros(2 * size)
-    for unit, n in spelled.groupBy(F.expr(f"pmod(pair, {units})").alias("unit")).agg(F.sum("n")).collect():
-        pieces[unit - len(words)] = n
-    pairs = frequent_pairs(docs, text_col, spelled.where("pair >= 0"), words, units, max_pairs)
-    mass = np.concatenate([frequent + 0.5, pieces + 0.5])
-    # The commonest units have a class each; the others share classes of like frequency, words and pieces apart.
-    kind = np.repeat([0, 1, 2], [len(words), size, size])
-    classes, own = np.full(len(mass), -1), np.argsort(-mass, kind="stable")[:N_CLASSES - 24]
-    classes[own] = np.arange(len(own))
-    for k in range(3):
-        rest = np.flatnonzero((kind == k) & (classes < 0))
-        rest = rest[np.argsort(-mass[rest], kind="stable")]
-        part = np.cumsum(mass[rest]) / max(mass[rest].sum(), 1e-9)
-        classes[rest] = N_CLASSES - 24 + 8 * k + np.minimum((part * 8).astype(int), 7)
-    shares = np.log10(mass / np.bincount(classes, mass, N_CLASSES)[classes])
-    pair, times = (pairs.column(c).to_numpy().astype(np.int64) for c in ("pair", "n"))
-    before = pair // units
-    follows = (times - 0.75) / mass[before]
-    rest = 1 - np.bincount(before, follows, units)
-    model = LanguageModel(words, frequent, total, distinct, tokenizer_file, classes, shares, pair, follows, rest, AttentionModel.new())
-    texts = [(r[0] or "").encode() for r in at_most(docs.select(text_col), max_examples, text_col).collect()]
-    if texts:
-        encode = model.encoder()
-        model.attention.train(np.concatenate([classes[u] for some in groups(texts, 500_000) for u in encode(some)]))
+            for at, n, raw in zip(*(c.to_pylist() for c in batch.columns)):
+                sums[at], seen[at] = sums.get(at, 0) + np.frombuffer(raw), seen[at] + n
+        yield pa.RecordBatch.from_pydict({"piece": pa.array(sums, pa.int64()), "seen": pa.array([seen[i] for i in sums], pa.int64()),
+                                          "sums": pa.array([s.tobytes() for s in sums.values()], pa.binary())})
+
+    fields = "piece long, seen long, sums binary"
+    made = texts.repartition(trainers, "place").select("text").mapInArrow(train, fields)
+    rows = made.repartition("piece").mapInArrow(add, fields).collect()
+    if rows:
+        flat = np.concatenate([np.frombuffer(r.sums) / r.seen for r in sorted(rows, key=lambda r: r.piece)])
+        model.attention.weights = _unpack(flat, model.attention.weights)
+
+
+def fit(docs: DataFrame, counts: DataFrame, tokenizer_file: str, key: str, text_col: str = "text", share: float = 1 / 16,
+        least_bytes: int = 8_000_000, rounds: int = 4, task_bytes: int = 16_000_000, frequent_words: int = 100_000) -> LanguageModel:
+    """Fit the model on ``docs``, whose words are in ``counts``.
+
+    Ids are counted in all texts.  The attention learns from a ``share`` of them, chosen by ``key``, or from
+    ``least_bytes`` where that is more; fewer texts are read up to eight times.  ``rounds`` follow each other,
+    with a task for every ``task_bytes``.  The ``frequent_words`` only save joins: they change no result.
+    """
+    n, size = F.col("n"), F.octet_length("word") + 1
+    total, distinct, held = counts.agg(*(F.coalesce(c, F.lit(0)) for c in (F.sum(n), F.count("*"), F.sum(n * size)))).first()
+    top = counts.orderBy(F.desc("n"), "word").limit(frequent_words).collect()
+    found = count_ids(counts, tokenizer_file)
+    seen = np.argsort(-found, kind="stable")[:np.count_nonzero(found)]
+    units = np.full(len(found), len(seen))
+    units[seen] = np.arange(len(seen))
+    mass = np.append(found[seen], max(1, np.count_nonzero(found == 1))).astype(float)
+    model = LanguageModel({bytes(r.word): i for i, r in enumerate(top)}, np.array([r.n for r in top], np.int64), total, distinct,
+                          tokenizer_file, units, len(found) - len(seen), AttentionModel.new(mass))
+    if held:
+        part = min(1.0, max(share, least_bytes / held))
+        place = F.pmod(F.xxhash64(F.col(f"`{key}`")), F.lit(1 << 40)) / float(1 << 40)
+        chosen = docs.select(place.alias("place"), F.col(f"`{text_col}`").alias("text")).where(F.col("place") < part)
+        chosen = stored(chosen, "lm_scoring", "training")
+        passes = min(8, max(1, round(least_bytes / (part * held))))
+        for i in range(rounds):
+            some = chosen.where((F.col("place") >= part * i / rounds) & (F.col("place") < part * (i + 1) / rounds))
+            train_round(some, model, 1 + int(part * held / rounds / task_bytes), passes, 0.01 * 0.6**i)
     return model
 
 
@@ -273,33 +352,38 @@ def score(docs: DataFrame, counts: DataFrame, model: LanguageModel, keep: list[s
 
     ``score`` is the model's log10 probability.  ``base_score`` is that of independent words with one
     added to every count; ``n_known`` words are in ``counts``.  Frequent words are looked up in place, and
-    only the others are joined to ``counts``.  A null text is empty and has only its end.
+    only the others are joined to ``counts``.  A null text is empty and has only its end.  Repeated rows are
+    scored each for itself, and an empty table gives no rows.
     """
     shared, floor = docs.sparkSession.sparkContext.broadcast(model), float(np.log10(model.total + model.distinct + 1))
 
     def start() -> Callable:
         model = shared.value
-        encode, logs = model.encoder(), np.log10(model.counts + 1.0) - floor
+        encode, find = model.encoder(), model.words.get
+        logs = np.append(np.log10(model.counts + 1.0) - floor, 0.0)
 
         def compute(texts: list[bytes]) -> list[pa.Array]:
-            rows = []
+            rows, scores = [], [np.zeros(0)]
             for some in groups(texts):
-                units = encode(some)
-                for text, own in zip(some, units):
-                    common = own[own < len(model.words)]
-                    rare = [w for w in text.lower().split() if w not in model.words]
-                    rows.append((len(common) + len(rare), int((model.counts[common] > 0).sum()), float(logs[common].sum()), model.log10(own), rare))
-            columns = list(zip(*rows)) or [[]] * 5
-            return [pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int64(), pa.float64(), pa.float64(), pa.list_(pa.binary())))]
+                scores.append(model.log10(encode(some)))
+                for text in some:
+                    words = [*text.lower().split(), END]
+                    at = [find(w, -1) for w in words]
+                    rare = [w for w, i in zip(words, at) if i < 0]
+                    rows.append((len(words), len(words) - len(rare), float(logs[at].sum()), rare))
+            sizes, common, base, rare = zip(*rows) if rows else [[]] * 4
+            return [pa.array(sizes, pa.int64()), pa.array(common, pa.int64()), pa.array(base, pa.float64()),
+                    pa.array(np.concatenate(scores)), pa.array(rare, pa.list_(pa.binary()))]
 
         return compute
 
-    made = map_texts(docs, text_col, keep, "n_tokens long, common_known long, common_score double, score double, rare array<binary>", start)
+    source = docs.select(F.struct(*(F.col(f"`{c}`") for c in keep)).alias("kept"), F.col(f"`{text_col}`").alias("text"))
+    made = map_texts(source, "text", ["kept"], "n_tokens long, common long, base double, score double, rare array<binary>", start)
     made = stored(made.withColumn("row", F.monotonically_increasing_id()), "lm_scoring", "scored")
     rare = made.select("row", F.explode("rare").alias("word")).groupBy("row", "word").agg(F.count("*").alias("times"))
     looked = rare.join(counts, "word", "left").groupBy("row").agg(
         F.sum(F.when(F.col("n") > 0, F.col("times")).otherwise(0)).alias("known"),
         F.sum(F.col("times") * (F.log10(F.coalesce("n", F.lit(0)) + 1) - floor)).alias("rest"))
     return made.drop("rare").join(looked, "row", "left").select(
-        *keep, "n_tokens", (F.col("common_known") + F.coalesce("known", F.lit(0))).alias("n_known"),
-        (F.col("common_score") + F.coalesce("rest", F.lit(0.0))).alias("base_score"), "score")
+        "kept.*", "n_tokens", (F.col("common") + F.coalesce("known", F.lit(0))).alias("n_known"),
+        (F.col("base") + F.coalesce("rest", F.lit(0.0))).alias("base_score"), "score")
