@@ -89,6 +89,29 @@ class AttentionModel:
         known = both @ w["out"]
         return np.maximum(known, 0, out=known), both, attention, total, x, q, k, v
 
+    def reader(self) -> Callable[[np.ndarray], np.ndarray]:
+        """The first result of ``look_back`` for whole windows, in less time.
+
+        All steps before and after the attention are linear, so they are multiplied out once for every unit
+        and place, and then looked up.
+        """
+        w, out = self.weights, self.weights["out"]
+        steps = np.concatenate([w["q"] * np.float32(WIDTH**-0.5), w["k"], w["v"] @ out[WIDTH:], out[:WIDTH]], axis=1)
+        units, places, ones = w["embed"] @ steps, w["place"] @ steps, np.ones((WINDOW, 1), np.float32)
+
+        def read(before: np.ndarray) -> np.ndarray:
+            x = np.take(units, before, axis=0)
+            x += places
+            q, k, v, own = np.split(x, 4, axis=2)
+            attention = _exp(q @ k.transpose(0, 2, 1))
+            attention *= CAUSAL
+            known = attention @ v
+            known /= attention @ ones
+            known += own
+            return np.maximum(known, 0, out=known)
+
+        return read
+
     def _by_class(self, units: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, Iterator[tuple[int, int, int]]]:
         """Classes, places in them, an order by class, and for each class present where it starts and ends in that order."""
         which, place = np.divmod(units, self.weights["units"].shape[1])
@@ -166,14 +189,14 @@ class AttentionModel:
         nth = np.arange(each.sum()) - np.repeat(np.cumsum(each) - each, each)
         return units, before, np.repeat(ends - sizes, each) + nth * (WINDOW - OVERLAP), np.repeat(ends, each)
 
-    def log10(self, texts: list[np.ndarray], batch: int = 32, block: int = 1024) -> np.ndarray:
+    def log10(self, texts: list[np.ndarray], batch: int = 16, block: int = 256) -> np.ndarray:
         """The log-probability of each text; none is empty, as all have an end.
 
         Windows overlap, so that a unit has at least ``OVERLAP`` units before it, but at the start; each
         unit is scored in one window only.  Windows of different texts share a batch.
         """
         units, before, starts, ends = self.windows(texts)
-        out, place = np.zeros(len(units)), np.arange(WINDOW)
+        out, place, read = np.zeros(len(units)), np.arange(WINDOW), self.reader()
         fresh = np.concatenate([[True], ends[1:] != ends[:-1]])
         for low in range(0, len(starts), block):
             known, places = [], []
@@ -181,7 +204,7 @@ class AttentionModel:
                 some = slice(first, min(first + batch, low + block))
                 at = starts[some, None] + place
                 scored = (at < ends[some, None]) & (fresh[some, None] | (place >= OVERLAP))
-                known.append(self.look_back(before[at])[0][scored])
+                known.append(read(before[at])[scored])
                 places.append(at[scored])
             at = np.concatenate(places)
             out[at] = self.log_shares(np.concatenate(known), units[at])
