@@ -435,3 +435,15 @@ def test_sorted_store_numbers_every_quad_in_order(spark, sf0001):
     plain = [int(r["o"]["lex"]) for r in rows if r["p"].endswith("vocab#age") and r["o"]["datatype"].endswith("#integer")
              and r["o"]["lex"].isascii() and r["o"]["lex"].isdigit()]
     assert plain and plain == sorted(plain)
+
+
+def test_value_order_reads_each_value_once(spark):
+    iri, number = "named_struct('kind', 'iri', 'lex', 'x:s', 'datatype', string(null), 'lang', string(null))", "http://www.w3.org/2001/XMLSchema#integer"
+    quads = spark.sql(f"""SELECT g, {iri} AS s, 'x:p' AS p, named_struct('kind', 'literal', 'lex', lex, 'datatype', '{number}', 'lang', string(null)) AS o
+                          FROM VALUES ('x:g', '10'), (null, '10'), ('_:b', '10'), (null, '042'), (null, '9'), (null, '42'), (null, 'x') AS t(g, lex)""")
+    ordered = store.in_value_order(quads)
+    assert [(r.o.lex, r.g) for r in ordered.collect()] == [
+        ("9", None), ("10", None), ("10", "_:b"), ("10", "x:g"), ("042", None), ("42", None), ("x", None)]
+    plan = ordered._jdf.queryExecution().optimizedPlan().toString()
+    (sort,) = [line for line in plan.splitlines() if "Sort [" in line]
+    assert "RLIKE" not in sort and "CASE" not in sort
