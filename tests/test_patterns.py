@@ -247,6 +247,20 @@ def test_salted_join_equals_plain_join(spark):
     assert got.count() == 1800 * 5 + 200
 
 
+def test_keys_with_most_joined_rows_are_split_over_tasks(spark):
+    from pyspark.sql import functions as F
+    from quadforge.operators.skew import fruitful_keys, salted_join
+
+    left = spark.createDataFrame([(i, "many" if i < 300 else f"k{i}") for i in range(2000)], "x int, key string")
+    right = spark.createDataFrame([("many", j) for j in range(200)] + [(f"k{i}", -i) for i in range(2000)], "key string, y int")
+    hot = fruitful_keys(left, right, "key", max_keys=10, min_rows=10_000)
+    assert [r.key for r in hot.collect()] == ["many"]
+    got = salted_join(left, right, "key", salts=16, hot=hot)
+    tasks = got.where("key = 'many'").groupBy(F.spark_partition_id()).count().collect()
+    assert len(tasks) > 4 and sum(r["count"] for r in tasks) == 300 * 200
+    assert got.count() == 300 * 200 + 1700
+
+
 def _agree(a, b):
     return all(a[v] is None or b[v] is None or a[v] == b[v] for v in a.keys() & b.keys())
 
