@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
+from itertools import chain, groupby, islice
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import IntegralType, StructType
 
 from ..functions import xsd
 
@@ -95,28 +96,48 @@ def handle_replies(replies: DataFrame, handler_factory: Callable[[], object], ou
     order (a dict from every name to its term, or to None if unbound), and ``end()`` last, also when a call
     fails; the error is then raised.  ``handle`` and ``end`` may return lists of tuples, which become output
     rows of ``output_schema`` after the reply's ``resp_id``.
+
+    Results travel as rows, which follow each other within a reply, so a task holds a batch of results at a time,
+    whatever the number and size of the replies.
     """
-    columns = ["resp_id", *StructType.fromDDL(output_schema).names]
+    fields = StructType.fromDDL(f"resp_id bigint, {output_schema}").fields
 
-    def feed(resp_id: int, names: list[str], results: Iterable) -> Iterator[tuple]:
-        handler, made = handler_factory(), []
+    def feed(rows: Iterator[tuple]) -> Iterator[tuple]:
+        """One reply's calls; its first row has the variable names."""
+        first = next(rows)
+        handler, names = handler_factory(), list(first.head)
         try:
             handler.start(list(names))
-            for result in results:
-                bound = {b["name"]: b["value"] for b in result["bindings"] if b["value"] is not None}
-                made.extend(handler.handle({name: bound.get(name) for name in names}) or [])
+            for row in chain([first], rows):
+                if row.bindings is not None:
+                    bound = {b["name"]: b["value"] for b in row.bindings if b["value"] is not None}
+                    for made in handler.handle({name: bound.get(name) for name in names}) or []:
+                        yield (first.resp_id, *made)
         finally:
-            made.extend(handler.end() or [])
-        return ((resp_id, *row) for row in made)
+            last = handler.end() or []
+        for made in last:
+            yield (first.resp_id, *made)
+
+    def frame(rows: tuple[tuple, ...]) -> pd.DataFrame:
+        # Whole numbers stay as they are: beside a None, pandas would make them floats.
+        return pd.DataFrame({f.name: pd.Series(values, dtype=object if isinstance(f.dataType, IntegralType) else None)
+                             for f, values in zip(fields, zip(*rows))})
 
     def run(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for reply in batch.itertuples(index=False):
-                yield pd.DataFrame(feed(*reply), columns=columns)
+        rows, replies = (row for batch in batches for row in batch.itertuples(index=False)), 0
+
+        def reply(row: tuple) -> int:
+            nonlocal replies
+            replies += row.head is not None
+            return replies
+
+        made = (row for _, own in groupby(rows, reply) for row in feed(own))
+        while some := tuple(islice(made, 5000)):
+            yield frame(some)
 
-    # Results of different lengths need a struct each to become pandas values.
-    results = F.transform("results", lambda r: F.struct(r.alias("bindings")))
-    return replies.select("resp_id", "head", results.alias("results")).mapInPandas(run, f"resp_id bigint, {output_schema}")
+    results = replies.select("resp_id", "head", F.posexplode_outer("results").alias("pos", "bindings"))
+    first = F.when(F.coalesce("pos", F.lit(0)) == 0, F.col("head")).alias("head")
+    return results.select("resp_id", first, "bindings").mapInPandas(run, f"resp_id bigint, {output_schema}")
 
 
 def csv_lines(solutions: DataFrame, variables: list[str]) -> DataFrame:
