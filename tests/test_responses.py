@@ -354,3 +354,29 @@ def test_encodings_of_files(spark, tmp_path):
     for name, code in (("a", "UTF-8"), ("b", "ISO-8859-1"), ("c", "UTF-16")):
         (tmp_path / f"{name}.xml").write_bytes((doc % code).encode(code))
     assert [r.bindings["a"].lex for r in result_files.read_results_xml(spark, str(tmp_path)).collect()] == ["é"] * 3
+
+
+def test_a_handler_gets_a_long_reply_in_small_batches(spark):
+    """Results reach Python as rows, not as whole replies, and every reply keeps a handler of its own."""
+    from quadforge.sinks.results import handle_replies
+
+    class Sizes:  # tells how many results there were, beside a number that a float can't hold
+        def start(self, names):
+            self.names, self.n = names, 0
+
+        def handle(self, row):
+            assert list(row) == self.names and row["x"]["lex"] == str(self.n) and row["y"] is None
+            self.n += 1
+            return [(None,)] if self.n == 1 else []
+
+        def end(self):
+            return [(2**60 + self.n,)]
+
+    term = "named_struct('kind', 'literal', 'lex', string(i), 'datatype', string(null), 'lang', string(null))"
+    replies = spark.sql(f"""SELECT id AS resp_id, array('x', 'y') AS head,
+        transform(filter(sequence(0, n), i -> i < n), i -> array(named_struct('name', 'x', 'value', {term}))) AS results
+        FROM VALUES (1L, 0), (2L, 30000), (3L, 1), (3L, 2) AS t(id, n)""").coalesce(1)
+    handled = handle_replies(replies, Sizes, "n bigint")
+    assert sorted((r.resp_id, r.n - 2**60) for r in handled.where("n IS NOT NULL").collect()) == [(1, 0), (2, 30000), (3, 1), (3, 2)]
+    plan = handled._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("MapInPandas") < plan.index("Generate posexplode")
