@@ -29,6 +29,8 @@ def load_statement_files(spark: SparkSession, path: str, out_dir: str | None = N
     Lines that can't be read go to a quarantine table with the name of their file.
     """
     base = out_dir or new_output_dir(spark, "load_statement_files")
-    lines = statement_files.read_lines(spark, path)
+    # Written once, so that lines are taken apart once for both tables; a line itself is only kept if it can't be read.
+    lines = statement_files.read_lines(spark, path).withColumn("line", F.when(F.col("p").isNull(), F.col("line")))
+    lines = write_and_read(lines, spark, "load_statement_files", "lines", base)
     write_table(lines.where("p IS NULL").select("file", "line"), spark, "load_statement_files", "quarantine", base)
     return write_and_read(distinct_quads(lines.where("p IS NOT NULL")), spark, "load_statement_files", "store", base)

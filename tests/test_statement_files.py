@@ -53,3 +53,12 @@ def test_dump_comes_back(spark, folder, tmp_path):
     got = [(r.g, tuple(r.s), r.p, tuple(r.o)) for r in files.load_statement_files(spark, f"{tmp_path}/files", str(tmp_path)).collect()]
     assert len(got) == len(set(got)) and set(got) == want
     assert spark.read.parquet(f"{tmp_path}/quarantine").count() == good.count(False) > 0
+
+
+def test_lines_are_taken_apart_once_for_both_tables(spark, tmp_path):
+    (tmp_path / "in").mkdir()
+    (tmp_path / "in/a.nq").write_text("<x:s> <x:p> <x:o> .\nbroken\n<x:s> <x:p> <x:o> .\n")
+    assert files.load_statement_files(spark, f"{tmp_path}/in", f"{tmp_path}/out").count() == 1
+    lines = spark.read.parquet(f"{tmp_path}/out/lines").collect()
+    assert sorted((r.p or "", r.line) for r in lines) == [("", "broken"), ("x:p", None), ("x:p", None)]
+    assert [tuple(r) for r in spark.read.parquet(f"{tmp_path}/out/quarantine").collect()] == [("a.nq", "broken")]
