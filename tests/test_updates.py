@@ -219,3 +219,19 @@ def test_split_requests_keep_several_clears_of_one_call(spark, tmp_path):
     spark.createDataFrame([("t", "commit", 2, None)], TABLE_SCHEMAS["outcomes"]).write.parquet(f"{data}/outcomes.parquet")
     (row,) = changelog.split_update_scripts(spark, data).collect()
     assert row["script"] == "CLEAR DEFAULT; CLEAR GRAPH <http://g/1>; CLEAR GRAPH <http://g/2>; "
+
+
+def test_new_statements_join_what_the_graphs_hold(spark):
+    quad = lambda g, i: (g, ("iri", f"x:{i}", None, None), "x:p", _lit(str(i)))
+    schema = f"g string, s {TERM}, p string, o {TERM}"
+    held = [quad(g, i) for g in (None, "x:a", "urn:nodeid:b", "x:other") for i in (1, 2)]
+    base = spark.createDataFrame(held, schema)
+    new = spark.createDataFrame([quad(None, 2), quad("x:z", 3), quad(None, 3)], schema)
+    graphs = spark.createDataFrame([("x:a",), ("_:b",)], "graph string")
+    rows = lambda df: sorted(((r.g or "", r.s.lex, r.o.lex) for r in df.collect()))
+    got = updates.insert_into_graphs(base, new, graphs)
+    assert rows(got) == rows(updates.insert_data(base, updates.assign_graphs(new, graphs)))
+    assert len(rows(got)) == len(held) + 2
+    assert rows(updates.insert_into_graphs(base, new, graphs.limit(0))) == rows(updates.insert_data(base, new))
+    plan = got._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.rindex("Join Cross" if "Join Cross" in plan else "Join Inner") < plan.rindex("Aggregate [s")  # copied after they are compared
