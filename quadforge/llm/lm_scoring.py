@@ -6,8 +6,7 @@ result predicts first the class of the next id, then the id within the class.  T
 add up to one.  White space only separates words, so it isn't predicted.
 
 Counts of ids cover all training texts.  The attention is trained in rounds: many tasks each improve a copy of
-the model on their own texts, and the copies are averaged.  A fixed share of the texts is used, so what the
-model learns from grows with the corpus.
+the model on their own texts, and the copies are averaged.  Every training text is used.
 """
 
 from __future__ import annotations
@@ -340,13 +339,13 @@ def train_round(texts: DataFrame, model: LanguageModel, trainers: int, passes: i
         model.attention.weights = _unpack(flat, model.attention.weights)
 
 
-def fit(docs: DataFrame, counts: DataFrame, tokenizer_file: str, key: str, text_col: str = "text", share: float = 1 / 16,
+def fit(docs: DataFrame, counts: DataFrame, tokenizer_file: str, key: str, text_col: str = "text",
         least_bytes: int = 8_000_000, rounds: int = 4, task_bytes: int = 16_000_000, frequent_words: int = 100_000) -> LanguageModel:
     """Fit the model on ``docs``, whose words are in ``counts``.
 
-    Ids are counted in all texts.  The attention learns from a ``share`` of them, chosen by ``key``, or from
-    ``least_bytes`` where that is more; fewer texts are read up to eight times.  ``rounds`` follow each other,
-    with a task for every ``task_bytes``.  The ``frequent_words`` only save joins: they change no result.
+    Ids are counted in all texts, and the attention learns from all.  ``rounds`` follow each other, each with its
+    own part of the texts, dealt by ``key``, and a task for every ``task_bytes``.  Texts of less than ``least_bytes``
+    together are read up to eight times.  The ``frequent_words`` only save joins: they change no result.
     """
     n, size = F.col("n"), F.octet_length("word") + 1
     total, distinct, held = counts.agg(*(F.coalesce(c, F.lit(0)) for c in (F.sum(n), F.count("*"), F.sum(n * size)))).first()
@@ -359,14 +358,12 @@ def fit(docs: DataFrame, counts: DataFrame, tokenizer_file: str, key: str, text_
     model = LanguageModel({bytes(r.word): i for i, r in enumerate(top)}, np.array([r.n for r in top], np.int64), total, distinct,
                           tokenizer_file, units, len(found) - len(seen), AttentionModel.new(mass))
     if held:
-        part = min(1.0, max(share, least_bytes / held))
         place = F.pmod(F.xxhash64(F.col(f"`{key}`")), F.lit(1 << 40)) / float(1 << 40)
-        chosen = docs.select(place.alias("place"), F.col(f"`{text_col}`").alias("text")).where(F.col("place") < part)
-        chosen = stored(chosen, "lm_scoring", "training")
-        passes = min(8, max(1, round(least_bytes / (part * held))))
+        placed = docs.select(place.alias("place"), F.col(f"`{text_col}`").alias("text"))
+        passes = min(8, max(1, round(least_bytes / held)))
         for i in range(rounds):
-            some = chosen.where((F.col("place") >= part * i / rounds) & (F.col("place") < part * (i + 1) / rounds))
-            train_round(some, model, 1 + int(part * held / rounds / task_bytes), passes, 0.01 * 0.6**i)
+            some = placed.where((F.col("place") >= i / rounds) & (F.col("place") < (i + 1) / rounds))
+            train_round(some, model, 1 + int(held / rounds / task_bytes), passes, 0.01 * 0.6**i)
     return model
 
 

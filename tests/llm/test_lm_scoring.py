@@ -89,3 +89,11 @@ def test_a_model_of_no_texts_knows_no_unit(spark):
     model = lm_scoring.fit(none, counts, TOKENIZER, "doc_id")
     (row,) = lm_scoring.score(spark.createDataFrame([(1, "a cat", 1, "")], ROWS), counts, model, ["doc_id"]).collect()
     assert row.n_tokens == 3 and row.n_known == 0 and row.score < -10
+
+
+def test_attention_learns_from_every_text(spark, monkeypatch):
+    df = spark.createDataFrame([(i, t, 1, "") for i, t in enumerate(made_up_texts(5, 200))], ROWS)
+    seen = []
+    monkeypatch.setattr(lm_scoring, "train_round", lambda texts, *rest: seen.extend(r.text for r in texts.collect()))
+    lm_scoring.fit(df, lm_scoring.word_counts(df), TOKENIZER, "doc_id", least_bytes=1)
+    assert sorted(seen) == sorted(r.text for r in df.collect())
