@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ..functions.terms import RDF_TYPE, term
 from .components import connected_components
+from .skew import copied_if_few
 from .updates import QUAD
 
 
@@ -30,6 +31,7 @@ def same_by(spo: DataFrame, p: str) -> DataFrame:
 
 def replace_terms(quads: DataFrame, replaced: DataFrame) -> DataFrame:
     """The distinct quads with every ``term`` of ``replaced`` written as its ``same``, as subject and as object."""
+    replaced = copied_if_few(replaced)
     for c in ("s", "o"):
         new = replaced.select(F.col("term").alias(c), F.col("same").alias("_same"))
         quads = quads.join(new, c, "left").withColumn(c, F.coalesce("_same", c)).drop("_same")

@@ -7,14 +7,14 @@ from pyspark.sql import DataFrame, SparkSession
 from ..functions.terms import RDFS_LABEL, XSD_INTEGER
 from ..operators import entities
 from ..operators.shapes import Shape, violations
-from ..operators.store import distinct_quads, triples
+from ..operators.store import canonical_quads, triples
 from ..session import checkpoint
 from .base import all_triples, raw_quads, v, write_and_read
 
 
 def merge_duplicate_people(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The store with subjects that share an email address merged into one; written to a new location."""
-    quads = distinct_quads(raw_quads(spark, data_dir))
+    quads = canonical_quads(raw_quads(spark, data_dir))  # made distinct once, after the merge
     same = entities.same_by(triples(raw_quads(spark, data_dir)), v("email"))
     return write_and_read(entities.replace_terms(quads, same), spark, "merge_duplicate_people", "store", out_dir)
 

@@ -131,3 +131,14 @@ def test_broken_rules(spark, folder):
     want |= {(s, V + "author", "class", o) for s in document for o in held[s, V + "author"] if o not in person}
     got = [(tuple(r.focus), r.path, r.rule, r.value and tuple(r.value)) for r in jobs.validate_shapes(spark, _folder(folder)).collect()]
     assert len(got) == len(set(got)) and set(got) == want
+
+
+def test_few_merged_terms_leave_the_store_in_place(spark):
+    from quadforge.functions.terms import QUAD_DDL, TERM_DDL
+    from quadforge.operators.entities import replace_terms
+
+    iri = lambda x: ("iri", x, None, None)
+    quads = spark.createDataFrame([(None, iri("a"), "p", iri("b")), (None, iri("b"), "p", iri("b")), (None, iri("c"), "p", iri("b"))], QUAD_DDL)
+    merged = replace_terms(quads, spark.createDataFrame([(iri("b"), iri("a"))], f"term {TERM_DDL}, same {TERM_DDL}"))
+    assert sorted((r.s.lex, r.o.lex) for r in merged.collect()) == [("a", "a"), ("c", "a")]
+    assert merged._jdf.queryExecution().optimizedPlan().toString().count("strategy=broadcast") == 2
