@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..session import checkpoint
+from .skew import copied_if_few
 from .updates import QUAD
 
 FIRST, LAST = Window.unboundedPreceding, Window.unboundedFollowing
@@ -65,7 +66,8 @@ def lifetimes(base: DataFrame, events: DataFrame) -> DataFrame:
         "graph", "end", F.greatest("one", "all").alias("clear"), F.least("next_one", "next_all").alias("next_clear"))
 
     quad = Window.partitionBy(*QUAD).orderBy("end")
-    stays = own.join(moments, ["graph", "end"])
+    of_base = F.col("end") == start  # most quads are in the base, where each graph has one moment
+    stays = own.where(of_base).join(copied_if_few(moments.where(of_base)), ["graph", "end"]).unionByName(own.where(~of_base).join(moments.where(~of_base), ["graph", "end"]))
     present = F.col("last").isNull() | (F.col("last.rank") == 2) & F.coalesce(F.col("last") > F.col("clear"), F.lit(True))
     stays = stays.select(*QUAD, "end", "next_clear", present.alias("present"))
     stays = stays.withColumn("next_end", F.lead("end").over(quad)).withColumn("next_present", F.lead("present").over(quad))
