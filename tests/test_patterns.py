@@ -1,5 +1,6 @@
 """The graph-pattern algebra on small hand-built graphs."""
 
+import pytest
 from pyspark.sql import functions as F
 
 from quadforge.functions.terms import IRI, Literal
@@ -247,7 +248,8 @@ def test_salted_join_equals_plain_join(spark):
     assert got.count() == 1800 * 5 + 200
 
 
-def test_keys_with_most_joined_rows_are_split_over_tasks(spark):
+@pytest.mark.parametrize("broadcast", ["-1", "10m"])
+def test_keys_with_most_joined_rows_are_split_over_tasks(spark, broadcast):
     from pyspark.sql import functions as F
     from quadforge.operators.skew import fruitful_keys, salted_join
 
@@ -256,7 +258,12 @@ def test_keys_with_most_joined_rows_are_split_over_tasks(spark):
     hot = fruitful_keys(left, right, "key", max_keys=10, min_rows=10_000)
     assert [r.key for r in hot.collect()] == ["many"]
     got = salted_join(left, right, "key", salts=16, hot=hot)
-    tasks = got.where("key = 'many'").groupBy(F.spark_partition_id()).count().collect()
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", broadcast)
+    try:
+        tasks = got.withColumn("task", F.spark_partition_id()).where("key = 'many'").groupBy("task").count().collect()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
     assert len(tasks) > 4 and sum(r["count"] for r in tasks) == 300 * 200
     assert got.count() == 300 * 200 + 1700
 
