@@ -447,3 +447,16 @@ def test_value_order_reads_each_value_once(spark):
     plan = ordered._jdf.queryExecution().optimizedPlan().toString()
     (sort,) = [line for line in plan.splitlines() if "Sort [" in line]
     assert "RLIKE" not in sort and "CASE" not in sort
+
+
+def test_copies_in_graphs_are_not_compared_again(spark, tmp_path):
+    term = "struct<kind:string,lex:string,datatype:string,lang:string>"
+    s, o = ("iri", "x:s", None, None), ("literal", "1", None, None)
+    quads = [(g, s, "x:p", o) for g in (None, "x:a", "x:b", "x:b")]
+    spark.createDataFrame(quads, f"g string, s {term}, p string, o {term}").write.parquet(str(tmp_path / "triples.parquet"))
+    graphs = [("_:t", "T", True), ("urn:nodeid:t", "T", True), ("x:u", "U", True), ("x:v", "V", False)]
+    spark.createDataFrame(graphs, "graph string, title string, is_target boolean").write.parquet(str(tmp_path / "graph_catalog.parquet"))
+    got = store.copy_into_target_graphs(spark, str(tmp_path))
+    assert sorted(r.g for r in got.collect()) == ["urn:nodeid:t", "x:u"]
+    plan = got._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Join") < plan.index("Aggregate")
