@@ -50,9 +50,10 @@ def lifetimes(base: DataFrame, events: DataFrame) -> DataFrame:
     """
     start = (events.agg(F.min("end")).first()[0] or 0) - 1  # stands for the base
     graph = F.struct("g").alias("graph")  # not null, also for the default graph
-    call = F.struct("ord.seq", "ord.rank")
+    # Clock position and rank as one number, whose maximum needs no sort; calls without a position come first.
+    call = F.expr("coalesce(CAST(ord.seq AS decimal(20,0)), CAST('-10000000000000000000' AS decimal(20,0))) * 10BD + ord.rank").cast("decimal(38,0)")
     changes = events.where("op IN ('add', 'remove') AND s IS NOT NULL AND p IS NOT NULL AND o IS NOT NULL")
-    own = base.select(*QUAD, F.lit(start).cast("long").alias("end"), F.lit(None).cast("struct<seq:bigint,rank:int>").alias("last"))
+    own = base.select(*QUAD, F.lit(start).cast("long").alias("end"), F.lit(None).cast("decimal(38,0)").alias("last"))
     own = own.unionByName(changes.select(*QUAD, "end", call.alias("last"))).groupBy(*QUAD, "end").agg(F.max("last").alias("last"))
     own = checkpoint(own.withColumn("graph", graph))
 
@@ -68,7 +69,7 @@ def lifetimes(base: DataFrame, events: DataFrame) -> DataFrame:
     quad = Window.partitionBy(*QUAD).orderBy("end")
     of_base = F.col("end") == start  # most quads are in the base, where each graph has one moment
     stays = own.where(of_base).join(copied_if_few(moments.where(of_base)), ["graph", "end"]).unionByName(own.where(~of_base).join(moments.where(~of_base), ["graph", "end"]))
-    present = F.col("last").isNull() | (F.col("last.rank") == 2) & F.coalesce(F.col("last") > F.col("clear"), F.lit(True))
+    present = F.col("last").isNull() | (F.pmod("last", F.lit(10)) == 2) & F.coalesce(F.col("last") > F.col("clear"), F.lit(True))
     stays = stays.select(*QUAD, "end", "next_clear", present.alias("present"))
     stays = stays.withColumn("next_end", F.lead("end").over(quad)).withColumn("next_present", F.lead("present").over(quad))
     # A stay goes on into the next row if the quad is present there too and no clear came between.
