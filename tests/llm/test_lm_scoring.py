@@ -97,3 +97,12 @@ def test_attention_learns_from_every_text(spark, monkeypatch):
     monkeypatch.setattr(lm_scoring, "train_round", lambda texts, *rest: seen.extend(r.text for r in texts.collect()))
     lm_scoring.fit(df, lm_scoring.word_counts(df), TOKENIZER, "doc_id", least_bytes=1)
     assert sorted(seen) == sorted(r.text for r in df.collect())
+
+
+def test_finding_a_unit_takes_few_comparisons():
+    mass = 1 / np.arange(1, 50_001)
+    edges = lm_scoring.AttentionModel.new(mass).edges
+    sizes = np.diff(edges)
+    assert edges[0] == 0 and edges[-1] == len(mass) and sizes.min() > 0
+    expected = len(sizes) + np.repeat(sizes, sizes) @ mass / mass.sum()
+    assert expected < 0.6 * 2 * len(mass) ** 0.5  # of what classes of equal size take
